@@ -26,6 +26,8 @@ _TOKEN = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
+# A character code of so many digits is beyond Unicode, and may be beyond what int() accepts.
+_ABSURD_CODE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Page:
@@ -36,7 +38,7 @@ class Page:
     """
 
     def __init__(self, html: str) -> None:
-        pieces = _TOKEN.split(html)
+        pieces = _TOKEN.split(_ABSURD_CODE.sub("\N{REPLACEMENT CHARACTER}", html))
         self._text_before = pieces[0::4]
         self._tags: list[tuple[str, str] | None] = [None] * (len(pieces) // 4)
         self._ends: dict[int, int] = {}

@@ -191,6 +191,7 @@ WHERE route = 'anomalies' AND size BETWEEN 1 AND 200
 """
 
 STATS_ANSWERS = f"""
-SELECT request_id, unnest((SELECT s FROM ({SYSTEM_STATS}) s))
-FROM api_requests WHERE route = 'stats'
+SELECT request_id, figures.*
+FROM (SELECT request_id, (SELECT s FROM ({SYSTEM_STATS}) s) AS figures
+      FROM api_requests WHERE route = 'stats')
 """

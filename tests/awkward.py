@@ -13,7 +13,8 @@ from offerlens.sources import schemas
 from tests.tables import NOON, SITE, anomaly, channel, listing, offer_card, page, product
 
 CATEGORIES = ["telas", "Telas", "calçados", "fones", "quieta", "", "sem/canal=1", "c" * 51]
-STORES = ["Loja", "loja", "Loja ", "Café", "Café", "Ａ", "😀", "", None, "s" * 201]
+STORES = ["Loja", "loja", "Loja ", "Café", "Cafe\N{COMBINING ACUTE ACCENT}"]
+STORES += ["Ａ", "😀", "", None, "s" * 201]
 PRICES = [97, 96.99, 90, 89.99, 80, 70, 69.99, 100, 100, 585.65, 1234567.5, 0, -5, 99.96]
 MEANS = [100, 100, 100, 100, 720.8, 0, None, -8]
 SLUGS = [f"p{number}" for number in range(1, 41)] + ["P1", "a/b", "x" * 200, "y" * 201]
@@ -21,7 +22,7 @@ SLUGS = [f"p{number}" for number in range(1, 41)] + ["P1", "a/b", "x" * 200, "y"
 PRICE_TEXTS = [
     "R$ 1.299,90",
     "R$&nbsp;1.299,90",
-    "R$ 2,67",
+    "R$\N{NO-BREAK SPACE}2,67",
     "R$2,68",
     "de R$ 20,00 por R$ 10,00",
     "<small>R$</small> 1<!-- R$ 5,00 -->5<sup>,50</sup>",
@@ -33,7 +34,7 @@ PRICE_TEXTS = [
     "R$ 9.999.999.999,99",
 ]
 PAGE_HEADS = [
-    "<h1>  Um &amp; <i>dois</i><style>b{}</style>\n</h1><h1>Outro</h1>",
+    "<h1>\N{NO-BREAK SPACE} Um &amp; <i>dois</i><style>b{}</style>\n</h1><h1>Outro</h1>",
     '<div class="xHerox"></div><img src=no><ul class="a gallery"><li><img src="1?a&amp;b"></ul>'
     "<H1>Alto</H1>",
     '<p class="swiper-slide"><img src=no></p><p CLASS="a swiper"><img data-src=x></p><h1></h1>',
@@ -142,7 +143,7 @@ def _models(rng: Random) -> list[dict]:
 def _channels() -> list[dict]:
     return [
         channel("rascunho", 1, "telas", webhook="https://hooks.example/COLE_O_WEBHOOK"),
-        channel("geral", 3, "telas,\tcalçados ,,telas,quieta", role_id="71"),
+        channel("geral", 3, "telas,\tcalçados\N{NO-BREAK SPACE},,telas,quieta", role_id="71"),
         channel("achados", 2, " calçados,quieta,vazia", role_id=""),
         channel("som", 4, "fones,TELAS", role_id=None),
         channel("pausado", 5, "Telas", webhook=""),
@@ -206,7 +207,7 @@ def _captures(rng: Random) -> tuple[list[dict], list[dict]]:
 
 def tables() -> dict[schemas.Table, list[dict]]:
     rng = Random(7)
-    searches = [(1, " telas\t", "tela  4k+&"), (2, "nova", " "), (3, "fones", None)]
+    searches = [(1, "\N{EM SPACE}telas\t", "tela  4k+&"), (2, "nova", " "), (3, "fones", None)]
     searches += [(4, "fones", ""), (5, "c" * 51, "longa")]
     listings, pages = _captures(rng)
     return {

@@ -14,7 +14,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.sources import schemas
+from offerlens.sources.folder import TableFolder
 from offerlens.sources.schemas import Table
+from offerlens.sources.warehouse import Warehouse
 
 INPUT_TABLES = (
     schemas.CATEGORY_SEARCHES,
@@ -153,3 +155,30 @@ def offer_card(store: str, text: str) -> str:
 def page(capture_id: int, round_no: int, slug: str, title: str = "Item", **changes) -> dict:
     html = f"<h1>{title}</h1>" + offer_card("A", "R$ 10,00") + offer_card("B", "R$ 30,00")
     return _capture(capture_id, round_no, html) | dict(url=f"{SITE}/s/{slug}") | changes
+
+
+class Stop(Exception):
+    """Stands for a process that dies."""
+
+
+def stored(warehouse: Warehouse, folder: Path, rows: Mapping[Table, list[dict]]) -> TableFolder:
+    """Write input tables, and let the warehouse start from the ones that it keeps."""
+    inputs = TableFolder(warehouse.spark, write_folder(folder, rows))
+    with warehouse.change() as change:
+        for table in (*schemas.CORE_TABLES, schemas.SAVED_MODELS):
+            change.attach(table, inputs.location(table))
+    return inputs
+
+
+def stopping(warehouse: Warehouse, table: Table, after_commit: bool = False) -> Warehouse:
+    """The same warehouse, for a process that dies when it comes to commit ``table``."""
+
+    class Doomed(Warehouse):
+        def commit(self, change):
+            if not change.written().has(table):
+                return super().commit(change)
+            if after_commit:
+                super().commit(change)
+            raise Stop(table.name)
+
+    return Doomed(warehouse.spark, warehouse.root)

@@ -1,0 +1,271 @@
+"""Batch jobs: what they store, and that repeating or interrupting them does no harm."""
+
+import json
+from collections import defaultdict
+from datetime import timedelta
+from pathlib import Path
+
+import pyarrow.parquet as pq
+import pytest
+
+from offerlens.plans import alerts, collector, cycle, export, loading, models, series
+from offerlens.queries import alerts as alert_queries
+from offerlens.queries import alerts_sql
+from offerlens.sources import schemas
+from offerlens.sources.folder import TableFolder
+from offerlens.sources.schemas import (
+    ALERT_CHANNELS,
+    ANOMALIES,
+    CATEGORY_SEARCHES,
+    CORE_TABLES,
+    LISTING_PAGES,
+    OUTBOX,
+    PRICE_HISTORY,
+    PRODUCT_PAGES,
+    PRODUCTS,
+    QUARANTINE,
+)
+from offerlens.sources.warehouse import trial_warehouse
+from tests import brute_pages
+from tests.tables import (
+    NOON,
+    Stop,
+    anomaly,
+    assert_same_rows,
+    channel,
+    dicts,
+    duck,
+    frame,
+    listing,
+    offer,
+    page,
+    pick,
+    product,
+    read_rows,
+    stopping,
+    stored,
+    write_folder,
+)
+
+SEARCH = dict(search_id=1, category=" novas ", search_text="tela")
+
+
+def test_loading_keeps_refused_rows_and_runs_once(spark, warehouse, tmp_path):
+    products = [product(1), product(2, slug="p1"), product(3, title=None), product(4, "c" * 51)]
+    history = [offer(1, 1, 5), offer(2, 4, 5), offer(3, 1, 5), offer(3, 1, 6), offer(4, 1, None)]
+    anomalies = [anomaly(1, None, None), anomaly(2, 9, None), anomaly(None, 1, None)]
+    rows = dict(zip(CORE_TABLES, (products, history, anomalies)))
+    for _ in range(2):
+        loading.create_tables(TableFolder(spark, write_folder(tmp_path / "in", rows)), warehouse)
+    assert warehouse.snapshot().version == 1
+    assert [[row.id for row in warehouse.read(t).collect()] for t in CORE_TABLES] == [[1]] * 3
+    refused = warehouse.read(schemas.REFUSED_ROWS).orderBy("table_name", "id").collect()
+    assert [row[:3] for row in refused] == [
+        ("anomalies", None, "missing_id"),
+        ("anomalies", 2, "unknown_product"),
+        ("price_history", 2, "unknown_product"),
+        ("price_history", 3, "repeated_id"),
+        ("price_history", 3, "repeated_id"),
+        ("price_history", 4, "missing_price"),
+        ("products", 2, "repeated_slug"),
+        ("products", 3, "missing_title"),
+        ("products", 4, "category_too_long"),
+    ]
+    assert json.loads(refused[-1].row_json)["category"] == "c" * 51
+
+
+def test_the_export_is_ordered_split_and_replaced(spark, warehouse, awkward_dir):
+    for _ in range(2):
+        export.export_history(TableFolder(spark, awkward_dir), warehouse)
+    everything = dicts(export.read_export(warehouse))
+    assert len({row["history_id"] for row in everything}) == len(everything)
+    for category in ("", "telas", "Telas", "sem/canal=1"):
+        wanted = [row for row in everything if row["category"] == category]
+        assert wanted
+        assert_same_rows(export.read_export(warehouse, category), wanted)
+    for file in Path(warehouse.root.removeprefix("file:")).rglob("*.parquet"):
+        rows = pq.ParquetFile(file).read().to_pylist()
+        order = [(r["product_id"], not r["collected_at"], r["collected_at"] or NOON) for r in rows]
+        assert order == sorted(order) and len({row["category"] for row in rows}) == 1
+
+
+def test_the_collector_appends_once_and_quarantines_the_rest(spark, awkward_dir):
+    inputs = TableFolder(spark, awkward_dir)
+    warehouse = trial_warehouse(inputs, PRODUCTS, PRICE_HISTORY)
+    before, report = warehouse.snapshot(), collector.collect(inputs, warehouse)
+    after, again = warehouse.snapshot(), collector.collect(inputs, warehouse)
+    assert (again.rounds, again.offers_saved, warehouse.snapshot()) == ([], 0, after)
+
+    rejected = [each for each in brute_pages.pages(awkward_dir) if each["verdict"] != "accepted"]
+    assert_same_rows(after.read(QUARANTINE), pick(rejected, *QUARANTINE.columns))
+    assert (report.pages_rejected, report.unmapped_searches) == (len(rejected), 2)
+    assert report.products_saved == len(brute_pages.accepted(awkward_dir))
+
+    slugs = after.read(PRODUCTS).selectExpr("id AS product_id", "slug")
+    added = after.read_added(PRICE_HISTORY, before).join(slugs, "product_id")
+    added = added.drop("id", "product_id")
+    assert_same_rows(added, pick(brute_pages.offers(awkward_dir), *added.columns))
+    old_rows = len(read_rows(awkward_dir, PRICE_HISTORY))
+    assert after.read(PRICE_HISTORY).select("id").distinct().count() == old_rows + report.offers_saved
+
+
+def test_round_by_round_ends_like_one_commit(spark, awkward_dir):
+    inputs = TableFolder(spark, awkward_dir)
+    at_once, stepwise = (trial_warehouse(inputs, PRODUCTS, PRICE_HISTORY) for _ in range(2))
+    collector.collect(inputs, at_once)
+    with pytest.raises(Stop):
+        collector.collect(inputs, stopping(stepwise, PRODUCTS), round_by_round=True)
+    collector.collect(inputs, stepwise, round_by_round=True)
+    for table in (PRODUCTS, PRICE_HISTORY, QUARANTINE):
+        assert_same_rows(stepwise.read(table), at_once.read(table))
+
+
+def test_a_late_page_of_a_committed_round_is_collected(spark, warehouse, tmp_path):
+    rows = {CATEGORY_SEARCHES: [SEARCH], LISTING_PAGES: [listing(1, 1, "a", "b")]}
+    for name, pages in (("early", [page(1, 1, "a")]), ("late", [page(1, 1, "a"), page(2, 1, "b")])):
+        folder = write_folder(tmp_path / name, rows | {PRODUCT_PAGES: pages})
+        assert collector.collect(TableFolder(spark, folder), warehouse).offers_saved == 2
+    history = warehouse.read(PRICE_HISTORY).orderBy("id")
+    assert [row[:2] for row in history.collect()] == [(1, 1), (2, 1), (3, 2), (4, 2)]
+    assert {row.category for row in warehouse.read(PRODUCTS).collect()} == {"novas"}
+
+
+def test_an_empty_history_leaves_the_warehouse_alone(warehouse):
+    assert models.run_models(warehouse) is None
+    assert warehouse.snapshot().version == 0
+
+
+def test_without_findings_the_old_anomalies_stay(warehouse, tmp_path):
+    history = [offer(n, 1, 90 + n, hours_ago=n) for n in range(40)]
+    rows = {PRODUCTS: [product(1), product(2)], PRICE_HISTORY: history}
+    inputs = stored(warehouse, tmp_path / "in", rows | {ANOMALIES: [anomaly(7, 1, -25.0)]})
+    report = models.run_models(warehouse)
+    assert not report.anomalies_replaced
+    assert (report.curves.products, report.curves.trained, report.curves.failed) == (2, 1, 0)
+    assert [(row.flagged, row.selected) for row in report.categories.collect()] == [(2, 0)]
+    assert_same_rows(warehouse.read(ANOMALIES), inputs.read(ANOMALIES))
+    assert warehouse.read(schemas.SCALERS).count() == 4
+    assert warehouse.read(schemas.SAVED_MODELS).first().slug == "p1"
+
+
+def test_a_late_load_corrects_its_own_day_once(spark, warehouse, tmp_path):
+    stored(warehouse, tmp_path / "in", {PRODUCTS: [product(1)]})
+    first = [offer(1, 1, 9, hours_ago=480), offer(2, 1, 9, hours_ago=24)]
+    series.merge_load(warehouse, frame(spark, PRICE_HISTORY, first), "first")
+    before = warehouse.snapshot()
+    second = [offer(3, 1, 9, hours_ago=24, avg_price=50), offer(4, 1, 9), offer(5, 8, 9)]
+    for _ in range(2):
+        series.merge_load(warehouse, frame(spark, PRICE_HISTORY, second), "second")
+    days = series.series_changes(warehouse.snapshot(), before).orderBy("ds").collect()
+    assert [day[2:] for day in days] == [
+        (100, 1, "untouched"),
+        (75, 2, "updated"),
+        (100, 1, "inserted"),
+    ]
+    assert warehouse.snapshot().read_added(schemas.DAILY_SERIES, before).count() == 2
+
+
+def test_messages_hold_their_cards(spark, data_dir):
+    captions = {
+        "anomaly": ["Preço", "Média mercado", "Desconto", "Nível"],
+        "offer": ["Menor preço", "Média mercado", "Diferença", "Lojas"],
+    }
+    cards = {
+        (card["channel"], card["product_id"]): card
+        for sql in (alerts_sql.ANOMALY_ALERT_CARDS, alerts_sql.BEST_OFFER_ALERT_CARDS)
+        for card in duck(data_dir, sql)
+    }
+
+    def embed(alert):
+        card = cards[alert["channel"], alert["product_id"]]
+        texts = [value for name, value in card.items() if name.endswith("_text")]
+        fields = [dict(name=n, value=v, inline=True) for n, v in zip(captions[alert["kind"]], texts)]
+        if card["insight"]:
+            fields.append(dict(name="Previsão", value=card["insight"], inline=False))
+        head = dict(title=card["headline"], url=card["url"], color=card["color"])
+        return head | dict(thumbnail=dict(url=card["thumbnail"]), fields=fields)
+
+    batches = defaultdict(list)
+    for alert in duck(data_dir, alerts_sql.ALERT_CYCLE + " ORDER BY slot"):
+        batches[alert["channel"], alert["batch_no"]].append(alert)
+    for message in alert_queries.alert_payloads(spark, data_dir).collect():
+        batch = batches.pop((message.channel, message.batch_no))
+        mention = batch[0]["role_id"] and f"<@&{batch[0]['role_id']}>"
+        assert message[2:5] == (len(batch), [alert["product_id"] for alert in batch], mention)
+        expected = dict(username="OfferLens", embeds=list(map(embed, batch)))
+        assert json.loads(message.payload) == expected | (dict(content=mention) if mention else {})
+    assert not batches
+
+
+def test_cycles_work_off_the_queue_and_never_send_twice(warehouse, tmp_path):
+    rows = {PRODUCTS: [product(1), product(2, "sem canal")]}
+    rows[ANOMALIES] = [anomaly(1, 1, -20.0), anomaly(2, 1, -40.0), anomaly(3, 2, -50.0)]
+    rows[ALERT_CHANNELS] = [channel("geral", 1, "telas")]
+    channels = stored(warehouse, tmp_path / "in", rows).read(ALERT_CHANNELS)
+    for after_commit in (False, True):
+        with pytest.raises(Stop):
+            alerts.run_alerts(stopping(warehouse, OUTBOX, after_commit), channels, "a")
+    alerts.run_alerts(warehouse, channels, "a")
+    assert {row.id for row in warehouse.read(ANOMALIES).where("notified").collect()} == {2, 3}
+    for name in "bc":
+        alerts.run_alerts(warehouse, channels, name)
+    sent = warehouse.read(schemas.SENT_ALERTS).select("cycle", "anomaly_id")
+    assert sorted(sent.collect()) == [("a", 2), ("b", 1)]
+    assert warehouse.read(OUTBOX).count() == 2
+
+
+@pytest.mark.parametrize("history", [[], [offer(1, 1, 100)]])
+def test_unrouted_anomalies_are_marked_only_if_a_channel_had_offers(warehouse, tmp_path, history):
+    rows = {PRODUCTS: [product(1), product(2, "sem canal")], ANOMALIES: [anomaly(1, 2, -50.0)]}
+    rows |= {ALERT_CHANNELS: [channel("geral", 1, "telas")], PRICE_HISTORY: history}
+    alerts.run_alerts(warehouse, stored(warehouse, tmp_path / "in", rows).read(ALERT_CHANNELS), "a")
+    assert not warehouse.snapshot().has(OUTBOX)
+    assert warehouse.read(ANOMALIES).first().notified == bool(history)
+
+
+def test_the_daily_summary_carries_its_figures(spark, data_dir):
+    summaries = dicts(alert_queries.daily_summary(spark, data_dir))
+    for summary in summaries:
+        message = json.loads(summary.pop("payload"))
+        (embed,) = message["embeds"]
+        counts = [summary[name] for name in ("product_count", "offers_24h", "anomaly_count")]
+        assert [(f["value"], f["inline"]) for f in embed["fields"]] == [(str(n), True) for n in counts]
+        assert embed["color"] == 3447003 and "content" not in message
+    assert_same_rows(summaries, duck(data_dir, alerts_sql.DAILY_SUMMARY_FIGURES))
+
+
+def test_a_summary_is_sent_once_per_report_time(spark, warehouse):
+    history = [offer(n, 1, 9, hours_ago=hours) for n, hours in enumerate((0, 22.9, 23, 90))]
+    with warehouse.change() as change:
+        change.append(PRICE_HISTORY, frame(spark, PRICE_HISTORY, history))
+    channels = frame(spark, ALERT_CHANNELS, [channel("a", 1, None), channel("b", 2, None)])
+    for _ in range(2):
+        summaries = alerts.send_daily_summary(warehouse, channels, NOON + timedelta(hours=1))
+    assert summaries.first().offers_24h == 2
+    assert warehouse.read(OUTBOX).count() == 2
+
+
+def test_a_cycle_that_stops_at_every_stage_ends_like_an_undisturbed_one(spark, tiny_dir):
+    inputs, run = TableFolder(spark, tiny_dir), cycle.Cycle("monday noon")
+    warehouse = trial_warehouse(inputs, *CORE_TABLES)
+    stops = [(PRICE_HISTORY, True), (schemas.SAVED_MODELS, False), (OUTBOX, False)]
+    for table, after_commit in stops:
+        with pytest.raises(Stop):
+            cycle.run_cycle(inputs, stopping(warehouse, table, after_commit), run)
+    report = dicts(cycle.run_cycle(inputs, warehouse, run))
+    assert_same_rows(report, alert_queries.full_cycle(spark, tiny_dir))
+
+    def total(name):
+        return sum(row[name] for row in report)
+
+    merged, appended = brute_pages.catalog(tiny_dir), len(brute_pages.offers(tiny_dir))
+    assert (total("product_count"), total("appended_offers")) == (len(merged), appended)
+    assert total("new_products") == sum(row["id"] is None for row in merged.values())
+    assert total("history_rows") == len(read_rows(tiny_dir, PRICE_HISTORY)) + appended
+    assert total("trainable_count") == warehouse.read(schemas.SAVED_MODELS).count()
+    assert 0 < total("anomaly_alerts") <= total("anomaly_count") == warehouse.read(ANOMALIES).count()
+    assert not any(row["anomaly_alerts"] and row["offer_alerts"] for row in report)
+
+
+def test_a_cycle_without_any_data_reports_nothing(spark, empty_dir):
+    assert alert_queries.full_cycle(spark, empty_dir).collect() == []
