@@ -5,14 +5,17 @@ Nodes are numbered as in a heap: the root is 1 and the children of n are 2n and
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import iand
 from typing import NamedTuple
 
 import numpy as np
 
 LEAF = -1
 
-# Rows times trees walked at once; small enough for the work arrays to stay in the CPU cache.
-_WALKS_PER_BLOCK = 16_384
+# So many trees and rows are scored at once, which keeps tables and work arrays in the CPU cache.
+_TREES_PER_GROVE = 25
+_ROWS_PER_BLOCK = 1024
 
 
 class Nodes(NamedTuple):
@@ -73,38 +76,86 @@ def _height(sample_size: int) -> int:
     return (int(sample_size) - 1).bit_length()
 
 
+class _Leaves(NamedTuple):
+    """Leaves by tree. Each is a box: above ``low`` and up to ``high`` in every feature."""
+
+    tree: np.ndarray
+    path_length: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+
+def _leaves(nodes: Nodes, features: int) -> _Leaves:
+    place = np.zeros((nodes.tree.max() + 1, nodes.number.max() + 1), np.intp)
+    place[nodes.tree, nodes.number] = np.arange(len(nodes.tree))
+    leaves = np.flatnonzero(nodes.feature == LEAF)
+    leaves = leaves[np.lexsort((nodes.number[leaves], nodes.tree[leaves]))]
+    tree, number = nodes.tree[leaves], nodes.number[leaves]
+    path_length = expected_depth(nodes.sample_rows[leaves])
+    low, high = np.full((len(tree), features), -np.inf), np.full((len(tree), features), np.inf)
+    while len(below := np.flatnonzero(number > 1)):
+        parent, is_right = place[tree[below], number[below] // 2], number[below] % 2 == 1
+        side, cut = (below, nodes.feature[parent]), nodes.threshold[parent]
+        low[side] = np.maximum(low[side], np.where(is_right, cut, -np.inf))
+        high[side] = np.minimum(high[side], np.where(is_right, np.inf, cut))
+        path_length[below] += 1
+        number = number // 2
+    return _Leaves(tree, path_length, low, high)
+
+
+class _Grove:
+    """A few trees with one bit per leaf; no 64-bit word is shared between trees.
+
+    For each feature and each gap between its cuts, a mask holds the leaves whose box spans the gap.
+    The bits that a row's masks have in common are its leaves, so no tree is walked (after Lucchese
+    and others, "QuickScorer", 2015).
+    """
+
+    def __init__(self, leaves: _Leaves, forest_cuts: list[np.ndarray]) -> None:
+        bit = (np.arange(len(leaves.tree)) - np.searchsorted(leaves.tree, leaves.tree)) % 64
+        word = np.cumsum(bit == 0) - 1
+        flag = np.uint64(1) << bit.astype(np.uint64)
+        self._masks, self._gaps = [], []
+        for low, high, all_cuts in zip(leaves.low.T, leaves.high.T, forest_cuts):
+            cuts = np.unique(high)
+            switches = np.zeros((len(cuts) + 1, word[-1] + 1), np.uint64)
+            for bound in (low, high):
+                np.bitwise_xor.at(switches, (np.searchsorted(cuts, bound, "right"), word), flag)
+            self._masks.append(np.bitwise_xor.accumulate(switches))
+            self._gaps.append(np.searchsorted(cuts, all_cuts))
+        # Entry 64 of a word stands for "no bit is set" and adds nothing.
+        self._word_starts = 65 * np.arange(word[-1] + 1)
+        self._lengths = np.bincount(65 * word + bit, leaves.path_length, 65 * (word[-1] + 1))
+
+    def path_lengths(self, forest_gaps: np.ndarray) -> np.ndarray:
+        """Each row's path lengths, summed over the trees."""
+        spanning = (
+            masks.take(gaps.take(places), axis=0)
+            for masks, gaps, places in zip(self._masks, self._gaps, forest_gaps)
+        )
+        bits = np.bitwise_count(reduce(iand, spanning) - np.uint64(1))
+        return self._lengths.take(self._word_starts + bits).sum(axis=1)
+
+
 class Forest:
-    """Trees padded to full height, so that every row takes the same number of array steps."""
-
-    def __init__(self, nodes: Nodes) -> None:
-        sample_size = nodes.sample_rows.max()
-        self._height = _height(sample_size)
-        self._trees = trees = int(nodes.tree.max()) + 1
-        # Roots sit at trees .. 2 * trees - 1, which keeps the children of slot s at 2s and 2s + 1.
-        depth = np.frexp(nodes.number)[1].astype(np.int64) - 1
-        slot = ((nodes.tree.astype(np.int64) + trees - 1) << depth) + nodes.number
-        leaf = nodes.feature == LEAF
-        self._feature = np.zeros(trees << self._height, np.intp)
-        self._feature[slot[~leaf]] = nodes.feature[~leaf]
-        self._threshold = np.full(trees << self._height, np.inf)
-        self._threshold[slot[~leaf]] = nodes.threshold[~leaf]
-        path = (depth + expected_depth(nodes.sample_rows)) / expected_depth(sample_size)
-        self._path = np.zeros(2 * trees << self._height)
-        self._path[(slot << (self._height - depth))[leaf]] = path[leaf]
+    """A grown forest, laid out for scoring many rows."""
+
+    def __init__(self, nodes: Nodes, features: int) -> None:
+        leaves = _leaves(nodes, features)
+        self._usual_total = (leaves.tree[-1] + 1) * expected_depth(nodes.sample_rows.max())
+        self._cuts = [np.unique(high) for high in leaves.high.T]
+        grove_no = leaves.tree // _TREES_PER_GROVE
+        self._groves = [
+            _Grove(_Leaves(*(field[grove_no == each] for field in leaves)), self._cuts)
+            for each in range(grove_no[-1] + 1)
+        ]
 
     def score(self, points: np.ndarray) -> np.ndarray:
         """Scores between -1 and 0; the sooner a row is isolated, the lower its score."""
-        paths = np.empty(len(points))
-        block = max(1, _WALKS_PER_BLOCK // self._trees)
-        for start in range(0, len(points), block):
-            paths[start : start + block] = self._mean_paths(points[start : start + block])
-        return -np.exp2(-paths)
-
-    def _mean_paths(self, points: np.ndarray) -> np.ndarray:
-        values = points.ravel()
-        row_starts = np.arange(0, values.size, points.shape[1])[:, None]
-        slot = np.arange(self._trees, 2 * self._trees)
-        for _ in range(self._height):
-            right = values.take(row_starts + self._feature.take(slot)) > self._threshold.take(slot)
-            slot = 2 * slot + right
-        return self._path.take(slot).mean(axis=1)
+        gaps = np.stack(list(map(np.searchsorted, self._cuts, points.T)))
+        totals = np.zeros(len(points))
+        for grove in self._groves:
+            for start in range(0, len(points), _ROWS_PER_BLOCK):
+                block = slice(start, start + _ROWS_PER_BLOCK)
+                totals[block] += grove.path_lengths(gaps[:, block])
+        return -np.exp2(-totals / self._usual_total)

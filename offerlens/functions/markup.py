@@ -5,23 +5,27 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
-# How the site marks its cards and picture frames: attribute, and pattern of its value.
-PRODUCT_CARD = ("data-testid", re.compile(r"\Aproduct-card\Z"))
-OFFER_CARD = ("class", re.compile("OfferCardMin_OfferCardWrapper"))
-PICTURE_FRAME = ("class", re.compile(r"Hero|gallery|(?<!\S)swiper(?!\S)", re.ASCII))
+# How the site marks its cards and picture frames: an attribute, and a pattern of its value.
+MARKS = {
+    "product card": ("data-testid", re.compile(r"\Aproduct-card\Z")),
+    "offer card": ("class", re.compile("OfferCardMin_OfferCardWrapper")),
+    "picture frame": ("class", re.compile(r"Hero|gallery|(?<!\S)swiper(?!\S)", re.ASCII)),
+}
 
 # HTML elements that have no content and no end tag.
 VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
 
-# Every alternative also matches up to the end of the page, so a cut-off page costs one pass.
+# Comments, scripts, styles and declarations are skipped, and tags are captured. Every alternative
+# also matches up to the end of the page, so that a cut-off page still costs only one pass.
 _TOKEN = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
            | (script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z)
            | [!?][^>]*>?
-           | (/?[a-z][^\s/>]*) ((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*>?)
+           | (/?[a-z][^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?[^>=]*+)*+>?)
          )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
@@ -30,6 +34,38 @@ _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*
 _ABSURD_CODE = re.compile(r"&#[0-9]{100,};?")
 
 
+class Tag(NamedTuple):
+    """``nesting`` is 1 for a tag that opens an element, -1 for an end tag, and otherwise 0."""
+
+    name: str
+    nesting: int
+    marks: list[str]
+    attributes: dict[str, str]
+
+
+def _read_tag(source: str | None) -> Tag:
+    if source is None or not source.endswith(">"):
+        return Tag("", 0, [], {})
+    (name, *_), *pairs = _ATTRIBUTE.findall(source)
+    name = name.lower()
+    if source.startswith("/"):
+        return Tag(name, -1, [], {})
+    attributes = {key.lower(): unescape("".join(value)) for key, *value in pairs}
+    marks = [
+        mark
+        for mark, (key, pattern) in MARKS.items()
+        if key in attributes and pattern.search(attributes[key])
+    ]
+    return Tag(name, int(name not in VOID_ELEMENTS and not source.endswith("/>")), marks, attributes)
+
+
+class Tags(dict):
+    """Tags by their source text. The pages of a site repeat most tags, so they share one."""
+
+    def __missing__(self, source: str | None) -> Tag:
+        return self.setdefault(source, _read_tag(source))
+
+
 class Page:
     """A page as a row of tags. An element is known by the position of its start tag.
 
@@ -37,82 +73,59 @@ class Page:
     one it is ignored. Elements left open end with the page.
     """
 
-    def __init__(self, html: str) -> None:
+    def __init__(self, html: str, known: Tags) -> None:
         pieces = _TOKEN.split(_ABSURD_CODE.sub("\N{REPLACEMENT CHARACTER}", html))
-        self._text_before = pieces[0::4]
-        self._tags: list[tuple[str, str] | None] = [None] * (len(pieces) // 4)
-        self._ends: dict[int, int] = {}
-        self._parsed: dict[str, dict[str, str]] = {}
+        self._text_before = pieces[0::3]
+        self._tags = [known[source] for source in pieces[2::3]]
+        self._ends = ends = list(range(len(self._tags)))
+        self.marked: dict[str, list[int]] = {mark: [] for mark in MARKS}
         stack: list[tuple[str, int]] = []
         open_counts: dict[str, int] = {}
-        for position, (name, rest) in enumerate(zip(pieces[2::4], pieces[3::4])):
-            if name is None or not rest.endswith(">"):
-                continue
-            name = name.lower()
-            if name[0] != "/":
-                self._tags[position] = (name, rest)
-                if name not in VOID_ELEMENTS and not rest.endswith("/>"):
-                    stack.append((name, position))
-                    open_counts[name] = open_counts.get(name, 0) + 1
-            elif open_counts.get(name := name[1:]):
+        for position, (name, nesting, marks, _) in enumerate(self._tags):
+            for mark in marks:
+                self.marked[mark].append(position)
+            if nesting > 0:
+                stack.append((name, position))
+                open_counts[name] = open_counts.get(name, 0) + 1
+            elif nesting and open_counts.get(name):
                 closed = None
                 while closed != name:
                     closed, start = stack.pop()
                     open_counts[closed] -= 1
-                    self._ends[start] = position
-        self._ends.update((start, len(self._tags)) for _, start in stack)
+                    ends[start] = position
+        for _, start in stack:
+            ends[start] = len(ends)
 
     def named(self, name: str, within: int | None = None) -> Iterator[int]:
         """The elements of one name in page order, optionally only those inside another."""
-        span = range(len(self._tags)) if within is None else range(within + 1, self._end(within))
-        return (at for at in span if (tag := self._tags[at]) and tag[0] == name)
-
-    def marked(self, attribute: str, pattern: re.Pattern[str]) -> Iterator[int]:
-        """The elements whose attribute matches, in page order."""
-        matching = {
-            tag
-            for tag in set(self._tags)
-            if tag and pattern.search(self._attributes(tag[1]).get(attribute, ""))
-        }
-        return (at for at, tag in enumerate(self._tags) if tag in matching)
+        span = range(len(self._tags)) if within is None else range(within + 1, self._ends[within])
+        return (at for at in span if (tag := self._tags[at]).name == name and tag.nesting >= 0)
 
     def attribute(self, element: int | None, name: str) -> str | None:
-        return None if element is None else self._attributes(self._tags[element][1]).get(name)
+        return None if element is None else self._tags[element].attributes.get(name)
 
     def text(self, element: int) -> str:
         """All text inside an element, without comments, scripts and styles."""
-        return "".join(map(unescape, self._text_before[element + 1 : self._end(element) + 1]))
-
-    def _end(self, element: int) -> int:
-        return self._ends.get(element, element)
-
-    def _attributes(self, source: str) -> dict[str, str]:
-        if source not in self._parsed:
-            self._parsed[source] = {
-                name.lower(): unescape(double or single or bare)
-                for name, double, single, bare in _ATTRIBUTE.findall(source)
-            }
-        return self._parsed[source]
+        pieces = self._text_before[element + 1 : self._ends[element] + 1]
+        return "".join(map(unescape, filter(None, pieces)))
 
 
-def listing_facts(html: str) -> dict[str, object]:
+def listing_facts(page: Page) -> dict[str, object]:
     """The first link of every product card; None for a card that has no link."""
-    page = Page(html)
     hrefs = []
-    for card in page.marked(*PRODUCT_CARD):
+    for card in page.marked["product card"]:
         links = (page.attribute(anchor, "href") for anchor in page.named("a", card))
         hrefs.append(next((href for href in links if href is not None), None))
     return {"hrefs": hrefs}
 
 
-def product_facts(html: str) -> dict[str, object]:
+def product_facts(page: Page) -> dict[str, object]:
     """The first heading, the first framed picture, and each offer card's text and logo name."""
-    page = Page(html)
     heading = next(page.named("h1"), None)
-    pictures = (at for frame in page.marked(*PICTURE_FRAME) for at in page.named("img", frame))
+    pictures = (at for frame in page.marked["picture frame"] for at in page.named("img", frame))
     cards = [
         (page.text(card), page.attribute(next(page.named("img", card), None), "alt"))
-        for card in page.marked(*OFFER_CARD)
+        for card in page.marked["offer card"]
     ]
     return {
         "heading": None if heading is None else page.text(heading),

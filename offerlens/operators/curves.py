@@ -6,18 +6,17 @@ that bends at each slope change, plus an optional weekly pattern.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
 from offerlens.functions import uncertainty
 from offerlens.functions.money import is_finite, percent_change
 from offerlens.functions.trend import MIN_DAYS, WEEKLY_CYCLES, Series, fit_curves
+from offerlens.operators.batches import expand_column
 from offerlens.operators.pages import ACCEPTED
 from offerlens.operators.relational import spread, summarize, task_count
 from offerlens.operators.series import SERIES_DAY
@@ -56,19 +55,6 @@ def fit(series: DataFrame) -> DataFrame:
 
     A product's input is one number per calendar day, however many offers it has.
     """
-
-    def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _SERIES_PER_SOLVE):
-                part = batch.slice(start, _SERIES_PER_SOLVE)
-                cuts = part["points"].value_lengths().to_numpy().cumsum()[:-1]
-                days, prices = (
-                    np.split(field.to_numpy(), cuts) for field in part["points"].flatten().flatten()
-                )
-                curves = fit_curves(list(map(Series, days, prices)))
-                found, kept = pa.RecordBatch.from_pylist(curves, _FITTED), part.drop_columns("points")
-                yield pa.record_batch(kept.columns + found.columns, kept.schema.names + _FITTED.names)
-
     gathered = summarize(
         series.repartition(task_count(series), "slug"),
         ["slug"],
@@ -77,8 +63,14 @@ def fit(series: DataFrame) -> DataFrame:
         "max(ds) AS last_day",
         "sort_array(collect_list(struct(unix_date(ds) AS day, y))) AS points",
     ).where(f"day_count >= {MIN_DAYS}")
-    schema = StructType(gathered.schema.fields[:-1] + from_arrow_schema(_FITTED).fields)
-    return gathered.mapInArrow(fit_batches, schema)
+    return expand_column(gathered, "points", _fit_all, _FITTED)
+
+
+def _fit_all(points: pa.ListArray) -> list[dict[str, object]]:
+    cuts = points.value_lengths().to_numpy().cumsum()
+    days, prices = (np.split(field.to_numpy(), cuts)[:-1] for field in points.flatten().flatten())
+    batches = batched(map(Series, days, prices), _SERIES_PER_SOLVE)
+    return [curve for batch in batches for curve in fit_curves(batch)]
 
 
 def usable(models: DataFrame) -> DataFrame:

@@ -24,8 +24,8 @@ from offerlens.operators.relational import broadcast_if_few, summarize, task_cou
 from offerlens.settings import DEFAULT_FOREST, ForestSettings
 from offerlens.sources.scratch import materialize
 
-# Forests are sent to every task up to this many nodes in all, about 50 MB.
-BROADCAST_NODES = 2_000_000
+# Forests are sent to every task up to this many nodes in all: 25 MB, or some ninety categories.
+BROADCAST_NODES = 1_000_000
 # Beyond that, offers are sent to their forest in slices of about this many rows.
 SLICE_ROWS = 250_000
 
@@ -166,7 +166,7 @@ def _score_batches(batches: Iterator[pa.RecordBatch], packed: pa.Table) -> Itera
         for code, category in enumerate(categories.dictionary.to_pylist()):
             if model := models.get(category):
                 if category not in forests:
-                    forests[category] = Forest(model.nodes)
+                    forests[category] = Forest(model.nodes, len(FEATURES))
                 rows = np.flatnonzero(codes == code)
                 features = values[rows] / (1, 1, 1, model.store_divisor)
                 scores[rows] = forests[category].score((features - model.means) / model.scales)

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
-from offerlens.functions import markup
+from offerlens.functions.markup import Page, Tags, listing_facts, product_facts
+from offerlens.operators.batches import expand_column
 from offerlens.operators.relational import spread
 
 FETCHED = "coalesce(http_status < 400 AND html IS NOT NULL, false)"
@@ -27,35 +26,29 @@ _PRODUCT_FACTS = pa.schema(
 def parse_listings(pages: DataFrame) -> DataFrame:
     """Each delivery of a listing page with its cards' ``hrefs``, null unless it was ``fetched``."""
     keys = ["capture_id", "round_ts", "search_id", "page_no"]
-    return _parse(pages, keys, markup.listing_facts, _LISTING_FACTS)
+    return _parse(pages, keys, listing_facts, _LISTING_FACTS)
 
 
 def parse_products(pages: DataFrame) -> DataFrame:
     """Each delivery of a product page with its raw ``heading``, ``picture`` and ``cards``."""
     keys = ["capture_id", "round_ts", "search_id", "url"]
-    return _parse(pages, keys, markup.product_facts, _PRODUCT_FACTS)
+    return _parse(pages, keys, product_facts, _PRODUCT_FACTS)
 
 
 def _parse(
-    pages: DataFrame, keys: list[str], read: Callable[[str], dict[str, object]], facts: pa.Schema
+    pages: DataFrame, keys: list[str], read: Callable[[Page], dict[str, object]], facts: pa.Schema
 ) -> DataFrame:
     """Parse pages where they lie. Repeats are dropped afterwards, when the HTML is gone."""
 
-    def add_facts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = pa.RecordBatch.from_pylist(
-                [
-                    {} if body is None else read(body.decode(errors="replace"))
-                    for body in batch["body"].to_pylist()
-                ],
-                facts,
-            )
-            kept = batch.drop_columns("body")
-            yield pa.record_batch(kept.columns + found.columns, kept.schema.names + facts.names)
+    def read_all(bodies: pa.Array) -> list[dict[str, object]]:
+        known = Tags()
+        return [
+            read(Page(body.as_py().decode(errors="replace"), known)) if body.is_valid else {}
+            for body in bodies
+        ]
 
     # Bytes rather than text, so that a page in a broken encoding cannot fail its whole batch.
     bodies = pages.selectExpr(
         *keys, f"{FETCHED} AS fetched", f"if({FETCHED}, binary(html), NULL) AS body"
     )
-    schema = StructType(bodies.schema.fields[:-1] + from_arrow_schema(facts).fields)
-    return spread(bodies).mapInArrow(add_facts, schema)
+    return expand_column(spread(bodies), "body", read_all, facts)

@@ -41,9 +41,12 @@ def task_count(rows: DataFrame) -> int:
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal a scan out to all cores if it has too few splits; a large one is left unshuffled."""
+    """Deal a small scan out to all cores ahead of costly work; a large one is left unshuffled.
+
+    With no more splits than cores, most splits are empty: they cannot cut a Parquet row group.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() <= cores else scan
 
 
 def top_per_group(rows: DataFrame, group: str, order: str, limit: int, row_id: str) -> DataFrame:

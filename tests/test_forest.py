@@ -65,7 +65,7 @@ def measured(spark, tiny_dir):
 def test_scores_equal_a_walk_down_each_tree(size):
     rng = np.random.default_rng(size)
     training = np.column_stack([rng.random((2000, 2)), rng.integers(0, 3, 2000), np.ones(2000)])
-    nodes = grow(training[draw_samples(2000, 7, size, rng)], rng)
+    nodes = grow(training[draw_samples(2000, 30, size, rng)], rng)
     by_place = {(tree, number): rest for tree, number, *rest in zip(*nodes)}
 
     def walk(point, tree, number=1, depth=0):
@@ -76,8 +76,8 @@ def test_scores_equal_a_walk_down_each_tree(size):
 
     on_a_threshold = np.tile(nodes.threshold[:7, None], 4)
     points = np.vstack([training[:50], rng.normal(size=(50, 4)), on_a_threshold])
-    depths = np.array([np.mean([walk(point, tree) for tree in range(7)]) for point in points])
-    assert Forest(nodes).score(points) == pytest.approx(-(2 ** (-depths / usual_depth(size))))
+    depths = np.array([np.mean([walk(point, tree) for tree in range(30)]) for point in points])
+    assert Forest(nodes, 4).score(points) == pytest.approx(-(2 ** (-depths / usual_depth(size))))
 
 
 def test_samples_have_their_size_and_are_fair(spark, sample_dir, sample_features):

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from offerlens.functions.markup import listing_facts, product_facts
+from offerlens.functions import markup
 from tests import brute_pages
 from tests.tables import offer_card
 
@@ -47,6 +47,14 @@ PIECES = [
 ]
 
 
+def product_facts(html):
+    return markup.product_facts(markup.Page(html, markup.Tags()))
+
+
+def listing_facts(html):
+    return markup.listing_facts(markup.Page(html, markup.Tags()))
+
+
 @settings(max_examples=600, deadline=None, database=None)
 @given(st.lists(st.sampled_from(PIECES), max_size=30).map("".join))
 def test_agrees_with_a_full_tree(html):
