@@ -1 +1 @@
-"""Row-level building blocks: Spark SQL expression text and small helpers for use in tasks."""
+"""Row-level building blocks: column expressions, and the small helpers that run inside tasks."""

@@ -1,9 +1,13 @@
-"""Pick the few raw facts that matter out of one captured page. Their meaning is left to SQL."""
+"""Pick the few raw facts that matter out of one captured page. Their meaning is left to Spark.
+
+Pages are the bulk of the input, so no element tree is built. One pattern splits a page into tags
+and text, and a tag's attributes are read only the first time that a batch of pages shows it.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
 from html import unescape
 from typing import NamedTuple
 
@@ -23,11 +27,11 @@ VOID_ELEMENTS = frozenset(
 # also matches up to the end of the page, so that a cut-off page still costs only one pass.
 _TOKEN = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
-           | (script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z)
            | [!?][^>]*>?
-           | (/?[a-z][^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?[^>=]*+)*+>?)
+           | (?i: script(?=[\s/>]).*?(?:</script\s*>|\Z) | style(?=[\s/>]).*?(?:</style\s*>|\Z) )
+           | (/?[a-zA-Z][^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?[^>=]*+)*+>?)
          )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
 # A character code of so many digits is beyond Unicode, and may be beyond what int() accepts.
@@ -39,7 +43,7 @@ class Tag(NamedTuple):
 
     name: str
     nesting: int
-    marks: list[str]
+    roles: list[str]
     attributes: dict[str, str]
 
 
@@ -51,12 +55,15 @@ def _read_tag(source: str | None) -> Tag:
     if source.startswith("/"):
         return Tag(name, -1, [], {})
     attributes = {key.lower(): unescape("".join(value)) for key, *value in pairs}
-    marks = [
-        mark
-        for mark, (key, pattern) in MARKS.items()
+    roles = [
+        role
+        for role, (key, pattern) in MARKS.items()
         if key in attributes and pattern.search(attributes[key])
     ]
-    return Tag(name, int(name not in VOID_ELEMENTS and not source.endswith("/>")), marks, attributes)
+    if name in ("h1", "img") or (name == "a" and "href" in attributes):
+        roles.append(name)
+    has_content = name not in VOID_ELEMENTS and not source.endswith("/>")
+    return Tag(name, int(has_content), roles, attributes)
 
 
 class Tags(dict):
@@ -75,60 +82,60 @@ class Page:
 
     def __init__(self, html: str, known: Tags) -> None:
         pieces = _TOKEN.split(_ABSURD_CODE.sub("\N{REPLACEMENT CHARACTER}", html))
-        self._text_before = pieces[0::3]
-        self._tags = [known[source] for source in pieces[2::3]]
-        self._ends = ends = list(range(len(self._tags)))
-        self.marked: dict[str, list[int]] = {mark: [] for mark in MARKS}
-        stack: list[tuple[str, int]] = []
+        self._text_before = pieces[0::2]
+        self._tags = tags = [known[source] for source in pieces[1::2]]
+        self._ends = ends = [0] * len(tags)
+        self.by_role: dict[str, list[int]] = defaultdict(list)
+        open_elements: list[tuple[str, int]] = []
         open_counts: dict[str, int] = {}
-        for position, (name, nesting, marks, _) in enumerate(self._tags):
-            for mark in marks:
-                self.marked[mark].append(position)
+        for position, (name, nesting, roles, _) in enumerate(tags):
+            for role in roles:
+                self.by_role[role].append(position)
             if nesting > 0:
-                stack.append((name, position))
+                open_elements.append((name, position))
                 open_counts[name] = open_counts.get(name, 0) + 1
             elif nesting and open_counts.get(name):
                 closed = None
                 while closed != name:
-                    closed, start = stack.pop()
+                    closed, start = open_elements.pop()
                     open_counts[closed] -= 1
                     ends[start] = position
-        for _, start in stack:
-            ends[start] = len(ends)
-
-    def named(self, name: str, within: int | None = None) -> Iterator[int]:
-        """The elements of one name in page order, optionally only those inside another."""
-        span = range(len(self._tags)) if within is None else range(within + 1, self._ends[within])
-        return (at for at in span if (tag := self._tags[at]).name == name and tag.nesting >= 0)
+        for _, start in open_elements:
+            ends[start] = len(tags)
 
-    def attribute(self, element: int | None, name: str) -> str | None:
-        return None if element is None else self._tags[element].attributes.get(name)
+    def first_inside(self, element: int, role: str) -> Tag | None:
+        """The first start tag with a role inside an element."""
+        for position in range(element + 1, self._ends[element]):
+            if role in self._tags[position].roles:
+                return self._tags[position]
+        return None
 
     def text(self, element: int) -> str:
         """All text inside an element, without comments, scripts and styles."""
         pieces = self._text_before[element + 1 : self._ends[element] + 1]
-        return "".join(map(unescape, filter(None, pieces)))
+        text = "".join(pieces)
+        return "".join(map(unescape, pieces)) if "&" in text else text
+
+
+def _attribute(tag: Tag | None, name: str) -> str | None:
+    return None if tag is None else tag.attributes.get(name)
 
 
 def listing_facts(page: Page) -> dict[str, object]:
     """The first link of every product card; None for a card that has no link."""
-    hrefs = []
-    for card in page.marked["product card"]:
-        links = (page.attribute(anchor, "href") for anchor in page.named("a", card))
-        hrefs.append(next((href for href in links if href is not None), None))
-    return {"hrefs": hrefs}
+    links = (page.first_inside(card, "a") for card in page.by_role["product card"])
+    return {"hrefs": [_attribute(link, "href") for link in links]}
 
 
 def product_facts(page: Page) -> dict[str, object]:
     """The first heading, the first framed picture, and each offer card's text and logo name."""
-    heading = next(page.named("h1"), None)
-    pictures = (at for frame in page.marked["picture frame"] for at in page.named("img", frame))
-    cards = [
-        (page.text(card), page.attribute(next(page.named("img", card), None), "alt"))
-        for card in page.marked["offer card"]
-    ]
+    headings = page.by_role["h1"]
+    pictures = (page.first_inside(frame, "img") for frame in page.by_role["picture frame"])
     return {
-        "heading": None if heading is None else page.text(heading),
-        "picture": page.attribute(next(pictures, None), "src"),
-        "cards": cards,
+        "heading": page.text(headings[0]) if headings else None,
+        "picture": _attribute(next(filter(None, pictures), None), "src"),
+        "cards": [
+            (page.text(card), _attribute(page.first_inside(card, "img"), "alt"))
+            for card in page.by_role["offer card"]
+        ],
     }

@@ -1,52 +1,70 @@
-"""SQL expressions on prices: Brazilian notation, rounding and distances from the market mean."""
+"""Column expressions on prices: Brazilian notation, rounding and distances from the market."""
 
 from __future__ import annotations
 
-from offerlens.functions.text import quoted
+from math import inf
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # A price as shops write it, such as "R$ 1.299,90". (?U) lets \s match a no-break space.
 PRICE_PATTERN = r"(?U)R\$\s*([0-9.]+,[0-9]{2})"
 
+# An offer is a deal if it costs less than this share of the market mean.
+DEAL_SHARE = 0.97
+
 
-def first_amount(text: str) -> str:
+def first_amount(text: Column | str) -> Column:
     """The first price in ``text`` as plain decimal text (``1299.90``); empty if there is none."""
-    return f"translate(regexp_extract({text}, {quoted(PRICE_PATTERN)}, 1), ',.', '.')"
+    written = F.regexp_extract(text, PRICE_PATTERN, 1)
+    return F.replace(F.replace(written, F.lit(".")), F.lit(","), F.lit("."))
 
 
-def reais(amount: str) -> str:
+def reais(amount: Column | str) -> Column:
     """An amount written like ``R$ 1.234.567,50``."""
-    return f"concat('R$ ', translate(format_number({amount}, 2), ',.', '.,'))"
+    return F.concat(F.lit("R$ "), F.translate(F.format_number(amount, 2), ",.", ".,"))
 
 
-def fixed_point(value: str, digits: int) -> str:
+def fixed_point(value: Column | str, digits: int) -> Column:
     """A double as text with so many decimals, rounded by its binary value, true halves to even.
 
     ``round`` and ``bround`` go by the shortest decimal text instead and turn 2.675, which is
     really 2.67499..., into 2.68.
     """
-    return f"format_number({value}, '0.{'0' * digits}')"
+    return F.call_function("format_number", value, F.lit("0." + "0" * digits))
 
 
-def rounded(value: str, digits: int) -> str:
+def rounded(value: Column | str, digits: int) -> Column:
     """The double that :func:`fixed_point` prints."""
-    return f"try_cast({fixed_point(value, digits)} AS double)"
+    return fixed_point(value, digits).try_cast("double")
 
 
-def is_finite(value: str) -> str:
+def is_finite(value: Column | str) -> Column:
     """True for a number that is neither infinite nor NaN, which Spark orders above infinity."""
-    return f"abs({value}) < double('inf')"
+    return F.abs(value) < inf
+
 
+def percent_change(value: str, base: str) -> Column:
+    """How far one column lies above another, in percent and in doubles; null for a base of 0."""
+    start = F.col(base).cast("double")
+    return F.try_divide(F.col(value).cast("double") - start, start) * 100
 
-def percent_change(value: str, base: str) -> str:
-    """How far ``value`` lies above ``base``, in percent and in doubles; null for a base of 0."""
-    return f"try_divide(double({value}) - double({base}), double({base})) * 100"
 
+def discount_pct() -> Column:
+    """An offer's ``price`` against its ``avg_price``; 0 without a positive mean."""
+    return F.when(F.col("avg_price") > 0, percent_change("price", "avg_price")).otherwise(0.0)
 
-# Facts about an offer, from its columns price and avg_price.
 
-DISCOUNT_PCT = f"if(avg_price > 0, {percent_change('price', 'avg_price')}, 0D)"
+def exact_diff_pct() -> Column:
+    """``price`` against ``avg_price`` to one decimal; null if the mean is null or 0.
+
+    The arithmetic is decimal throughout, so that halves are exact and round away from zero.
+    """
+    difference = (F.col("price") - F.col("avg_price")) * 100
+    return F.round(F.try_divide(difference, "avg_price"), 1).cast("decimal(18,1)")
 
-# Decimal arithmetic throughout, so that halves are exact and round away from zero.
-EXACT_DIFF_PCT = "CAST(round(try_divide((price - avg_price) * 100, avg_price), 1) AS decimal(18,1))"
 
-IS_DEAL = "coalesce(avg_price > 0 AND double(price) < double(avg_price) * 0.97D, false)"
+def is_deal() -> Column:
+    """Whether an offer's ``price`` is more than 3% under a positive ``avg_price``; never null."""
+    price, mean = F.col("price").cast("double"), F.col("avg_price").cast("double")
+    return mean.isNotNull() & (mean > 0) & (price < mean * DEAL_SHARE)

@@ -1,8 +1,9 @@
-"""SQL expressions on text."""
+"""Column expressions on text."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # The code points with Unicode's White_Space property.
 _WHITE_SPACE_CODES = (
@@ -21,27 +22,22 @@ _WHITE_SPACE_CODES = (
 WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 
 
-def quoted(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def time_literal(moment: datetime) -> str:
-    """A zone-less time as a SQL literal that does not depend on the session's time zone."""
-    return f"TIMESTAMP_NTZ '{moment.isoformat()}'"
+def trimmed(text: Column | str) -> Column:
+    """``text`` without Unicode white space at either end; ``trim`` only removes U+0020."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def trimmed(text: str) -> str:
-    """``text`` without Unicode white space at either end; ``trim`` only removes U+0020."""
-    return f"btrim({text}, {quoted(WHITE_SPACE)})"
+def null_if_empty(text: Column | str) -> Column:
+    """``text``, or null if it is empty."""
+    return F.nullif(text, F.lit(""))
 
 
-def whole_number(text: str) -> str:
+def whole_number(text: Column) -> Column:
     """The value of one to nine ASCII digits, and null for any other text."""
-    return rf"if({text} RLIKE r'\A[0-9]{{1,9}}\z', try_cast({text} AS int), NULL)"
+    return F.when(text.rlike(r"\A[0-9]{1,9}\z"), text.try_cast("int"))
 
 
-def time_text(moment: str) -> str:
+def time_text(moment: Column) -> Column:
     """A time like ``2025-01-31 18:05:09``, with six decimals unless they are all zero."""
-    text = f"string({moment})"
-    return f"if(contains({text}, '.'), rpad({text}, 26, '0'), {text})"
+    text = moment.cast("string")
+    return F.when(text.contains("."), F.rpad(text, 26, "0")).otherwise(text)

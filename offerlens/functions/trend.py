@@ -17,6 +17,10 @@ MIN_DAYS_FOR_WEEKLY = 14
 MAX_SLOPE_CHANGES = 25
 WEEKLY_CYCLES = (1, 2, 3)
 
+# What the weekly weights multiply: sine and cosine of each cycle, by day number modulo 7.
+_ANGLES = 2 * np.pi / 7 * np.outer(np.arange(7), WEEKLY_CYCLES)
+WEEKDAY_WAVES = np.stack([np.sin(_ANGLES), np.cos(_ANGLES)], axis=2).reshape(7, -1)
+
 # Scales of the priors, which are all centred on 0, in units of a product's highest price.
 LINE_DEVIATION = 5.0
 WEEKLY_DEVIATION = 10.0
@@ -30,8 +34,6 @@ _CHANGES = slice(_WEEKLY.stop, _WEEKLY.stop + MAX_SLOPE_CHANGES)
 _PRECISION = np.repeat(
     [LINE_DEVIATION**-2, WEEKLY_DEVIATION**-2, 0.0], [2, 2 * len(WEEKLY_CYCLES), MAX_SLOPE_CHANGES]
 )
-_ANGLES = 2 * np.pi / 7 * np.outer(np.arange(7), WEEKLY_CYCLES)
-_WEEKDAY_WAVES = np.stack([np.sin(_ANGLES), np.cos(_ANGLES)], axis=2).reshape(7, -1)
 _MAX_STEPS = 2000
 _TOLERANCE = 1e-6
 
@@ -87,7 +89,7 @@ def _cross_products(series: Series) -> tuple[np.ndarray, np.ndarray]:
     columns = np.zeros((len(days), _CHANGES.stop + 1))
     columns[:, 0], columns[:, 1], columns[:, -1] = 1.0, time, prices / prices.max()
     if len(days) >= MIN_DAYS_FOR_WEEKLY:
-        columns[:, _WEEKLY] = _WEEKDAY_WAVES[days % 7]
+        columns[:, _WEEKLY] = WEEKDAY_WAVES[days % 7]
     columns[:, _CHANGES][:, :count] = np.maximum(0.0, time[:, None] - starts)
     return starts, columns.T @ columns
 

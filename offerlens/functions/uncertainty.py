@@ -13,55 +13,64 @@ from functools import cache
 from math import log
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from offerlens.functions.literals import matrix_literal
 
 COVERAGE = 0.8
 
 # With fewer expected changes than this, "no change at all" alone fills the interval.
 _CRITICAL_CHANGES = -log(COVERAGE)
-_ROWS_PER_DOUBLING = 4
 _CRITICAL_ROW = 16
+_ROWS_PER_DOUBLING = 4
 _ROWS = 53
 _COLUMNS = 17
 
+# The grid on which a departure's distribution is worked out: 8 deviations to either side.
+_GRID_POINTS = 2048
+_GRID_STEP = 1 / 128
+
 
 @cache
 def half_widths() -> np.ndarray:
     """Half widths by expected number of slope changes (rows) and share of noise (columns)."""
-    points, cell = 2048, 1 / 128
-    frequency = 2 * np.pi * np.fft.rfftfreq(points, cell)
-    edges = (np.arange(points // 2) + 0.5) * cell
+    frequency = 2 * np.pi * np.fft.rfftfreq(_GRID_POINTS, _GRID_STEP)
+    edges = (np.arange(_GRID_POINTS // 2) + 0.5) * _GRID_STEP
     noise = np.linspace(0, 1, _COLUMNS)[:, None]
     table = np.empty((_ROWS, _COLUMNS))
     for row in range(_ROWS):
         changes = _CRITICAL_CHANGES * 2 ** ((row - _CRITICAL_ROW) / _ROWS_PER_DOUBLING)
+        # One change is a Laplace size times a uniform time, with the transform arctan(x) / x.
         reach = np.maximum(1e-12, (1 - noise) * frequency / np.sqrt(2 * changes / 3))
         spectrum = np.exp(changes * (np.arctan(reach) / reach - 1) - (noise * frequency) ** 2 / 2)
-        mass = np.fft.irfft(spectrum)[:, : points // 2]
+        mass = np.fft.irfft(spectrum)[:, : len(edges)]
         inside = 2 * mass.cumsum(axis=1) - mass[:, :1]
         table[row] = [np.interp(COVERAGE, share, edges) for share in inside]
     table[: _CRITICAL_ROW + 1, 0] = 0.0
     return table
 
 
-def table_row(expected_changes: str) -> str:
-    """SQL for the fractional row of the table."""
-    doublings = f"log2({expected_changes} / {_CRITICAL_CHANGES!r}D)"
-    return f"least(greatest({doublings} * {_ROWS_PER_DOUBLING} + {_CRITICAL_ROW}, 0), {_ROWS - 1})"
+def table_row(expected_changes: Column) -> Column:
+    """The fractional row of the table for an expected number of slope changes."""
+    row = F.log2(expected_changes / _CRITICAL_CHANGES) * _ROWS_PER_DOUBLING + _CRITICAL_ROW
+    return F.least(F.greatest(row, F.lit(0)), F.lit(_ROWS - 1))
+
+
+def table_column(noise_share: Column) -> Column:
+    """The fractional column of the table for a share of noise between 0 and 1."""
+    return noise_share * (_COLUMNS - 1)
 
 
-def table_column(noise_share: str) -> str:
-    """SQL for the fractional column of the table."""
-    return f"{noise_share} * {_COLUMNS - 1}"
+def half_width(row: Column, column: Column) -> Column:
+    """The table, interpolated between the four entries around a fractional place."""
+    table = matrix_literal(np.pad(half_widths(), (0, 1), mode="edge").round(4))
+    top, left = row.cast("int"), column.cast("int")
+    right, across = left + 1, column - left
+    lines = (table[top], table[top + 1])
+    upper, lower = (_blend(line[left], line[right], across) for line in lines)
+    return _blend(upper, lower, row - top)
 
 
-def half_width(row: str, column: str) -> str:
-    """SQL that interpolates the table between the four entries around a fractional place."""
-    padded = np.pad(half_widths(), (0, 1), mode="edge")
-    entries = ",".join(f"{entry:.4f}" for entry in padded.ravel())
-    table = f"CAST(split('{entries}', ',') AS array<double>)"
-    return " + ".join(
-        f"{table}[(int({row}) + {down}) * {padded.shape[1]} + int({column}) + {across}]"
-        f" * abs({1 - down} - ({row} - int({row}))) * abs({1 - across} - ({column} - int({column})))"
-        for down in (0, 1)
-        for across in (0, 1)
-    )
+def _blend(start: Column, end: Column, share: Column) -> Column:
+    return start * (1 - share) + end * share

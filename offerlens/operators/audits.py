@@ -1,73 +1,23 @@
-"""Checks of what a relational database would enforce and plain files do not."""
+"""Checks of the stored tables for flaws that plain files do not prevent."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from decimal import Decimal
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from offerlens.operators.relational import broadcast_if_few, summarize
-from offerlens.sources.schemas import (
-    ANOMALIES,
-    MARKET_STATS,
-    PRICE_HISTORY,
-    PRODUCTS,
-    TEXT_LIMITS,
-    Table,
-)
+from offerlens.operators.catalog import product_keys
+from offerlens.operators.market import offer_key
+from offerlens.operators.relational import prefilter
+from offerlens.sources.schemas import MARKET_STATS, PRICE_HISTORY
 
-REQUIRED_COLUMNS = {
-    PRODUCTS: ("id", "slug", "title", "category"),
-    PRICE_HISTORY: ("id", "product_id", "price"),
-    ANOMALIES: ("id",),
-}
+# A noted mean is rounded to cents, so it may be this far from the exact one.
+MEAN_TOLERANCE = Decimal("0.01")
 
-
-def with_refusal_reason(table: Table, rows: DataFrame, products: DataFrame | None) -> DataFrame:
-    """Rows of a core table with the first constraint that they break as ``reason``, else null.
-
-    Rows that share an id are all refused; of rows that share a slug, the lowest id stays. Only
-    keys are shuffled to find the offenders, and these are few enough to broadcast as a rule.
-    """
-    rules = {f"missing_{name}": f"{name} IS NULL" for name in REQUIRED_COLUMNS[table]}
-    for name, limit in TEXT_LIMITS.items():
-        if name in table.columns:
-            rules[f"{name}_too_long"] = f"length({name}) > {limit}"
-    sound = rows.where(f"({' OR '.join(rules.values())}) IS NOT TRUE")
-
-    offenders = {"id": summarize(sound, ["id"], "count(*) AS copies").where("copies > 1")}
-    rules["repeated_id"] = "copies > 1"
-    if "slug" in table.columns:
-        owners = summarize(sound, ["slug"], "min(id) AS owner", "max(id) AS rival")
-        offenders["slug"] = owners.where("owner < rival")
-        rules["repeated_slug"] = "id > owner"
-    if products is not None:
-        used = rows.selectExpr("product_id", "true AS dangling").distinct()
-        offenders["product_id"] = used.join(products.selectExpr("id AS product_id"), "product_id", "anti")
-        rules["unknown_product"] = "dangling"
-
-    for key, found in offenders.items():
-        rows = rows.join(broadcast_if_few(found), key, "left")
-    cases = " ".join(f"WHEN {broken} THEN '{reason}'" for reason, broken in rules.items())
-    return rows.selectExpr(*table.columns, f"CASE {cases} END AS reason")
-
-
-def _grouped(rows: DataFrame, *keys: str) -> DataFrame:
-    return summarize(rows, keys, "count(*) AS size", "min(id) AS id")
-
-
-def _findings(groups: DataFrame, rules: Mapping[str, str]) -> DataFrame:
-    """One row per rule, from groups of ``size`` rows that break it together, lowest ``id`` first."""
-    findings = ", ".join(
-        f"""struct(
-            '{name}' AS rule_name,
-            coalesce(sum(size), 0) AS checked,
-            coalesce(sum(size) FILTER (WHERE {broken}), 0) AS violations,
-            min(id) FILTER (WHERE {broken}) AS first_id)"""
-        for name, broken in rules.items()
-    )
-    return groups.selectExpr(f"array({findings}) AS findings").selectExpr("inline(findings)")
+_VISIT = ["product_id", "collected_at"]
 
 
 def integrity_audit(products: DataFrame, history: DataFrame, anomalies: DataFrame) -> DataFrame:
@@ -75,85 +25,125 @@ def integrity_audit(products: DataFrame, history: DataFrame, anomalies: DataFram
 
     Rows are grouped by what a rule looks at before any join, so hot keys are single rows there.
     """
-    catalog = products.selectExpr("id AS product_id", "true AS known")
-    flaws = _grouped(
+    catalog = product_keys(products, F.lit(True).alias("known"))
+    offer_flaws = _grouped(
         history,
         "product_id",
-        "price <= 0 AS bad_price",
-        "collected_at IS NULL AS no_time",
-        "(avg_price > 0) IS NOT TRUE AS no_mean",
+        (F.col("price") <= 0).alias("bad_price"),
+        F.isnull("collected_at").alias("no_time"),
+        (F.zeroifnull("avg_price") <= 0).alias("no_mean"),
     )
-    content = [name for name in PRICE_HISTORY.columns if name != "id"]
-    originals = summarize(history, content, "min(id) AS id").selectExpr("id", "true AS original")
-    offer = "struct(product_id, store_name, price) AS offer"
-    stored_offers = history.selectExpr(offer, "true AS stored").distinct()
-    parts = [
+    candidates = prefilter(history, anomalies.select("product_id", "price").distinct())
+    stored_offers = candidates.select(offer_key(), F.lit(True).alias("stored")).distinct()
+    findings = [
         _findings(
-            flaws.join(catalog, "product_id", "left"),
-            {
-                "history_orphan": "known IS NULL",
-                "history_bad_price": "bad_price",
-                "history_no_time": "no_time",
-                "history_no_mean": "no_mean",
-            },
-        ),
-        _findings(
-            history.selectExpr("id", "1 AS size").join(originals, "id", "left"),
-            {"history_repeat": "original IS NULL"},
+            offer_flaws.join(catalog, "product_id", "left"),
+            history_orphan=F.isnull("known"),
+            history_bad_price=F.col("bad_price"),
+            history_no_time=F.col("no_time"),
+            history_no_mean=F.col("no_mean"),
         ),
+        _repeated_offers(history),
         _findings(
             _grouped(anomalies, "product_id").join(catalog, "product_id", "left"),
-            {
-                "anomaly_no_product": "product_id IS NULL",
-                "anomaly_orphan": "product_id IS NOT NULL AND known IS NULL",
-            },
+            anomaly_no_product=F.isnull("product_id"),
+            anomaly_orphan=F.isnotnull("product_id") & F.isnull("known"),
         ),
         _findings(
-            _grouped(anomalies, offer).join(stored_offers, "offer", "left"),
-            {"anomaly_no_offer": "stored IS NULL"},
+            _grouped(anomalies, offer_key()).join(stored_offers, "offer", "left"),
+            anomaly_no_offer=F.isnull("stored"),
         ),
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, findings)
+
+
+def _grouped(rows: DataFrame, *keys: str | Column) -> DataFrame:
+    return rows.groupBy(*keys).agg(
+        F.count("*").alias("size"), F.min("id").alias("id"), F.max("id").alias("last_id")
+    )
+
+
+def _findings(groups: DataFrame, **rules: Column) -> DataFrame:
+    """One row per rule, from :func:`_grouped` rows that break it together."""
+    findings = [
+        F.struct(
+            F.lit(name).alias("rule_name"),
+            F.zeroifnull(F.sum("size")).alias("checked"),
+            F.zeroifnull(F.sum(F.when(broken, F.col("size")))).alias("violations"),
+            F.min(F.when(broken, F.col("id"))).alias("first_id"),
+        )
+        for name, broken in rules.items()
+    ]
+    return groups.select(F.inline(F.array(findings)))
+
+
+def _repeated_offers(history: DataFrame) -> DataFrame:
+    """The finding on rows that equal one with a lower id in all else.
+
+    One shuffle counts them. The last row of any group of copies is a repeat, so the very first
+    repeat is then looked for only among the ids up to the lowest of those.
+    """
+    content = [name for name in PRICE_HISTORY.columns if name != "id"]
+    copies = _grouped(history, *content).where("size > 1")
+    repeats, bound = copies.agg(F.zeroifnull(F.sum(F.col("size") - 1)), F.min("last_id")).first()
+    early = history.where(F.col("id") <= F.lit(bound))
+    first_repeat = early.join(_grouped(early, *content), "id", "anti").agg(F.min("id")).scalar()
+    return history.agg(F.count("*").alias("checked")).select(
+        F.lit("history_repeat").alias("rule_name"),
+        "checked",
+        F.lit(repeats).cast("bigint").alias("violations"),
+        first_repeat.alias("first_id"),
+    )
 
 
 def stored_stats_audit(history: DataFrame) -> DataFrame:
     """The visits whose noted market statistics are missing or wrong, or whose offers repeat.
 
-    Every noted value is right exactly if the lowest and the highest of them are.
+    A visit's figures are taken over all of its rows and then corrected by the few repeats. Every
+    noted value is right exactly if the lowest and the highest of them are.
     """
-    visit = ["product_id", "collected_at"]
-    extremes = [(end, name) for name in MARKET_STATS for end in ("min", "max")]
-    pairs = summarize(
-        history.where("collected_at IS NOT NULL"),
-        [*visit, "store_name", "price"],
-        "count(*) AS copies",
-        f"bool_or({' OR '.join(f'{name} IS NULL' for name in MARKET_STATS)}) AS missing",
-        *(f"{end}({name}) AS {end}_{name}" for end, name in extremes),
+    dated = history.where("collected_at IS NOT NULL")
+    visits = dated.groupBy(_VISIT).agg(
+        F.count("*").alias("offer_rows"),
+        F.min("price").alias("low"),
+        F.max("price").alias("high"),
+        F.sum("price").alias("price_sum"),
+        F.bool_or(reduce(or_, map(F.isnull, MARKET_STATS))).alias("stats_missing"),
+        *(F.array(F.min(name), F.max(name)).alias(name) for name in MARKET_STATS),
     )
-    visits = summarize(
-        pairs,
-        visit,
-        "sum(copies) AS offer_rows",
-        "count(*) AS pair_count",
-        "min(price) AS low",
-        "max(price) AS high",
-        "sum(price) AS total",
-        "bool_or(missing) AS stats_missing",
-        *(f"{end}({end}_{name}) AS {end}_{name}" for end, name in extremes),
+    surplus = F.col("count") - 1
+    repeats = (
+        dated.groupBy(*_VISIT, "store_name", "price")
+        .count()
+        .where(surplus > 0)
+        .groupBy(_VISIT)
+        .agg(F.sum(surplus).alias("repeats"), F.sum(surplus * F.col("price")).alias("repeat_sum"))
     )
-    wrong = " OR ".join(
-        f"""{end}_min_price != low OR {end}_max_price != high OR {end}_num_stores != pair_count
-            OR abs({end}_avg_price * pair_count - total) > 0.01 * pair_count"""
-        for end in ("min", "max")
+
+    pairs = F.col("offer_rows") - F.zeroifnull("repeats")
+    total = F.col("price_sum") - F.zeroifnull("repeat_sum")
+
+    def is_wrong(extreme: int) -> Column:
+        noted = {name: F.col(name)[extreme] for name in MARKET_STATS}
+        return (
+            (F.abs(noted["avg_price"] * pairs - total) > pairs * MEAN_TOLERANCE)
+            | (noted["min_price"] != F.col("low"))
+            | (noted["max_price"] != F.col("high"))
+            | (noted["num_stores"] != pairs)
+        )
+
+    return (
+        visits.join(repeats, _VISIT, "left")
+        .select(
+            *_VISIT,
+            "offer_rows",
+            pairs.alias("pair_count"),
+            "low",
+            "high",
+            (total.cast("double") / pairs).alias("mean"),
+            F.isnotnull("repeats").alias("has_repeats"),
+            "stats_missing",
+            (is_wrong(0) | is_wrong(1)).eqNullSafe(True).alias("stats_wrong"),
+        )
+        .where("has_repeats OR stats_missing OR stats_wrong")
     )
-    return visits.selectExpr(
-        *visit,
-        "offer_rows",
-        "pair_count",
-        "low",
-        "high",
-        "double(total) / pair_count AS mean",
-        "offer_rows > pair_count AS has_repeats",
-        "stats_missing",
-        f"({wrong}) IS TRUE AS stats_wrong",
-    ).where("has_repeats OR stats_missing OR stats_wrong")

@@ -1,8 +1,8 @@
-"""Hand one column to Python in Arrow batches."""
+"""Hand rows to Python in Arrow batches."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,3 +26,17 @@ def expand_column(
 
     kept_fields = [field for field in rows.schema if field.name != column]
     return rows.mapInArrow(convert, StructType(kept_fields + from_arrow_schema(added).fields))
+
+
+def chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Join consecutive batches into tables of about so many ``rows``."""
+    waiting: list[pa.RecordBatch] = []
+    waiting_rows = 0
+    for batch in batches:
+        waiting.append(batch)
+        waiting_rows += len(batch)
+        if waiting_rows >= rows:
+            yield pa.Table.from_batches(waiting)
+            waiting, waiting_rows = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)

@@ -2,60 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from offerlens.operators.pages import ACCEPTED
-from offerlens.operators.relational import numbered, summarize
+from offerlens.operators.pages import is_accepted
+from offerlens.operators.relational import numbered
+from offerlens.sources.scratch import materialize
 
-_PAGE_ORDER = "round_ts, search_id, capture_id"
+_PAGE_ORDER = ("round_ts", "search_id", "capture_id")
 
 
 def sightings(judged: DataFrame) -> DataFrame:
     """Per slug, what its ``first_page`` and its ``last_page`` among the accepted ones say."""
-    return summarize(
-        judged.where(ACCEPTED),
-        ["slug"],
-        f"min(struct({_PAGE_ORDER}, category, url, thumbnail)) AS first_page",
-        f"max(struct({_PAGE_ORDER}, title)) AS last_page",
+    return (
+        judged.where(is_accepted())
+        .groupBy("slug")
+        .agg(
+            F.min(F.struct(*_PAGE_ORDER, "category", "url", "thumbnail")).alias("first_page"),
+            F.max(F.struct(*_PAGE_ORDER, "title")).alias("last_page"),
+        )
     )
 
 
-def product_ids(slugs: DataFrame, products: DataFrame) -> DataFrame:
-    """The ``id`` of each distinct slug: its stored one or, if it ``is_new``, the next unused."""
-    known = slugs.selectExpr("slug").join(products.selectExpr("slug", "id"), "slug", "left")
-    highest = products.selectExpr("coalesce(max(id), 0)").scalar()
-    fresh = numbered(known.where("id IS NULL"), [], ["slug"], "number")
-    return (
-        fresh.withColumn("id", fresh["number"] + highest)
-        .selectExpr("slug", "id", "true AS is_new")
-        .unionByName(known.where("id IS NOT NULL").selectExpr("*", "false AS is_new"))
-    )
+def highest_id(rows: DataFrame) -> int:
+    """The highest ``id`` of a table, after which new ones follow; 0 if it has no rows."""
+    return rows.agg(F.zeroifnull(F.max("id"))).first()[0]
 
 
-def upsert_products(products: DataFrame, seen: DataFrame, refound: str = "false") -> DataFrame:
-    """The catalog after sightings that carry their product's ``id``.
+def new_product_ids(slugs: DataFrame, products: DataFrame) -> DataFrame:
+    """A ``new_id`` for each slug that the catalog lacks: the next unused ones, in slug order."""
+    unknown = slugs.select("slug").distinct().join(products, "slug", "anti")
+    new_id = (F.col("number") + highest_id(products)).alias("new_id")
+    return materialize(numbered(unknown, [], ["slug"], "number").select("slug", new_id))
 
-    Title and update time follow the last page. All else stays with the first writer, nulls too,
-    except in rows where the SQL condition ``refound`` lets an earlier first page correct it.
-    """
 
-    def founding(column: str, source: str) -> str:
-        keeps = f"stored.id IS NOT NULL AND ({refound}) IS NOT TRUE"
-        return f"if({keeps}, stored.{column}, first_page.{source}) AS {column}"
+def upsert_products(products: DataFrame, seen: DataFrame) -> DataFrame:
+    """The catalog after some :func:`sightings`, of which new products carry their ``new_id``.
 
-    return (
-        products.alias("stored")
-        .join(seen.alias("seen"), "slug", "full")
-        .selectExpr(
-            "coalesce(stored.id, seen.id) AS id",
-            "slug",
-            "coalesce(last_page.title, stored.title) AS title",
-            founding("category", "category"),
-            founding("permalink", "url"),
-            founding("thumbnail", "thumbnail"),
-            founding("created_at", "round_ts"),
-            "coalesce(last_page.round_ts, stored.updated_at) AS updated_at",
-        )
+    Title and update time follow the last page. A product with a new id takes all else from its
+    first page, unless an earlier round has stored it. Any other keeps what is stored, nulls too.
+    """
+    stored_earlier = (F.col("created_at") < F.col("first_page.round_ts")).eqNullSafe(True)
+    is_new = F.isnotnull("new_id") & ~stored_earlier
+
+    def first_writer(column: str, source: str) -> Column:
+        return F.when(is_new, F.col("first_page")[source]).otherwise(F.col(column)).alias(column)
+
+    return products.join(seen, "slug", "full").select(
+        F.coalesce("id", "new_id").alias("id"),
+        "slug",
+        F.coalesce("last_page.title", "title").alias("title"),
+        first_writer("category", "category"),
+        first_writer("permalink", "url"),
+        first_writer("thumbnail", "thumbnail"),
+        first_writer("created_at", "round_ts"),
+        F.coalesce("last_page.round_ts", "updated_at").alias("updated_at"),
     )
 
 
@@ -65,4 +66,9 @@ def with_product(rows: DataFrame, products: DataFrame, *columns: str) -> DataFra
     The catalog grows with the data, so no broadcast is forced. Where it is too large for one,
     adaptive execution splits the partition of a promoted product.
     """
-    return rows.join(products.selectExpr("id AS product_id", *columns), "product_id")
+    return rows.join(product_keys(products, *columns), "product_id")
+
+
+def product_keys(products: DataFrame, *columns: str | Column) -> DataFrame:
+    """Products under the name ``product_id`` by which other tables refer to them."""
+    return products.select(F.col("id").alias("product_id"), *columns)

@@ -1,4 +1,4 @@
-"""Price curves: fit one per product, and read prices and intervals off them in plain SQL.
+"""Price curves: fit one per product, and read prices and intervals off them in column expressions.
 
 A curve's time ``t`` is 0 on its first day and 1 on its last. Its value is ``y_scale`` times a line
 that bends at each slope change, plus an optional weekly pattern.
@@ -10,17 +10,15 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions import uncertainty
-from offerlens.functions.money import is_finite, percent_change
-from offerlens.functions.trend import MIN_DAYS, WEEKLY_CYCLES, Series, fit_curves
+from offerlens.functions.literals import matrix_literal
+from offerlens.functions.money import is_finite
+from offerlens.functions.trend import MIN_DAYS, WEEKDAY_WAVES, Series, fit_curves
 from offerlens.operators.batches import expand_column
-from offerlens.operators.pages import ACCEPTED
-from offerlens.operators.relational import spread, summarize, task_count
-from offerlens.operators.series import SERIES_DAY
-from offerlens.sources.scratch import materialize
+from offerlens.operators.relational import spread, task_count
 
 LONGEST_HORIZON = 365
 FORECAST_DAYS = 90
@@ -38,31 +36,24 @@ _FITTED = pa.schema(
     ]
 )
 
-_IS_USABLE = " AND ".join(
-    [
-        "last_day > first_day",
-        *map(is_finite, ("y_scale", "intercept", "slope", "noise")),
-        f"size(weekly) IN (0, {2 * len(WEEKLY_CYCLES)})",
-        f"forall(weekly, weight -> {is_finite('weight')})",
-        f"forall(slope_changes, c -> {is_finite('c.start_t')} AND {is_finite('c.delta')})",
-    ]
-)
-_SPAN = "datediff(last_day, first_day)"
-
 
 def fit(series: DataFrame) -> DataFrame:
     """A curve for every slug with enough days, or the ``error`` that its fit ran into.
 
     A product's input is one number per calendar day, however many offers it has.
     """
-    gathered = summarize(
-        series.repartition(task_count(series), "slug"),
-        ["slug"],
-        "int(count(*)) AS day_count",
-        "min(ds) AS first_day",
-        "max(ds) AS last_day",
-        "sort_array(collect_list(struct(unix_date(ds) AS day, y))) AS points",
-    ).where(f"day_count >= {MIN_DAYS}")
+    point = F.struct(F.unix_date("ds").alias("day"), "y")
+    gathered = (
+        series.repartition(task_count(series), "slug")
+        .groupBy("slug")
+        .agg(
+            F.count("*").cast("int").alias("day_count"),
+            F.min("ds").alias("first_day"),
+            F.max("ds").alias("last_day"),
+            F.sort_array(F.collect_list(point)).alias("points"),
+        )
+        .where(F.col("day_count") >= MIN_DAYS)
+    )
     return expand_column(gathered, "points", _fit_all, _FITTED)
 
 
@@ -75,129 +66,99 @@ def _fit_all(points: pa.ListArray) -> list[dict[str, object]]:
 
 def usable(models: DataFrame) -> DataFrame:
     """The models that are complete, finite and span at least a day."""
-    return models.where(_IS_USABLE)
-
-
-def _sum_of_changes(term: str) -> str:
-    return f"aggregate(slope_changes, 0D, (total, c) -> total + {term})"
-
-
-def _season(day_number: str) -> str:
-    waves = " + ".join(
-        f"weekly[{2 * at + shift}] * {wave}(2 * pi() * {cycles} * {day_number} / 7)"
-        for at, cycles in enumerate(WEEKLY_CYCLES)
-        for shift, wave in enumerate(("sin", "cos"))
+    numbers = F.concat(
+        F.array("y_scale", "intercept", "slope", "noise"),
+        "weekly",
+        "slope_changes.start_t",
+        "slope_changes.delta",
     )
-    return f"if(size(weekly) = 0, 0D, {waves})"
+    has_whole_pattern = F.array_size("weekly").isin(0, WEEKDAY_WAVES.shape[1])
+    return models.where((_span() > 0) & has_whole_pattern & F.forall(numbers, is_finite))
 
 
 def prepared(models: DataFrame) -> DataFrame:
-    """Usable models, reduced to what matters after their last day.
+    """Usable models, reduced so that a day's forecast takes a few lookups and no loop.
 
-    Slope changes that have begun by then become part of the line, the weekly pattern becomes its
+    Slope changes that have begun by the last day become part of the line. Later ones, which a fit
+    never gives, are summed for each day of the longest horizon. The weekly pattern becomes its
     seven values, and the changes' number and mean size are kept for the intervals.
     """
-    return usable(models).selectExpr(
-        "* EXCEPT (intercept, slope, slope_changes, weekly)",
-        f"intercept - {_sum_of_changes('if(c.start_t <= 1, c.delta * c.start_t, 0D)')} AS intercept",
-        f"slope + {_sum_of_changes('if(c.start_t <= 1, c.delta, 0D)')} AS slope",
-        "filter(slope_changes, c -> c.start_t > 1) AS slope_changes",
-        f"transform(sequence(0, 6), weekday -> {_season('weekday')}) AS by_weekday",
-        "size(slope_changes) AS change_rate",
-        f"{_sum_of_changes('abs(c.delta)')} / greatest(size(slope_changes), 1) AS change_size",
-    )
+    begun = F.filter("slope_changes", lambda change: change["start_t"] <= 1)
+    later = F.filter("slope_changes", lambda change: change["start_t"] > 1)
+
+    def bends_at(step: Column) -> Column:
+        def bend(change: Column) -> Column:
+            return change["delta"] * F.greatest(_time(step) - change["start_t"], F.lit(0.0))
+
+        return _total(F.transform(later, bend))
+
+    def season(waves: Column) -> Column:
+        return F.zeroifnull(_total(F.zip_with("weekly", waves, lambda weight, wave: weight * wave)))
+
+    offsets = F.transform(begun, lambda change: change["delta"] * change["start_t"])
+    all_steps = F.sequence(F.lit(1), F.lit(LONGEST_HORIZON))
+    change_count = F.array_size("slope_changes")
+    change_sizes = F.transform("slope_changes", lambda change: F.abs(change["delta"]))
+    reduced = {
+        "intercept": F.col("intercept") - _total(offsets),
+        "slope": F.col("slope") + _total(begun["delta"]),
+        "later_bends": F.when(F.array_size(later) > 0, F.transform(all_steps, bends_at)),
+        "by_weekday": F.transform(matrix_literal(WEEKDAY_WAVES), season),
+        "change_rate": change_count,
+        "change_size": _total(change_sizes) / F.greatest(change_count, F.lit(1)),
+    }
+    return usable(models).withColumns(reduced).drop("slope_changes", "weekly")
+
+
+def _span() -> Column:
+    return F.datediff("last_day", "first_day")
+
+
+def _time(step: Column) -> Column:
+    span = _span()
+    return (span + step) / span
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
 
 
 def with_forecast(days: DataFrame) -> DataFrame:
     """Add ``ds`` and ``yhat`` to prepared models that carry a ``step``, in days after the last."""
-    time = f"({_SPAN} + step) / {_SPAN}"
-    bends = _sum_of_changes(f"c.delta * greatest(0D, {time} - c.start_t)")
-    season = "by_weekday[pmod(unix_date(last_day) + step, 7)]"
-    return days.selectExpr(
-        "*",
-        "date_add(last_day, step) AS ds",
-        f"y_scale * (intercept + slope * ({time}) + {bends} + {season}) AS yhat",
-    )
+    step = F.col("step")
+    day = F.date_add("last_day", step)
+    line = F.col("intercept") + F.col("slope") * _time(step)
+    bends = F.zeroifnull(F.get("later_bends", step - 1))
+    season = F.get("by_weekday", F.pmod(F.unix_date(day), 7))
+    return days.withColumns({"ds": day, "yhat": F.col("y_scale") * (line + bends + season)})
 
 
 def with_interval(forecasts: DataFrame) -> DataFrame:
     """Add ``yhat_lower`` and ``yhat_upper``, the 10th and 90th percentile of that day's price."""
-    ahead = f"(step / {_SPAN})"
-    changes = f"change_rate * {ahead}"
-    width = f"abs(y_scale) * deviation * ({uncertainty.half_width('table_row', 'table_column')})"
+    ahead, noise = F.col("step") / _span(), F.abs("noise")
+    changes = F.col("change_rate") * ahead
+    deviation = noise + F.col("change_size") * ahead * F.sqrt(changes * 2 / 3)
+    noise_share = F.coalesce(F.try_divide(noise, deviation), F.lit(1.0))
+    half_width = uncertainty.half_width(F.col("table_row"), F.col("table_column"))
+    yhat, width = F.col("yhat"), F.col("width")
     return (
-        forecasts.selectExpr(
-            "*",
-            f"abs(noise) + change_size * {ahead} * sqrt(2 * {changes} / 3) AS deviation",
-            f"{uncertainty.table_row(changes)} AS table_row",
-            f"{uncertainty.table_column('coalesce(try_divide(abs(noise), deviation), 1D)')}"
-            " AS table_column",
-        )
-        .selectExpr("* EXCEPT (deviation, table_row, table_column)", f"{width} AS width")
-        .selectExpr("* EXCEPT (width)", "yhat - width AS yhat_lower", "yhat + width AS yhat_upper")
+        forecasts.withColumn("table_row", uncertainty.table_row(changes))
+        .withColumn("table_column", uncertainty.table_column(noise_share))
+        .withColumn("width", F.abs("y_scale") * deviation * half_width)
+        .withColumns({"yhat_lower": yhat - width, "yhat_upper": yhat + width})
+        .drop("table_row", "table_column", "width")
     )
 
 
 def daily_forecasts(models: DataFrame, days: int) -> DataFrame:
     """Every usable model's forecast for each of the ``days`` after its last one."""
-    ready = prepared(spread(models, "slug"))
-    return with_forecast(ready.selectExpr("*", f"explode(sequence(1, {days})) AS step"))
+    if not 1 <= days <= LONGEST_HORIZON:
+        raise ValueError(f"a forecast covers between 1 and {LONGEST_HORIZON} days")
+    steps = F.explode(F.sequence(F.lit(1), F.lit(days)))
+    return with_forecast(prepared(spread(models, "slug")).withColumn("step", steps))
 
 
-def _forecasts_on(observed: DataFrame, models: DataFrame) -> DataFrame:
+def forecasts_on(observed: DataFrame, models: DataFrame) -> DataFrame:
     """Rows that have a ``slug`` and a day ``ds``, with the forecast if the day is a future one."""
-    days = observed.join(prepared(models), "slug").selectExpr(
-        "* EXCEPT (ds)", "datediff(ds, last_day) AS step"
-    )
+    days = observed.join(prepared(models), "slug").withColumn("step", F.datediff("ds", "last_day"))
     return with_forecast(days.where("step >= 1"))
-
-
-def backtest(series: DataFrame, held_out_days: int = 14) -> DataFrame:
-    """Forecast the last days from the earlier ones, next to repeating the last known price."""
-    series = materialize(series)
-    is_known = F.col("ds") <= series.selectExpr(f"date_sub(max(ds), {held_out_days})").scalar()
-    known = series.where(is_known)
-    models = fit(known).join(summarize(known, ["slug"], "max_by(y, ds) AS naive"), "slug")
-    return with_interval(_forecasts_on(series.where(~is_known), models)).selectExpr(
-        "slug",
-        "ds",
-        "day_count AS train_days",
-        "y AS actual",
-        "naive",
-        "yhat",
-        "yhat_lower",
-        "yhat_upper",
-    )
-
-
-def error_on_pages(judged: DataFrame, models: DataFrame) -> DataFrame:
-    """Saved forecasts against the daily market price that freshly accepted pages show."""
-    observed = summarize(
-        judged.where(ACCEPTED),
-        ["slug", "date(round_ts) AS ds"],
-        "double(sum(avg_price * num_stores)) / sum(num_stores) AS actual",
-    )
-    return (
-        _forecasts_on(observed, models)
-        .where(f"step <= {LONGEST_HORIZON}")
-        .selectExpr(
-            "slug", "ds", "step", "actual", "yhat", f"{percent_change('yhat', 'actual')} AS error_pct"
-        )
-    )
-
-
-def model_coverage(history: DataFrame, products: DataFrame, models: DataFrame) -> DataFrame:
-    """Per category, the products that could have a curve against those that have a current one."""
-    days = summarize(
-        history, ["product_id AS id"], f"min({SERIES_DAY}) AS since", f"max({SERIES_DAY}) AS until"
-    ).selectExpr("*", "true AS has_history")
-    return summarize(
-        products.join(days, "id", "left").join(usable(models), "slug", "left"),
-        ["category"],
-        "count(*) AS product_count",
-        "count(has_history) AS with_history",
-        "count_if(since < until) AS trainable_count",
-        "count(last_day) AS usable_models",
-        "count_if(since < until AND last_day IS NULL) AS missing_models",
-        "count_if(last_day < until) AS outdated_models",
-    )

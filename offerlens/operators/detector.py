@@ -4,45 +4,45 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from offerlens.operators import forest
-from offerlens.operators.features import fit_scalers
+from offerlens.functions.levels import is_cheap
+from offerlens.operators.features import QUANTILE_ACCURACY, fit_scalers
+from offerlens.operators.forest import grow_forests
+from offerlens.operators.quantiles import exact_quantile
 from offerlens.operators.relational import broadcast_if_few
+from offerlens.operators.scoring import Scorer
 from offerlens.settings import DEFAULT_FOREST, ForestSettings
-from offerlens.sources.scratch import materialize
+from offerlens.sources.scratch import write_scratch
 
-# What is reported about an offer that the detector was not trained on.
-VERDICT_COLUMNS = (
-    "discount_pct",
-    "raw_score IS NOT NULL AS has_model",
-    "anomaly_score",
-    "label",
-    f"{forest.IS_ANOMALY} AS is_anomaly",
-)
+# An offer's label: under its category's threshold, not under it, or in a category without a model.
+FLAGGED, USUAL, UNJUDGED = -1, 1, 0
 
 
 @dataclass(frozen=True)
 class Detector:
-    scorer: forest.Scorer
+    """Fixed forests, and the raw score under which each category's offers are flagged."""
+
+    scorer: Scorer
     thresholds: DataFrame
 
     def label(self, measured: DataFrame) -> DataFrame:
         """Score and label offers, each on its own; the detector stays as it is."""
-        return forest.label(self.scorer.score(measured), self.thresholds)
+        return _labelled(self.scorer.score(measured), self.thresholds)
 
 
 def fit_and_score(
     measured: DataFrame, settings: ForestSettings = DEFAULT_FOREST
-) -> tuple[forest.Scorer, DataFrame]:
+) -> tuple[Scorer, DataFrame]:
     """Grow forests on offers and give every one of them its raw score.
 
-    The offers are checkpointed because scaling, sampling and scoring each read them, and their
+    The offers are written out because scaling, sampling and scoring each read them, and their
     join with the catalog should run once.
     """
-    measured = materialize(measured)
-    scorer = forest.Scorer(forest.grow_forests(measured, fit_scalers(measured), settings))
-    return scorer, materialize(scorer.score(measured))
+    measured = write_scratch(measured)
+    scorer = Scorer(grow_forests(measured, fit_scalers(measured), settings))
+    return scorer, write_scratch(scorer.score(measured))
 
 
 def train(
@@ -50,5 +50,65 @@ def train(
 ) -> tuple[Detector, DataFrame]:
     """A detector trained on offers, and those offers with their labels."""
     scorer, scored = fit_and_score(measured, settings)
-    thresholds = broadcast_if_few(forest.score_thresholds(scored, settings))
-    return Detector(scorer, thresholds), forest.label(scored, thresholds)
+    thresholds = broadcast_if_few(
+        exact_quantile(scored, "category", "raw_score", settings.flagged_share, "threshold")
+    )
+    return Detector(scorer, thresholds), _labelled(scored, thresholds)
+
+
+def _labelled(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
+    margin = F.col("raw_score") - F.col("threshold")
+    return scored.join(thresholds, "category", "left").withColumns(
+        {
+            "anomaly_score": F.zeroifnull(margin),
+            "label": F.when(margin < 0, FLAGGED).when(margin >= 0, USUAL).otherwise(UNJUDGED),
+        }
+    )
+
+
+def is_anomaly() -> Column:
+    """Whether a labelled offer is both unusual and cheap. Unusually dear ones are of no use."""
+    return (F.col("label") == FLAGGED) & is_cheap()
+
+
+def verdicts(labelled: DataFrame, *kept: str) -> DataFrame:
+    """What is reported about offers that the detector was not trained on."""
+    return labelled.select(
+        *kept,
+        "category",
+        "discount_pct",
+        F.isnotnull("raw_score").alias("has_model"),
+        "anomaly_score",
+        "label",
+        is_anomaly().alias("is_anomaly"),
+    )
+
+
+def category_summary(labelled: DataFrame) -> DataFrame:
+    """Per category, its threshold and how many offers are cheap, flagged, and both."""
+    return labelled.groupBy("category").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(is_cheap()).alias("cheap_rows"),
+        F.max("threshold").isNotNull().alias("modelled"),
+        F.max("threshold").alias("threshold"),
+        F.count_if(F.col("label") == FLAGGED).alias("flagged"),
+        F.count_if(is_anomaly()).alias("selected"),
+    )
+
+
+def sketched_thresholds(scored: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
+    """Thresholds from a one-pass quantile sketch, with the exact number of scores around each."""
+    score, threshold = F.col("raw_score"), F.col("threshold")
+    scores = scored.where(score.isNotNull())
+    sketch = F.percentile_approx(score, settings.flagged_share, QUANTILE_ACCURACY)
+    thresholds = broadcast_if_few(scores.groupBy("category").agg(sketch.alias("threshold")))
+    return (
+        scores.join(thresholds, "category")
+        .groupBy("category")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.max(threshold).alias("threshold"),
+            F.count_if(score < threshold).alias("rows_below"),
+            F.count_if(score <= threshold).alias("rows_up_to"),
+        )
+    )

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from offerlens.functions.money import DISCOUNT_PCT
+from offerlens.functions.money import discount_pct
 from offerlens.operators.catalog import with_product
-from offerlens.operators.relational import broadcast_if_few, spread, summarize
+from offerlens.operators.relational import broadcast_counted
+from offerlens.sources.scratch import materialize
 
 FEATURES = ("price", "discount_pct", "price_spread", "num_stores_norm")
 STANDARD_NAMES = ("z_price", "z_discount", "z_spread", "z_stores")
@@ -19,20 +19,22 @@ MIN_ROWS_PER_CATEGORY = 5
 
 # Twice as exact as the rank error of 0.001 that the approximate reports promise.
 QUANTILE_ACCURACY = 2000
-
-_SPREAD = "(double(max_price) - double(min_price)) / double(avg_price) * 100"
+REPORTED_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 
-def measure(offers: DataFrame, *kept: str) -> DataFrame:
+def measure(offers: DataFrame, *kept: str | Column) -> DataFrame:
     """The ``kept`` columns and all features that an offer has on its own.
 
     ``num_stores`` stays as it is: the fourth feature also needs the divisor of all offers.
     """
-    return offers.selectExpr(
+    price, mean, low, high = (
+        F.col(name).cast("double") for name in ("price", "avg_price", "min_price", "max_price")
+    )
+    return offers.select(
         *kept,
-        "double(price) AS price",
-        f"{DISCOUNT_PCT} AS discount_pct",
-        f"if(avg_price > 0, coalesce({_SPREAD}, 0D), 0D) AS price_spread",
+        price.alias("price"),
+        discount_pct().alias("discount_pct"),
+        F.zeroifnull(F.when(mean > 0, (high - low) / mean * 100)).alias("price_spread"),
         "num_stores",
     )
 
@@ -40,98 +42,96 @@ def measure(offers: DataFrame, *kept: str) -> DataFrame:
 def measure_history(history: DataFrame, products: DataFrame, *kept: str) -> DataFrame:
     """:func:`measure` for every stored offer that has a product."""
     offers = with_product(history, products, "category")
-    return measure(offers, "id AS history_id", *kept, "category")
+    return measure(offers, F.col("id").alias("history_id"), *kept, "category")
 
 
-def training_offers(history: DataFrame, products: DataFrame, *kept: str) -> DataFrame:
-    """:func:`measure_history` of a plain scan, in enough partitions for the cost of scoring."""
-    return measure_history(spread(history, "id"), products, *kept)
+def _feature_values(store_divisor: Column | int) -> list[Column]:
+    """The four features of a measured offer, in order."""
+    return [*map(F.col, FEATURES[:-1]), F.coalesce("num_stores", F.lit(1)) / store_divisor]
 
 
-def store_share(divisor: str) -> str:
-    """SQL for the fourth feature."""
-    return f"coalesce(num_stores, 1) / {divisor}"
-
-
-def store_divisor(history: DataFrame, products: DataFrame) -> Column:
-    """The greatest store count among offers with a product, at least 1, as a scalar subquery."""
-    most = summarize(history, ["product_id"], "max(num_stores) AS most")
-    return with_product(most, products).selectExpr("greatest(max(most), 1)").scalar()
+def _store_divisor(store_counts: str) -> Column:
+    return F.greatest(F.max(store_counts), F.lit(1))
 
 
 def offer_features(history: DataFrame, products: DataFrame) -> DataFrame:
-    return (
-        measure_history(history, products, "product_id")
-        .withColumn("divisor", store_divisor(history, products))
-        .selectExpr("* EXCEPT (num_stores, divisor)", f"{store_share('divisor')} AS {FEATURES[-1]}")
-    )
+    """All four features of every offer with a product. Store counts are relative to the highest."""
+    per_product = history.groupBy("product_id").agg(F.max("num_stores").alias("most_stores"))
+    divisor = with_product(per_product, products).agg(_store_divisor("most_stores")).scalar()
+    values = (value.alias(name) for name, value in zip(FEATURES, _feature_values(divisor)))
+    measured = measure_history(history, products, "product_id")
+    return measured.select("history_id", "product_id", "category", *values)
 
 
 def fit_scalers(measured: DataFrame) -> DataFrame:
     """Per category: ``means`` and ``scales`` in feature order, and whether it is ``modelled``.
 
-    One pass suffices: the store count is summarised undivided and divided afterwards.
+    One pass suffices: the store count is summarised undivided and divided afterwards. A constant
+    feature gets its exact value as mean, so that it standardises to exactly 0.
     """
-    inputs = (*FEATURES[:-1], "double(coalesce(num_stores, 1))")
-
-    def each(statistic: Callable[[str], str]) -> str:
-        return f"array({', '.join(map(statistic, inputs))})"
-
-    totals = summarize(
-        measured,
-        ["category"],
-        "count(*) AS row_count",
-        "max(num_stores) AS most_stores",
-        each(lambda x: f"if(min({x}) < max({x}), avg({x}), min({x}))") + " AS means",
-        each(lambda x: f"if(min({x}) < max({x}), stddev_pop({x}), NULL)") + " AS deviations",
+    means, deviations = [], []
+    for value in _feature_values(1):
+        varies = F.min(value) < F.max(value)
+        means.append(F.when(varies, F.avg(value)).otherwise(F.min(value)))
+        deviations.append(F.when(varies, F.stddev_pop(value)))
+    totals = materialize(
+        measured.groupBy("category").agg(
+            F.count("*").alias("row_count"),
+            F.max("num_stores").alias("most_stores"),
+            F.array(means).alias("means"),
+            F.array(deviations).alias("deviations"),
+        )
     )
-    totals = broadcast_if_few(totals)
-    overall = totals.selectExpr(
-        "struct(sum(row_count) AS row_count, greatest(max(most_stores), 1) AS divisor)"
-    )
-    units = "array(1, 1, 1, overall.divisor)"
-    return totals.withColumn("overall", overall.scalar()).selectExpr(
+    categories, offers, divisor = totals.agg(
+        F.count("*"), F.zeroifnull(F.sum("row_count")), _store_divisor("most_stores")
+    ).first()
+
+    modelled = (F.col("row_count") >= MIN_ROWS_PER_CATEGORY) & F.lit(offers >= MIN_ROWS_OVERALL)
+    units = F.lit([1, 1, 1, divisor])
+    scales = F.zip_with("deviations", units, lambda size, unit: F.coalesce(size / unit, F.lit(1.0)))
+    return broadcast_counted(totals, categories).select(
         "category",
         "row_count",
-        f"row_count >= {MIN_ROWS_PER_CATEGORY} AND overall.row_count >= {MIN_ROWS_OVERALL}"
-        " AS modelled",
-        "overall.divisor AS store_divisor",
-        f"zip_with(means, {units}, (mean, unit) -> mean / unit) AS means",
-        f"zip_with(deviations, {units}, (size, unit) -> coalesce(size / unit, 1D)) AS scales",
+        modelled.alias("modelled"),
+        F.lit(divisor).alias("store_divisor"),
+        F.zip_with("means", units, lambda mean, unit: mean / unit).alias("means"),
+        scales.alias("scales"),
     )
 
 
 def scaler_rows(scalers: DataFrame) -> DataFrame:
     """Scalers as one row per category and feature."""
-    entries = ", ".join(
-        f"struct('{name}' AS feature, row_count, means[{at}] AS mean, scales[{at}] AS scale)"
-        for at, name in enumerate(FEATURES)
+    entries = F.arrays_zip(F.lit(list(FEATURES)), "means", "scales")
+    per_feature = F.inline(entries).alias("feature", "mean", "scale")
+    return scalers.select("category", "row_count", "modelled", "store_divisor", per_feature).select(
+        "category", "feature", "row_count", "mean", "scale", "modelled", "store_divisor"
     )
-    return scalers.selectExpr("category", f"inline(array({entries}))", "modelled", "store_divisor")
 
 
 def standardize(measured: DataFrame, scalers: DataFrame) -> DataFrame:
     """The offers of modelled categories, in deviations from their category's mean."""
-    values = (*FEATURES[:-1], store_share("store_divisor"))
-    return measured.join(scalers.where("modelled"), "category").selectExpr(
-        "history_id",
-        "category",
-        *(
-            f"({value} - means[{at}]) / scales[{at}] AS {name}"
-            for at, (value, name) in enumerate(zip(values, STANDARD_NAMES))
-        ),
-        "row_count",
+    means, scales = F.col("means"), F.col("scales")
+    standardized = (
+        ((value - means[at]) / scales[at]).alias(STANDARD_NAMES[at])
+        for at, value in enumerate(_feature_values(F.col("store_divisor")))
+    )
+    return measured.join(scalers.where("modelled"), "category").select(
+        "history_id", "category", *standardized, "row_count"
     )
 
 
 def feature_quantiles(features: DataFrame) -> DataFrame:
     """Exact extremes and sketched 5%, 50% and 95% quantiles per category and feature."""
 
-    def profile(name: str) -> str:
-        sketch = f"percentile_approx({name}, array(0.05, 0.5, 0.95), {QUANTILE_ACCURACY})"
-        return f"""struct(
-            '{name}' AS feature, count(*) AS row_count, min({name}) AS min_value,
-            {sketch}[0] AS p05, {sketch}[1] AS p50, {sketch}[2] AS p95, max({name}) AS max_value)"""
-
-    profiles = f"array({', '.join(map(profile, FEATURES))}) AS profiles"
-    return summarize(features, ["category"], profiles).selectExpr("category", "inline(profiles)")
+    def profile(feature: str) -> Column:
+        sketch = F.percentile_approx(feature, [*REPORTED_QUANTILES.values()], QUANTILE_ACCURACY)
+        return F.struct(
+            F.lit(feature).alias("feature"),
+            F.count("*").alias("row_count"),
+            F.min(feature).alias("min_value"),
+            *(sketch[at].alias(name) for at, name in enumerate(REPORTED_QUANTILES)),
+            F.max(feature).alias("max_value"),
+        )
+
+    profiles = features.groupBy("category").agg(F.array(*map(profile, FEATURES)).alias("profiles"))
+    return profiles.select("category", F.inline("profiles"))

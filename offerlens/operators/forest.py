@@ -1,4 +1,4 @@
-"""An isolation forest per category: sample, grow, score and label.
+"""An isolation forest per category: draw its samples, grow it, and turn it into rows and back.
 
 A *models* frame has one row per modelled category: its scaler, and its forest as the parallel
 arrays of :class:`offerlens.functions.isolation.Nodes`.
@@ -6,46 +6,38 @@ arrays of :class:`offerlens.functions.isolation.Nodes`.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from math import sqrt
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
-from offerlens.functions.isolation import LEAF, Forest, Nodes, draw_samples, grow
-from offerlens.functions.levels import IS_CHEAP
-from offerlens.operators.features import FEATURES, QUANTILE_ACCURACY, STANDARD_NAMES, standardize
-from offerlens.operators.quantiles import exact_quantile
-from offerlens.operators.relational import broadcast_if_few, summarize, task_count
+from offerlens.functions.isolation import LEAF, Nodes, draw_samples, grow
+from offerlens.operators.features import FEATURES, STANDARD_NAMES, standardize
+from offerlens.operators.relational import task_count
 from offerlens.settings import DEFAULT_FOREST, ForestSettings
 from offerlens.sources.scratch import materialize
 
-# Forests are sent to every task up to this many nodes in all: 25 MB, or some ninety categories.
-BROADCAST_NODES = 1_000_000
-# Beyond that, offers are sent to their forest in slices of about this many rows.
-SLICE_ROWS = 250_000
-
-IS_ANOMALY = f"label = -1 AND {IS_CHEAP}"
-
-_NODE_TYPES = Nodes("int", "int", "int", "int", "double")
-_FEATURE_NAMES = f"array{FEATURES!r}"
+# A pool is expected to exceed its need by so many standard deviations, so it never falls short.
+_POOL_MARGIN = 12
+_FOREST_SCHEMA = """category string, tree array<int>, number array<int>, sample_rows array<int>,
+    feature array<int>, threshold array<double>"""
 
 
 def _pools(standardized: DataFrame, settings: ForestSettings) -> GroupedData:
     """Per category, the start of a random order of its offers that is fixed by the seed.
 
     The trees need at most ``trees * sample_size`` different offers, so all but about that many
-    are dropped in the scan. A margin of twelve standard deviations makes sure that enough remain.
+    are passed over in the scan. That bounds each group, however large its category is.
     """
     needed = settings.trees * settings.sample_size
-    expected = needed + 12 * sqrt(needed) + 144
+    expected = needed + _POOL_MARGIN * sqrt(needed) + _POOL_MARGIN**2
+    lot = F.xxhash64(F.lit(settings.seed).cast("bigint"), "history_id")
+    share_before = F.col("lot") / 2.0**64 + 0.5
     return (
-        standardized.selectExpr("*", f"xxhash64({settings.seed}L, history_id) AS lot")
-        .where(f"(lot / pow(2, 64) + 0.5) * row_count <= {expected}")
+        standardized.withColumn("lot", lot)
+        .where(share_before * F.col("row_count") <= expected)
         .repartition(task_count(standardized), "category")
         .groupBy("category")
     )
@@ -69,9 +61,8 @@ def tree_samples(
         drawn = pool.select(["category", "history_id"]).take(rows.ravel())
         return drawn.add_column(1, "tree_no", pa.array(tree_no))
 
-    return _pools(standardize(measured, scalers).drop(*STANDARD_NAMES), settings).applyInArrow(
-        list_draws, "category string, tree_no int, history_id bigint"
-    )
+    pools = _pools(standardize(measured, scalers).drop(*STANDARD_NAMES), settings)
+    return pools.applyInArrow(list_draws, "category string, tree_no int, history_id bigint")
 
 
 def grow_forests(
@@ -82,181 +73,45 @@ def grow_forests(
     def grow_one(pool: pa.Table) -> pa.Table:
         rows, rng = _draw(pool, settings)
         points = np.column_stack([pool[name].to_numpy() for name in STANDARD_NAMES])
-        arrays = {
-            name: [values.astype(np.int32) if kind == "int" else values]
-            for name, kind, values in zip(Nodes._fields, _NODE_TYPES, grow(points[rows], rng))
-        }
-        return pa.table({"category": pool["category"][:1], **arrays})
+        *whole_numbers, thresholds = grow(points[rows], rng)
+        arrays = [[values.astype(np.int32)] for values in whole_numbers] + [[thresholds]]
+        return pa.table([pool["category"][:1], *arrays], names=["category", *Nodes._fields])
 
-    arrays = ", ".join(f"{name} array<{kind}>" for name, kind in _NODE_TYPES._asdict().items())
-    forests = _pools(standardize(measured, scalers), settings).applyInArrow(
-        grow_one, f"category string, {arrays}"
-    )
-    return materialize(forests.join(scalers, "category"))
+    pools = _pools(standardize(measured, scalers), settings)
+    return materialize(pools.applyInArrow(grow_one, _FOREST_SCHEMA).join(scalers, "category"))
 
 
 def node_rows(models: DataFrame) -> DataFrame:
-    """Forests as one row per node, in the form in which they are stored."""
-    splits = f"feature != {LEAF}"
-    return models.selectExpr(
-        "category", f"inline(arrays_zip({', '.join(Nodes._fields)}))"
-    ).selectExpr(
+    """Forests as one row per node, in the form in which they are stored.
+
+    After its leading 1, a node's number in binary spells the way to it from the root.
+    """
+    splits = F.col("feature") != LEAF
+    return models.select("category", F.inline(F.arrays_zip(*Nodes._fields))).select(
         "category",
-        "tree + 1 AS tree_no",
-        "translate(substring(bin(number), 2), '01', 'LR') AS node_path",
+        (F.col("tree") + 1).alias("tree_no"),
+        F.translate(F.substr(F.bin("number"), F.lit(2)), "01", "LR").alias("node_path"),
         "sample_rows",
-        f"if({splits}, {_FEATURE_NAMES}[feature], NULL) AS feature",
-        f"if({splits}, threshold, NULL) AS threshold",
+        F.when(splits, F.lit(list(FEATURES))[F.col("feature")]).alias("feature"),
+        F.when(splits, F.col("threshold")).alias("threshold"),
     )
 
 
 def models_from_rows(scalers: DataFrame, nodes: DataFrame) -> DataFrame:
     """Models from stored scaler and node rows. A category's nodes are bounded by its settings."""
-    index = f"int(array_position({_FEATURE_NAMES}, feature)) - 1"
-    node = f"""struct(
-        tree_no - 1 AS tree,
-        int(conv(concat('1', translate(node_path, 'LR', '01')), 2, 10)) AS number,
-        sample_rows,
-        coalesce({index}, {LEAF}) AS feature,
-        coalesce(threshold, 0D) AS threshold)"""
-    forests = summarize(nodes, ["category"], f"collect_list({node}) AS nodes").selectExpr(
-        "category", *(f"nodes.{name}" for name in Nodes._fields)
+    index = (F.array_position(F.lit(list(FEATURES)), F.col("feature")) - 1).cast("int")
+    number = F.conv(F.concat(F.lit("1"), F.translate("node_path", "LR", "01")), 2, 10)
+    node = F.struct(
+        (F.col("tree_no") - 1).alias("tree"),
+        number.cast("int").alias("number"),
+        "sample_rows",
+        F.coalesce(index, F.lit(LEAF)).alias("feature"),
+        F.zeroifnull("threshold").alias("threshold"),
     )
-    in_order = f"sort_array(collect_list(struct({index}, mean, scale)))"
-    scaling = summarize(
-        scalers,
-        ["category", "store_divisor"],
-        f"{in_order}.mean AS means",
-        f"{in_order}.scale AS scales",
+    forests = nodes.groupBy("category").agg(F.collect_list(node).alias("nodes"))
+    forests = forests.select("category", *(f"nodes.{name}" for name in Nodes._fields))
+    in_order = F.sort_array(F.collect_list(F.struct(index, "mean", "scale")))
+    scaling = scalers.groupBy("category", "store_divisor").agg(
+        in_order["mean"].alias("means"), in_order["scale"].alias("scales")
     )
     return materialize(forests.join(scaling, "category"))
-
-
-class _Model(NamedTuple):
-    store_divisor: int
-    means: np.ndarray
-    scales: np.ndarray
-    nodes: Nodes
-
-
-def _unpack(models: pa.Table) -> dict[str, _Model]:
-    def array(name: str, row: int) -> np.ndarray:
-        return models[name][row].values.to_numpy()
-
-    return {
-        category: _Model(
-            models["store_divisor"][row].as_py(),
-            array("means", row),
-            array("scales", row),
-            Nodes(*(array(name, row) for name in Nodes._fields)),
-        )
-        for row, category in enumerate(models["category"].to_pylist())
-    }
-
-
-def _score_batches(batches: Iterator[pa.RecordBatch], packed: pa.Table) -> Iterator[pa.RecordBatch]:
-    models = _unpack(packed)
-    forests: dict[str, Forest] = {}
-    for batch in batches:
-        inputs = [batch[name] for name in FEATURES[:-1]] + [batch["num_stores"].fill_null(1)]
-        values = np.column_stack([column.to_numpy() for column in inputs])
-        categories = batch["category"].dictionary_encode()
-        codes = categories.indices.to_numpy()
-        scores = np.full(len(batch), np.nan)
-        for code, category in enumerate(categories.dictionary.to_pylist()):
-            if model := models.get(category):
-                if category not in forests:
-                    forests[category] = Forest(model.nodes, len(FEATURES))
-                rows = np.flatnonzero(codes == code)
-                features = values[rows] / (1, 1, 1, model.store_divisor)
-                scores[rows] = forests[category].score((features - model.means) / model.scales)
-        scored = batch.append_column("raw_score", pa.array(scores, mask=np.isnan(scores)))
-        yield scored.drop_columns(Scorer.SPENT)
-
-
-class Scorer:
-    """Scores measured offers with fixed models; build it once and use it for many batches.
-
-    While the forests are small enough they are broadcast and offers are scored where they lie.
-    Otherwise offers are shuffled to their forest, a large category in many salted slices.
-    """
-
-    SPENT = ["price", "price_spread", "num_stores"]
-
-    def __init__(
-        self, models: DataFrame, node_limit: int = BROADCAST_NODES, slice_rows: int = SLICE_ROWS
-    ) -> None:
-        self.models = models
-        self._slice_rows = slice_rows
-        self._shared = None
-        if (models.selectExpr("sum(size(tree))").first()[0] or 0) <= node_limit:
-            self._shared = models.sparkSession.sparkContext.broadcast(models.toArrow())
-
-    def score(self, measured: DataFrame) -> DataFrame:
-        """Offers with a ``raw_score`` in place of the ``SPENT`` features; null without a model."""
-        kept = [field for field in measured.schema if field.name not in self.SPENT]
-        schema = StructType([*kept, StructField("raw_score", DoubleType())])
-        if (shared := self._shared) is None:
-            return self._score_in_slices(measured, schema)
-        return measured.mapInArrow(lambda batches: _score_batches(batches, shared.value), schema)
-
-    def _score_in_slices(self, measured: DataFrame, schema: StructType) -> DataFrame:
-        def score_slice(offers: pa.Table, model: pa.Table) -> pa.Table:
-            offers = offers.drop_columns("slice")
-            batches = offers.to_batches() or [pa.RecordBatch.from_pylist([], offers.schema)]
-            return pa.Table.from_batches(_score_batches(iter(batches), model))
-
-        sizes = broadcast_if_few(
-            summarize(measured, ["category"], f"ceil(count(*) / {self._slice_rows}) AS slices")
-        )
-        offers = measured.join(sizes, "category").selectExpr(
-            *measured.columns, f"pmod(xxhash64({', '.join(measured.columns)}), slices) AS slice"
-        )
-        models = self.models.join(sizes, "category").selectExpr(
-            "*", "explode(sequence(0L, slices - 1)) AS slice"
-        )
-        by = ["category", "slice"]
-        return offers.groupBy(by).cogroup(models.groupBy(by)).applyInArrow(score_slice, schema)
-
-
-def score_thresholds(scored: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
-    """Per modelled category, the raw score below which its flagged share of offers lies."""
-    return exact_quantile(scored, "category", "raw_score", settings.flagged_share, "threshold")
-
-
-def label(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Add ``anomaly_score`` and ``label``: -1 under the threshold, else 1; 0 without a model."""
-    return scored.join(thresholds, "category", "left").selectExpr(
-        "*",
-        "coalesce(raw_score - threshold, 0D) AS anomaly_score",
-        "CASE WHEN raw_score < threshold THEN -1 WHEN raw_score >= threshold THEN 1 ELSE 0 END"
-        " AS label",
-    )
-
-
-def category_summary(labelled: DataFrame) -> DataFrame:
-    return summarize(
-        labelled,
-        ["category"],
-        "count(*) AS row_count",
-        f"count_if({IS_CHEAP}) AS cheap_rows",
-        "max(threshold) IS NOT NULL AS modelled",
-        "max(threshold) AS threshold",
-        "count_if(label = -1) AS flagged",
-        f"count_if({IS_ANOMALY}) AS selected",
-    )
-
-
-def sketched_thresholds(scored: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
-    """Thresholds from a one-pass quantile sketch, with the exact number of scores around each."""
-    scores = scored.where("raw_score IS NOT NULL")
-    sketch = f"percentile_approx(raw_score, {settings.flagged_share}, {QUANTILE_ACCURACY})"
-    thresholds = broadcast_if_few(summarize(scores, ["category"], f"{sketch} AS threshold"))
-    return summarize(
-        scores.join(thresholds, "category"),
-        ["category"],
-        "count(*) AS row_count",
-        "max(threshold) AS threshold",
-        "count_if(raw_score < threshold) AS rows_below",
-        "count_if(raw_score <= threshold) AS rows_up_to",
-    )

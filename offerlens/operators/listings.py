@@ -2,48 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from offerlens.functions.text import quoted, trimmed
-from offerlens.operators.parsing import FETCHED, parse_listings
-from offerlens.operators.relational import lookup, numbered, summarize
+from offerlens.functions.text import null_if_empty, trimmed
+from offerlens.operators.parsing import is_fetched, parse_listings
+from offerlens.operators.relational import lookup, numbered
 from offerlens.settings import DEFAULT_SITE, Site
 
-LINK_KEY = ["round_ts", "search_id", "url"]
-IS_MAPPED = "coalesce(search_text != '', false)"
+SEARCH_KEY = ["round_ts", "search_id"]
+LINK_KEY = [*SEARCH_KEY, "url"]
 SPONSORED_MARK = "/lead"
 
 
-def is_organic(href: str) -> str:
-    """SQL: the card has a link, and it is not a sponsored one."""
-    return f"NOT contains({href}, {quoted(SPONSORED_MARK)})"
+def is_organic(href: Column) -> Column:
+    """Whether a card has a link that is not a sponsored one."""
+    return ~href.contains(SPONSORED_MARK)
+
+
+def _is_mapped() -> Column:
+    return null_if_empty("search_text").isNotNull()
 
 
 def collection_plan(searches: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """The listing addresses to fetch in a round. A search without text gives one row, page 0."""
-    address = (
-        f"concat({quoted(site.address)}, '/search?q=', replace(search_text, ' ', '+'),"
-        " '&page=', page_no)"
-    )
-    return searches.selectExpr(
-        "*", f"explode(if({IS_MAPPED}, sequence(1, {site.pages_per_search}), array(0))) AS page_no"
-    ).selectExpr(
+    mapped = _is_mapped()
+    all_pages = F.sequence(F.lit(1), F.lit(site.pages_per_search))
+    page_numbers = F.when(mapped, all_pages).otherwise(F.lit([0]))
+    words = F.replace("search_text", F.lit(" "), F.lit("+"))
+    address = F.format_string("%s/search?q=%s&page=%d", F.lit(site.address), words, "page_no")
+    return searches.withColumn("page_no", F.explode(page_numbers)).select(
         "search_id",
         "page_no",
-        f"{trimmed('category')} AS category",
-        "page_no > 0 AS mapped",
-        f"if(page_no > 0, {address}, NULL) AS url",
+        trimmed("category").alias("category"),
+        mapped.alias("mapped"),
+        F.when(mapped, address).alias("url"),
     )
 
 
 def unmapped_searches(searches: DataFrame) -> DataFrame:
     """The searches that the collector skips because they have no text."""
-    return searches.where(f"NOT {IS_MAPPED}")
+    return searches.where(~_is_mapped())
 
 
 def good_listings(listing_pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """The fetched listing pages within the page range of a search."""
-    return listing_pages.where(f"page_no BETWEEN 1 AND {site.pages_per_search} AND {FETCHED}")
+    return listing_pages.where(F.col("page_no").between(1, site.pages_per_search) & is_fetched())
 
 
 def product_links(
@@ -61,43 +65,42 @@ def links_from_cards(
 
     A search ends at its first failed page: pages after a gap in ``good_pages`` do not count.
     """
-    first_gap = f"array_except(sequence(1, {site.pages_per_search + 1}), collect_set(page_no))[0]"
-    mapped = searches.where(IS_MAPPED).selectExpr("search_id", f"{trimmed('category')} AS category")
-    reach = summarize(good_pages, ["round_ts", "search_id"], f"{first_gap} AS first_gap")
-    hrefs = cards.selectExpr(
-        "round_ts", "search_id", "page_no", "capture_id", "posexplode(hrefs) AS (card_no, href)"
-    ).where(is_organic("href"))
-    absolute = f"if(startswith(href, 'http'), href, concat({quoted(site.address)}, href))"
-    return summarize(
-        lookup(hrefs, reach.join(mapped, "search_id"), ["round_ts", "search_id"]).where(
-            "page_no < first_gap"
-        ),
-        ["round_ts", "search_id", f"substring_index({absolute}, '?', 1) AS url", "category"],
-        "min(struct(page_no, capture_id, card_no)) AS first_seen",
+    page_numbers = F.sequence(F.lit(1), F.lit(site.pages_per_search + 1))
+    mapped = searches.where(_is_mapped()).select("search_id", trimmed("category").alias("category"))
+    reach = (
+        good_pages.join(mapped, "search_id")
+        .groupBy(*SEARCH_KEY, "category")
+        .agg(F.array_min(F.array_except(page_numbers, F.collect_set("page_no"))).alias("first_gap"))
+    )
+    href = F.col("href")
+    hrefs = cards.select(
+        *SEARCH_KEY, "page_no", "capture_id", F.posexplode("hrefs").alias("card_no", "href")
+    ).where(is_organic(href))
+    absolute = F.when(href.startswith("http"), href).otherwise(F.concat(F.lit(site.address), href))
+    return (
+        lookup(hrefs, reach, SEARCH_KEY)
+        .where("page_no < first_gap")
+        .groupBy(*SEARCH_KEY, F.substring_index(absolute, "?", 1).alias("url"), "category")
+        .agg(F.min(F.struct("page_no", "capture_id", "card_no")).alias("first_seen"))
     )
 
 
 def ordered_links(links: DataFrame) -> DataFrame:
     """Links with their page and their ``link_no`` in the order that the search showed them."""
-    return numbered(links, ["round_ts", "search_id"], ["first_seen"], "link_no").selectExpr(
-        *LINK_KEY, "category", "first_seen.page_no", "int(link_no) AS link_no"
+    return numbered(links, SEARCH_KEY, ["first_seen"], "link_no").select(
+        *LINK_KEY, "category", "first_seen.page_no", F.col("link_no").cast("int")
     )
 
 
 def missed_links(links: DataFrame, product_pages: DataFrame) -> DataFrame:
     """The links that no fetched page answers, with the attempts made so far."""
-    captures = product_pages.selectExpr(
-        *LINK_KEY, "capture_id", "http_status", f"{FETCHED} AS fetched"
-    ).distinct()
-    attempts = summarize(
-        captures,
-        LINK_KEY,
-        "count(*) AS attempts",
-        "max_by(http_status, capture_id) AS last_status",
-        "bool_or(fetched) AS fetched",
+    attempts = product_pages.groupBy(LINK_KEY).agg(
+        F.count_distinct("capture_id").alias("attempts"),
+        F.max_by("http_status", "capture_id").alias("last_status"),
+        F.bool_or(is_fetched()).alias("fetched"),
     )
     return (
         links.join(attempts, LINK_KEY, "left")
         .where("fetched IS NOT TRUE")
-        .selectExpr(*LINK_KEY, "category", "coalesce(attempts, 0) AS attempts", "last_status")
+        .select(*LINK_KEY, "category", F.zeroifnull("attempts").alias("attempts"), "last_status")
     )

@@ -3,54 +3,75 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlens.functions.money import DISCOUNT_PCT, EXACT_DIFF_PCT, IS_DEAL, percent_change, rounded
-from offerlens.functions.text import time_literal
-from offerlens.operators.catalog import with_product
-from offerlens.operators.relational import lookup, summarize
+from offerlens.functions.literals import time_literal
+from offerlens.functions.money import discount_pct, exact_diff_pct, is_deal, percent_change, rounded
+from offerlens.operators.catalog import product_keys, with_product
+from offerlens.operators.relational import lookup, prefilter
 from offerlens.sources.schemas import MARKET_STATS
 from offerlens.sources.scratch import materialize
 
-# Greatest for the newest offer. No time counts as newest; then the lower price and id win.
-_RECENCY = "struct(collected_at IS NULL, collected_at, -price, ~id)"
+# A store's price says nothing about today once it is this much older than the last collection.
+STALE_AFTER = timedelta(hours=24)
 
-# A join key in which a missing store name is a store of its own.
-STORE_KEY = "struct(store_name) AS store"
+OFFER_COLUMNS = ["store_name", "price", *MARKET_STATS, "collected_at"]
+PER_STORE = ["product_id", "store_name"]
+
+
+def store_key() -> Column:
+    """A join key named ``store``, in which a missing store name is a store of its own."""
+    return F.struct("store_name").alias("store")
+
+
+def offer_key() -> Column:
+    """A join key named ``offer``: product, store and price, with null equal to null."""
+    return F.struct(*PER_STORE, "price").alias("offer")
 
 
 def last_collection(history: DataFrame) -> Column:
     """The time of the newest offer, as a scalar subquery. Reports use it in place of the clock."""
-    return history.selectExpr("max(collected_at)").scalar()
+    return history.agg(F.max("collected_at")).scalar()
 
 
 def time_or_last_collection(moment: datetime | None, history: DataFrame) -> Column:
-    return last_collection(history) if moment is None else F.expr(time_literal(moment))
+    """The given time or, without one, that of the newest offer."""
+    return last_collection(history) if moment is None else time_literal(moment)
 
 
-def newest_offers(history: DataFrame, by: Sequence[str], *columns: str) -> DataFrame:
-    """Some columns of each group's newest offer, reduced to one row per task before the shuffle."""
-    newest = f"max_by(struct({', '.join(columns)}), {_RECENCY}) AS offer"
-    return summarize(history, by, newest).selectExpr(*by, "offer.*")
+def newest_offers(history: DataFrame, by: Sequence[str], *columns: str | Column) -> DataFrame:
+    """Some columns of each group's newest offer, reduced to one row per task before the shuffle.
+
+    An offer without a time counts as newest. Ties go to the lower price, then to the lower id.
+    """
+    recency = F.struct(
+        F.isnull("collected_at"), "collected_at", F.negative("price"), F.bitwise_not("id")
+    )
+    newest = history.groupBy(*by).agg(F.max_by(F.struct(*columns), recency).alias("newest"))
+    return newest.select(*by, "newest.*")
+
+
+def latest_store_offers(history: DataFrame, *columns: str | Column) -> DataFrame:
+    """Each store's newest ``price`` for each product, its ``diff_pct`` and further columns."""
+    newest = newest_offers(history, PER_STORE, "price", "avg_price", *columns)
+    return newest.withColumn("diff_pct", exact_diff_pct())
 
 
 def store_comparison(history: DataFrame, products: DataFrame) -> DataFrame:
     """Per product, every store's newest offer by name; the first one's statistics head the list."""
-    columns = ["price", *MARKET_STATS, "collected_at"]
-    entry = f"struct(store_name, {', '.join(columns)}, {EXACT_DIFF_PCT} AS diff_pct) AS entry"
-    per_product = summarize(
-        newest_offers(history, ["product_id", "store_name"], *columns),
-        ["product_id"],
-        f"sort_array(collect_list(struct(store_name IS NULL, {entry}))).entry AS offers",
-    )
-    return with_product(per_product, products, "slug", "title").selectExpr(
+    entries = latest_store_offers(history, "min_price", "max_price", "num_stores", "collected_at")
+    entry = F.struct(*OFFER_COLUMNS, "diff_pct").alias("entry")
+    by_name = F.sort_array(F.collect_list(F.struct(F.isnull("store_name"), entry)))
+    per_product = entries.groupBy("product_id").agg(by_name["entry"].alias("offers"))
+    first = F.col("offers")[0]
+    return with_product(per_product, products, "slug", "title").select(
         "slug",
         "title",
-        "size(offers) AS store_count",
-        *(f"offers[0].{name} AS {name}" for name in ("avg_price", "min_price", "max_price")),
+        F.array_size("offers").alias("store_count"),
+        *(first[name].alias(name) for name in ("avg_price", "min_price", "max_price")),
         "offers",
     )
 
@@ -59,98 +80,86 @@ def current_market_prices(history: DataFrame, products: DataFrame) -> DataFrame:
     """Each product's newest market statistics that have a positive mean."""
     columns = [*MARKET_STATS, "collected_at"]
     newest = newest_offers(history.where("avg_price > 0"), ["product_id"], *columns)
-    return with_product(newest, products, "slug", "title").selectExpr(
-        "product_id", "slug", "title", *columns
-    )
+    named = with_product(newest, products, "slug", "title")
+    return named.select("product_id", "slug", "title", *columns)
 
 
 def best_offers(history: DataFrame) -> DataFrame:
     """Each product's cheapest offer of its newest visit, and whether that ``is_deal``."""
-    columns = ["id AS history_id", "store_name", "price", "avg_price", "num_stores", "collected_at"]
-    return newest_offers(history, ["product_id"], *columns).selectExpr(
-        "*", f"{rounded(DISCOUNT_PCT, 1)} AS diff_pct", f"{IS_DEAL} AS is_deal"
-    )
+    columns = ["store_name", "price", "avg_price", "num_stores", "collected_at"]
+    newest = newest_offers(history, ["product_id"], F.col("id").alias("history_id"), *columns)
+    return newest.withColumns({"diff_pct": rounded(discount_pct(), 1), "is_deal": is_deal()})
 
 
 def store_scorecard(history: DataFrame, products: DataFrame, anomalies: DataFrame) -> DataFrame:
     """Per category and store: products sold, times cheapest, usual distance and anomalies."""
-    entries = materialize(
-        newest_offers(history, ["product_id", "store_name"], "price", "avg_price")
-    )
-    lowest = summarize(entries, ["product_id"], "min(price) AS lowest")
-    scores = summarize(
-        lookup(entries, with_product(lowest, products, "category"), "product_id"),
-        ["category", STORE_KEY],
-        "count(*) AS product_count",
-        "count_if(price = lowest) AS cheapest_count",
-        f"avg(double({EXACT_DIFF_PCT})) AS mean_diff_pct",
-    )
-    flagged = summarize(
-        with_product(anomalies, products, "category"), ["category", STORE_KEY], "count(*) AS found"
+    entries = materialize(latest_store_offers(history))
+    lowest = entries.groupBy("product_id").agg(F.min("price").alias("lowest"))
+    scores = (
+        lookup(entries, with_product(lowest, products, "category"), "product_id")
+        .groupBy("category", store_key())
+        .agg(
+            F.count("*").alias("product_count"),
+            F.count_if(F.col("price") == F.col("lowest")).alias("cheapest_count"),
+            F.avg(F.col("diff_pct").cast("double")).alias("mean_diff_pct"),
+        )
     )
-    return scores.join(flagged, ["category", "store"], "left").selectExpr(
+    flagged = with_product(anomalies, products, "category").groupBy("category", store_key()).count()
+    return scores.join(flagged, ["category", "store"], "left").select(
         "category",
         "store.store_name",
         "product_count",
         "cheapest_count",
         "mean_diff_pct",
-        "coalesce(found, 0) AS anomaly_count",
+        F.zeroifnull("count").alias("anomaly_count"),
     )
 
 
 def anomalies_still_on_offer(anomalies: DataFrame, history: DataFrame) -> DataFrame:
     """Each anomaly against its store's newest dated price: unknown, stale, raised or available."""
-    latest = newest_offers(
-        history.where("collected_at IS NOT NULL"),
-        ["product_id", "store_name"],
-        "price AS latest_price",
-        "collected_at AS latest_at",
-    ).selectExpr("* EXCEPT (store_name)", STORE_KEY)
     priced = anomalies.where("product_id IS NOT NULL AND price IS NOT NULL")
-    state = """CASE WHEN latest_at IS NULL THEN 'unknown'
-                    WHEN latest_at <= as_of - INTERVAL 24 HOURS THEN 'stale'
-                    WHEN latest_price > price THEN 'raised'
-                    ELSE 'available' END"""
-    return (
-        lookup(priced.selectExpr("*", STORE_KEY), latest, ["product_id", "store"], "left")
-        .withColumn("as_of", last_collection(history))
-        .selectExpr(
-            "id AS anomaly_id",
-            "product_id",
-            "store_name",
-            "price",
-            "latest_price",
-            "latest_at",
-            f"{state} AS state",
-        )
+    pair = F.xxhash64(*PER_STORE).alias("pair")
+    dated = history.where("collected_at IS NOT NULL").select("*", pair)
+    latest = newest_offers(
+        prefilter(dated, priced.select(pair).distinct()),
+        PER_STORE,
+        F.col("price").alias("latest_price"),
+        F.col("collected_at").alias("latest_at"),
+    ).select("product_id", store_key(), "latest_price", "latest_at")
+    state = (
+        F.when(F.isnull("latest_at"), "unknown")
+        .when(F.col("latest_at") <= last_collection(history) - STALE_AFTER, "stale")
+        .when(F.col("latest_price") > F.col("price"), "raised")
+        .otherwise("available")
+    )
+    return lookup(priced.select("*", store_key()), latest, ["product_id", "store"], "left").select(
+        F.col("id").alias("anomaly_id"),
+        *PER_STORE,
+        "price",
+        "latest_price",
+        "latest_at",
+        state.alias("state"),
     )
 
 
 def price_moves(offers: DataFrame, history: DataFrame, products: DataFrame) -> DataFrame:
     """Freshly collected offers whose store had another price before, or none."""
-    lowest = summarize(
-        offers, ["slug", "store_name", "collected_at AS round_ts"], "min(price) AS price"
-    )
+    by_round = Window.partitionBy("slug", "store_name").orderBy("round_ts")
     rounds = materialize(
-        lowest.selectExpr(
-            "*", "lag(price) OVER (PARTITION BY slug, store_name ORDER BY round_ts) AS last_round"
-        )
+        offers.groupBy("slug", "store_name", F.col("collected_at").alias("round_ts"))
+        .agg(F.min("price").alias("price"))
+        .withColumn("last_price", F.lag("price").over(by_round))
     )
-    stored = _stored_prices_before(rounds.where("last_round IS NULL"), history, products)
+    stored = _stored_prices_before(rounds.where("last_price IS NULL"), history, products)
+    price, previous = F.col("price"), F.col("previous_price")
+    direction = F.when(previous.isNull(), "first").when(price < previous, "down").otherwise("up")
     return (
         rounds.join(stored, ["slug", "store_name"], "left")
-        .selectExpr(
-            "* EXCEPT (last_round, stored_price)",
-            "coalesce(last_round, stored_price) AS previous_price",
-        )
-        .where("price IS DISTINCT FROM previous_price")
-        .selectExpr(
-            "*",
-            """CASE WHEN previous_price IS NULL THEN 'first'
-                    WHEN price < previous_price THEN 'down' ELSE 'up' END AS direction""",
-            f"if(previous_price > 0, {percent_change('price', 'previous_price')}, NULL)"
-            " AS change_pct",
-        )
+        .withColumn("previous_price", F.coalesce("last_price", "stored_price"))
+        .where(~price.eqNullSafe(previous))
+        .withColumn("direction", direction)
+        .withColumn("change_pct", F.when(previous > 0, percent_change("price", "previous_price")))
+        .drop("last_price", "stored_price")
     )
 
 
@@ -162,17 +171,19 @@ def _stored_prices_before(
     All history older than the earliest round collapses to one row per product and store before
     the join; only rows that overlap the rounds keep their own times.
     """
-    earliest = openings.selectExpr("min(round_ts)").scalar()
-    dated = history.where("collected_at IS NOT NULL").withColumn(
-        "overlap", F.when(history["collected_at"] >= earliest, history["collected_at"])
-    )
+    collected = product_keys(products.join(openings.select("slug").distinct(), "slug"))
+    time, earliest = F.col("collected_at"), openings.agg(F.min("round_ts")).scalar()
+    dated = prefilter(history.where(time.isNotNull()), collected)
     candidates = newest_offers(
-        dated, ["product_id", "store_name", "overlap"], "price AS stored_price", "collected_at"
+        dated.withColumn("overlap", F.when(time >= earliest, time)),
+        [*PER_STORE, "overlap"],
+        F.col("price").alias("stored_price"),
+        "collected_at",
     )
-    return summarize(
+    return (
         with_product(candidates, products, "slug")
         .join(openings, ["slug", "store_name"])
-        .where("collected_at < round_ts"),
-        ["slug", "store_name"],
-        "max_by(stored_price, collected_at) AS stored_price",
+        .where("collected_at < round_ts")
+        .groupBy("slug", "store_name")
+        .agg(F.max_by("stored_price", time).alias("stored_price"))
     )

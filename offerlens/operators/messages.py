@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
 
-from offerlens.functions.levels import LEVEL_COLOR, LEVEL_TEXT
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from offerlens.functions.levels import level_color, level_text
 from offerlens.functions.money import fixed_point, reais
-from offerlens.functions.text import quoted
 from offerlens.operators.catalog import with_product
-from offerlens.operators.relational import numbered, summarize
-from offerlens.operators.routing import ALERTS_PER_MESSAGE, enabled_channels
+from offerlens.operators.relational import numbered
+from offerlens.operators.routing import ALERTS_PER_MESSAGE, batch_no, enabled_channels
 
 SENDER_NAME = "OfferLens"
 HEADLINE_LENGTH = 80
 OFFER_COLOR = 3066993
 SUMMARY_COLOR = 3447003
 
+# The two kinds of alert, and the icon that heads each.
+ANOMALY, OFFER = "anomaly", "offer"
+ICONS = {ANOMALY: "💰", OFFER: "🛒"}
+
 # The captions that readers see, each with the column whose value stands under it.
 ANOMALY_FIELDS = {
     "Preço": "price_text",
@@ -38,113 +44,125 @@ SUMMARY_FIELDS = {
 SUMMARY_TITLE = "Balanço do dia"
 
 
-def _cards(rows: DataFrame, kind: str, icon: str, *specifics: str) -> DataFrame:
-    return rows.selectExpr(
-        "channel",
-        "product_id",
-        f"'{kind}' AS kind",
-        "slug",
-        "category",
-        "price",
-        "avg_price",
-        f"concat('{icon} ', left(title, {HEADLINE_LENGTH})) AS headline",
-        "coalesce(permalink, '') AS url",
-        "coalesce(thumbnail, '') AS thumbnail",
-        f"{reais('price')} AS price_text",
-        f"{reais('avg_price')} AS avg_text",
-        *specifics,
-    )
-
-
 def anomaly_cards(chosen: DataFrame) -> DataFrame:
     """A card for each product's best pending anomaly that has a channel."""
     return _cards(
         chosen.where("channel IS NOT NULL"),
-        "anomaly",
-        "💰",
-        "anomaly_id",
-        f"concat({fixed_point('discount_pct', 1)}, '%') AS discount_text",
-        f"{LEVEL_TEXT} AS level_text",
-        f"{LEVEL_COLOR} AS color",
+        ANOMALY,
+        F.col("anomaly_id"),
+        _percent_text("discount_pct").alias("discount_text"),
+        level_text().alias("level_text"),
+        level_color().alias("color"),
     )
 
 
 def offer_cards(best_offers: DataFrame, products: DataFrame, quiet: DataFrame) -> DataFrame:
     """A card for each current deal in a quiet category, for every channel that follows it."""
-    deals = with_product(
-        best_offers.where("is_deal"), products, "slug", "title", "category", "permalink", "thumbnail"
-    )
+    details = ["slug", "title", "category", "permalink", "thumbnail"]
     return _cards(
-        deals.join(quiet, "category"),
-        "offer",
-        "🛒",
-        f"concat({fixed_point('diff_pct', 1)}, '%') AS diff_text",
-        "coalesce(string(num_stores), 'None') AS stores_text",
-        f"{OFFER_COLOR} AS color",
+        with_product(best_offers.where("is_deal"), products, *details).join(quiet, "category"),
+        OFFER,
+        _percent_text("diff_pct").alias("diff_text"),
+        F.coalesce(F.col("num_stores").cast("string"), F.lit("None")).alias("stores_text"),
+        F.lit(OFFER_COLOR).alias("color"),
     )
 
 
-def in_batches(cards: DataFrame, channels: DataFrame) -> DataFrame:
-    """Give each card its message and slot: per channel anomalies first, then offers.
-
-    Only a channel's first message carries the ``role_id`` to mention.
-    """
-    roles = channels.selectExpr("channel", "nullif(role_id, '') AS role")
-    return (
-        numbered(cards, ["channel"], ["kind", "product_id"], "turn")
-        .join(roles, "channel")
-        .selectExpr(
-            "* EXCEPT (turn, role)",
-            f"(turn - 1) DIV {ALERTS_PER_MESSAGE} + 1 AS batch_no",
-            f"int((turn - 1) % {ALERTS_PER_MESSAGE}) + 1 AS slot",
-            f"if(turn <= {ALERTS_PER_MESSAGE}, role, NULL) AS role_id",
-        )
+def _cards(rows: DataFrame, kind: str, *specifics: Column) -> DataFrame:
+    title = F.substring("title", 1, HEADLINE_LENGTH)
+    return rows.select(
+        "channel",
+        "role_id",
+        "product_id",
+        F.lit(kind).alias("kind"),
+        "slug",
+        "category",
+        "price",
+        "avg_price",
+        F.concat_ws(" ", F.lit(ICONS[kind]), title).alias("headline"),
+        F.coalesce("permalink", F.lit("")).alias("url"),
+        F.coalesce("thumbnail", F.lit("")).alias("thumbnail"),
+        reais("price").alias("price_text"),
+        reais("avg_price").alias("avg_text"),
+        *specifics,
     )
 
 
-def _fields(columns: dict[str, str], inline: bool = True) -> str:
-    entries = (
-        f"struct({quoted(caption)} AS name, string({column}) AS value, {inline} AS inline)"
-        for caption, column in columns.items()
-    )
-    return f"array({', '.join(entries)})"
+def _percent_text(value: str) -> Column:
+    return F.concat(fixed_point(value, 1), F.lit("%"))
 
 
-def _payload(embeds: str, mention: str = "string(NULL)") -> str:
-    message = f"struct('{SENDER_NAME}' AS username, {mention} AS content, {embeds} AS embeds)"
-    return f"to_json({message}, map('ignoreNullFields', 'true')) AS payload"
+def in_batches(cards: DataFrame) -> DataFrame:
+    """Give each card its message and slot: per channel anomalies first, then offers.
+
+    Only a channel's first message keeps the ``role_id`` to mention.
+    """
+    turn = F.col("turn")
+    places = {
+        "batch_no": batch_no(turn),
+        "slot": ((turn - 1) % ALERTS_PER_MESSAGE + 1).cast("int"),
+        "role_id": F.when(turn <= ALERTS_PER_MESSAGE, F.col("role_id")),
+    }
+    order = [F.col("kind") != ANOMALY, "product_id"]
+    return numbered(cards, ["channel"], order, "turn").withColumns(places).drop("turn")
 
 
 def alert_messages(alerts: DataFrame) -> DataFrame:
     """One ready-to-send message per channel and batch."""
-    fields = f"""concat(
-        if(kind = 'anomaly', {_fields(ANOMALY_FIELDS)}, {_fields(OFFER_FIELDS)}),
-        if(insight IS NULL, array(), {_fields(INSIGHT_FIELDS, inline=False)}))"""
-    embed = f"""struct(
-        headline AS title, url, color, struct(thumbnail AS url) AS thumbnail, {fields} AS fields)"""
-    return summarize(
-        alerts,
-        ["channel", "batch_no"],
-        f"sort_array(collect_list(struct(slot, product_id, {embed} AS embed))) AS slots",
-        "concat('<@&', max(role_id), '>') AS mention",
-    ).selectExpr(
-        "channel",
-        "batch_no",
-        "size(slots) AS alert_count",
-        "slots.product_id AS product_ids",
-        "mention",
-        _payload("slots.embed", "mention"),
+    is_anomaly = F.col("kind") == ANOMALY
+    figures = F.when(is_anomaly, _fields(ANOMALY_FIELDS)).otherwise(_fields(OFFER_FIELDS))
+    insight = F.filter(_fields(INSIGHT_FIELDS, inline=False), lambda each: each.value.isNotNull())
+    embed = F.struct(
+        F.col("headline").alias("title"),
+        "url",
+        "color",
+        F.struct(F.col("thumbnail").alias("url")).alias("thumbnail"),
+        F.concat(figures, insight).alias("fields"),
+    )
+    slots = F.sort_array(F.collect_list(F.struct("slot", "product_id", embed.alias("embed"))))
+    mention = F.concat(F.lit("<@&"), F.max("role_id"), F.lit(">"))
+    return (
+        alerts.groupBy("channel", "batch_no")
+        .agg(slots.alias("slots"), mention.alias("mention"))
+        .select(
+            "channel",
+            "batch_no",
+            F.array_size("slots").alias("alert_count"),
+            F.col("slots.product_id").alias("product_ids"),
+            "mention",
+            _payload(content=F.col("mention"), embeds=F.col("slots.embed")),
+        )
     )
 
 
 def summary_messages(figures: DataFrame, channels: DataFrame) -> DataFrame:
     """The one row of daily figures and its message, for every enabled channel."""
-    embed = f"""struct(
-        {quoted(SUMMARY_TITLE)} AS title, {SUMMARY_COLOR} AS color,
-        {_fields(SUMMARY_FIELDS)} AS fields)"""
+    embed = F.struct(
+        F.lit(SUMMARY_TITLE).alias("title"),
+        F.lit(SUMMARY_COLOR).alias("color"),
+        _fields(SUMMARY_FIELDS).alias("fields"),
+    )
     return (
         enabled_channels(channels)
-        .withColumn("figures", figures.selectExpr("struct(*)").scalar())
-        .selectExpr("channel", "figures.*")
-        .selectExpr("*", _payload(f"array({embed})"))
+        .withColumn("figures", figures.select(F.struct("*")).scalar())
+        .select("channel", "figures.*")
+        .select("*", _payload(embeds=F.array(embed)))
     )
+
+
+def _fields(columns: Mapping[str, str], inline: bool = True) -> Column:
+    entries = [
+        F.struct(
+            F.lit(caption).alias("name"),
+            F.col(column).cast("string").alias("value"),
+            F.lit(inline).alias("inline"),
+        )
+        for caption, column in columns.items()
+    ]
+    return F.array(entries)
+
+
+def _payload(**parts: Column) -> Column:
+    named = (part.alias(name) for name, part in parts.items())
+    message = F.struct(F.lit(SENDER_NAME).alias("username"), *named)
+    return F.to_json(message, {"ignoreNullFields": "true"}).alias("payload")

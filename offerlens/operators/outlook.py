@@ -6,13 +6,15 @@ therefore has fewer *future days*, and future day ``d`` is step ``stale_days + d
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from offerlens.functions.money import fixed_point, percent_change, rounded
-from offerlens.functions.text import quoted
+from offerlens.operators.catalog import product_keys
 from offerlens.operators.curves import prepared, with_forecast, with_interval
 from offerlens.operators.quantiles import exact_quantile
-from offerlens.operators.relational import summarize
 from offerlens.sources.schemas import MARKET_STATS
 from offerlens.sources.scratch import materialize
 
@@ -21,66 +23,40 @@ DEFAULT_HORIZON = 30
 MIN_INSIGHT_DAYS = 7
 STABLE_WITHIN_PCT = 5
 
+# The trends as reports name them.
+FALLING, STABLE, RISING = "queda", "estavel", "alta"
+
 # What reports advise for each trend, given the size of the change and the horizon.
 ADVICE = {
-    "queda": "Esperar — preco deve cair %1$s%% em %2$s dias",
-    "alta": "Comprar agora — preco deve subir %1$s%% em %2$s dias",
-    "estavel": "Preco deve se manter estavel nos proximos %2$s dias",
+    FALLING: "Esperar — preco deve cair %1$s%% em %2$s dias",
+    RISING: "Comprar agora — preco deve subir %1$s%% em %2$s dias",
+    STABLE: "Preco deve se manter estavel nos proximos %2$s dias",
 }
 # What alerts say for each trend, given the signed change and the horizon.
 INSIGHTS = {
-    "queda": "📉 Tendencia de queda: %1$s%% em %2$s dias. Espere pra comprar.",
-    "alta": "📈 Tendencia de alta: +%1$s%% em %2$s dias. Compre agora!",
-    "estavel": "➡️ Preco estavel nos proximos %2$s dias (%1$s%%)",
+    FALLING: "📉 Tendencia de queda: %1$s%% em %2$s dias. Espere pra comprar.",
+    RISING: "📈 Tendencia de alta: +%1$s%% em %2$s dias. Compre agora!",
+    STABLE: "➡️ Preco estavel nos proximos %2$s dias (%1$s%%)",
 }
 
-_TREND = f"""CASE WHEN change_pct < -{STABLE_WITHIN_PCT} THEN 'queda'
-                  WHEN change_pct > {STABLE_WITHIN_PCT} THEN 'alta' ELSE 'estavel' END"""
-_MILESTONE_DAYS = f"filter(array{MILESTONES}, day_no -> stale_days + day_no <= horizon)"
-_PRICE = rounded("yhat", 2)
-_CHANGE = rounded(percent_change(_PRICE, "avg_price"), 2)
-_MILESTONE = [
-    "day_no",
-    "ds",
-    f"{_PRICE} AS price",
-    f"{rounded('yhat_lower', 2)} AS low",
-    f"{rounded('yhat_upper', 2)} AS high",
-    f"{_CHANGE} AS change_pct",
-]
-
-
-def _sentence(by_trend: dict[str, str], change: str, horizon: int) -> str:
-    cases = " ".join(f"WHEN '{trend}' THEN {quoted(text)}" for trend, text in by_trend.items())
-    return f"format_string(CASE {_TREND} {cases} END, {change}, {horizon})"
-
 
 def curves_as_of(models: DataFrame, now: Column) -> DataFrame:
     """Prepared models with their ``stale_days``; null, so no future days, if ``now`` is null."""
+    age = F.col("stale_days")
     return (
         prepared(models)
-        .withColumn("today", now.cast("date"))
-        .selectExpr(
-            "* EXCEPT (today)", "if(today < last_day, 0, datediff(today, last_day)) AS stale_days"
-        )
+        .withColumn("stale_days", F.datediff(now.cast("date"), "last_day"))
+        .withColumn("stale_days", F.when(age < 0, 0).otherwise(age))
     )
 
 
-def _priced_curves(market: DataFrame, curves: DataFrame, horizon: int) -> DataFrame:
-    return market.selectExpr("*", f"{horizon} AS horizon").join(curves, "slug")
-
-
-def _at_milestones(priced_curves: DataFrame) -> DataFrame:
-    """One row per product and milestone; one without a ``day_no`` if it reaches none."""
-    days = priced_curves.selectExpr("*", f"explode_outer({_MILESTONE_DAYS}) AS day_no")
-    return with_interval(with_forecast(days.selectExpr("*", "stale_days + day_no AS step")))
-
-
 def milestones(market: DataFrame, curves: DataFrame, horizon: int = MILESTONES[-1]) -> DataFrame:
     """Price, range and change against the current market at each milestone within reach."""
     return (
         _at_milestones(_priced_curves(market, curves, horizon))
         .where("day_no IS NOT NULL")
-        .selectExpr("slug", *_MILESTONE[:2], "avg_price AS current_price", *_MILESTONE[2:])
+        .withColumnRenamed("avg_price", "current_price")
+        .select("slug", "day_no", "ds", "current_price", "price", "low", "high", "change_pct")
     )
 
 
@@ -90,22 +66,18 @@ def with_final_price(priced_curves: DataFrame) -> DataFrame:
     Its ``basis`` is the horizon's last day if all of its days are future ones, else the last
     milestone within reach, else the current price.
     """
-    last_milestone = f"array_max({_MILESTONE_DAYS})"
-    final_day = priced_curves.selectExpr(
-        "*",
-        f"{_MILESTONE_DAYS} AS milestone_days",
-        f"if(stale_days = 0, horizon, stale_days + {last_milestone}) AS step",
-    )
+    stale_days = F.col("stale_days")
+    is_current = stale_days == 0
+    last_milestone = stale_days + F.array_max("milestone_days")
+    basis = F.when(is_current, "horizon").when(F.isnull("step"), "current").otherwise("milestone")
     return (
-        with_forecast(final_day)
-        .selectExpr(
-            "* EXCEPT (step, ds, yhat)",
-            f"if(step IS NULL, double(avg_price), {_PRICE}) AS final_price",
-            f"if(step IS NULL, 0D, {_CHANGE}) AS change_pct",
-            """CASE WHEN step IS NULL THEN 'current'
-                    WHEN stale_days = 0 THEN 'horizon' ELSE 'milestone' END AS basis""",
-        )
-        .selectExpr("*", f"{_TREND} AS trend")
+        priced_curves.withColumn("milestone_days", _milestone_days())
+        .withColumn("step", F.when(is_current, F.col("horizon")).otherwise(last_milestone))
+        .transform(with_forecast)
+        .withColumn("final_price", F.coalesce(rounded("yhat", 2), "avg_price"))
+        .withColumn("change_pct", _change_from_market("final_price", 2))
+        .withColumns({"basis": basis, "trend": _trend()})
+        .drop("step", "ds", "yhat")
     )
 
 
@@ -113,14 +85,18 @@ def prediction_report(
     market: DataFrame, curves: DataFrame, horizon: int = DEFAULT_HORIZON
 ) -> DataFrame:
     """Per product with a market price and a curve: final price, trend, advice and milestones."""
-    advice = _sentence(ADVICE, "format_number(abs(change_pct), '0.0#')", horizon)
-    header = ["slug", "title", *MARKET_STATS, "final_price", "change_pct", "trend"]
-    milestone = f"if(day_no IS NULL, NULL, struct({', '.join(_MILESTONE)}))"
-    return summarize(
-        _at_milestones(with_final_price(_priced_curves(market, curves, horizon))),
-        header,
-        f"{advice} AS advice",
-        f"sort_array(collect_list({milestone})) AS milestones",
+    size = F.call_function("format_number", F.abs("change_pct"), F.lit("0.0#"))
+    advice = _sentence(ADVICE, size, horizon).alias("advice")
+    header = F.struct("slug", "title", *MARKET_STATS, "final_price", "change_pct", "trend", advice)
+    milestone = F.struct("day_no", "ds", "price", "low", "high", "change_pct")
+    reached = F.collect_list(F.when(F.isnotnull("day_no"), milestone))
+    return (
+        with_final_price(_priced_curves(market, curves, horizon))
+        .withColumn("header", header)
+        .transform(_at_milestones)
+        .groupBy("header")
+        .agg(F.sort_array(reached).alias("milestones"))
+        .select("header.*", "milestones")
     )
 
 
@@ -129,17 +105,18 @@ def with_insight(rows: DataFrame, curves: DataFrame) -> DataFrame:
 
     It is null, like ``change_pct``, for a base of 0 and for a missing or too stale curve.
     """
-    ends = with_forecast(
-        curves.where(f"stale_days + {MIN_INSIGHT_DAYS} <= {DEFAULT_HORIZON}").selectExpr(
-            "*", f"{DEFAULT_HORIZON} AS step"
-        )
-    ).selectExpr("slug", "ds", "yhat")
-    change = percent_change("yhat", "avg_price")
+    ends = (
+        curves.where(F.col("stale_days") <= DEFAULT_HORIZON - MIN_INSIGHT_DAYS)
+        .withColumn("step", F.lit(DEFAULT_HORIZON))
+        .transform(with_forecast)
+        .select("slug", "ds", "yhat")
+    )
     sentence = _sentence(INSIGHTS, fixed_point("change_pct", 1), DEFAULT_HORIZON)
     return (
         rows.join(ends, "slug", "left")
-        .selectExpr("* EXCEPT (yhat)", f"{rounded(change, 1)} AS change_pct")
-        .selectExpr("*", f"if(change_pct IS NULL, NULL, {sentence}) AS insight")
+        .withColumn("change_pct", _change_from_market("yhat", 1))
+        .withColumn("insight", F.when(F.isnotnull("change_pct"), sentence))
+        .drop("yhat")
     )
 
 
@@ -147,25 +124,65 @@ def category_outlook(
     products: DataFrame, market: DataFrame, curves: DataFrame, best_offers: DataFrame
 ) -> DataFrame:
     """Per category: products by trend, the median change, and the deals worth taking now."""
-    priced = _priced_curves(market, curves, DEFAULT_HORIZON)
-    forecast = with_final_price(priced).where("basis != 'current'")
+    outcomes = with_final_price(_priced_curves(market, curves, DEFAULT_HORIZON))
+    forecast = outcomes.where("basis != 'current'").select("product_id", "trend", "change_pct")
     states = materialize(
-        products.selectExpr("id AS product_id", "category")
-        .join(forecast.selectExpr("product_id", "trend", "change_pct"), "product_id", "left")
-        .join(best_offers.selectExpr("product_id", "is_deal"), "product_id", "left")
+        product_keys(products, "category")
+        .join(forecast, "product_id", "left")
+        .join(best_offers.select("product_id", "is_deal"), "product_id", "left")
     )
-    counts = summarize(
-        states,
-        ["category"],
-        "count(*) AS product_count",
-        "count_if(trend = 'queda') AS falling",
-        "count_if(trend = 'estavel') AS stable",
-        "count_if(trend = 'alta') AS rising",
-        "count_if(trend IS NULL) AS no_forecast",
-        "count_if(is_deal) AS deal_count",
-        "count_if(is_deal AND trend = 'alta') AS buy_now",
+    trend, deal = F.col("trend"), F.col("is_deal")
+    counts = states.groupBy("category").agg(
+        F.count("*").alias("product_count"),
+        F.count_if(trend == FALLING).alias("falling"),
+        F.count_if(trend == STABLE).alias("stable"),
+        F.count_if(trend == RISING).alias("rising"),
+        F.count_if(trend.isNull()).alias("no_forecast"),
+        F.count_if(deal).alias("deal_count"),
+        F.count_if(deal & (trend == RISING)).alias("buy_now"),
     )
     medians = exact_quantile(states, "category", "change_pct", 0.5, "median_change_pct")
-    return counts.join(medians, "category", "left").selectExpr(
-        "* EXCEPT (deal_count, buy_now)", "deal_count", "buy_now"
+    by_trend = ["falling", "stable", "rising", "no_forecast"]
+    return counts.join(medians, "category", "left").select(
+        "category", "product_count", *by_trend, "median_change_pct", "deal_count", "buy_now"
+    )
+
+
+def _priced_curves(market: DataFrame, curves: DataFrame, horizon: int) -> DataFrame:
+    return market.withColumn("horizon", F.lit(horizon)).join(curves, "slug")
+
+
+def _milestone_days() -> Column:
+    future_days = F.col("horizon") - F.col("stale_days")
+    return F.filter(F.lit(list(MILESTONES)), lambda day_no: day_no <= future_days)
+
+
+def _at_milestones(priced_curves: DataFrame) -> DataFrame:
+    """One row per product and milestone; one without a ``day_no`` if it reaches none."""
+    in_cents = {"price": "yhat", "low": "yhat_lower", "high": "yhat_upper"}
+    return (
+        priced_curves.withColumn("day_no", F.explode_outer(_milestone_days()))
+        .withColumn("step", F.col("stale_days") + F.col("day_no"))
+        .transform(with_forecast)
+        .transform(with_interval)
+        .withColumns({name: rounded(exact, 2) for name, exact in in_cents.items()})
+        .withColumn("change_pct", _change_from_market("price", 2))
     )
+
+
+def _change_from_market(price: str, digits: int) -> Column:
+    return rounded(percent_change(price, "avg_price"), digits)
+
+
+def _trend() -> Column:
+    change = F.col("change_pct")
+    return (
+        F.when(change < -STABLE_WITHIN_PCT, FALLING)
+        .when(change > STABLE_WITHIN_PCT, RISING)
+        .otherwise(STABLE)
+    )
+
+
+def _sentence(by_trend: Mapping[str, str], change: Column, horizon: int) -> Column:
+    templates = F.map_from_arrays(F.lit([*by_trend]), F.lit([*by_trend.values()]))
+    return F.printf(templates[_trend()], change, F.lit(horizon))

@@ -2,54 +2,54 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlens.functions.levels import TIER
-from offerlens.functions.money import DISCOUNT_PCT
+from offerlens.functions.levels import tier
+from offerlens.functions.money import discount_pct
 from offerlens.functions.text import time_text
 from offerlens.operators.catalog import with_product
-from offerlens.operators.relational import summarize
-from offerlens.sources.schemas import ANOMALIES
+from offerlens.sources.schemas import ANOMALIES, TIME
 
-SUMMARY_HOUR = 9
+SUMMARY_TIME = timedelta(hours=9)
+SUMMARY_HOURS = 24
+WEEK_DAYS = 7
 
 # 2^13 hashes per sketch: exact up to that many values, and within about 1% beyond.
 SKETCH_BITS = 13
 
+# Report windows include their end, so a time is placed by the instant just before it.
+_INSTANT = timedelta(microseconds=1)
 
-def _catalog_totals(products: DataFrame, anomalies: DataFrame) -> dict[str, Column]:
-    return {
-        "product_count": products.selectExpr("count(DISTINCT slug)").scalar(),
-        "anomaly_count": anomalies.selectExpr("count(*)").scalar(),
-    }
+
+def _product_count(products: DataFrame) -> Column:
+    return products.agg(F.count_distinct("slug")).scalar().alias("product_count")
+
+
+def _anomaly_count(anomalies: DataFrame) -> Column:
+    return anomalies.agg(F.count("*")).scalar().alias("anomaly_count")
 
 
 def system_stats(products: DataFrame, history: DataFrame, anomalies: DataFrame) -> DataFrame:
     """One row: products, offers and anomalies stored, and the time of the last collection."""
-    return (
-        history.selectExpr("count(*) AS offer_count", "max(collected_at) AS last")
-        .withColumns(_catalog_totals(products, anomalies))
-        .selectExpr(
-            "product_count",
-            "offer_count",
-            "anomaly_count",
-            f"{time_text('last')} AS last_collection",
-        )
+    totals = history.agg(F.count("*").alias("offer_count"), F.max("collected_at").alias("last"))
+    return totals.select(
+        _product_count(products),
+        "offer_count",
+        _anomaly_count(anomalies),
+        time_text(F.col("last")).alias("last_collection"),
     )
 
 
 def summary_figures(
-    products: DataFrame, history: DataFrame, anomalies: DataFrame, as_of: str
+    products: DataFrame, history: DataFrame, anomalies: DataFrame, as_of: Column
 ) -> DataFrame:
-    """One row: products followed, offers since 24 hours before the SQL time ``as_of``, anomalies."""
-    return (
-        history.where(f"collected_at > {as_of} - INTERVAL 24 HOURS")
-        .selectExpr(f"{as_of} AS as_of", "count(*) AS offers_24h")
-        .withColumns(_catalog_totals(products, anomalies))
-        .selectExpr("as_of", "product_count", "offers_24h", "anomaly_count")
+    """One row: products followed, offers since 24 hours before ``as_of``, and anomalies."""
+    recent = history.where(F.col("collected_at") > as_of - timedelta(hours=SUMMARY_HOURS))
+    return recent.agg(F.count("*").alias("offers_24h")).select(
+        as_of.alias("as_of"), _product_count(products), "offers_24h", _anomaly_count(anomalies)
     )
 
 
@@ -59,72 +59,91 @@ def summary_backfill(products: DataFrame, history: DataFrame, anomalies: DataFra
     Each table is reduced to one row per day first, so the running totals range over the calendar.
     """
 
-    def first_summary_with(moment: str) -> str:
-        return f"date({moment} + INTERVAL {24 - SUMMARY_HOUR} HOURS - INTERVAL 1 MICROSECOND) AS day"
-
-    calendar = history.selectExpr(
-        "sequence(date(min(collected_at)), date(max(collected_at)) + 1) AS days"
-    ).selectExpr("explode(days) AS day", "true AS reported")
-    per_day = [
-        summarize(
-            history,
-            [first_summary_with("collected_at")],
-            "count(*) AS offers",
-            "count(DISTINCT product_id) AS seen",
-        ),
-        summarize(products, [first_summary_with("created_at")], "count(*) AS created"),
-        summarize(anomalies, [first_summary_with("detected_at")], "count(*) AS detected"),
-    ]
-    days = summarize(
-        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), per_day, calendar),
-        ["day"],
-        "bool_or(reported) AS reported",
-        *(f"coalesce(sum({name}), 0) AS {name}" for name in ("offers", "seen", "created", "detected")),
-    )
+    def per_summary(rows: DataFrame, moment: str, **figures: Column) -> DataFrame:
+        first_to_see = F.to_date(F.col(moment) - (SUMMARY_TIME + _INSTANT)) + 1
+        named = (figure.alias(name) for name, figure in figures.items())
+        return rows.groupBy(first_to_see.alias("day")).agg(*named)
+
+    span = F.sequence(F.to_date(F.min("collected_at")), F.to_date(F.max("collected_at")) + 1)
+    days = history.select(F.explode(span).alias("day")).withColumn("in_span", F.lit(1))
+    count = F.count("*")
+    for figures in (
+        per_summary(history, "collected_at", offers=count, seen=F.count_distinct("product_id")),
+        per_summary(products, "created_at", created=count),
+        per_summary(anomalies, "detected_at", detected=count),
+    ):
+        days = days.unionByName(figures, allowMissingColumns=True)
+
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in days.columns if name != "day")
+    so_far = Window.orderBy(F.asc_nulls_first("day"))
     return (
-        days.selectExpr(
-            f"CAST(day AS timestamp_ntz) + INTERVAL {SUMMARY_HOUR} HOURS AS as_of",
-            "offers AS offers_24h",
-            "seen AS products_seen",
-            "sum(created) OVER (ORDER BY day NULLS FIRST) AS product_count",
-            "sum(detected) OVER (ORDER BY day NULLS FIRST) AS anomaly_count",
-            "reported",
+        days.groupBy("day")
+        .agg(*totals)
+        .withColumn("product_count", F.sum("created").over(so_far))
+        .withColumn("anomaly_count", F.sum("detected").over(so_far))
+        .where("in_span = 1")
+        .select(
+            (F.col("day").cast(TIME) + SUMMARY_TIME).alias("as_of"),
+            F.col("offers").alias("offers_24h"),
+            F.col("seen").alias("products_seen"),
+            "product_count",
+            "anomaly_count",
         )
-        .where("reported")
-        .drop("reported")
+    )
+
+
+def window_counts(offers: DataFrame, products: DataFrame) -> DataFrame:
+    """Offers per category in the 24 hours up to and including each full hour.
+
+    Offers are counted once per hour and only the counts are copied into their 24 windows.
+    """
+    just_before = F.col("collected_at") - _INSTANT
+    hour_end = F.timestamp_add("HOUR", F.hour(just_before) + 1, F.to_date(just_before).cast(TIME))
+    hourly = (
+        with_product(offers.where("collected_at IS NOT NULL"), products, "category")
+        .groupBy("category", hour_end.alias("hour_end"))
+        .agg(F.count("*").alias("offer_rows"), F.max("collected_at").alias("last_collected_at"))
+    )
+    copies = hourly.withColumn("later", F.explode(F.sequence(F.lit(0), F.lit(SUMMARY_HOURS - 1))))
+    window_end = F.timestamp_add("HOUR", "later", "hour_end")
+    return merge_window_counts(copies.withColumn("window_end", window_end))
+
+
+def merge_window_counts(counts: DataFrame) -> DataFrame:
+    """Add up the :func:`window_counts` that belong to the same window and category."""
+    return counts.groupBy("window_end", "category").agg(
+        F.sum("offer_rows").alias("offer_rows"),
+        F.max("last_collected_at").alias("last_collected_at"),
     )
 
 
 def top_anomalies(anomalies: DataFrame, products: DataFrame, limit: int) -> DataFrame:
     """The anomalies furthest below the market. Each task passes on only its own best ``limit``."""
-    deepest = (
+    order = [F.asc_nulls_last("discount_pct"), F.asc("id")]
+    place = F.row_number().over(Window.orderBy(order))
+    return (
         with_product(anomalies, products, "permalink", "thumbnail")
-        .orderBy(F.asc_nulls_last("discount_pct"), "id")
+        .orderBy(order)
         .limit(limit)
-    )
-    return deepest.selectExpr(
-        "row_number() OVER (ORDER BY discount_pct NULLS LAST, id) AS place",
-        *ANOMALIES.columns,
-        "permalink",
-        "thumbnail",
+        .select(place.alias("place"), *ANOMALIES.columns, "permalink", "thumbnail")
     )
 
 
 def discount_tier_mix(history: DataFrame, products: DataFrame) -> DataFrame:
     """Per category and week, how the offers divide among the discount levels."""
-    dated = history.where("collected_at IS NOT NULL")
-    per_product = summarize(
-        dated.selectExpr("*", f"{DISCOUNT_PCT} AS discount_pct"),
-        ["product_id", "trunc(date(collected_at), 'week') AS week_start", f"{TIER} AS tier"],
-        "count(*) AS offers",
+    week_start = F.trunc(F.to_date("collected_at"), "week")
+    per_product = (
+        history.where("collected_at IS NOT NULL")
+        .withColumn("discount_pct", discount_pct())
+        .groupBy("product_id", week_start.alias("week_start"), tier().alias("tier"))
+        .count()
     )
-    return summarize(
-        with_product(per_product, products, "category"),
-        ["category", "week_start", "tier"],
-        "sum(offers) AS offer_rows",
-        "count(*) AS product_count",
-    ).selectExpr(
-        "*", "offer_rows / sum(offer_rows) OVER (PARTITION BY category, week_start) AS share"
+    in_week = F.sum("offer_rows").over(Window.partitionBy("category", "week_start"))
+    return (
+        with_product(per_product, products, "category")
+        .groupBy("category", "week_start", "tier")
+        .agg(F.sum("count").alias("offer_rows"), F.count("*").alias("product_count"))
+        .withColumn("share", F.col("offer_rows") / in_week)
     )
 
 
@@ -134,25 +153,33 @@ def daily_coverage(history: DataFrame, products: DataFrame) -> DataFrame:
     The history is read once into daily theta sketches, and weeks are unions of those. Unlike a
     HyperLogLog's running estimate, theirs does not depend on the order of the rows.
     """
-    daily = summarize(
-        with_product(history.where("collected_at IS NOT NULL"), products, "category"),
-        ["category", "date(collected_at) AS day"],
-        "count(*) AS offers",
-        f"theta_sketch_agg(product_id, {SKETCH_BITS}) AS products",
-        # A sketch would skip an empty name, which is a store like any other.
-        f"theta_sketch_agg(concat(':', store_name), {SKETCH_BITS}) AS stores",
+    # A sketch would skip an empty name, which is a store like any other.
+    store = F.concat(F.lit(":"), "store_name")
+    daily = (
+        with_product(history.where("collected_at IS NOT NULL"), products, "category")
+        .groupBy("category", F.to_date("collected_at").alias("day"))
+        .agg(
+            F.count("*").alias("offers"),
+            F.theta_sketch_agg("product_id", SKETCH_BITS).alias("products"),
+            F.theta_sketch_agg(store, SKETCH_BITS).alias("stores"),
+        )
     )
 
-    def estimate(sketch: str, days: int) -> str:
-        union = f"theta_union_agg({sketch}, {SKETCH_BITS}) FILTER (WHERE age < {days})"
-        return f"theta_sketch_estimate({union})"
-
-    return summarize(
-        daily.selectExpr("*", "explode(sequence(0, 6)) AS age"),
-        ["category", "day + age AS ds"],
-        "sum(offers) FILTER (WHERE age = 0) AS offer_rows",
-        f"{estimate('products', 1)} AS products_day",
-        f"{estimate('stores', 1)} AS stores_day",
-        f"{estimate('products', 7)} AS products_week",
-        f"{estimate('stores', 7)} AS stores_week",
-    ).where("offer_rows IS NOT NULL")
+    def of_last(days: int, column: str) -> Column:
+        return F.when(F.col("age") < days, F.col(column))
+
+    def estimate(days: int, sketches: str) -> Column:
+        return F.theta_sketch_estimate(F.theta_union_agg(of_last(days, sketches), SKETCH_BITS))
+
+    return (
+        daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(WEEK_DAYS - 1))))
+        .groupBy("category", F.date_add("day", "age").alias("ds"))
+        .agg(
+            F.sum(of_last(1, "offers")).alias("offer_rows"),
+            estimate(1, "products").alias("products_day"),
+            estimate(1, "stores").alias("stores_day"),
+            estimate(WEEK_DAYS, "products").alias("products_week"),
+            estimate(WEEK_DAYS, "stores").alias("stores_week"),
+        )
+        .where("offer_rows IS NOT NULL")
+    )

@@ -2,112 +2,148 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from offerlens.functions.money import first_amount, fixed_point
-from offerlens.functions.text import quoted, trimmed
+from offerlens.functions.text import null_if_empty, trimmed
 from offerlens.operators.listings import LINK_KEY, is_organic
 from offerlens.operators.parsing import parse_listings, parse_products
-from offerlens.operators.relational import broadcast_if_few, lookup, summarize
+from offerlens.operators.relational import broadcast_if_few
 from offerlens.settings import DEFAULT_SITE, Site
-from offerlens.sources.schemas import MARKET_STATS, MONEY, TEXT_LIMITS
+from offerlens.sources.schemas import MARKET_STATS, MONEY, MONEY_SUM, TEXT_LIMITS
 
 UNKNOWN_STORE = "Desconhecida"
-ACCEPTED = "verdict = 'accepted'"
-
-_AMOUNTS = f"transform(cards, card -> struct(card.logo, {first_amount('card.text')} AS amount))"
-_PRICES = f"transform({_AMOUNTS}, card -> struct(card, try_cast(card.amount AS {MONEY}) AS price))"
-_CARDS = f"""transform({_PRICES}, priced -> struct(
-    left(coalesce(nullif(priced.card.logo, ''), '{UNKNOWN_STORE}'), {TEXT_LIMITS["store_name"]})
-        AS store_name,
-    priced.price AS price,
-    CASE WHEN priced.card.amount = '' THEN 'no_price'
-         WHEN priced.price IS NULL THEN 'too_large'
-         WHEN priced.price = 0 THEN 'zero'
-         ELSE 'ok' END AS state))"""
-
-_OFFERS = """array_distinct(transform(
-    filter(cards, card -> card.state = 'ok'),
-    card -> struct(card.store_name AS store_name, card.price AS price)))"""
-_OFFER_SUM = """aggregate(
-    offers.price, CAST(0 AS decimal(22,2)), (total, price) -> CAST(total + price AS decimal(22,2)))"""
-
-_VERDICT = f"""CASE
-    WHEN category IS NULL THEN 'unlisted'
-    WHEN NOT fetched THEN 'fetch_failed'
-    WHEN title IS NULL THEN 'no_title'
-    WHEN slug IS NULL THEN 'no_slug'
-    WHEN num_stores = 0 AND NOT overflows THEN 'no_offers'
-    WHEN overflows
-      OR length(title) > {TEXT_LIMITS["title"]}
-      OR length(category) > {TEXT_LIMITS["category"]} THEN 'unstorable'
-    ELSE 'accepted' END"""
+ACCEPTED = "accepted"
+UNLISTED = "unlisted"
+
+
+def is_accepted() -> Column:
+    """Whether a judged capture passed every check."""
+    return F.col("verdict") == ACCEPTED
 
 
 def read_captures(product_pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """One row per capture: its fields, its ``cards``, its distinct ``offers`` and their statistics.
 
-    ``overflows`` tells that a card's price is too large to store. Columns that a consumer does
-    not select are never computed.
+    ``overflows`` tells that a card's price is too large to store. Deliveries of one capture are
+    copies, so any of them stands for all. Columns that a consumer does not select are neither
+    computed nor shuffled.
     """
-    parsed = parse_products(product_pages)
-    slug = f"nullif(regexp_extract(url, {quoted(site.slug_pattern)}, 1), '')"
-    mean = fixed_point(f"try_divide(double({_OFFER_SUM}), size(offers))", 2)
-    return (
-        summarize(parsed, parsed.columns, "count(*) AS deliveries")
-        .selectExpr(
-            "* EXCEPT (heading, picture, cards)",
-            f"left({slug}, {TEXT_LIMITS['slug']}) AS slug",
-            f"{trimmed('heading')} AS title",
-            "coalesce(picture, '') AS thumbnail",
-            f"{_CARDS} AS cards",
-        )
-        .selectExpr(
-            "*", f"{_OFFERS} AS offers", "array_contains(cards.state, 'too_large') AS overflows"
+    slug = F.regexp_extract("url", site.slug_pattern, 1)
+    usable = F.filter("cards", _is_ok)
+    deliveries = (
+        parse_products(product_pages)
+        .select(
+            "capture_id",
+            *LINK_KEY,
+            "fetched",
+            null_if_empty(F.substring(slug, 1, TEXT_LIMITS["slug"])).alias("slug"),
+            trimmed("heading").alias("title"),
+            F.coalesce("picture", F.lit("")).alias("thumbnail"),
+            F.transform(F.transform("cards", _read_card), _priced_card).alias("cards"),
         )
-        .selectExpr(
+        .select(
             "*",
-            f"CAST({mean} AS {MONEY}) AS avg_price",
-            "array_min(offers.price) AS min_price",
-            "array_max(offers.price) AS max_price",
-            "size(offers) AS num_stores",
+            F.array_distinct(F.transform(usable, _without_state)).alias("offers"),
+            F.array_contains("cards.state", "too_large").alias("overflows"),
         )
     )
+    facts = (F.first(name).alias(name) for name in deliveries.columns if name != "capture_id")
+    captures = deliveries.groupBy("capture_id").agg(*facts, F.count("*").alias("deliveries"))
+    return captures.withColumns(_statistics(F.col("offers.price")))
+
+
+def _read_card(raw: Column) -> Column:
+    store = F.coalesce(null_if_empty(raw["logo"]), F.lit(UNKNOWN_STORE))
+    return F.struct(
+        F.substring(store, 1, TEXT_LIMITS["store_name"]).alias("store_name"),
+        first_amount(raw["text"]).alias("amount"),
+    )
+
+
+def _priced_card(card: Column) -> Column:
+    price = card["amount"].try_cast(MONEY)
+    state = (
+        F.when(price > 0, "ok")
+        .when(card["amount"] == "", "no_price")
+        .when(price.isNull(), "too_large")
+        .otherwise("zero")
+    )
+    return F.struct(
+        card["store_name"].alias("store_name"), price.alias("price"), state.alias("state")
+    )
+
+
+def _is_ok(card: Column) -> Column:
+    return card["state"] == "ok"
+
+
+def _without_state(card: Column) -> Column:
+    return card.dropFields("state")
+
+
+def _statistics(prices: Column) -> dict[str, Column]:
+    total = F.aggregate(
+        prices, F.lit(0).cast(MONEY_SUM), lambda so_far, price: (so_far + price).cast(MONEY_SUM)
+    )
+    count = F.array_size(prices)
+    return {
+        "avg_price": fixed_point(F.try_divide(total.cast("double"), count), 2).cast(MONEY),
+        "min_price": F.array_min(prices),
+        "max_price": F.array_max(prices),
+        "num_stores": count,
+    }
 
 
 def page_fields(captures: DataFrame) -> DataFrame:
-    return captures.where("fetched").selectExpr("capture_id", "slug", "title", "thumbnail")
+    """Slug, title and thumbnail of every fetched page."""
+    return captures.where("fetched").select("capture_id", "slug", "title", "thumbnail")
 
 
 def offer_cards(captures: DataFrame) -> DataFrame:
     """Every card in page order, repeated and unusable ones included."""
-    return captures.selectExpr("capture_id", "posexplode(cards) AS (position, card)").selectExpr(
-        "capture_id", "position + 1 AS card_no", "card.*"
-    )
+    cards = captures.select("capture_id", F.posexplode("cards").alias("position", "card"))
+    return cards.select("capture_id", (F.col("position") + 1).alias("card_no"), "card.*")
 
 
 def market_stats(captures: DataFrame) -> DataFrame:
     """The nested product record of every page that has one, whether it is listed or not."""
     return captures.where(
         "slug IS NOT NULL AND title IS NOT NULL AND num_stores > 0 AND NOT overflows"
-    ).selectExpr("capture_id", "slug", "title", "offers", *MARKET_STATS)
+    ).select("capture_id", "slug", "title", "offers", *MARKET_STATS)
 
 
 def judge(captures: DataFrame, links: DataFrame) -> DataFrame:
     """Captures with their search's ``category`` and a ``verdict``: accepted, or the first flaw."""
-    listed = lookup(captures, links.selectExpr(*LINK_KEY, "category"), LINK_KEY, "left")
-    return listed.selectExpr("* EXCEPT (cards, fetched, overflows)", f"{_VERDICT} AS verdict")
+    overflows = F.col("overflows")
+    long_title = F.length("title") > TEXT_LIMITS["title"]
+    long_category = F.length("category") > TEXT_LIMITS["category"]
+    verdict = (
+        F.when(F.isnull("category"), UNLISTED)
+        .when(~F.col("fetched"), "fetch_failed")
+        .when(F.isnull("title"), "no_title")
+        .when(F.isnull("slug"), "no_slug")
+        .when((F.col("num_stores") == 0) & ~overflows, "no_offers")
+        .when(overflows | long_title | long_category, "unstorable")
+        .otherwise(ACCEPTED)
+    )
+    return (
+        captures.join(links.select(*LINK_KEY, "category"), LINK_KEY, "left")
+        .withColumn("verdict", verdict)
+        .drop("cards", "fetched", "overflows")
+    )
 
 
-def accepted_offers(judged: DataFrame) -> DataFrame:
+def accepted_offers(judged: DataFrame, *kept: str) -> DataFrame:
     """One row per accepted capture and offer, with the page's statistics on each."""
-    return judged.where(ACCEPTED).selectExpr(
+    return judged.where(is_accepted()).select(
         "capture_id",
         "slug",
-        "category",
-        "inline(offers)",
+        *kept,
+        F.inline("offers"),
         *MARKET_STATS,
-        "round_ts AS collected_at",
+        F.col("round_ts").alias("collected_at"),
     )
 
 
@@ -116,49 +152,55 @@ def rejected_pages(judged: DataFrame, product_pages: DataFrame) -> DataFrame:
 
     The HTML is read again here instead of being carried through the shuffles that judge it.
     """
-    rejected = judged.where(f"NOT {ACCEPTED}").selectExpr("capture_id", "verdict")
+    rejected = judged.where(~is_accepted()).select("capture_id", "verdict")
     return product_pages.join(broadcast_if_few(rejected), "capture_id").distinct()
 
 
 def round_totals(links: DataFrame, judged: DataFrame) -> DataFrame:
     """Links found, and products and offers saved, per round and category."""
     by = ["round_ts", "category"]
-    found = summarize(
-        links, by, "count(DISTINCT search_id) AS search_count", "count(*) AS link_count"
+    found = links.groupBy(by).agg(
+        F.count_distinct("search_id").alias("search_count"), F.count("*").alias("link_count")
     )
-    saved = summarize(
-        judged.where(ACCEPTED),
-        by,
-        "count(*) AS products_saved",
-        "count(DISTINCT slug) AS distinct_products",
-        "sum(num_stores) AS offers_saved",
+    saved = (
+        judged.where(is_accepted())
+        .groupBy(by)
+        .agg(
+            F.count("*").alias("products_saved"),
+            F.count_distinct("slug").alias("distinct_products"),
+            F.sum("num_stores").alias("offers_saved"),
+        )
     )
     return found.join(saved, by, "left").fillna(0)
 
 
 def layout_health(listing_pages: DataFrame, captures: DataFrame) -> DataFrame:
     """Per round and kind of page, how many fetched pages have no card: a sign of new markup."""
-    listings = parse_listings(listing_pages).selectExpr(
-        "capture_id",
-        "round_ts",
-        "'listing' AS page_kind",
-        "array_size(hrefs) AS found",
-        f"array_size(filter(hrefs, href -> {is_organic('href')})) AS useful",
-    )
-    products = captures.selectExpr(
-        "capture_id",
-        "round_ts",
-        "'product' AS page_kind",
-        "array_size(cards) AS found",
-        "array_size(filter(cards, card -> card.state = 'ok')) AS useful",
+
+    def card_counts(pages: DataFrame, kind: str, cards: str, useful: Column) -> DataFrame:
+        return pages.select(
+            "capture_id",
+            "round_ts",
+            F.lit(kind).alias("page_kind"),
+            F.array_size(cards).alias("found"),
+            F.array_size(useful).alias("useful"),
+        )
+
+    listings = card_counts(
+        parse_listings(listing_pages), "listing", "hrefs", F.filter("hrefs", is_organic)
     )
-    return summarize(
-        listings.distinct().unionByName(products),
-        ["round_ts", "page_kind"],
-        "count(*) AS page_count",
-        "count(found) AS fetched",
-        "coalesce(sum(found), 0) AS cards",
-        "coalesce(sum(useful), 0) AS useful_cards",
-        "count_if(found = 0) AS cardless_pages",
-        "try_divide(count_if(found = 0), count(found)) AS cardless_share",
+    products = card_counts(captures, "product", "cards", F.filter("cards", _is_ok))
+    fetched, cardless = F.count("found"), F.count_if(F.col("found") == 0)
+    return (
+        listings.distinct()
+        .unionByName(products)
+        .groupBy("round_ts", "page_kind")
+        .agg(
+            F.count("*").alias("page_count"),
+            fetched.alias("fetched"),
+            F.zeroifnull(F.sum("found")).alias("cards"),
+            F.zeroifnull(F.sum("useful")).alias("useful_cards"),
+            cardless.alias("cardless_pages"),
+            F.try_divide(cardless, fetched).alias("cardless_share"),
+        )
     )

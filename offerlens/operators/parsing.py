@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from offerlens.functions.markup import Page, Tags, listing_facts, product_facts
 from offerlens.operators.batches import expand_column
 from offerlens.operators.relational import spread
 
-FETCHED = "coalesce(http_status < 400 AND html IS NOT NULL, false)"
+FIRST_ERROR_STATUS = 400
 
 _LISTING_FACTS = pa.schema([("hrefs", pa.list_(pa.string()))])
 _PRODUCT_FACTS = pa.schema(
@@ -23,8 +24,14 @@ _PRODUCT_FACTS = pa.schema(
 )
 
 
+def is_fetched() -> Column:
+    """Whether a capture was answered without an error and has a body; never null."""
+    status = F.col("http_status")
+    return status.isNotNull() & (status < FIRST_ERROR_STATUS) & F.isnotnull("html")
+
+
 def parse_listings(pages: DataFrame) -> DataFrame:
-    """Each delivery of a listing page with its cards' ``hrefs``, null unless it was ``fetched``."""
+    """Each delivery of a listing page with its cards' ``hrefs``, null unless ``fetched``."""
     keys = ["capture_id", "round_ts", "search_id", "page_no"]
     return _parse(pages, keys, listing_facts, _LISTING_FACTS)
 
@@ -47,8 +54,8 @@ def _parse(
             for body in bodies
         ]
 
+    fetched = is_fetched()
     # Bytes rather than text, so that a page in a broken encoding cannot fail its whole batch.
-    bodies = pages.selectExpr(
-        *keys, f"{FETCHED} AS fetched", f"if({FETCHED}, binary(html), NULL) AS body"
-    )
+    body = F.when(fetched, F.col("html").cast("binary"))
+    bodies = pages.select(*keys, fetched.alias("fetched"), body.alias("body"))
     return expand_column(spread(bodies), "body", read_all, facts)

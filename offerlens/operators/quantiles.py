@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from offerlens.operators.relational import broadcast_if_few, summarize
+from offerlens.operators.relational import broadcast_counted
 from offerlens.sources.scratch import materialize
 
-GROUP_LIMIT = 1_000_000
-CELLS = 16_384
+GROUP_LIMIT = 200_000
+CELLS = 4096
 
 
 def exact_quantile(
@@ -23,43 +24,54 @@ def exact_quantile(
     """Each group's linearly interpolated quantile of a finite double; nulls are left out.
 
     Spark's ``percentile`` holds a group's values in one task, so it is used only if no group has
-    more than ``group_limit``. Otherwise histograms close in on the two neighbouring ranks, by a
-    factor of ``cells`` per pass over ``rows``, which should be cheap to read again.
+    more than ``group_limit``. Otherwise histograms close in on the wanted rank, by a factor of
+    ``cells`` per pass over ``rows``, which should be cheap to read again.
     """
-    values = rows.selectExpr(group, f"{value} AS value").where("value IS NOT NULL")
-    extents = summarize(
-        values, [group], "count(*) AS size", "min(value) AS low", "max(value) AS high"
+    values = rows.select(group, F.col(value).alias("value")).where("value IS NOT NULL")
+    extents = _extents(values, group)
+    if extents.where(F.col("size") > group_limit).isEmpty():
+        return values.groupBy(group).agg(F.percentile("value", share).alias(name))
+
+    # A bracket spans the ``size`` values from ``low`` to ``high``, and ``above`` is the next one.
+    # The quantile lies the fraction ``weight`` past the value of this ``rank`` within it.
+    position = (F.col("size") - 1) * share
+    brackets = extents.withColumns(
+        {"rank": F.floor(position), "weight": position % 1, "above": F.col("high")}
     )
-    if extents.where(f"size > {group_limit}").isEmpty():
-        return summarize(values, [group], f"percentile(value, {share}D) AS {name}")
+    while True:
+        brackets = materialize(brackets)
+        count, unsettled = brackets.selectExpr("count(*)", "count_if(low < high)").first()
+        if not unsettled:
+            break
+        brackets = _narrow(values, broadcast_counted(brackets, count), group, cells)
 
-    position = f"(size - 1) * {share}D"
-    brackets = materialize(
-        extents.selectExpr(
-            group,
-            f"{position} - floor({position}) AS weight",
-            f"explode(sequence(floor({position}), ceil({position}))) AS rank",
-            "0L AS before",
-            "low",
-            "high",
-        )
+    found = F.col("low")
+    following = F.when(F.col("rank") + 1 < F.col("size"), found).otherwise(F.col("above"))
+    return brackets.select(group, (found + (following - found) * F.col("weight")).alias(name))
+
+
+def _extents(values: DataFrame, *keys: str) -> DataFrame:
+    return values.groupBy(*keys).agg(
+        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
     )
-    while not brackets.where("low < high").isEmpty():
-        brackets = materialize(_narrow(values, brackets, group, cells))
-    return summarize(brackets, [group], f"min(low) + (max(low) - min(low)) * max(weight) AS {name}")
 
 
 def _narrow(values: DataFrame, brackets: DataFrame, group: str, cells: int) -> DataFrame:
-    """Shrink each bracket to the histogram cell that holds its rank."""
-    inside = values.join(broadcast_if_few(brackets), group).where("value BETWEEN low AND high")
-    histogram = summarize(
-        inside,
-        [group, "weight", "rank", "before AS skipped", f"width_bucket(value, low, high, {cells})"],
-        "count(*) AS size",
-        "min(value) AS low",
-        "max(value) AS high",
+    """Shrink each bracket to the cell that holds its rank. Few values get a cell each."""
+    cell = F.when(F.col("size") <= cells, F.col("value")).otherwise(
+        F.width_bucket("value", "low", "high", cells).cast("double")
+    )
+    inside = values.join(brackets, group).where("value BETWEEN low AND high")
+    histogram = _extents(inside.withColumn("cell", cell), group, "rank", "weight", "above", "cell")
+    ascending = Window.partitionBy(group).orderBy("low")
+    earlier_values = F.sum("size").over(ascending) - F.col("size")
+    return (
+        histogram.withColumns(
+            {
+                "rank": F.col("rank") - earlier_values,
+                "above": F.coalesce(F.lead("low").over(ascending), "above"),
+            }
+        )
+        .where("0 <= rank AND rank < size")
+        .drop("cell")
     )
-    up_to_cell = f"skipped + sum(size) OVER (PARTITION BY {group}, rank ORDER BY low)"
-    return histogram.selectExpr(
-        group, "weight", "rank", f"{up_to_cell} - size AS before", "low", "high", "size"
-    ).where("before <= rank AND rank < before + size")

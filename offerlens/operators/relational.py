@@ -1,23 +1,19 @@
-"""Grouping, joining and numbering that stay parallel when one key holds much of the data."""
+"""Joining, ranking and numbering that stay parallel when one key holds much of the data."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.sources.scratch import materialize
 
-BROADCAST_ROWS = 200_000
+# Up to this many narrow rows, a few tens of megabytes, are sent to every executor.
+BROADCAST_ROWS = 500_000
 SALTS = 64
 
 
-def summarize(rows: DataFrame, by: Sequence[str], *measures: str) -> DataFrame:
-    """Group and aggregate, with keys and measures written as SQL."""
-    return rows.groupBy(*map(F.expr, by)).agg(*map(F.expr, measures))
-
-
 def lookup(rows: DataFrame, facts: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join rows, of which many may share a key, to facts that were just aggregated by that key.
 
@@ -30,7 +26,27 @@ def lookup(rows: DataFrame, facts: DataFrame, on: str | list[str], how: str = "i
 def broadcast_if_few(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Compute narrow rows and mark them for broadcast if there are few; many are shuffled."""
     rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= limit else rows
+    return broadcast_counted(rows, rows.count(), limit)
+
+
+def broadcast_counted(rows: DataFrame, count: int, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """:func:`broadcast_if_few` for rows whose ``count`` is known."""
+    if count == 0:
+        # The optimizer drops a join whose side it can see to be empty.
+        return rows.limit(0)
+    return F.broadcast(rows) if count <= limit else rows
+
+
+def prefilter(rows: DataFrame, keys: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Drop the rows that match none of ``keys`` during the scan, if the keys are few.
+
+    With many keys all rows stay, since shuffling them would cost more than it saves. This is only
+    a shortcut ahead of an aggregation whose result is matched with the keys anyway.
+    """
+    keys = materialize(keys)
+    if (count := keys.count()) > limit:
+        return rows
+    return rows.join(broadcast_counted(keys, count, limit), keys.columns, "semi")
 
 
 def task_count(rows: DataFrame) -> int:
@@ -41,26 +57,25 @@ def task_count(rows: DataFrame) -> int:
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small scan out to all cores ahead of costly work; a large one is left unshuffled.
-
-    With no more splits than cores, most splits are empty: they cannot cut a Parquet row group.
-    """
+    """Deal a small scan out to all cores ahead of costly work; a large one is left unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def top_per_group(rows: DataFrame, group: str, order: str, limit: int, row_id: str) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, group: str, order: Sequence[str | Column], limit: int, row_id: str
+) -> DataFrame:
     """Each group's first ``limit`` rows by ``order``, with their ``place`` from 1.
 
     A first pass keeps the leaders of each salted slice, so that no task ranks more than
     ``SALTS * limit`` rows of a hot group in the end.
     """
 
-    def leaders(candidates: DataFrame, partition: str) -> DataFrame:
-        place = F.expr(f"row_number() OVER (PARTITION BY {partition} ORDER BY {order})")
-        return candidates.withColumn("place", place).where(f"place <= {limit}")
+    def leaders(candidates: DataFrame, *within: str | Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+        return candidates.withColumn("place", place).where(F.col("place") <= limit)
 
-    return leaders(leaders(rows, f"{group}, pmod(hash({row_id}), {SALTS})"), group)
+    return leaders(leaders(rows, group, F.pmod(F.xxhash64(row_id), SALTS)), group)
 
 
 def numbered(
@@ -68,28 +83,29 @@ def numbered(
 ) -> DataFrame:
     """``row_number`` within ``groups`` (or overall) without bringing a group into one task.
 
-    A range sort lays every group out over as many partitions as it needs. A row's number is its
-    position within its partition plus the group's rows in earlier partitions. The checkpoint pins
-    the sampled range bounds, which both the counts and the positions depend on.
+    A range sort lays every group out over as many partitions as it needs.
     """
-    keys = [*groups, *order]
-    laid_out = materialize(
-        rows.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .selectExpr(
-            "*",
-            f"struct({', '.join(groups) or 0}) AS _group",
-            "spark_partition_id() AS _range",
-            "monotonically_increasing_id() AS _position",
-        )
-    )
-    shifts = summarize(
-        laid_out, ["_group", "_range"], "count(*) AS _rows", "max(_position) AS _last"
-    ).selectExpr(
-        "_group",
-        "_range",
-        "sum(_rows) OVER (PARTITION BY _group ORDER BY _range) - _last AS _shift",
+    return numbered_as_sorted(rows.orderBy(*groups, *order), name, groups)
+
+
+def numbered_as_sorted(rows: DataFrame, name: str, groups: Sequence[str] = ()) -> DataFrame:
+    """Number rows that are already sorted, from 1 in each of the ``groups`` that lead the sort.
+
+    A row's number is its position within its partition plus the group's rows in earlier
+    partitions. The checkpoint pins the sampled range bounds, which both of those depend on.
+    """
+    places = {
+        "_group": F.struct(*groups) if groups else F.lit(0),
+        "_partition": F.spark_partition_id(),
+        "_position": F.monotonically_increasing_id(),
+    }
+    placed = materialize(rows.withColumns(places))
+    rows_so_far = F.sum(F.count("*")).over(Window.partitionBy("_group").orderBy("_partition"))
+    shifts = placed.groupBy("_group", "_partition").agg(
+        (rows_so_far - F.max("_position")).alias("_shift")
     )
-    return laid_out.join(shifts, ["_group", "_range"]).selectExpr(
-        "* EXCEPT (_group, _range, _position, _shift)", f"_position + _shift AS {name}"
+    return (
+        placed.join(broadcast_if_few(shifts), ["_group", "_partition"])
+        .withColumn(name, F.col("_position") + F.col("_shift"))
+        .drop(*places, "_shift")
     )

@@ -2,24 +2,20 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions.text import whole_number
-from offerlens.operators.catalog import with_product
+from offerlens.operators.catalog import product_keys, with_product
 from offerlens.operators.curves import LONGEST_HORIZON, usable
-from offerlens.operators.market import store_comparison
+from offerlens.operators.market import OFFER_COLUMNS, current_market_prices, store_comparison
 from offerlens.operators.outlook import DEFAULT_HORIZON, with_final_price
 from offerlens.operators.overview import top_anomalies
-from offerlens.operators.relational import (
-    broadcast_if_few,
-    numbered,
-    summarize,
-    top_per_group,
-)
-from offerlens.sources.schemas import MARKET_STATS, PRODUCTS
+from offerlens.operators.relational import lookup, numbered, prefilter, top_per_group
 
 
 class Bounds(NamedTuple):
@@ -42,113 +38,119 @@ ROUTES: dict[str, dict[str, Bounds]] = {
 }
 ROUTES_WITH_SLUG = ("product", "prices", "compare", "predict")
 
-OFFER_COLUMNS = ["store_name", "price", *MARKET_STATS, "collected_at"]
-_PRODUCT_DETAILS = [name for name in PRODUCTS.columns if name not in ("id", "slug")]
+# HTTP statuses.
+OK, NOT_FOUND, BAD_ARGUMENT, NO_MODEL = 200, 404, 422, 503
 
+_PRODUCT_DETAILS = ["title", "category", "permalink", "thumbnail", "created_at", "updated_at"]
 
-def _value(name: str, bounds: Bounds) -> str:
-    return f"if({name}_arg IS NULL, {bounds.default}, {whole_number(f'{name}_arg')})"
 
+def _argument(name: str, bounds: Bounds) -> Column:
+    text = F.col(f"{name}_arg")
+    return F.when(text.isNull(), bounds.default).otherwise(whole_number(text))
 
-def _is_valid(route: str) -> str:
-    checks = [
-        f"({_value(name, bounds)} BETWEEN {bounds.lowest} AND {bounds.highest}) IS TRUE"
+
+def _is_valid(route: str) -> Column:
+    in_bounds = (
+        _argument(name, bounds).between(bounds.lowest, bounds.highest)
         for name, bounds in ROUTES[route].items()
-    ]
-    return " AND ".join([f"route = '{route}'", *checks])
+    )
+    return reduce(and_, in_bounds, F.col("route") == route)
 
 
-def valid_requests(requests: DataFrame, route: str, *columns: str) -> DataFrame:
-    """One route's requests whose arguments are in bounds, each parsed as ``<name>_value``."""
-    values = [f"{_value(name, bounds)} AS {name}_value" for name, bounds in ROUTES[route].items()]
-    return requests.where(_is_valid(route)).selectExpr("request_id", *columns, *values)
+def valid_requests(requests: DataFrame, route: str, *columns: str | Column) -> DataFrame:
+    """One route's requests whose numeric arguments are in bounds, each parsed under its name."""
+    arguments = (_argument(name, bounds).alias(name) for name, bounds in ROUTES[route].items())
+    return requests.where(_is_valid(route)).select("request_id", *columns, *arguments)
 
 
 def statuses(
     requests: DataFrame, products: DataFrame, history: DataFrame, models: DataFrame
 ) -> DataFrame:
     """The HTTP status that each request gets."""
-    offered = summarize(history, ["product_id AS id"], "count_if(avg_price > 0) > 0 AS has_price")
-    known = products.join(offered, "id", "left").selectExpr("slug", "id", "has_price")
-    modelled = usable(models).selectExpr("slug", "true AS has_model")
-    status = f"""CASE
-        WHEN route NOT IN {tuple(ROUTES)} THEN 404
-        WHEN NOT ({" OR ".join(map(_is_valid, ROUTES))}) THEN 422
-        WHEN route IN {ROUTES_WITH_SLUG} AND slug IS NULL THEN 404
-        WHEN route = 'predict' AND has_model IS NULL THEN 503
-        WHEN route = 'product' AND id IS NULL THEN 404
-        WHEN route = 'compare' AND has_price IS NULL THEN 404
-        WHEN route = 'predict' AND has_price IS NOT TRUE THEN 404
-        ELSE 200 END"""
-    return (
-        requests.join(known.join(modelled, "slug", "full"), "slug", "left")
-        .selectExpr("request_id", "route", f"{status} AS status")
+    offered = history.groupBy("product_id").agg(
+        F.lit(True).alias("has_offer"), F.bool_or(F.col("avg_price") > 0).alias("has_mean")
+    )
+    facts = (
+        product_keys(products, "slug", F.lit(True).alias("has_product"))
+        .join(offered, "product_id", "left")
+        .join(usable(models).select("slug", F.lit(True).alias("has_model")), "slug", "full")
+    )
+    route = F.col("route")
+
+    def lacks(asked: str, fact: str) -> Column:
+        return (route == asked) & ~F.col(fact).eqNullSafe(True)
+
+    status = (
+        F.when(~route.isin(*ROUTES), NOT_FOUND)
+        .when(~reduce(or_, map(_is_valid, ROUTES)).eqNullSafe(True), BAD_ARGUMENT)
+        .when(route.isin(*ROUTES_WITH_SLUG) & F.isnull("slug"), NOT_FOUND)
+        .when(lacks("predict", "has_model"), NO_MODEL)
+        .when(lacks("predict", "has_mean"), NOT_FOUND)
+        .when(lacks("product", "has_product") | lacks("compare", "has_offer"), NOT_FOUND)
+        .otherwise(OK)
     )
+    return requests.join(facts, "slug", "left").select("request_id", route, status.alias("status"))
 
 
-def _places(asked: DataFrame) -> DataFrame:
-    """One row per line of each answer, so that lines are found by an equality join."""
-    return asked.selectExpr("*", "explode(sequence(1, limit_value)) AS place")
+def catalog_order() -> list[Column]:
+    """Most recently updated first, where no time counts as most recent."""
+    return [F.desc_nulls_first("updated_at"), F.asc("slug")]
 
 
 def product_lists(requests: DataFrame, products: DataFrame) -> DataFrame:
     """Pages of the catalog, most recently updated first, of one category or (empty) of all."""
-    wanted = _places(valid_requests(requests, "products", "coalesce(category, '') AS scope"))
-    listed = products.selectExpr("*", "explode(array_distinct(array('', category))) AS scope")
-    ranked = numbered(listed, ["scope"], [F.desc_nulls_first("updated_at"), "slug"], "position")
+    everything = F.lit("")
+    asked = valid_requests(requests, "products", F.coalesce("category", everything).alias("scope"))
+    scopes = F.explode(F.array_distinct(F.array(everything, "category")))
+    listed = product_keys(products, "slug", *_PRODUCT_DETAILS, scopes.alias("scope"))
     return (
-        wanted.selectExpr("*", "bigint(offset_value) + place AS position")
-        .join(ranked, ["scope", "position"])
-        .selectExpr("request_id", "place", "id AS product_id", "slug", *_PRODUCT_DETAILS)
+        _places(asked)
+        .withColumn("position", F.col("offset").cast("bigint") + F.col("place"))
+        .join(numbered(listed, ["scope"], catalog_order(), "position"), ["scope", "position"])
+        .select("request_id", "place", "product_id", "slug", *_PRODUCT_DETAILS)
     )
 
 
 def product_details(requests: DataFrame, products: DataFrame) -> DataFrame:
+    """The product behind each requested slug; all null where it is not ``found``."""
+    found = F.isnotnull("product_id").alias("found")
     return (
         valid_requests(requests, "product", "slug")
-        .join(products, "slug", "left")
-        .selectExpr(
-            "request_id", "slug", "id IS NOT NULL AS found", "id AS product_id", *_PRODUCT_DETAILS
-        )
+        .join(product_keys(products, "slug", *_PRODUCT_DETAILS), "slug", "left")
+        .select("request_id", "slug", found, "product_id", *_PRODUCT_DETAILS)
     )
 
 
-def _history_of(asked: DataFrame, history: DataFrame, products: DataFrame) -> DataFrame:
-    """The offers of just the products that the requests name."""
-    named = products.join(asked.selectExpr("slug").distinct(), "slug", "semi")
-    return history.join(broadcast_if_few(named.selectExpr("id AS product_id")), "product_id", "semi")
-
-
 def cheapest_offers(requests: DataFrame, history: DataFrame, products: DataFrame) -> DataFrame:
     """Each request's cheapest offers. A product is ranked once, however often it is asked for."""
     asked = valid_requests(requests, "prices", "slug")
-    longest = ROUTES["prices"]["limit"].highest
-    ranked = top_per_group(
-        _history_of(asked, history, products), "product_id", "price, id", longest, row_id="id"
-    )
+    offers, longest = _offers_for(asked, history, products), ROUTES["prices"]["limit"].highest
+    ranked = top_per_group(offers, "product_id", ["price", "id"], longest, row_id="id")
     return (
         _places(asked)
         .join(with_product(ranked, products, "slug"), ["slug", "place"])
-        .selectExpr("request_id", "place", "id AS history_id", *OFFER_COLUMNS)
+        .select("request_id", "place", F.col("id").alias("history_id"), *OFFER_COLUMNS)
     )
 
 
 def comparisons(requests: DataFrame, history: DataFrame, products: DataFrame) -> DataFrame:
     """The store comparison for each request whose product has offers."""
     asked = valid_requests(requests, "compare", "slug")
-    compared = store_comparison(_history_of(asked, history, products), products)
-    return asked.join(compared, "slug").selectExpr("request_id", "* EXCEPT (request_id)")
+    compared = store_comparison(_offers_for(asked, history, products), products)
+    return asked.join(compared, "slug").select("request_id", *compared.columns)
 
 
-def predictions(requests: DataFrame, market: DataFrame, curves: DataFrame) -> DataFrame:
+def predictions(
+    requests: DataFrame, history: DataFrame, products: DataFrame, curves: DataFrame
+) -> DataFrame:
     """Each answerable forecast request under its own horizon."""
-    asked = valid_requests(requests, "predict", "slug").withColumnRenamed("days_value", "horizon")
-    priced = market.join(curves, "slug").hint("rebalance")
-    return with_final_price(asked.join(priced, "slug")).selectExpr(
+    asked = valid_requests(requests, "predict", "slug").withColumnRenamed("days", "horizon")
+    market = current_market_prices(_offers_for(asked, history, products), products)
+    return with_final_price(lookup(asked, market.join(curves, "slug"), "slug")).select(
         "request_id",
         "slug",
         "horizon",
-        "avg_price AS current_price",
+        F.col("avg_price").alias("current_price"),
         "milestone_days",
         "final_price",
         "change_pct",
@@ -158,19 +160,27 @@ def predictions(requests: DataFrame, market: DataFrame, curves: DataFrame) -> Da
 
 
 def anomaly_lists(requests: DataFrame, anomalies: DataFrame, products: DataFrame) -> DataFrame:
-    """The deepest anomalies, as many as each request asks for."""
-    ranked = top_anomalies(anomalies, products, ROUTES["anomalies"]["limit"].highest)
-    return (
-        _places(valid_requests(requests, "anomalies"))
-        .join(F.broadcast(ranked), "place")
-        .selectExpr("request_id", "* EXCEPT (request_id, limit_value)")
-    )
+    """The deepest anomalies, as many as each request asks for. The longest list has 200 rows."""
+    longest = top_anomalies(anomalies, products, ROUTES["anomalies"]["limit"].highest)
+    wanted = _places(valid_requests(requests, "anomalies"))
+    return wanted.join(F.broadcast(longest), "place").select("request_id", *longest.columns)
 
 
 def stats_answers(requests: DataFrame, stats: DataFrame) -> DataFrame:
     """The one row of overall figures, for each request that asks for it."""
     return (
         valid_requests(requests, "stats")
-        .withColumn("stats", stats.selectExpr("struct(*)").scalar())
-        .selectExpr("request_id", "stats.*")
+        .withColumn("stats", stats.select(F.struct("*")).scalar())
+        .select("request_id", "stats.*")
     )
+
+
+def _places(asked: DataFrame) -> DataFrame:
+    """One row per line of each answer, so that lines are found by an equality join."""
+    return asked.withColumn("place", F.explode(F.sequence(F.lit(1), "limit")))
+
+
+def _offers_for(asked: DataFrame, history: DataFrame, products: DataFrame) -> DataFrame:
+    """At least the offers of all products that the requests name."""
+    named = products.join(asked.select("slug").distinct(), "slug")
+    return prefilter(history, product_keys(named))

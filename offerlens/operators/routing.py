@@ -2,108 +2,113 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from offerlens.functions.money import is_finite
-from offerlens.functions.text import trimmed
-from offerlens.operators.catalog import with_product
-from offerlens.operators.relational import numbered, summarize
+from offerlens.functions.text import null_if_empty, trimmed
+from offerlens.operators.catalog import product_keys, with_product
+from offerlens.operators.relational import numbered
 
 # The text that an unfilled configuration template has in place of a webhook.
 WEBHOOK_PLACEHOLDER = "COLE_O_WEBHOOK"
 ALERTS_PER_MESSAGE = 5
 CYCLE_HOURS = 6
 
-_IS_PENDING = f"""NOT notified AND {is_finite("discount_pct")}
-    AND title IS NOT NULL AND price IS NOT NULL AND avg_price IS NOT NULL"""
+ANOMALY_DETAILS = ["title", "store_name", "price", "avg_price", "discount_pct"]
 
 
 def enabled_channels(channels: DataFrame) -> DataFrame:
-    return channels.where(f"webhook != '' AND NOT contains(webhook, '{WEBHOOK_PLACEHOLDER}')")
+    """The channels that have a real webhook."""
+    webhook = F.col("webhook")
+    return channels.where((webhook != "") & ~webhook.contains(WEBHOOK_PLACEHOLDER))
 
 
 def channel_routes(channels: DataFrame) -> DataFrame:
     """One row per enabled channel and category; the one that ``is_first`` gets the anomalies."""
-    names = f"transform(split(categories, ','), name -> {trimmed('name')})"
+    names = F.array_except(F.transform(F.split("categories", ","), trimmed), F.lit([""]))
+    in_list_order = Window.partitionBy("category").orderBy("list_order", "channel")
     return (
         enabled_channels(channels)
-        .selectExpr(
+        .select(
             "channel",
-            f"explode(array_except({names}, array(''))) AS category",
+            F.explode(names).alias("category"),
             "list_order",
-            "nullif(role_id, '') AS role_id",
-        )
-        .selectExpr(
-            "*",
-            "row_number() OVER (PARTITION BY category ORDER BY list_order, channel) = 1 AS is_first",
+            null_if_empty("role_id").alias("role_id"),
         )
+        .withColumn("is_first", F.row_number().over(in_list_order) == 1)
     )
 
 
-def first_channels(routes: DataFrame) -> DataFrame:
-    return routes.where("is_first").selectExpr("category", "channel")
+def _first_channels(routes: DataFrame) -> DataFrame:
+    return routes.where("is_first").select("category", "channel", "role_id")
 
 
 def pending(anomalies: DataFrame) -> DataFrame:
     """The anomalies that were not yet announced and have all that a card needs."""
-    return anomalies.where(_IS_PENDING)
+    unannounced = anomalies.where(~F.col("notified") & is_finite("discount_pct"))
+    return unannounced.dropna(subset=["title", "price", "avg_price"])
 
 
 def routed(anomalies: DataFrame, products: DataFrame, routes: DataFrame) -> DataFrame:
-    """All pending anomalies that have a channel to go to."""
-    in_category = with_product(pending(anomalies), products, "category")
-    return in_category.join(first_channels(routes), "category")
+    """All pending anomalies that have a channel to go to, each under its ``anomaly_id``."""
+    waiting = pending(anomalies).withColumnRenamed("id", "anomaly_id")
+    return with_product(waiting, products, "category").join(_first_channels(routes), "category")
 
 
 def best_pending(anomalies: DataFrame, products: DataFrame, routes: DataFrame) -> DataFrame:
     """Each product's deepest pending anomaly, with its ``channel`` or null."""
-    details = "id AS anomaly_id, title, store_name, price, avg_price, discount_pct"
-    best = summarize(
-        pending(anomalies),
-        ["product_id"],
-        f"min_by(struct({details}), struct(discount_pct, id)) AS best",
-        "count(*) AS pending_count",
-    ).selectExpr("product_id", "best.*", "pending_count")
-    return with_product(best, products, "slug", "category", "permalink", "thumbnail").join(
-        first_channels(routes), "category", "left"
+    details = F.struct(F.col("id").alias("anomaly_id"), *ANOMALY_DETAILS)
+    best = (
+        pending(anomalies)
+        .groupBy("product_id")
+        .agg(
+            F.min_by(details, F.struct("discount_pct", "id")).alias("best"),
+            F.count("*").alias("pending_count"),
+        )
+        .select("product_id", "best.*", "pending_count")
     )
+    described = with_product(best, products, "slug", "category", "permalink", "thumbnail")
+    return described.join(_first_channels(routes), "category", "left")
 
 
 def quiet_routes(routes: DataFrame, chosen: DataFrame) -> DataFrame:
     """The routes of categories in which none of the ``chosen`` anomalies lies."""
-    return routes.join(chosen.selectExpr("category").distinct(), "category", "anti")
+    return routes.join(chosen.select("category").distinct(), "category", "anti")
 
 
-def cycle_is_active(
-    chosen: DataFrame, quiet: DataFrame, products: DataFrame, history: DataFrame
-) -> bool:
-    """Whether some channel has an anomaly to announce, or at least an offer to consider."""
-    if not chosen.where("channel IS NOT NULL").isEmpty():
-        return True
-    followed = products.join(quiet, "category", "semi")
-    return not with_product(history.selectExpr("product_id").distinct(), followed).isEmpty()
+def followed_products(products: DataFrame, routes: DataFrame) -> DataFrame:
+    """The ``product_id`` of every product whose category one of the routes leads from."""
+    return product_keys(products.join(routes, "category", "semi"))
 
 
 def mark_notified(anomalies: DataFrame, chosen: DataFrame) -> DataFrame:
     """The anomalies table with the ``chosen`` ones flagged and all else as it was."""
-    handled = chosen.selectExpr("anomaly_id AS id", "true AS handled")
-    return anomalies.join(handled, "id", "left").selectExpr(
-        "* EXCEPT (notified, handled)", "coalesce(handled, notified) AS notified"
+    handled = chosen.select(F.col("anomaly_id").alias("id"), F.lit(True).alias("handled"))
+    return (
+        anomalies.join(handled, "id", "left")
+        .withColumn("notified", F.coalesce("handled", "notified"))
+        .drop("handled")
     )
 
 
+def batch_no(turn: Column) -> Column:
+    """The message that a channel's alert goes out in, given its ``turn``; both count from 1."""
+    return F.ceil(turn / ALERTS_PER_MESSAGE)
+
+
 def backlog_schedule(anomalies: DataFrame, products: DataFrame, routes: DataFrame) -> DataFrame:
     """In which cycle and message every pending anomaly goes out if no new ones come.
 
     A cycle sends each product's deepest anomaly, so an anomaly's cycle is its rank within its
     product. No cycle has to be run to know that.
     """
-    queue = routed(anomalies, products, routes).selectExpr(
-        "id AS anomaly_id", "product_id", "channel", "discount_pct"
-    )
+    keys = ["anomaly_id", "product_id", "channel"]
+    queue = routed(anomalies, products, routes).select(*keys, "discount_pct")
     by_cycle = numbered(queue, ["product_id"], ["discount_pct", "anomaly_id"], "cycle_no")
-    return numbered(by_cycle, ["channel", "cycle_no"], ["product_id"], "turn").selectExpr(
-        "* EXCEPT (discount_pct, turn)",
-        f"(turn - 1) DIV {ALERTS_PER_MESSAGE} + 1 AS batch_no",
-        f"(cycle_no - 1) * {CYCLE_HOURS} AS wait_hours",
+    return numbered(by_cycle, ["channel", "cycle_no"], ["product_id"], "turn").select(
+        *keys,
+        "cycle_no",
+        batch_no(F.col("turn")).alias("batch_no"),
+        ((F.col("cycle_no") - 1) * CYCLE_HOURS).alias("wait_hours"),
     )

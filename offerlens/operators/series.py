@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from offerlens.functions.trend import MIN_DAYS, MIN_DAYS_FOR_WEEKLY
 from offerlens.operators.catalog import with_product
-from offerlens.operators.relational import summarize
 
-# The day that an offer counts for; null if it has no time or no valid market mean.
-SERIES_DAY = "if(avg_price > 0, date(collected_at), NULL)"
+
+def series_day() -> Column:
+    """The day that an offer counts for; null if it has no time or no valid market mean."""
+    return F.when(F.col("avg_price") > 0, F.to_date("collected_at"))
 
 
 def daily_totals(history: DataFrame, products: DataFrame) -> DataFrame:
@@ -17,21 +19,18 @@ def daily_totals(history: DataFrame, products: DataFrame) -> DataFrame:
 
     Offers are summed before they meet the catalog, so a promoted product is one row a day.
     """
-    totals = summarize(
-        history.where("avg_price > 0 AND collected_at IS NOT NULL"),
-        ["product_id", "date(collected_at) AS ds"],
-        "sum(avg_price) AS price_sum",
-        "count(*) AS offer_rows",
-    )
-    return with_product(totals, products, "slug").selectExpr(
-        "slug", "ds", "price_sum", "offer_rows"
+    totals = (
+        history.where("avg_price > 0 AND collected_at IS NOT NULL")
+        .groupBy("product_id", F.to_date("collected_at").alias("ds"))
+        .agg(F.sum("avg_price").alias("price_sum"), F.count("*").alias("offer_rows"))
     )
+    return with_product(totals, products, "slug").select("slug", "ds", "price_sum", "offer_rows")
 
 
-def daily_means(totals: DataFrame, *kept: str) -> DataFrame:
-    return totals.selectExpr(
-        "slug", "ds", "double(price_sum) / offer_rows AS y", "offer_rows", *kept
-    )
+def daily_means(totals: DataFrame, *kept: Column) -> DataFrame:
+    """Turn :func:`daily_totals` into each day's mean ``y``."""
+    mean = F.col("price_sum").cast("double") / F.col("offer_rows")
+    return totals.select("slug", "ds", mean.alias("y"), "offer_rows", *kept)
 
 
 def daily_series(history: DataFrame, products: DataFrame) -> DataFrame:
@@ -41,14 +40,17 @@ def daily_series(history: DataFrame, products: DataFrame) -> DataFrame:
 
 def trainable_products(history: DataFrame, products: DataFrame) -> DataFrame:
     """Every product with history, and whether its days suffice for a curve and a weekly pattern."""
-    days = summarize(
-        history.selectExpr("product_id", f"{SERIES_DAY} AS ds").distinct(),
-        ["product_id"],
-        "int(count(ds)) AS day_count",
-        "min(ds) AS first_day",
-        "max(ds) AS last_day",
+    days = (
+        history.select("product_id", series_day().alias("ds"))
+        .distinct()
+        .groupBy("product_id")
+        .agg(
+            F.count("ds").cast("int").alias("day_count"),
+            F.min("ds").alias("first_day"),
+            F.max("ds").alias("last_day"),
+        )
     )
-    return with_product(days, products, "slug", "title", "category").selectExpr(
+    return with_product(days, products, "slug", "title", "category").select(
         "slug",
         "product_id",
         "title",
@@ -56,6 +58,6 @@ def trainable_products(history: DataFrame, products: DataFrame) -> DataFrame:
         "day_count",
         "first_day",
         "last_day",
-        f"day_count >= {MIN_DAYS} AS trainable",
-        f"day_count >= {MIN_DAYS_FOR_WEEKLY} AS has_weekly",
+        (F.col("day_count") >= MIN_DAYS).alias("trainable"),
+        (F.col("day_count") >= MIN_DAYS_FOR_WEEKLY).alias("has_weekly"),
     )

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.functions.text import time_literal
+from offerlens.functions.literals import time_literal
 from offerlens.operators import market, messages, outlook, overview, routing
+from offerlens.operators.relational import prefilter
 from offerlens.sources.folder import TableSource
 from offerlens.sources.schemas import (
     ANOMALIES,
@@ -17,50 +19,63 @@ from offerlens.sources.schemas import (
     PRODUCTS,
     SAVED_MODELS,
     SENT_ALERTS,
-    TIME,
 )
 from offerlens.sources.scratch import materialize
 from offerlens.sources.warehouse import Change, Warehouse
 
+log = logging.getLogger(__name__)
+
 
 class AlertQueue:
     """What one cycle has to announce, given the stored tables and the channel settings.
 
-    Insights look ahead from ``now``, by default the time of the last collection.
+    ``chosen`` has each product's deepest pending anomaly, and ``quiet`` the routes of categories
+    without one. Insights look ahead from ``now``, by default the time of the last collection.
     """
 
     def __init__(
         self, stored: TableSource, channels: DataFrame, now: datetime | None = None
     ) -> None:
-        self.channels = channels
         self._stored, self._now = stored, now
         self._products, self._history = stored.read(PRODUCTS), stored.read(PRICE_HISTORY)
-        routes = routing.channel_routes(channels)
-        self.chosen = routing.best_pending(stored.read(ANOMALIES), self._products, routes)
+        routes, anomalies = routing.channel_routes(channels), stored.read(ANOMALIES)
+        self.chosen = materialize(routing.best_pending(anomalies, self._products, routes))
         self.quiet = routing.quiet_routes(routes, self.chosen)
+        self._quiet_products = routing.followed_products(self._products, self.quiet)
 
     def is_active(self) -> bool:
-        return routing.cycle_is_active(self.chosen, self.quiet, self._products, self._history)
+        """Whether some channel has an anomaly to announce, or at least an offer to consider."""
+        if not self.chosen.where("channel IS NOT NULL").isEmpty():
+            return True
+        offered = self._history.select("product_id").distinct()
+        return not offered.join(self._quiet_products, "product_id").isEmpty()
 
     def anomaly_cards(self) -> DataFrame:
+        """The cards of the chosen anomalies that have a channel."""
         return messages.anomaly_cards(self.chosen)
 
     def offer_cards(self) -> DataFrame:
-        return messages.offer_cards(market.best_offers(self._history), self._products, self.quiet)
+        """The cards of the current deals in quiet categories."""
+        best = market.best_offers(prefilter(self._history, self._quiet_products))
+        return messages.offer_cards(best, self._products, self.quiet)
 
     def with_insights(self, cards: DataFrame) -> DataFrame:
+        """Add the trend sentence to the cards of products that have a recent curve."""
         now = market.time_or_last_collection(self._now, self._history)
-        return outlook.with_insight(cards, outlook.curves_as_of(self._stored.read(SAVED_MODELS), now))
+        curves = outlook.curves_as_of(self._stored.read(SAVED_MODELS), now)
+        return outlook.with_insight(cards, curves)
 
 
 def announce(change: Change, queue: AlertQueue, cycle: str) -> None:
     """Append a cycle's messages to the outbox, and its alerts to their log, if there are any."""
     cards = queue.anomaly_cards().unionByName(queue.offer_cards(), allowMissingColumns=True)
     cards = materialize(queue.with_insights(cards))
-    if not cards.isEmpty():
-        alerts = messages.in_batches(cards, queue.channels)
-        change.append(OUTBOX, messages.alert_messages(alerts).withColumn("cycle", F.lit(cycle)))
+    alert_count = cards.count()
+    log.info("cycle %s has %d alerts", cycle, alert_count)
+    if alert_count:
+        alerts = messages.in_batches(cards)
         change.append(SENT_ALERTS, alerts.withColumn("cycle", F.lit(cycle)))
+        change.append(OUTBOX, messages.alert_messages(alerts).withColumn("cycle", F.lit(cycle)))
 
 
 def mark_handled(change: Change, queue: AlertQueue, cycle: str) -> None:
@@ -90,17 +105,17 @@ def send_daily_summary(
     """Append the summary for ``as_of`` (default: the last collection) once, and return it."""
     with warehouse.change() as change:
         stored = change.base
-        history, moment = stored.read(PRICE_HISTORY), f"CAST(NULL AS {TIME})"
-        if as_of := as_of or history.selectExpr("max(collected_at)").first()[0]:
-            history = stored.read_from(PRICE_HISTORY, str(as_of.date() - timedelta(days=1)))
-            moment = time_literal(as_of)
+        history = stored.read(PRICE_HISTORY)
+        as_of = as_of or history.agg(F.max("collected_at")).first()[0]
+        if as_of is not None:
+            history = stored.read_from(PRICE_HISTORY, as_of.date() - timedelta(days=1))
         figures = overview.summary_figures(
-            stored.read(PRODUCTS), history, stored.read(ANOMALIES), moment
+            stored.read(PRODUCTS), history, stored.read(ANOMALIES), time_literal(as_of)
         )
         summaries = materialize(messages.summary_messages(figures, channels))
-        if change.begin(cycle := f"summary {as_of}"):
-            envelope = ["1 AS batch_no", "0 AS alert_count", "array() AS product_ids"]
-            change.append(
-                OUTBOX, summaries.selectExpr("*", f"'{cycle}' AS cycle", "NULL AS mention", *envelope)
-            )
+        cycle = f"summary {as_of}"
+        if change.begin(cycle):
+            envelope = dict(cycle=cycle, batch_no=1, alert_count=0, product_ids=[], mention=None)
+            columns = {name: F.lit(value) for name, value in envelope.items()}
+            change.append(OUTBOX, summaries.withColumns(columns))
     return summaries

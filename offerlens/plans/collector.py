@@ -8,14 +8,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from offerlens.functions.text import time_literal
+from offerlens.functions.literals import time_literal
 from offerlens.operators import catalog, listings, pages
-from offerlens.operators.relational import numbered
+from offerlens.operators.relational import numbered_as_sorted
 from offerlens.plans.concurrency import side_by_side
 from offerlens.settings import DEFAULT_SITE, Site
 from offerlens.sources.folder import TableSource
@@ -29,41 +30,44 @@ from offerlens.sources.schemas import (
     QUARANTINE,
 )
 from offerlens.sources.scratch import materialize
-from offerlens.sources.warehouse import Snapshot, Warehouse
+from offerlens.sources.warehouse import Change, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
 
 LAST_OFFER_ID = "last offer id"
-ROUND_STEP = "round "
+_ROUND_STEP = "round "
 
 
 @dataclass(frozen=True)
-class CollectionReport:
-    """What one run did. ``offers`` are the appended rows, with their capture and slug."""
+class Harvest:
+    """The captures that a warehouse had not seen, judged and given their ids.
+
+    ``offers`` are the new history rows with their capture and slug, ``new_ids`` the slugs that
+    enter the catalog, and ``rejected`` the raw pages for the quarantine.
+    """
 
     rounds: list[datetime]
     products_saved: int
     offers_saved: int
     pages_rejected: int
     unmapped_searches: int
-    offers: DataFrame
-
-
-def judge_pages(captures: TableSource, site: Site = DEFAULT_SITE, where: str = "true") -> DataFrame:
-    """The verdict, fields and offers of each product page, in the rounds that ``where`` selects."""
-    links = listings.product_links(
-        captures.read(CATEGORY_SEARCHES), captures.read(LISTING_PAGES).where(where), site
-    )
-    return pages.judge(pages.read_captures(captures.read(PRODUCT_PAGES).where(where), site), links)
-
-
-def update_catalog(warehouse: Warehouse, judged: DataFrame) -> DataFrame:
-    """Merge accepted pages into the stored products alone; return each slug and if it was new."""
-    with warehouse.change() as change:
-        products, seen = change.base.read(PRODUCTS), materialize(catalog.sightings(judged))
-        ids = catalog.product_ids(seen, products)
-        change.replace(PRODUCTS, catalog.upsert_products(products, seen.join(ids, "slug")))
-    return ids.drop("id")
+    last_offer_id: int
+    judged: DataFrame = field(repr=False)
+    offers: DataFrame = field(repr=False)
+    new_ids: DataFrame = field(repr=False)
+    rejected: DataFrame = field(repr=False)
+
+    def write(self, change: Change, rounds: Sequence[datetime]) -> None:
+        """Write some of the rounds. Earlier ones must be committed already."""
+        in_rounds = _in_rounds(rounds)
+        judged = self.judged.where(in_rounds)
+        seen = catalog.sightings(judged).join(self.new_ids, "slug", "left")
+        change.replace(PRODUCTS, catalog.upsert_products(change.base.read(PRODUCTS), seen))
+        change.append(PRICE_HISTORY, self.offers.where(_in_rounds(rounds, "collected_at")))
+        change.append(QUARANTINE, self.rejected.where(in_rounds))
+        change.append(JUDGED_CAPTURES, judged, rebalance=True)
+        change.counters[LAST_OFFER_ID] = self.last_offer_id
+        change.steps.update(_ROUND_STEP + moment.isoformat() for moment in rounds)
 
 
 def collect(
@@ -71,81 +75,128 @@ def collect(
     warehouse: Warehouse,
     site: Site = DEFAULT_SITE,
     round_by_round: bool = False,
-) -> CollectionReport:
-    """Store all captures that the warehouse has not seen.
+) -> Harvest:
+    """Store all captures that the warehouse has not seen, and return them as the run's report.
 
     Pages are parsed and given their ids once. The rounds are then committed together or, for a
     long backlog, ``round_by_round``; either way readers see a round whole or not at all.
     """
     stored = warehouse.snapshot()
+    harvest = gather(captures, stored, site)
+    commits = [[moment] for moment in harvest.rounds] if round_by_round else [harvest.rounds]
+    for rounds in filter(None, commits):
+        with warehouse.change(stored) as change:
+            harvest.write(change, rounds)
+        stored = change.result
+    log.info(
+        "saved %d products and %d offers, rejected %d pages and skipped %d unmapped searches",
+        harvest.products_saved,
+        harvest.offers_saved,
+        harvest.pages_rejected,
+        harvest.unmapped_searches,
+    )
+    return harvest
+
+
+def gather(captures: TableSource, stored: Snapshot, site: Site = DEFAULT_SITE) -> Harvest:
+    """Do all of a collection's work short of storing it."""
     raw_pages, seen_before = captures.read(PRODUCT_PAGES), stored.read(JUDGED_CAPTURES)
-    rounds = _open_rounds(raw_pages, seen_before)
+    rounds, last_id, unmapped = side_by_side(
+        stored.spark,
+        lambda: _open_rounds(raw_pages, seen_before),
+        lambda: _last_offer_id(stored),
+        listings.unmapped_searches(captures.read(CATEGORY_SEARCHES)).count,
+    )
     judged = materialize(
-        judge_pages(captures, site, _in_rounds(rounds)).join(seen_before, "capture_id", "anti")
+        judge_pages(captures, site, rounds).join(seen_before, "capture_id", "anti")
     )
-    ids, rejected, last_id, totals, unmapped = side_by_side(
-        warehouse.spark,
-        lambda: materialize(catalog.product_ids(catalog.sightings(judged), stored.read(PRODUCTS))),
+    (new_ids, offers), rejected, totals = side_by_side(
+        stored.spark,
+        lambda: _assign_ids(judged, stored.read(PRODUCTS), last_id),
         lambda: materialize(pages.rejected_pages(judged, raw_pages.where(_in_rounds(rounds)))),
-        lambda: _last_offer_id(stored),
         lambda: _totals(judged),
-        listings.unmapped_searches(captures.read(CATEGORY_SEARCHES)).count,
     )
-    offers = materialize(
-        numbered(
-            pages.accepted_offers(judged).join(ids.selectExpr("slug", "id AS product_id"), "slug"),
-            [],
-            ["collected_at", "capture_id", "store_name", "price"],
-            "number",
-        ).selectExpr("* EXCEPT (number)", f"{last_id} + number AS id")
+    return Harvest(
+        rounds,
+        **totals,
+        unmapped_searches=unmapped,
+        last_offer_id=last_id + totals["offers_saved"],
+        judged=judged,
+        offers=offers,
+        new_ids=new_ids,
+        rejected=rejected,
     )
 
-    for group in [[moment] for moment in rounds] if round_by_round else filter(None, [rounds]):
-        with warehouse.change(stored) as change:
-            batch = judged.where(_in_rounds(group))
-            seen = catalog.sightings(batch).join(ids, "slug")
-            change.replace(PRODUCTS, catalog.upsert_products(stored.read(PRODUCTS), seen))
-            change.append(PRICE_HISTORY, offers.where(_in_rounds(group, "collected_at")))
-            change.append(QUARANTINE, rejected.where(_in_rounds(group)))
-            change.append(JUDGED_CAPTURES, batch)
-            change.counters[LAST_OFFER_ID] = last_id + totals["offers_saved"]
-            change.steps.update(ROUND_STEP + moment.isoformat() for moment in group)
-        stored = change.result
 
-    log.info("collected %d rounds: %s; skipped %d unmapped searches", len(rounds), totals, unmapped)
-    return CollectionReport(rounds, **totals, unmapped_searches=unmapped, offers=offers)
+def judge_pages(
+    captures: TableSource, site: Site = DEFAULT_SITE, rounds: Sequence[datetime] | None = None
+) -> DataFrame:
+    """The verdict, fields and offers of each product page, in all rounds or in the given ones."""
+    listing_pages, product_pages = captures.read(LISTING_PAGES), captures.read(PRODUCT_PAGES)
+    if rounds is not None:
+        wanted = _in_rounds(rounds)
+        listing_pages, product_pages = listing_pages.where(wanted), product_pages.where(wanted)
+    links = listings.product_links(captures.read(CATEGORY_SEARCHES), listing_pages, site)
+    return pages.judge(pages.read_captures(product_pages, site), links)
+
+
+def update_catalog(warehouse: Warehouse, judged: DataFrame) -> DataFrame:
+    """Merge accepted pages into the stored products alone, and tell each product's ``outcome``."""
+    with warehouse.change() as change:
+        products, seen = change.base.read(PRODUCTS), materialize(catalog.sightings(judged))
+        seen = seen.join(catalog.new_product_ids(seen, products), "slug", "left")
+        change.replace(PRODUCTS, catalog.upsert_products(products, seen))
+    outcome = F.when(F.isnull("new_id"), "updated").otherwise("inserted").alias("outcome")
+    merged = change.result.read(PRODUCTS).join(seen.select("slug", outcome), "slug", "left")
+    return merged.fillna({"outcome": "untouched"})
 
 
 def committed_rounds(stored: Snapshot) -> set[datetime]:
+    """The rounds that the collector had stored by the time of a snapshot."""
     return {
-        datetime.fromisoformat(step.removeprefix(ROUND_STEP))
+        datetime.fromisoformat(step.removeprefix(_ROUND_STEP))
         for step in stored.steps
-        if step.startswith(ROUND_STEP)
+        if step.startswith(_ROUND_STEP)
     }
 
 
 def _open_rounds(raw_pages: DataFrame, seen_before: DataFrame) -> list[datetime]:
     """The rounds with an unseen capture, found without reading any HTML. There are four a day."""
-    keys = raw_pages.selectExpr("capture_id", "round_ts").distinct()
-    unseen = keys.join(seen_before, "capture_id", "anti").selectExpr("round_ts").distinct()
-    return sorted(row.round_ts for row in unseen.collect())
+    unseen = raw_pages.join(seen_before, "capture_id", "anti")
+    return sorted(row.round_ts for row in unseen.select("round_ts").distinct().collect())
 
 
-def _in_rounds(rounds: Sequence[datetime], column: str = "round_ts") -> str:
-    return f"{column} IN ({', '.join(map(time_literal, rounds))})" if rounds else "false"
+def _in_rounds(rounds: Sequence[datetime], column: str = "round_ts") -> Column:
+    return F.col(column).isin([time_literal(moment) for moment in rounds])
 
 
 def _last_offer_id(stored: Snapshot) -> int:
     """The highest id given so far. Only the very first run has to scan the history for it."""
     if LAST_OFFER_ID in stored.counters:
         return stored.counters[LAST_OFFER_ID]
-    return stored.read(PRICE_HISTORY).selectExpr("coalesce(max(id), 0)").first()[0]
+    return catalog.highest_id(stored.read(PRICE_HISTORY))
+
+
+def _assign_ids(
+    judged: DataFrame, products: DataFrame, last_offer_id: int
+) -> tuple[DataFrame, DataFrame]:
+    """The ids of new products, and all offers with their product's id and their own.
+
+    Offer ids follow round, capture and page order, so they do not depend on how files are split.
+    """
+    accepted = judged.where(pages.is_accepted())
+    new_ids = catalog.new_product_ids(accepted, products)
+    all_ids = catalog.product_keys(products, "slug").union(new_ids.select("new_id", "slug"))
+    in_order = accepted.join(all_ids, "slug").orderBy("round_ts", "capture_id")
+    offers = numbered_as_sorted(pages.accepted_offers(in_order, "product_id"), "id")
+    return new_ids, offers.withColumn("id", F.col("id") + last_offer_id)
 
 
 def _totals(judged: DataFrame) -> dict[str, int]:
-    totals = judged.selectExpr(
-        f"count_if({pages.ACCEPTED}) AS products_saved",
-        f"coalesce(sum(num_stores) FILTER (WHERE {pages.ACCEPTED}), 0) AS offers_saved",
-        f"count_if(NOT {pages.ACCEPTED}) AS pages_rejected",
+    accepted = pages.is_accepted()
+    totals = judged.agg(
+        F.count_if(accepted).alias("products_saved"),
+        F.zeroifnull(F.sum(F.when(accepted, F.col("num_stores")))).alias("offers_saved"),
+        F.count_if(~accepted).alias("pages_rejected"),
     )
     return totals.first().asDict()

@@ -5,11 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from offerlens.operators.relational import summarize
-from offerlens.operators.series import SERIES_DAY
+from offerlens.operators import messages
+from offerlens.operators.catalog import product_keys
+from offerlens.operators.series import series_day
 from offerlens.plans.alerts import run_alerts
 from offerlens.plans.collector import collect
 from offerlens.plans.models import run_models
@@ -27,12 +28,17 @@ from offerlens.sources.warehouse import Snapshot, Warehouse
 
 @dataclass(frozen=True)
 class Cycle:
-    """One run of the cycle. A run that is started again under its ``name`` resumes."""
+    """One run of the cycle. A run that is started again under its ``name`` resumes.
+
+    With ``remember_sent``, an offer that was announced is not announced again when the new models
+    find it once more.
+    """
 
     name: str
     site: Site = DEFAULT_SITE
     forest: ForestSettings = DEFAULT_FOREST
     now: datetime | None = None
+    remember_sent: bool = False
 
     def __post_init__(self) -> None:
         if not self.name.strip():
@@ -52,43 +58,40 @@ def run_cycle(inputs: TableSource, warehouse: Warehouse, cycle: Cycle) -> DataFr
     with warehouse.change() as change:
         if change.begin(f"{cycle.name}: collect"):
             collect(inputs, warehouse, cycle.site)
-    run_models(warehouse, cycle.forest, step=f"{cycle.name}: models")
+    run_models(warehouse, cycle.forest, f"{cycle.name}: models", cycle.remember_sent)
     run_alerts(warehouse, inputs.read(ALERT_CHANNELS), cycle.name, cycle.now)
     return cycle_report(before, warehouse.snapshot(), cycle.name)
 
 
 def cycle_report(before: Snapshot, after: Snapshot, name: str) -> DataFrame:
     """Products, offers, anomalies and alerts per category; all joins are on one row per product."""
-    by = ["product_id AS id"]
-    per_product = [
-        before.read(PRODUCTS).selectExpr("id", "true AS was_stored"),
-        summarize(after.read_added(PRICE_HISTORY, before), by, "count(*) AS appended"),
-        summarize(
-            after.read(PRICE_HISTORY),
-            by,
-            "count(*) AS offers",
-            f"min({SERIES_DAY}) < max({SERIES_DAY}) AS trainable",
+
+    def per_product(rows: DataFrame) -> GroupedData:
+        return rows.groupBy("product_id")
+
+    count, day, kind = F.count("*"), series_day(), F.col("kind")
+    products = product_keys(after.read(PRODUCTS), "category")
+    for figures in (
+        product_keys(before.read(PRODUCTS), F.lit(True).alias("was_stored")),
+        per_product(after.read_added(PRICE_HISTORY, before)).agg(count.alias("appended")),
+        per_product(after.read(PRICE_HISTORY)).agg(
+            count.alias("offers"), (F.min(day) < F.max(day)).alias("trainable")
         ),
-        summarize(after.read(ANOMALIES), by, "count(*) AS anomalies"),
-        summarize(
-            after.read(SENT_ALERTS).where(F.col("cycle") == name),
-            by,
-            "count_if(kind = 'anomaly') AS as_anomaly",
-            "count_if(kind = 'offer') AS as_offer",
+        per_product(after.read(ANOMALIES)).agg(count.alias("anomalies")),
+        per_product(after.read(SENT_ALERTS).where(F.col("cycle") == name)).agg(
+            F.count_if(kind == messages.ANOMALY).alias("as_anomaly"),
+            F.count_if(kind == messages.OFFER).alias("as_offer"),
         ),
-    ]
-    products = after.read(PRODUCTS)
-    for figures in per_product:
-        products = products.join(figures, "id", "left")
-    return summarize(
-        products,
-        ["category"],
-        "count(*) AS product_count",
-        "count_if(was_stored IS NULL) AS new_products",
-        "sum(appended) AS appended_offers",
-        "sum(offers) AS history_rows",
-        "count_if(trainable) AS trainable_count",
-        "sum(anomalies) AS anomaly_count",
-        "sum(as_anomaly) AS anomaly_alerts",
-        "sum(as_offer) AS offer_alerts",
-    ).fillna(0)
+    ):
+        products = products.join(figures, "product_id", "left")
+    per_category = products.groupBy("category").agg(
+        count.alias("product_count"),
+        F.count_if(F.isnull("was_stored")).alias("new_products"),
+        F.sum("appended").alias("appended_offers"),
+        F.sum("offers").alias("history_rows"),
+        F.count_if("trainable").alias("trainable_count"),
+        F.sum("anomalies").alias("anomaly_count"),
+        F.sum("as_anomaly").alias("anomaly_alerts"),
+        F.sum("as_offer").alias("offer_alerts"),
+    )
+    return per_category.fillna(0)

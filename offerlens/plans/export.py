@@ -7,50 +7,32 @@ from pyspark.sql import functions as F
 
 from offerlens.operators.catalog import with_product
 from offerlens.sources.folder import TableSource
-from offerlens.sources.schemas import MARKET_STATS, MONEY, PRICE_HISTORY, PRODUCTS, TIME, Table
+from offerlens.sources.schemas import HISTORY_EXPORT, PRICE_HISTORY, PRODUCTS, TEXT_LIMITS
 from offerlens.sources.warehouse import Warehouse
 
-HISTORY_EXPORT = Table(
-    "history_export",
-    dict(
-        history_id="bigint",
-        product_id="bigint",
-        title="string",
-        slug="string",
-        category="string",
-        store_name="string",
-        price=MONEY,
-        **MARKET_STATS,
-        collected_at=TIME,
-        category_key="string",
-    ),
-)
-
 
 def _category_key(category: Column) -> Column:
     """A folder name that any file system keeps apart from every other category's.
 
     The category itself stays in the files: as a folder name, an empty one would come back null.
     """
-    readable = F.substring(F.regexp_replace(category, "[^a-z0-9-]", "_"), 1, 50)
-    return F.concat_ws("-", readable, F.md5(category))
+    readable = F.regexp_replace(category, "[^a-z0-9-]", "_")
+    return F.concat_ws("-", F.substring(readable, 1, TEXT_LIMITS["category"]), F.md5(category))
 
 
 def export_history(source: TableSource, warehouse: Warehouse) -> None:
     """Replace the export. A large category is split over many tasks, each sorting its own file."""
     products = source.read(PRODUCTS).withColumn("category_key", _category_key(F.col("category")))
-    rows = with_product(
-        source.read(PRICE_HISTORY), products, "title", "slug", "category", "category_key"
+    history = source.read(PRICE_HISTORY).withColumnRenamed("id", "history_id")
+    ordered = (
+        with_product(history, products, "title", "slug", "category", "category_key")
+        .select(*HISTORY_EXPORT.columns)
+        .hint("rebalance", "category_key")
+        .sortWithinPartitions("category_key", "product_id", F.asc_nulls_last("collected_at"))
     )
     with warehouse.change() as change:
         folder = change.new_folder(HISTORY_EXPORT)
-        (
-            rows.withColumnRenamed("id", "history_id")
-            .selectExpr(*HISTORY_EXPORT.columns)
-            .hint("rebalance", "category_key")
-            .sortWithinPartitions("category_key", "product_id", F.asc_nulls_last("collected_at"))
-            .write.parquet(folder, partitionBy="category_key")
-        )
+        ordered.write.parquet(folder, partitionBy="category_key")
         change.attach(HISTORY_EXPORT, folder)
 
 

@@ -13,18 +13,12 @@ from pyspark.sql import functions as F
 
 from offerlens.operators import market, outlook, overview
 from offerlens.operators.relational import numbered
-from offerlens.operators.requests import OFFER_COLUMNS, ROUTES
+from offerlens.operators.requests import ROUTES, catalog_order
 from offerlens.sources.folder import TableSource
 from offerlens.sources.schemas import ANOMALIES, CORE_TABLES, PRICE_HISTORY, PRODUCTS, SAVED_MODELS
 
-
-def _checked(route: str, name: str, value: int | None) -> int:
-    bounds = ROUTES[route][name]
-    if value is None:
-        return bounds.default
-    if not bounds.lowest <= value <= bounds.highest:
-        raise ValueError(f"{name} must be between {bounds.lowest} and {bounds.highest}")
-    return value
+# A top-k sort gathers all skipped rows in one place, so deeper pages are found by numbering.
+SHALLOW_OFFSET = 10_000
 
 
 def products(
@@ -38,9 +32,11 @@ def products(
     listed = stored.read(PRODUCTS)
     if category:
         listed = listed.where(F.col("category") == category)
+    if offset < SHALLOW_OFFSET:
+        return listed.orderBy(catalog_order()).offset(offset).limit(limit)
     return (
-        numbered(listed, [], [F.desc_nulls_first("updated_at"), "slug"], "position")
-        .where(f"position BETWEEN {offset + 1} AND {offset + limit}")
+        numbered(listed, [], catalog_order(), "position")
+        .where(F.col("position").between(offset + 1, offset + limit))
         .orderBy("position")
         .drop("position")
     )
@@ -51,15 +47,10 @@ def product(stored: TableSource, slug: str) -> DataFrame:
     return stored.read(PRODUCTS).where(F.col("slug") == slug)
 
 
-def _offers_of(stored: TableSource, slug: str) -> DataFrame:
-    product_id = product(stored, slug).selectExpr("min(id)").scalar()
-    return stored.read(PRICE_HISTORY).where(F.col("product_id") == product_id)
-
-
 def prices(stored: TableSource, slug: str, limit: int | None = None) -> DataFrame:
     """A product's cheapest offers of all time."""
     cheapest = _offers_of(stored, slug).orderBy("price", "id")
-    return cheapest.limit(_checked("prices", "limit", limit)).selectExpr(*OFFER_COLUMNS)
+    return cheapest.limit(_checked("prices", "limit", limit)).select(market.OFFER_COLUMNS)
 
 
 def compare(stored: TableSource, slug: str) -> DataFrame:
@@ -88,3 +79,17 @@ def anomalies(stored: TableSource, limit: int | None = None) -> DataFrame:
 def stats(stored: TableSource) -> DataFrame:
     """The overall figures."""
     return overview.system_stats(*map(stored.read, CORE_TABLES))
+
+
+def _checked(route: str, name: str, value: int | None) -> int:
+    bounds = ROUTES[route][name]
+    if value is None:
+        return bounds.default
+    if not bounds.lowest <= value <= bounds.highest:
+        raise ValueError(f"{name} must be between {bounds.lowest} and {bounds.highest}")
+    return value
+
+
+def _offers_of(stored: TableSource, slug: str) -> DataFrame:
+    product_id = product(stored, slug).agg(F.min("id")).scalar()
+    return stored.read(PRICE_HISTORY).where(F.col("product_id") == product_id)

@@ -2,52 +2,45 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from offerlens.functions.text import time_literal
-from offerlens.operators.relational import summarize
-from offerlens.plans.collector import ROUND_STEP, collect, committed_rounds
+from offerlens.functions.literals import time_literal
+from offerlens.plans.collector import collect, committed_rounds, gather
 from offerlens.settings import DEFAULT_SITE, Site
 from offerlens.sources.folder import TableSource
-from offerlens.sources.schemas import PRICE_HISTORY, PRODUCT_PAGES, PRODUCTS, TIME
-from offerlens.sources.warehouse import Change, Snapshot, Warehouse
-
-
-class PlannedStop(Exception):
-    """The drill has reached the round at which it stops."""
-
-
-class StoppingWarehouse(Warehouse):
-    """Lets one round write its files, and stops before they are committed."""
-
-    def __init__(self, warehouse: Warehouse, at_round: datetime) -> None:
-        super().__init__(warehouse.spark, warehouse.root)
-        self._step = ROUND_STEP + at_round.isoformat()
-
-    def commit(self, change: Change) -> Snapshot:
-        if self._step in change.steps:
-            change.written()
-            raise PlannedStop(self._step)
-        return super().commit(change)
+from offerlens.sources.schemas import MONEY_SUM, PRICE_HISTORY, PRODUCTS
+from offerlens.sources.warehouse import Snapshot, Warehouse
 
 
 def restart_drill(
     captures: TableSource, warehouse: Warehouse, site: Site = DEFAULT_SITE
 ) -> DataFrame:
-    """Collect round by round, stop in the middle round, start again, and total every commit."""
-    found = captures.read(PRODUCT_PAGES).selectExpr("round_ts").distinct().collect()
-    after_restart = "false"
-    if rounds := sorted(row.round_ts for row in found):
-        middle = rounds[(len(rounds) - 1) // 2]
-        with suppress(PlannedStop):
-            collect(captures, StoppingWarehouse(warehouse, middle), site, round_by_round=True)
-        collect(captures, Warehouse(warehouse.spark, warehouse.root), site, round_by_round=True)
-        after_restart = f"round_ts >= {time_literal(middle)}"
-    return totals_by_round(warehouse).selectExpr("*", f"{after_restart} AS after_restart")
+    """Collect round by round, stop in the middle round, start again, and total every commit.
+
+    The second run shares nothing with the first but what is in storage.
+    """
+    interrupted = _collect_half(captures, warehouse, site)
+    collect(captures, warehouse, site, round_by_round=True)
+    after_restart = F.col("round_ts") >= time_literal(interrupted)
+    return totals_by_round(warehouse).withColumn("after_restart", after_restart)
+
+
+def _collect_half(captures: TableSource, warehouse: Warehouse, site: Site) -> datetime | None:
+    """Commit the rounds before the middle one, whose files are written but never committed."""
+    harvest = gather(captures, warehouse.snapshot(), site)
+    if not harvest.rounds:
+        return None
+    *finished, interrupted = harvest.rounds[: (len(harvest.rounds) + 1) // 2]
+    for moment in finished:
+        with warehouse.change() as change:
+            harvest.write(change, [moment])
+    with warehouse.draft() as change:
+        harvest.write(change, [interrupted])
+    return interrupted
 
 
 def totals_by_round(warehouse: Warehouse) -> DataFrame:
@@ -56,30 +49,28 @@ def totals_by_round(warehouse: Warehouse) -> DataFrame:
     The history only grows, so each of its files is read once and the sums run over the commits.
     """
     previous = warehouse.snapshot(0)
-    steps = [_growth(previous, previous, f"CAST(NULL AS {TIME})")]
+    commits = [_growth(previous, previous, None)]
     for version in range(1, warehouse.snapshot().version + 1):
         stored = warehouse.snapshot(version)
         if new_rounds := committed_rounds(stored) - committed_rounds(previous):
-            steps.append(_growth(stored, previous, time_literal(max(new_rounds))))
+            commits.append(_growth(stored, previous, max(new_rounds)))
             previous = stored
-    return summarize(
-        reduce(DataFrame.union, steps),
-        ["version", "round_ts"],
-        "count_if(is_offer) AS offers",
-        "coalesce(sum(price), 0) AS prices",
-        "count_if(NOT is_offer) AS product_rows",
-    ).selectExpr(
-        "round_ts",
-        "sum(offers) OVER (ORDER BY version) AS history_rows",
-        "CAST(sum(prices) OVER (ORDER BY version) AS decimal(22,2)) AS price_sum",
-        "product_rows",
+    is_offer, so_far = F.col("is_offer"), Window.orderBy("version")
+    return (
+        reduce(DataFrame.union, commits)
+        .groupBy("version", "round_ts")
+        .agg(
+            F.sum(F.count_if(is_offer)).over(so_far).alias("history_rows"),
+            F.zeroifnull(F.sum(F.sum("price")).over(so_far)).cast(MONEY_SUM).alias("price_sum"),
+            F.count_if(~is_offer).alias("product_rows"),
+        )
+        .drop("version")
     )
 
 
-def _growth(stored: Snapshot, previous: Snapshot, round_ts: str) -> DataFrame:
+def _growth(stored: Snapshot, previous: Snapshot, round_ts: datetime | None) -> DataFrame:
     """One row per offer that a commit added and per product that it holds."""
-    commit = [f"{stored.version} AS version", f"{round_ts} AS round_ts"]
-    offers = stored.read_added(PRICE_HISTORY, previous)
-    return offers.selectExpr(*commit, "true AS is_offer", "price").union(
-        stored.read(PRODUCTS).selectExpr(*commit, "false", "NULL")
-    )
+    offers = stored.read_added(PRICE_HISTORY, previous).selectExpr("true AS is_offer", "price")
+    products = stored.read(PRODUCTS).selectExpr("false AS is_offer", "NULL AS price")
+    commit = {"version": F.lit(stored.version), "round_ts": time_literal(round_ts)}
+    return offers.union(products).withColumns(commit)

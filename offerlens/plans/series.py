@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from offerlens.operators.relational import summarize
 from offerlens.operators.series import daily_means, daily_totals
 from offerlens.sources.schemas import DAILY_SERIES, PRODUCTS
 from offerlens.sources.scratch import materialize
@@ -13,20 +13,23 @@ from offerlens.sources.warehouse import Change, Snapshot, Warehouse, periods_of
 
 def add_offers(change: Change, offers: DataFrame) -> None:
     """Add new offers to the sums of their days. Only the weeks that they touch are rewritten."""
-    version = change.base.version + 1
-    totals = materialize(daily_totals(offers, change.base.read(PRODUCTS))).selectExpr(
-        "*", f"{version} AS first_version", f"{version} AS last_version"
-    )
-    if weeks := periods_of(DAILY_SERIES, totals):
-        merged = summarize(
-            change.base.read(DAILY_SERIES, weeks).unionByName(totals),
-            ["slug", "ds"],
-            "sum(price_sum) AS price_sum",
-            "sum(offer_rows) AS offer_rows",
-            "min(first_version) AS first_version",
-            "max(last_version) AS last_version",
+    totals = materialize(daily_totals(offers, change.base.read(PRODUCTS)))
+    weeks = periods_of(DAILY_SERIES, totals)
+    if not weeks:
+        return
+    version = F.lit(change.base.version + 1)
+    merged = (
+        totals.withColumns({"first_version": version, "last_version": version})
+        .unionByName(change.base.read(DAILY_SERIES, weeks))
+        .groupBy("slug", "ds")
+        .agg(
+            F.sum("price_sum").alias("price_sum"),
+            F.sum("offer_rows").alias("offer_rows"),
+            F.min("first_version").alias("first_version"),
+            F.max("last_version").alias("last_version"),
         )
-        change.replace_periods(DAILY_SERIES, weeks, merged)
+    )
+    change.replace_periods(DAILY_SERIES, weeks, merged)
 
 
 def merge_load(warehouse: Warehouse, offers: DataFrame, load: str) -> None:
@@ -37,12 +40,15 @@ def merge_load(warehouse: Warehouse, offers: DataFrame, load: str) -> None:
 
 
 def read_series(stored: Snapshot) -> DataFrame:
+    """The stored series, as each day's mean."""
     return daily_means(stored.read(DAILY_SERIES))
 
 
 def series_changes(stored: Snapshot, since: Snapshot) -> DataFrame:
     """The series, each day marked as inserted, updated or untouched since an earlier snapshot."""
-    outcome = f"""CASE WHEN first_version > {since.version} THEN 'inserted'
-                       WHEN last_version > {since.version} THEN 'updated'
-                       ELSE 'untouched' END AS outcome"""
-    return daily_means(stored.read(DAILY_SERIES), outcome)
+    outcome = (
+        F.when(F.col("first_version") > since.version, "inserted")
+        .when(F.col("last_version") > since.version, "updated")
+        .otherwise("untouched")
+    )
+    return daily_means(stored.read(DAILY_SERIES), outcome.alias("outcome"))

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offerlens.operators import messages, routing
-from offerlens.operators.relational import summarize
 from offerlens.plans import alerts, cycle
 from offerlens.sources.folder import TableFolder, read_tables
 from offerlens.sources.schemas import (
@@ -42,27 +42,27 @@ def channel_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_pending_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's deepest anomaly that is not announced yet, and the channel it belongs to."""
-    head = "product_id, anomaly_id, slug, category"
-    return _queue(spark, data_dir).chosen.selectExpr(
-        *head.split(", "), f"* EXCEPT ({head}, permalink, thumbnail)"
-    )
+    anomalies, products = read_tables(spark, data_dir, ANOMALIES, PRODUCTS)
+    chosen = routing.best_pending(anomalies, products, channel_routes(spark, data_dir))
+    keys = ["product_id", "anomaly_id", "slug", "category"]
+    return chosen.select(*keys, *routing.ANOMALY_DETAILS, "pending_count", "channel")
 
 
 def quiet_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's categories that have no anomaly to announce, with their size."""
     (products,) = read_tables(spark, data_dir, PRODUCTS)
-    sizes = summarize(products, ["category"], "count(*) AS size")
+    routes, chosen = channel_routes(spark, data_dir), best_pending_anomalies(spark, data_dir)
     return (
-        _queue(spark, data_dir)
-        .quiet.join(sizes, "category", "left")
-        .selectExpr("channel", "category", "coalesce(size, 0) AS product_count")
+        routing.quiet_routes(routes, chosen)
+        .join(products.groupBy("category").count(), "category", "left")
+        .select("channel", "category", F.zeroifnull("count").alias("product_count"))
     )
 
 
 def anomaly_alert_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card of each routed anomaly: prices in reais, discount level, colour and insight."""
     queue = _queue(spark, data_dir)
-    return queue.with_insights(queue.anomaly_cards()).selectExpr(
+    return queue.with_insights(queue.anomaly_cards()).select(
         "channel",
         "product_id",
         "anomaly_id",
@@ -76,7 +76,7 @@ def anomaly_alert_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_offer_alert_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards of current deals in quiet categories, for every channel that follows them."""
     queue = _queue(spark, data_dir)
-    return queue.with_insights(queue.offer_cards()).selectExpr(
+    return queue.with_insights(queue.offer_cards()).select(
         "channel", "product_id", *_CARD_HEAD, *messages.OFFER_FIELDS.values(), "color", "insight"
     )
 
@@ -95,11 +95,12 @@ def mark_notified(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the anomalies that one cycle handles, and tell which flags that changed."""
     with trial_warehouse(TableFolder(spark, data_dir), ANOMALIES).change() as change:
         alerts.mark_handled(change, _queue(spark, data_dir), TRIAL_CYCLE)
-    before = change.base.read(ANOMALIES).selectExpr("id", "notified AS was_notified")
+    before = change.base.read(ANOMALIES).select("id", F.col("notified").alias("was_notified"))
+    changed = ~F.col("notified").eqNullSafe(F.col("was_notified"))
     return (
         change.result.read(ANOMALIES)
         .join(before, "id")
-        .selectExpr("id", "product_id", "notified", "NOT notified <=> was_notified AS changed")
+        .select("id", "product_id", "notified", changed.alias("changed"))
     )
 
 

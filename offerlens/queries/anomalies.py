@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offerlens.operators import detector, features, forest, market
 from offerlens.plans import models
@@ -22,6 +25,10 @@ def _offers(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, PRICE_HISTORY, PRODUCTS)
 
 
+def _measured(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.measure_history(*_offers(spark, data_dir))
+
+
 def offer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price, discount, market spread and relative store count of every stored offer."""
     return features.offer_features(*_offers(spark, data_dir))
@@ -34,7 +41,7 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_scalers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's feature means and deviations; those of modelled categories are saved."""
-    measured = features.measure_history(*_offers(spark, data_dir))
+    measured = _measured(spark, data_dir)
     scalers = features.scaler_rows(features.fit_scalers(measured))
     with trial_warehouse(TableFolder(spark, data_dir)).change() as change:
         change.replace(SCALERS, scalers.where("modelled"))
@@ -43,19 +50,19 @@ def category_scalers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every offer's features in standard deviations of its own category."""
-    measured = features.measure_history(*_offers(spark, data_dir))
+    measured = _measured(spark, data_dir)
     return features.standardize(measured, features.fit_scalers(measured)).drop("row_count")
 
 
 def forest_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeatable random sample of offers that each tree of each category is grown from."""
-    measured = features.measure_history(*_offers(spark, data_dir))
+    measured = _measured(spark, data_dir)
     return forest.tree_samples(measured, features.fit_scalers(measured))
 
 
 def forest_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow and save every category's forest, and return its nodes as stored."""
-    measured = features.measure_history(*_offers(spark, data_dir))
+    measured = _measured(spark, data_dir)
     with trial_warehouse(TableFolder(spark, data_dir)).change() as change:
         models.save_forests(change, forest.grow_forests(measured, features.fit_scalers(measured)))
     return change.result.read(FOREST_NODES)
@@ -63,34 +70,32 @@ def forest_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offer_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every offer's anomaly score; the most unusual 5% of each category are labelled -1."""
-    _, labelled = detector.train(features.training_offers(*_offers(spark, data_dir)))
-    return labelled.selectExpr("history_id", "category", "discount_pct", "anomaly_score", "label")
+    _, labelled = detector.train(_measured(spark, data_dir))
+    return labelled.select("history_id", "category", "discount_pct", "anomaly_score", "label")
 
 
 def category_anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category: offers scored, the threshold, offers flagged and those that are also cheap."""
-    _, labelled = detector.train(features.training_offers(*_offers(spark, data_dir)))
-    return forest.category_summary(labelled)
+    _, labelled = detector.train(_measured(spark, data_dir))
+    return detector.category_summary(labelled)
 
 
 def approx_anomaly_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's score threshold from a sketch, with exact counts that show its error."""
-    _, scored = detector.fit_and_score(features.training_offers(*_offers(spark, data_dir)))
-    return forest.sketched_thresholds(scored)
+    _, scored = detector.fit_and_score(_measured(spark, data_dir))
+    return detector.sketched_thresholds(scored)
 
 
 def score_latest_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the last 24 hours of offers with saved models that were trained on all earlier ones."""
     history, products = _offers(spark, data_dir)
-    offers = features.training_offers(history, products, "collected_at").withColumn(
-        "as_of", market.last_collection(history)
-    )
-    is_new = "(collected_at > as_of - INTERVAL 24 HOURS) IS TRUE"
-    trained, _ = detector.train(offers.where(f"NOT {is_new}").drop("collected_at", "as_of"))
+    cutoff = market.last_collection(history) - timedelta(hours=24)
+    is_new = (F.col("collected_at") > cutoff).eqNullSafe(True)
+    trained, _ = detector.train(features.measure_history(history.where(~is_new), products))
     with trial_warehouse(TableFolder(spark, data_dir)).change() as change:
         models.save_detector(change, trained)
-    labelled = models.load_detector(change.result).label(offers.where(is_new))
-    return labelled.selectExpr("history_id", "category", *detector.VERDICT_COLUMNS)
+    new_offers = features.measure_history(history.where(is_new), products)
+    return detector.verdicts(models.load_detector(change.result).label(new_offers), "history_id")
 
 
 def model_run(spark: SparkSession, data_dir: str) -> DataFrame:

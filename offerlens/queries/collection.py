@@ -69,11 +69,8 @@ def layout_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or reject every product page; the rejected ones are written to the quarantine."""
     folder = TableFolder(spark, data_dir)
-    verdicts = materialize(
-        collector.judge_pages(folder).selectExpr(
-            "capture_id", *listings.LINK_KEY, "deliveries", "verdict"
-        )
-    )
+    judged = collector.judge_pages(folder)
+    verdicts = materialize(judged.select("capture_id", *listings.LINK_KEY, "deliveries", "verdict"))
     with trial_warehouse(folder).change() as change:
         change.append(QUARANTINE, pages.rejected_pages(verdicts, folder.read(PRODUCT_PAGES)))
     return verdicts
@@ -95,8 +92,8 @@ def new_round_price_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole collector and return the offers that it appended to the history."""
     folder = TableFolder(spark, data_dir)
-    report = collector.collect(folder, trial_warehouse(folder, PRODUCTS, PRICE_HISTORY))
-    return report.offers.selectExpr(
+    harvest = collector.collect(folder, trial_warehouse(folder, PRODUCTS, PRICE_HISTORY))
+    return harvest.offers.select(
         "capture_id", "slug", "product_id", "store_name", "price", *MARKET_STATS, "collected_at"
     )
 
@@ -105,13 +102,7 @@ def collect_product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the captured products into the catalog and tell what happened to each."""
     folder = TableFolder(spark, data_dir)
     warehouse = trial_warehouse(folder, PRODUCTS)
-    merged = collector.update_catalog(warehouse, collector.judge_pages(folder))
-    outcome = "CASE is_new WHEN true THEN 'inserted' WHEN false THEN 'updated' ELSE 'untouched' END"
-    return (
-        warehouse.read(PRODUCTS)
-        .join(merged, "slug", "left")
-        .selectExpr("* EXCEPT (is_new)", f"{outcome} AS outcome")
-    )
+    return collector.update_catalog(warehouse, collector.judge_pages(folder))
 
 
 def collect_resume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from offerlens.operators import curves, market, outlook, requests, series
+from offerlens.operators import curves, evaluation, market, outlook, requests, series
 from offerlens.plans import collector, models
 from offerlens.sources.folder import TableFolder, read_tables
 from offerlens.sources.schemas import (
@@ -35,7 +36,8 @@ def trainable_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, how many products lack a curve that they could have, or have an old one."""
-    return curves.model_coverage(*read_tables(spark, data_dir, PRICE_HISTORY, PRODUCTS, SAVED_MODELS))
+    tables = read_tables(spark, data_dir, PRICE_HISTORY, PRODUCTS, SAVED_MODELS)
+    return evaluation.model_coverage(*tables)
 
 
 def trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +45,9 @@ def trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = trial_warehouse(TableFolder(spark, data_dir), PRICE_HISTORY, PRODUCTS)
     with warehouse.change() as change:
         fitted = models.train_curves(change).curves
-    return fitted.selectExpr(
-        "slug", "day_count", "size(slope_changes) AS change_count", "* EXCEPT (slug, day_count)"
-    )
+    change_count = F.array_size("slope_changes").alias("change_count")
+    parameters = [name for name in SAVED_MODELS.columns if name != "slug"]
+    return fitted.select("slug", "day_count", change_count, *parameters)
 
 
 def price_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,27 +60,27 @@ def price_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts of the last fourteen days from the earlier ones, next to what really happened."""
-    return curves.backtest(daily_price_series(spark, data_dir))
+    return evaluation.backtest(daily_price_series(spark, data_dir))
 
 
 def saved_model_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A year of daily forecasts from every saved model that is not damaged."""
     (saved,) = read_tables(spark, data_dir, SAVED_MODELS)
     forecasts = curves.daily_forecasts(saved, curves.LONGEST_HORIZON)
-    return forecasts.selectExpr("slug", "step", "ds", "yhat")
+    return forecasts.select("slug", "step", "ds", "yhat")
 
 
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ninety days of forecasts from the saved models, with bounds for trend changes and noise."""
     (saved,) = read_tables(spark, data_dir, SAVED_MODELS)
     forecasts = curves.daily_forecasts(saved, curves.FORECAST_DAYS)
-    return curves.with_interval(forecasts).selectExpr(*FORECASTS.columns)
+    return curves.with_interval(forecasts).select(*FORECASTS.columns)
 
 
 def forecast_error_on_new_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the saved models are from the prices in freshly captured pages."""
     folder = TableFolder(spark, data_dir)
-    return curves.error_on_pages(collector.judge_pages(folder), folder.read(SAVED_MODELS))
+    return evaluation.error_on_pages(collector.judge_pages(folder), folder.read(SAVED_MODELS))
 
 
 def forecast_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,14 +95,17 @@ def price_prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outlook that each forecast request asks for, under its own horizon."""
-    (asked,) = read_tables(spark, data_dir, API_REQUESTS)
-    return requests.predictions(asked, *_market_and_curves(spark, data_dir))
+    asked, history, products, saved = read_tables(
+        spark, data_dir, API_REQUESTS, PRICE_HISTORY, PRODUCTS, SAVED_MODELS
+    )
+    current_curves = outlook.curves_as_of(saved, market.last_collection(history))
+    return requests.predictions(asked, history, products, current_curves)
 
 
 def price_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-sentence trend that alerts carry, for every product that has one."""
     insights = outlook.with_insight(*_market_and_curves(spark, data_dir))
-    return insights.where("ds IS NOT NULL").selectExpr("slug", "ds", "change_pct", "insight")
+    return insights.where("ds IS NOT NULL").select("slug", "ds", "change_pct", "insight")
 
 
 def category_outlook(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,10 @@ RECOMMENDED_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Pages and offers compress twentyfold, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    # A cycle or a micro-batch needs more generated classes than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every expression triples the time that plans take to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -24,9 +24,11 @@ class Files:
         return self._system.makeQualified(self._path(path)).toString()
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))
 
     def make_folder(self, path: str) -> None:
+        """Create a folder and its parents, unless they exist."""
         self._system.mkdirs(self._path(path))
 
     def names(self, folder: str) -> list[str]:
@@ -38,6 +40,7 @@ class Files:
         return sorted(path.getName() for path in paths)
 
     def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._system.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()

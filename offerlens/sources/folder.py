@@ -14,7 +14,8 @@ from offerlens.sources.schemas import Table
 class TableSource(Protocol):
     """Anything that tables can be read from: a folder, a warehouse or one of its snapshots."""
 
-    def read(self, table: Table) -> DataFrame: ...
+    def read(self, table: Table) -> DataFrame:
+        """All rows of a table, with its declared columns and types."""
 
 
 @dataclass(frozen=True)
@@ -25,9 +26,11 @@ class TableFolder:
     path: str
 
     def location(self, table: Table) -> str:
+        """Where a table's file or folder lies."""
         return f"{self.path}/{table.name}.parquet"
 
     def read(self, table: Table) -> DataFrame:
+        """All rows of a table. The schema is declared, so no file is opened to infer it."""
         return self.spark.read.schema(table.ddl).parquet(self.location(table))
 
 

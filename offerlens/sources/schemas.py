@@ -5,7 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame, SparkSession
+
 MONEY = "decimal(12,2)"
+MONEY_SUM = "decimal(22,2)"
 TIME = "timestamp_ntz"
 
 # Longest storable texts, in code points.
@@ -26,12 +29,18 @@ class Table:
 
     @property
     def ddl(self) -> str:
+        """The schema as Spark's readers take it."""
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
-    @property
-    def casts(self) -> list[str]:
-        """SQL that selects exactly the declared columns, in their order and with their types."""
-        return [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()]
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Exactly the declared columns of ``rows``, in their order and with their types."""
+        casts = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items())
+        return rows.selectExpr(*casts)
+
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """The table without rows, in a form that lets the optimizer drop joins with it."""
+        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items())
+        return spark.range(0).selectExpr(*nulls).limit(0)
 
 
 MARKET_STATS = dict(avg_price=MONEY, min_price=MONEY, max_price=MONEY, num_stores="int")
@@ -125,6 +134,23 @@ QUARANTINE = Table(
     "quarantine", dict(**PRODUCT_PAGES.columns, verdict="string"), period="date(round_ts)"
 )
 
+# The analysis data set. Its folders are named by category_key.
+HISTORY_EXPORT = Table(
+    "history_export",
+    dict(
+        history_id="bigint",
+        product_id="bigint",
+        title="string",
+        slug="string",
+        category="string",
+        store_name="string",
+        price=MONEY,
+        **MARKET_STATS,
+        collected_at=TIME,
+        category_key="string",
+    ),
+)
+
 # Models.
 
 SCALERS = Table(
@@ -232,3 +258,97 @@ SENT_ALERTS = Table(
         role_id="string",
     ),
 )
+
+# What the streaming jobs keep current.
+
+_PAGE_ORDER = f"round_ts: {TIME}, search_id: bigint, capture_id: bigint"
+
+COLLECTED_OFFERS = Table(
+    "collected_offers",
+    dict(
+        capture_id="bigint",
+        slug="string",
+        category="string",
+        store_name="string",
+        price=MONEY,
+        **MARKET_STATS,
+        collected_at=TIME,
+    ),
+    period="date(collected_at)",
+)
+SEEN_LISTINGS = Table(
+    "seen_listings",
+    dict(
+        capture_id="bigint", round_ts=TIME, search_id="bigint", page_no="int", hrefs="array<string>"
+    ),
+    period="date(round_ts)",
+)
+# The part of the quarantine that a late listing can still release.
+UNLISTED_PAGES = Table("unlisted_pages", QUARANTINE.columns, QUARANTINE.period)
+SIGHTINGS = Table(
+    "sightings",
+    dict(
+        slug="string",
+        new_id="bigint",
+        first_page=f"struct<{_PAGE_ORDER}, category: string, url: string, thumbnail: string>",
+        last_page=f"struct<{_PAGE_ORDER}, title: string>",
+    ),
+)
+SCORED_OFFERS = Table(
+    "scored_offers",
+    dict(
+        capture_id="bigint",
+        store_name="string",
+        price=MONEY,
+        slug="string",
+        category="string",
+        discount_pct="double",
+        has_model="boolean",
+        anomaly_score="double",
+        label="int",
+        is_anomaly="boolean",
+        collected_at=TIME,
+    ),
+    period="date(collected_at)",
+)
+OFFERS_24H = Table(
+    "offers_24h",
+    dict(window_end=TIME, category="string", offer_rows="bigint", last_collected_at=TIME),
+    period="trunc(date(window_end), 'month')",
+)
+LATEST_STORE_OFFERS = Table(
+    "latest_store_offers",
+    dict(
+        product_id="bigint",
+        store_name="string",
+        history_id="bigint",
+        price=MONEY,
+        avg_price=MONEY,
+        collected_at=TIME,
+        diff_pct="decimal(18,1)",
+    ),
+)
+DEAL_BOARD = Table(
+    "deal_board",
+    dict(
+        product_id="bigint",
+        category="string",
+        history_id="bigint",
+        store_name="string",
+        price=MONEY,
+        avg_price=MONEY,
+        collected_at=TIME,
+    ),
+)
+ANOMALY_OUTBOX = Table(
+    "anomaly_outbox",
+    dict(
+        anomaly_id="bigint",
+        channel="string",
+        product_id="bigint",
+        store_name="string",
+        price=MONEY,
+        discount_pct="double",
+        color="int",
+    ),
+)

@@ -36,3 +36,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage with a reliable checkpoint."""
     checkpoint_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def write_scratch(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but through Parquet.
+
+    That is slower to write and much faster to read, so it suits large results that several
+    passes read a few columns of.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "rows")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -8,22 +8,26 @@ so a job that stops half way has changed nothing. No file is ever overwritten or
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import date
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offerlens.sources.files import Files
 from offerlens.sources.folder import TableFolder
 from offerlens.sources.schemas import Table
 from offerlens.sources.scratch import scratch_folder
 
-UNDATED = "undated"
+# How Spark names the folder of rows whose period is null.
+UNDATED = "__HIVE_DEFAULT_PARTITION__"
 PARALLEL_WRITES = 4
 
 
@@ -40,16 +44,13 @@ class Part(NamedTuple):
 
 def periods_of(table: Table, rows: DataFrame) -> set[str]:
     """The periods of ``table`` that ``rows`` fall into: at most one per calendar day."""
-    return {row[0] for row in rows.selectExpr(_period_label(table)).distinct().collect()}
-
-
-def _period_label(table: Table) -> str:
-    return f"coalesce(string({table.period}), '{UNDATED}') AS period"
+    found = rows.select(F.expr(table.period).alias("period")).distinct()
+    return {label or UNDATED for (label,) in found.select(found.period.cast("string")).collect()}
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """All tables as one commit left them."""
+    """All tables as one commit left them, with the finished ``steps`` and the jobs' counters."""
 
     spark: SparkSession
     version: int = 0
@@ -58,15 +59,16 @@ class Snapshot:
     counters: dict[str, int] = field(default_factory=dict)
 
     def has(self, table: Table) -> bool:
+        """Whether a table was ever written, even without rows."""
         return table.name in self.parts
 
     def read(self, table: Table, periods: Collection[str] | None = None) -> DataFrame:
         """A table, empty if it was never written. Folders of other ``periods`` are skipped."""
         return self._scan(table, lambda part: periods is None or part.period in (None, *periods))
 
-    def read_from(self, table: Table, first_period: str) -> DataFrame:
+    def read_from(self, table: Table, first_period: date | str) -> DataFrame:
         """A table without the folders that only hold rows from before ``first_period``."""
-        return self._scan(table, lambda part: (part.period or first_period) >= first_period)
+        return self._scan(table, lambda part: not part.period or part.period >= str(first_period))
 
     def read_added(self, table: Table, since: Snapshot) -> DataFrame:
         """The rows that were written after an earlier snapshot."""
@@ -75,16 +77,16 @@ class Snapshot:
 
     def _scan(self, table: Table, wanted: Callable[[Part], bool]) -> DataFrame:
         paths = [part.path for part in self.parts.get(table.name, ()) if wanted(part)]
-        if paths:
-            return self.spark.read.schema(table.ddl).parquet(*paths)
-        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
-        return self.spark.sql(f"SELECT {nulls} WHERE false")
+        if not paths:
+            return table.empty(self.spark)
+        return self.spark.read.schema(table.ddl).parquet(*paths)
 
 
 class Change:
     """Writes that become visible together. They run side by side while the job goes on.
 
-    Once committed, ``result`` is the snapshot that the change led to.
+    ``base`` is the snapshot that the change starts from and, once it is committed, ``result`` is
+    the one that it led to.
     """
 
     def __init__(self, root: str, base: Snapshot, pool: ThreadPoolExecutor) -> None:
@@ -103,14 +105,21 @@ class Change:
         self.steps.add(step)
         return True
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def append(self, table: Table, rows: DataFrame, rebalance: bool = False) -> None:
+        """Add rows to a table.
+
+        Each task writes a file for every period that it holds. Rows that span many periods should
+        ``rebalance``, which gives a quiet period one file and splits a busy one over many tasks.
+        """
         self._kept.setdefault(table.name, self.base.parts.get(table.name, []))
         write = inheritable_thread_target(self.base.spark)(self._write)
-        self._writes.setdefault(table.name, []).append(self._pool.submit(write, table, rows))
+        running = self._pool.submit(write, table, rows, rebalance)
+        self._writes.setdefault(table.name, []).append(running)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
         self._restart(table, [])
-        self.append(table, rows)
+        self.append(table, rows, rebalance=True)
 
     def replace_periods(self, table: Table, periods: Collection[str], rows: DataFrame) -> None:
         """Swap the given periods for ``rows`` and leave the folders of all others alone."""
@@ -118,13 +127,14 @@ class Change:
         if any(part.period is None for part in stored):
             raise ValueError(f"{table.name} is not stored by period")
         self._restart(table, [part for part in stored if part.period not in periods])
-        self.append(table, rows)
+        self.append(table, rows, rebalance=True)
 
     def attach(self, table: Table, location: str) -> None:
         """Let existing Parquet files be the table, where they lie and without a copy."""
         self._restart(table, [Part(Files(self.base.spark, location).qualified(location))])
 
     def new_folder(self, table: Table) -> str:
+        """An unused path for files of a table."""
         return f"{self._root}/{table.name}/{uuid4().hex}"
 
     def written(self) -> Snapshot:
@@ -139,14 +149,15 @@ class Change:
         self._kept[table.name] = kept
         self._writes[table.name] = []
 
-    def _write(self, table: Table, rows: DataFrame) -> list[Part]:
-        folder = self.new_folder(table)
+    def _write(self, table: Table, rows: DataFrame, rebalance: bool) -> list[Part]:
+        folder, rows = self.new_folder(table), table.conform(rows)
         if table.period is None:
-            rows.selectExpr(*table.casts).write.parquet(folder)
+            rows.write.parquet(folder)
             return [Part(folder)]
-        # Rebalancing gives a quiet period one file and splits a busy one over many tasks.
-        labelled = rows.selectExpr(*table.casts, _period_label(table)).hint("rebalance", "period")
-        labelled.write.parquet(folder, partitionBy="period")
+        rows = rows.withColumn("period", F.expr(table.period))
+        if rebalance:
+            rows = rows.hint("rebalance", "period")
+        rows.write.parquet(folder, partitionBy="period")
         return [
             Part(f"{folder}/{name}", name.removeprefix("period="))
             for name in Files(self.base.spark, folder).names(folder)
@@ -165,8 +176,7 @@ class Warehouse:
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The newest commit, or an earlier one. Version 0 is the empty warehouse."""
         if version is None:
-            names = self._files.names(f"{self.root}/commits")
-            version = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+            version = self._newest_version()
         if version == 0:
             return Snapshot(self.spark)
         record = json.loads(self._files.read_text(self._commit_path(version)))
@@ -174,13 +184,19 @@ class Warehouse:
         return Snapshot(self.spark, version, parts, frozenset(record["steps"]), record["counters"])
 
     def read(self, table: Table) -> DataFrame:
+        """A table as it is now. To read several from one moment, take a :meth:`snapshot`."""
         return self.snapshot().read(table)
 
     @contextmanager
-    def change(self, base: Snapshot | None = None) -> Iterator[Change]:
-        """Write on top of ``base`` (default: the newest commit); commit unless the block fails."""
+    def draft(self, base: Snapshot | None = None) -> Iterator[Change]:
+        """Write on top of ``base`` (default: the newest commit) without publishing anything."""
         with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
-            change = Change(self.root, base or self.snapshot(), pool)
+            yield Change(self.root, base or self.snapshot(), pool)
+
+    @contextmanager
+    def change(self, base: Snapshot | None = None) -> Iterator[Change]:
+        """A :meth:`draft` that is committed at the end of the block, unless the block fails."""
+        with self.draft(base) as change:
             yield change
             change.result = self.commit(change)
 
@@ -210,6 +226,17 @@ class Warehouse:
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/commits/{version:010d}.json"
 
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last; streams make too many to list."""
+
+        def is_missing(version: int) -> bool:
+            return not self._files.exists(self._commit_path(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
+
 
 def trial_warehouse(folder: TableFolder, *tables: Table) -> Warehouse:
     """A new scratch warehouse that starts out with some of a folder's tables, uncopied."""

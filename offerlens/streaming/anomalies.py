@@ -3,28 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from offerlens.functions.levels import LEVEL_COLOR
+from offerlens.functions.levels import level_color
 from offerlens.operators import routing
-from offerlens.sources.schemas import MONEY, PRODUCTS, Table
+from offerlens.sources.schemas import ANOMALY_OUTBOX, PRODUCTS
 from offerlens.sources.scratch import materialize
 from offerlens.sources.warehouse import Change, Warehouse
 from offerlens.streaming.sink import start_job
 
-ANOMALY_OUTBOX = Table(
-    "anomaly_outbox",
-    dict(
-        anomaly_id="bigint",
-        channel="string",
-        product_id="bigint",
-        store_name="string",
-        price=MONEY,
-        discount_pct="double",
-        color="int",
-    ),
-)
-
 
 def announce_once(
     anomalies: DataFrame, channels: DataFrame, warehouse: Warehouse, every: str | None = None
@@ -38,16 +26,15 @@ def announce_once(
     def append_new(change: Change, batch: DataFrame) -> None:
         due = materialize(
             routing.routed(batch, change.base.read(PRODUCTS), routes)
-            .selectExpr("*", "id AS anomaly_id", f"{LEVEL_COLOR} AS color")
-            .selectExpr(*ANOMALY_OUTBOX.columns)
+            .withColumn("color", level_color())
+            .select(*ANOMALY_OUTBOX.columns)
             .dropDuplicates(["anomaly_id"])
         )
-        lowest, highest = due.selectExpr("min(anomaly_id)", "max(anomaly_id)").first()
+        lowest, highest = due.agg(F.min("anomaly_id"), F.max("anomaly_id")).first()
         if lowest is not None:
             # Ids grow with time, so file statistics rule out most of the outbox.
-            announced = change.base.read(ANOMALY_OUTBOX).where(
-                f"anomaly_id BETWEEN {lowest} AND {highest}"
-            )
+            in_range = F.col("anomaly_id").between(lowest, highest)
+            announced = change.base.read(ANOMALY_OUTBOX).where(in_range)
             change.append(ANOMALY_OUTBOX, due.join(announced, "anomaly_id", "anti"))
 
     return start_job(anomalies, warehouse, ANOMALY_OUTBOX.name, append_new, every)

@@ -2,105 +2,50 @@
 
 No offer is too late, so there is no watermark. Results per product or store live in Spark's state,
 which is as large as the catalog. Results per day or hour would grow there for ever, so they are
-added to the stored table instead, which rewrites only the weeks that a batch touches.
+added to the stored table instead, which rewrites only the periods that a batch touches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from offerlens.functions.money import EXACT_DIFF_PCT
-from offerlens.operators import market
+from offerlens.operators import market, overview
 from offerlens.operators.catalog import with_product
-from offerlens.operators.relational import summarize
 from offerlens.plans.series import add_offers
-from offerlens.sources.schemas import DAILY_SERIES, MONEY, PRODUCTS, TIME, Table
+from offerlens.sources.schemas import (
+    DAILY_SERIES,
+    DEAL_BOARD,
+    LATEST_STORE_OFFERS,
+    OFFERS_24H,
+    PRODUCTS,
+)
 from offerlens.sources.scratch import materialize
 from offerlens.sources.warehouse import Change, Warehouse, periods_of
 from offerlens.streaming.sink import start_job
 
-WINDOW_HOURS = 24
-
-OFFERS_24H = Table(
-    "offers_24h",
-    dict(window_end=TIME, category="string", offer_rows="bigint", last_collected_at=TIME),
-    period="trunc(date(window_end), 'week')",
-)
-LATEST_STORE_OFFERS = Table(
-    "latest_store_offers",
-    dict(
-        product_id="bigint",
-        store_name="string",
-        history_id="bigint",
-        price=MONEY,
-        avg_price=MONEY,
-        collected_at=TIME,
-        diff_pct="decimal(18,1)",
-    ),
-)
-DEAL_BOARD = Table(
-    "deal_board",
-    dict(
-        product_id="bigint",
-        category="string",
-        history_id="bigint",
-        store_name="string",
-        price=MONEY,
-        avg_price=MONEY,
-        collected_at=TIME,
-    ),
-)
-
-_ADD_UP = ("sum(offer_rows) AS offer_rows", "max(last_collected_at) AS last_collected_at")
-
 
 def maintain_daily_series(
     offers: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep every product's daily mean price current; a late offer corrects its own day."""
-    needed = offers.selectExpr("product_id", "avg_price", "collected_at")
+    needed = offers.select("product_id", "avg_price", "collected_at")
     return start_job(needed, warehouse, DAILY_SERIES.name, add_offers, every)
 
 
-def window_counts(offers: DataFrame, products: DataFrame) -> DataFrame:
-    """Offers per category in the 24 hours up to and including each full hour.
-
-    Offers are counted once per hour and only the counts are copied into their 24 windows.
-    """
-    just_before = "(collected_at - INTERVAL 1 MICROSECOND)"
-    hour_end = (
-        f"CAST(date({just_before}) AS {TIME}) + make_dt_interval(0, hour({just_before}) + 1)"
-    )
-    per_product = summarize(
-        offers.where("collected_at IS NOT NULL"),
-        ["product_id", f"{hour_end} AS hour_end"],
-        "count(*) AS offer_rows",
-        "max(collected_at) AS last_collected_at",
-    )
-    hourly = summarize(
-        with_product(per_product, products, "category"), ["category", "hour_end"], *_ADD_UP
-    )
-    return summarize(
-        hourly.selectExpr("*", f"explode(sequence(0, {WINDOW_HOURS - 1})) AS later"),
-        ["hour_end + make_dt_interval(0, later) AS window_end", "category"],
-        *_ADD_UP,
-    )
-
-
 def maintain_offer_counts(
     offers: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep the sliding 24-hour counts current, open windows included."""
 
     def add_counts(change: Change, batch: DataFrame) -> None:
-        counts = materialize(window_counts(batch, change.base.read(PRODUCTS)))
-        if weeks := periods_of(OFFERS_24H, counts):
-            both = change.base.read(OFFERS_24H, weeks).unionByName(counts)
-            merged = summarize(both, ["window_end", "category"], *_ADD_UP)
-            change.replace_periods(OFFERS_24H, weeks, merged)
+        counts = materialize(overview.window_counts(batch, change.base.read(PRODUCTS)))
+        if months := periods_of(OFFERS_24H, counts):
+            both = change.base.read(OFFERS_24H, months).unionByName(counts)
+            change.replace_periods(OFFERS_24H, months, overview.merge_window_counts(both))
 
-    needed = offers.selectExpr("product_id", "collected_at")
+    needed = offers.select("product_id", "collected_at")
     return start_job(needed, warehouse, OFFERS_24H.name, add_counts, every)
 
 
@@ -110,15 +55,12 @@ def maintain_latest_offers(
     """Keep every store's newest offer for every product."""
 
     def upsert(change: Change, changed: DataFrame) -> None:
-        stored = change.base.read(LATEST_STORE_OFFERS).selectExpr("*", market.STORE_KEY)
-        keys = changed.selectExpr("product_id", market.STORE_KEY)
-        kept = stored.join(keys, ["product_id", "store"], "anti").drop("store")
+        stored = change.base.read(LATEST_STORE_OFFERS).select("*", market.store_key())
+        keys = changed.select("product_id", market.store_key())
+        kept = stored.join(keys, keys.columns, "anti").drop("store")
         change.replace(LATEST_STORE_OFFERS, kept.unionByName(changed))
 
-    columns = ["id AS history_id", "price", "avg_price", "collected_at"]
-    newest = market.newest_offers(offers, ["product_id", "store_name"], *columns).selectExpr(
-        "*", f"{EXACT_DIFF_PCT} AS diff_pct"
-    )
+    newest = market.latest_store_offers(offers, F.col("id").alias("history_id"), "collected_at")
     return start_job(newest, warehouse, LATEST_STORE_OFFERS.name, upsert, every, stateful=True)
 
 
@@ -133,7 +75,7 @@ def maintain_deal_board(
     def update_board(change: Change, changed: DataFrame) -> None:
         kept = change.base.read(DEAL_BOARD).join(changed, "product_id", "anti")
         deals = with_product(changed.where("is_deal"), change.base.read(PRODUCTS), "category")
-        change.replace(DEAL_BOARD, kept.unionByName(deals.selectExpr(*DEAL_BOARD.columns)))
+        change.replace(DEAL_BOARD, kept.unionByName(DEAL_BOARD.conform(deals)))
 
-    best = market.best_offers(offers)
+    best = market.best_offers(offers).drop("diff_pct")
     return start_job(best, warehouse, DEAL_BOARD.name, update_board, every, stateful=True)

@@ -6,77 +6,27 @@ Where a job takes ``links``, every batch reads them, so they should be stored or
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from offerlens.operators import catalog, detector, features, listings, pages
 from offerlens.operators.parsing import parse_listings
-from offerlens.operators.relational import summarize
 from offerlens.plans.concurrency import side_by_side
 from offerlens.settings import DEFAULT_SITE, Site
 from offerlens.sources.schemas import (
-    MARKET_STATS,
-    MONEY,
+    COLLECTED_OFFERS,
     PRODUCT_PAGES,
     PRODUCTS,
     QUARANTINE,
-    TIME,
-    Table,
+    SCORED_OFFERS,
+    SEEN_LISTINGS,
+    SIGHTINGS,
+    UNLISTED_PAGES,
 )
 from offerlens.sources.scratch import materialize
 from offerlens.sources.warehouse import Change, Warehouse, periods_of
 from offerlens.streaming.sink import start_job
 
-_PAGE_ORDER = f"round_ts: {TIME}, search_id: bigint, capture_id: bigint"
-
-COLLECTED_OFFERS = Table(
-    "collected_offers",
-    dict(
-        capture_id="bigint",
-        slug="string",
-        category="string",
-        store_name="string",
-        price=MONEY,
-        **MARKET_STATS,
-        collected_at=TIME,
-    ),
-    period="date(collected_at)",
-)
-SEEN_LISTINGS = Table(
-    "seen_listings",
-    dict(
-        capture_id="bigint", round_ts=TIME, search_id="bigint", page_no="int", hrefs="array<string>"
-    ),
-    period="date(round_ts)",
-)
-# The part of the quarantine that a late listing can still release.
-UNLISTED_PAGES = Table("unlisted_pages", QUARANTINE.columns, QUARANTINE.period)
-SIGHTINGS = Table(
-    "sightings",
-    dict(
-        slug="string",
-        is_new="boolean",
-        first_page=f"struct<{_PAGE_ORDER}, category: string, url: string, thumbnail: string>",
-        last_page=f"struct<{_PAGE_ORDER}, title: string>",
-    ),
-)
-SCORED_OFFERS = Table(
-    "scored_offers",
-    dict(
-        capture_id="bigint",
-        store_name="string",
-        price=MONEY,
-        slug="string",
-        category="string",
-        discount_pct="double",
-        has_model="boolean",
-        anomaly_score="double",
-        label="int",
-        is_anomaly="boolean",
-        collected_at=TIME,
-    ),
-    period="date(collected_at)",
-)
-
 
 def collect_offers(
     listing_pages: DataFrame,
@@ -95,31 +45,30 @@ def collect_offers(
 
     def match(change: Change, batch: DataFrame) -> None:
         stored, days = change.base, periods_of(QUARANTINE, batch)
-        candidates = stored.read(UNLISTED_PAGES, days).drop("verdict").unionByName(
-            batch.where("page_no IS NULL").selectExpr(*PRODUCT_PAGES.columns)
-        )
-        settled = stored.read(COLLECTED_OFFERS, days).selectExpr("capture_id").union(
-            stored.read(QUARANTINE, days).selectExpr("capture_id")
-        )
+        arrived = batch.where("page_no IS NULL").select(*PRODUCT_PAGES.columns)
+        candidates = stored.read(UNLISTED_PAGES, days).drop("verdict").unionByName(arrived)
+        unsettled = pages.read_captures(candidates, site).drop("cards")
+        for settled in (COLLECTED_OFFERS, QUARANTINE):
+            unsettled = unsettled.join(stored.read(settled, days), "capture_id", "anti")
         new_cards, captures = side_by_side(
             warehouse.spark,
             lambda: materialize(parse_listings(batch.where("page_no IS NOT NULL")).drop("fetched")),
-            lambda: materialize(
-                pages.read_captures(candidates, site).join(settled, "capture_id", "anti")
-            ),
+            lambda: materialize(unsettled),
         )
-        change.append(SEEN_LISTINGS, new_cards)
+        change.append(SEEN_LISTINGS, new_cards, rebalance=True)
+
         cards = stored.read(SEEN_LISTINGS, days).unionByName(new_cards)
         links = listings.links_from_cards(searches, cards, cards, site)
         judged = materialize(pages.judge(captures, links))
-        change.append(COLLECTED_OFFERS, pages.accepted_offers(judged))
-        rejected = pages.rejected_pages(judged, candidates)
-        change.append(QUARANTINE, rejected.where("verdict != 'unlisted'"))
-        change.replace_periods(UNLISTED_PAGES, days, rejected.where("verdict = 'unlisted'"))
-
-    both = product_pages.unionByName(
-        listings.good_listings(listing_pages, site), allowMissingColumns=True
-    )
+        change.append(COLLECTED_OFFERS, pages.accepted_offers(judged, "category"))
+
+        rejected = materialize(pages.rejected_pages(judged, candidates))
+        is_waiting = F.col("verdict") == pages.UNLISTED
+        change.append(QUARANTINE, rejected.where(~is_waiting))
+        change.replace_periods(UNLISTED_PAGES, days, rejected.where(is_waiting))
+
+    good_listings = listings.good_listings(listing_pages, site)
+    both = product_pages.unionByName(good_listings, allowMissingColumns=True)
     return start_job(both, warehouse, COLLECTED_OFFERS.name, match, every)
 
 
@@ -137,22 +86,22 @@ def maintain_catalog(
     """
 
     def upsert(change: Change, batch: DataFrame) -> None:
-        products, earlier = change.base.read(PRODUCTS), change.base.read(SIGHTINGS)
+        products = change.base.read(PRODUCTS)
         fresh = materialize(catalog.sightings(pages.judge(pages.read_captures(batch, site), links)))
-        identified = fresh.join(catalog.product_ids(fresh, products), "slug")
         seen = materialize(
-            summarize(
-                earlier.unionByName(identified, allowMissingColumns=True),
-                ["slug"],
-                "max(id) AS id",
-                "bool_or(is_new) AS is_new",
-                "min(first_page) AS first_page",
-                "max(last_page) AS last_page",
+            fresh.join(catalog.new_product_ids(fresh, products), "slug", "left")
+            .withColumn("in_batch", F.lit(True))
+            .unionByName(change.base.read(SIGHTINGS), allowMissingColumns=True)
+            .groupBy("slug")
+            .agg(
+                F.bool_or("in_batch").alias("in_batch"),
+                F.max("new_id").alias("new_id"),
+                F.min("first_page").alias("first_page"),
+                F.max("last_page").alias("last_page"),
             )
         )
-        in_batch = seen.where("id IS NOT NULL")
-        change.replace(PRODUCTS, catalog.upsert_products(products, in_batch, refound="is_new"))
         change.replace(SIGHTINGS, seen)
+        change.replace(PRODUCTS, catalog.upsert_products(products, seen.where("in_batch")))
 
     return start_job(product_pages, warehouse, SIGHTINGS.name, upsert, every)
 
@@ -169,17 +118,14 @@ def score_offers(
 
     def append_scores(change: Change, batch: DataFrame) -> None:
         scored_before = change.base.read(SCORED_OFFERS, periods_of(QUARANTINE, batch))
-        known = change.base.read(PRODUCTS).selectExpr("slug", "category AS stored_category")
-        judged = pages.judge(pages.read_captures(batch, site), links)
-        offers = pages.accepted_offers(judged.join(scored_before, "capture_id", "anti"))
+        captures = pages.read_captures(batch, site).join(scored_before, "capture_id", "anti")
+        known = change.base.read(PRODUCTS).select("slug", F.col("category").alias("stored_as"))
+        judged = pages.judge(captures, links).join(known, "slug", "left")
         measured = features.measure(
-            offers.join(known, "slug", "left"),
-            "struct(capture_id, store_name, price, slug, collected_at) AS offer",
-            "coalesce(stored_category, category) AS category",
-        )
-        labelled = saved.label(measured)
-        change.append(
-            SCORED_OFFERS, labelled.selectExpr("offer.*", "category", *detector.VERDICT_COLUMNS)
+            pages.accepted_offers(judged, "stored_as", "category"),
+            F.struct("capture_id", "store_name", "price", "slug", "collected_at").alias("offer"),
+            F.coalesce("stored_as", "category").alias("category"),
         )
+        change.append(SCORED_OFFERS, detector.verdicts(saved.label(measured), "offer.*"))
 
     return start_job(product_pages, warehouse, SCORED_OFFERS.name, append_scores, every)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from offerlens.functions.trend import Series, fit_curves
-from offerlens.operators import curves
+from offerlens.operators import curves, evaluation
 from offerlens.queries import forecasts, forecasts_sql
 from offerlens.sources.schemas import SAVED_MODELS
 from tests.tables import assert_same_rows, dicts, duck, frame, pick
@@ -199,4 +199,4 @@ def test_held_out_prices_do_not_leak_into_their_forecasts(spark, tiny_dir):
     series = forecasts.daily_price_series(spark, tiny_dir)
     cutoff = series.selectExpr("max(ds) - 14").first()[0]
     altered = series.selectExpr("slug", "ds", f"if(ds > '{cutoff}', 9 * y, y) AS y")
-    assert_same_rows(curves.backtest(altered).drop("actual"), curves.backtest(series).drop("actual"))
+    assert_same_rows(*(evaluation.backtest(rows).drop("actual") for rows in (altered, series)))

@@ -1,18 +1,20 @@
 """Money and text expressions behave like their plain Python counterparts."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 from decimal import Decimal
 from random import Random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from offerlens.functions import levels, money, text
+from offerlens.functions import levels, literals, money, text
 from offerlens.settings import ForestSettings, Site
 
 
-def evaluate(spark, expression, values, kind):
-    rows = spark.createDataFrame([(value,) for value in values], f"x {kind}")
-    return [row[0] for row in rows.selectExpr(expression).collect()]
+def evaluate(spark, expression, values, kind, name="x"):
+    rows = spark.createDataFrame([(value,) for value in values], f"{name} {kind}")
+    return [row[0] for row in rows.select(expression).collect()]
 
 
 @pytest.mark.parametrize("digits", [1, 2])
@@ -27,9 +29,10 @@ def test_rounding_goes_by_binary_value(spark, digits):
 def test_prices_survive_writing_and_reading(spark):
     rng = Random(1)
     amounts = [Decimal(rng.randrange(10 ** rng.randint(1, 12))).scaleb(-2) for _ in range(2000)]
-    there_and_back = f"CAST({money.first_amount(money.reais('x'))} AS decimal(12,2))"
+    there_and_back = money.first_amount(money.reais("x")).cast("decimal(12,2)")
     assert evaluate(spark, there_and_back, amounts, "decimal(12,2)") == amounts
-    assert spark.sql(f"SELECT {money.reais('1234567.5')}").first()[0] == "R$ 1.234.567,50"
+    written = evaluate(spark, money.reais("x"), [Decimal("1234567.5")], "decimal(12,2)")
+    assert written == ["R$ 1.234.567,50"]
 
 
 @pytest.mark.parametrize(
@@ -43,23 +46,37 @@ def test_prices_survive_writing_and_reading(spark):
 )
 def test_distance_from_the_mean(spark, price, mean, difference, is_deal):
     offer = spark.sql(f"SELECT {price} AS price, {mean} AS avg_price")
-    assert offer.selectExpr(money.EXACT_DIFF_PCT, money.IS_DEAL).first() == (difference, is_deal)
+    assert offer.select(money.exact_diff_pct(), money.is_deal()).first() == (difference, is_deal)
 
 
 def test_level_bounds_are_strict(spark):
-    tier = levels.TIER.replace("discount_pct", "x")
-    found = evaluate(spark, tier, [-30.1, -30.0, -20.1, -20.0, -10.1, -10.0], "double")
+    discounts = [-30.1, -30.0, -20.1, -20.0, -10.1, -10.0]
+    found = evaluate(spark, levels.tier(), discounts, "double", name="discount_pct")
     assert found == ["deep", "strong", "strong", "mild", "mild", "none"]
 
 
-def test_quoted_text_comes_back_unchanged(spark):
-    awkward = "it's a \\ \\' \"b\" \n \\n 😀"
-    assert spark.sql(f"SELECT {text.quoted(awkward)}").first()[0] == awkward
+def test_a_time_that_the_session_zone_skips_comes_back_unchanged(spark):
+    moment = datetime(2025, 3, 9, 2, 30, 0, 1)
+    assert spark.range(1).select(literals.time_literal(moment)).first()[0] == moment
+    with pytest.raises(ValueError, match="no zone"):
+        literals.time_literal(moment.replace(tzinfo=UTC))
+
+
+def test_a_matrix_comes_back_unchanged(spark):
+    matrix = np.random.default_rng(2).normal(size=(7, 6)) * np.geomspace(1e-20, 1e20, 6)
+    assert spark.range(1).select(literals.matrix_literal(matrix)).first()[0] == matrix.tolist()
+
+
+def test_only_plain_digits_are_a_whole_number(spark):
+    texts = ["0", "020", "999999999", "0000000001", "", "-1", "+3", " 3", "3\n", "1.5", "٣", None]
+    found = evaluate(spark, text.whole_number(F.col("x")), texts, "string")
+    assert found == [0, 20, 999_999_999] + [None] * 9
 
 
 def test_times_are_written_as_python_writes_them(spark):
     moments = [datetime(2025, 3, 9, 2, 30, 9, micros) for micros in (0, 1, 120_000, 999_999)]
-    assert evaluate(spark, text.time_text("x"), moments, "timestamp_ntz") == list(map(str, moments))
+    written = evaluate(spark, text.time_text(F.col("x")), moments, "timestamp_ntz")
+    assert written == list(map(str, moments))
 
 
 @pytest.mark.parametrize(

@@ -10,6 +10,7 @@ import pytest
 from offerlens.functions.isolation import LEAF, Forest, draw_samples, grow
 from offerlens.operators import detector, features, forest
 from offerlens.operators.features import FEATURES
+from offerlens.operators.scoring import Scorer
 from offerlens.plans import models
 from offerlens.queries import anomalies, anomalies_sql
 from offerlens.settings import ForestSettings
@@ -220,8 +221,8 @@ def test_a_saved_detector_scores_like_the_trained_one(warehouse, measured):
 def test_forests_too_large_to_broadcast_give_the_same_scores(measured):
     grown = forest.grow_forests(measured, features.fit_scalers(measured))
     offers = measured.unionByName(measured.selectExpr("* EXCEPT (category)", "'new' AS category"))
-    sliced = forest.Scorer(grown, node_limit=0, slice_rows=300).score(offers)
-    assert_same_rows(sliced, forest.Scorer(grown).score(offers))
+    sliced = Scorer(grown, node_limit=0, slice_rows=300).score(offers)
+    assert_same_rows(sliced, Scorer(grown).score(offers))
 
 
 @pytest.mark.parametrize(("sizes", "labels"), [((5, 4), {0}), ((6, 4), {0, 1}), ((5, 5), {1})])

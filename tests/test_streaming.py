@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from offerlens.operators import listings
 from offerlens.plans import models, series
+from offerlens.sources import schemas
 from offerlens.sources.folder import read_arrivals
 from offerlens.sources.schemas import (
     ALERT_CHANNELS,
@@ -99,7 +100,7 @@ def test_windows_include_their_end_and_take_late_offers(warehouse, inbox):
             job.processAllAvailable()
     finally:
         job.stop()
-    counts = dict(values(warehouse.read(offers.OFFERS_24H), "window_end", "offer_rows"))
+    counts = dict(values(warehouse.read(schemas.OFFERS_24H), "window_end", "offer_rows"))
     assert counts == {NOON + timedelta(hours=n): 1 + (n == 0) for n in range(-23, 24)}
 
 
@@ -112,7 +113,7 @@ def test_the_newest_offer_of_each_store_wins_whenever_it_comes(warehouse, inbox)
     ):
         arriving.put(*batch)
         offers.maintain_latest_offers(arriving.stream, warehouse).awaitTermination()
-    latest = warehouse.read(offers.LATEST_STORE_OFFERS)
+    latest = warehouse.read(schemas.LATEST_STORE_OFFERS)
     assert values(latest, "store_name", "history_id") == [("Loja", 4), (None, 8)]
 
 
@@ -122,11 +123,11 @@ def test_an_ended_deal_stays_off_the_board_across_a_crash(warehouse, inbox):
     def board_after(*rows, target=warehouse):
         arriving.put(*rows)
         offers.maintain_deal_board(arriving.stream, target).awaitTermination()
-        return values(warehouse.read(offers.DEAL_BOARD), "history_id")
+        return values(warehouse.read(schemas.DEAL_BOARD), "history_id")
 
     assert board_after(offer(1, 1, 80, hours_ago=6), offer(2, 2, 99)) == [(1,)]
     with pytest.raises(StreamingQueryException):
-        board_after(offer(3, 1, 99), target=stopping(warehouse, offers.DEAL_BOARD, True))
+        board_after(offer(3, 1, 99), target=stopping(warehouse, schemas.DEAL_BOARD, True))
     assert board_after(offer(4, 1, 50, hours_ago=3), offer(5, 2, 90)) == [(5,)]
 
 
@@ -137,7 +138,7 @@ def test_replayed_anomalies_are_announced_once(spark, warehouse, inbox):
     for batch in ([first, first], silent, [second, first], [first, second]):
         arriving.put(*batch)
         anomalies.announce_once(arriving.stream, channels, warehouse).awaitTermination()
-    assert values(warehouse.read(anomalies.ANOMALY_OUTBOX), "anomaly_id") == [(1,), (2,)]
+    assert values(warehouse.read(schemas.ANOMALY_OUTBOX), "anomaly_id") == [(1,), (2,)]
 
 
 def test_a_page_waits_for_its_listing_and_that_for_the_first_page(spark, warehouse, inbox):
@@ -146,7 +147,7 @@ def test_a_page_waits_for_its_listing_and_that_for_the_first_page(spark, warehou
 
     def state():
         pages.collect_offers(shown.stream, fetched.stream, searches, warehouse).awaitTermination()
-        tables = (pages.COLLECTED_OFFERS, QUARANTINE, pages.UNLISTED_PAGES)
+        tables = (schemas.COLLECTED_OFFERS, QUARANTINE, schemas.UNLISTED_PAGES)
         return [[n for (n,) in values(warehouse.read(table), "capture_id")] for table in tables]
 
     captures = [page(1, 1, "a"), page(2, 1, "a", http_status=503), page(3, 1, "b"), page(4, 9, "a")]
@@ -184,7 +185,7 @@ def test_arriving_offers_are_scored_once_under_the_stored_category(warehouse, in
         arriving.put(*batch)
         saved = models.load_detector(warehouse)
         pages.score_offers(arriving.stream, links, saved, warehouse).awaitTermination()
-    scored = warehouse.read(pages.SCORED_OFFERS).where("price = 10")
+    scored = warehouse.read(schemas.SCORED_OFFERS).where("price = 10")
     assert values(scored, "capture_id", "category", "has_model") == [
         (1, "telas", True),
         (2, "fones", False),
