@@ -3,214 +3,102 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from offerlens.operators import listings
-from offerlens.operators.requests import ROUTES, ROUTES_WITH_SLUG
-from offerlens.plans import alerts, collector, cycle, exchange, export, loading, models, questions
+from offerlens import commands
+from offerlens.plans import questions
 from offerlens.session import build_session
-from offerlens.settings import DEFAULT_SITE, Site
+from offerlens.settings import ForestSettings, Site
 from offerlens.sources import schemas
-from offerlens.sources.database import Database
-from offerlens.sources.folder import TableFolder, read_arrivals
-from offerlens.sources.scratch import materialize
 from offerlens.sources.warehouse import Warehouse
-from offerlens.streaming import anomalies, offers, pages
 
-Job = Callable[[Warehouse, argparse.Namespace], DataFrame | None]
-
-OFFER_STREAMS = {
-    "daily-series": offers.maintain_daily_series,
-    "offer-counts": offers.maintain_offer_counts,
-    "latest-offers": offers.maintain_latest_offers,
-    "deal-board": offers.maintain_deal_board,
-}
-
-OPTIONS: dict[str, dict[str, object]] = {
-    "--inputs": dict(required=True, help="folder of <table>.parquet inputs"),
-    "--inbox": dict(required=True, help="folder with a subfolder of arriving files per table"),
-    "--name": dict(required=True, help="names this run; the same name again resumes it"),
-    "--site": dict(type=Site, default=DEFAULT_SITE, help="address of the captured site"),
-    "--now": dict(type=datetime.fromisoformat, help="UTC time (default: the last collection)"),
-    "--every": dict(help="like '5 minutes' (default: work off what has arrived and end)"),
-    "--connection": dict(required=True, type=Path, help="JSON file: JDBC url and properties"),
-    "table": dict(choices=OFFER_STREAMS),
-}
-
-
-def _inputs(warehouse: Warehouse, args: argparse.Namespace) -> TableFolder:
-    return TableFolder(warehouse.spark, args.inputs)
-
-
-def _channels(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    return _inputs(warehouse, args).read(schemas.ALERT_CHANNELS)
-
-
-def _arrivals(warehouse: Warehouse, args: argparse.Namespace, table: schemas.Table) -> DataFrame:
-    return read_arrivals(warehouse.spark, f"{args.inbox}/{table.name}", table)
-
-
-def _links(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    tables = map(_inputs(warehouse, args).read, (schemas.CATEGORY_SEARCHES, schemas.LISTING_PAGES))
-    return materialize(listings.product_links(*tables, args.site))
-
-
-def _database(warehouse: Warehouse, args: argparse.Namespace) -> Database:
-    properties = json.loads(args.connection.read_text())
-    return Database(warehouse.spark, properties.pop("url"), properties)
-
-
-def load(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    """Create the product, history and anomaly tables from Parquet files."""
-    loading.create_tables(_inputs(warehouse, args), warehouse)
-    return loading.load_report(warehouse.snapshot())
-
-
-def collect(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Store the products and offers of all captured pages that are not stored yet."""
-    collector.collect(_inputs(warehouse, args), warehouse, args.site)
-
-
-def train(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame | None:
-    """Train forests and curves on the history, and replace the anomalies."""
-    report = models.run_models(warehouse)
-    return report and report.categories
-
-
-def forecast(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Write ninety days of forecasts from the saved curves."""
-    with warehouse.change() as change:
-        models.write_forecasts(change, change.base.read(schemas.SAVED_MODELS))
+REPORTS = (
+    questions.products,
+    questions.product,
+    questions.prices,
+    questions.compare,
+    questions.predict,
+    questions.anomalies,
+    questions.stats,
+)
 
 
-def alert(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Write one cycle of alerts to the outbox."""
-    alerts.run_alerts(warehouse, _channels(warehouse, args), args.name, args.now)
+def forest_settings(text: str) -> ForestSettings:
+    """Forest settings from a JSON object."""
+    return ForestSettings(**json.loads(text))
 
 
-def run_cycle(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    """Collect, train and alert, resuming at the first unfinished stage."""
-    settings = cycle.Cycle(args.name, args.site, now=args.now)
-    return cycle.run_cycle(_inputs(warehouse, args), warehouse, settings)
+def table_named(name: str) -> schemas.Table:
+    """The declared table of a name."""
+    tables = {each.name: each for each in vars(schemas).values() if isinstance(each, schemas.Table)}
+    if name not in tables:
+        raise argparse.ArgumentTypeError(f"choose from {', '.join(sorted(tables))}")
+    return tables[name]
 
 
-def summary(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    """Write the daily summary to the outbox."""
-    return alerts.send_daily_summary(warehouse, _channels(warehouse, args), args.now)
-
-
-def export_history(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Write the history with its products as ordered files per category."""
-    export.export_history(warehouse.snapshot(), warehouse)
-
-
-def import_database(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Copy the three core tables from a relational database."""
-    exchange.import_tables(_database(warehouse, args), warehouse)
-
-
-def export_anomalies(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Replace a relational database's anomalies with the stored ones."""
-    exchange.export_anomalies(warehouse, _database(warehouse, args))
-
-
-def stream_offers(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Keep a live table current from arriving history rows."""
-    arriving = _arrivals(warehouse, args, schemas.PRICE_HISTORY)
-    OFFER_STREAMS[args.table](arriving, warehouse, args.every).awaitTermination()
-
-
-def stream_alerts(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Route arriving anomalies to their outbox, each once."""
-    arriving, channels = _arrivals(warehouse, args, schemas.ANOMALIES), _channels(warehouse, args)
-    anomalies.announce_once(arriving, channels, warehouse, args.every).awaitTermination()
-
-
-def stream_collect(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Match arriving listings and product pages, and append their offers."""
-    pages.collect_offers(
-        _arrivals(warehouse, args, schemas.LISTING_PAGES),
-        _arrivals(warehouse, args, schemas.PRODUCT_PAGES),
-        _inputs(warehouse, args).read(schemas.CATEGORY_SEARCHES),
-        warehouse,
-        args.site,
-        args.every,
-    ).awaitTermination()
-
-
-def stream_catalog(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Upsert the catalog from arriving product pages."""
-    arriving, links = _arrivals(warehouse, args, schemas.PRODUCT_PAGES), _links(warehouse, args)
-    pages.maintain_catalog(arriving, links, warehouse, args.site, args.every).awaitTermination()
-
-
-def stream_scores(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Score the offers of arriving product pages with the saved forests."""
-    arriving, links = _arrivals(warehouse, args, schemas.PRODUCT_PAGES), _links(warehouse, args)
-    saved = models.load_detector(warehouse.snapshot())
-    pages.score_offers(arriving, links, saved, warehouse, args.site, args.every).awaitTermination()
-
-
-def _ask(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    given = {name: getattr(args, name) for name in args.parameters}
-    return getattr(questions, args.command)(warehouse.snapshot(), **given)
-
-
-_PAGE_STREAM = ("--inbox", "--inputs", "--site", "--every")
-JOBS: dict[Job, tuple[str, ...]] = {
-    load: ("--inputs",),
-    collect: ("--inputs", "--site"),
-    train: (),
-    forecast: (),
-    alert: ("--inputs", "--name", "--now"),
-    run_cycle: ("--inputs", "--name", "--site", "--now"),
-    summary: ("--inputs", "--now"),
-    export_history: (),
-    import_database: ("--connection",),
-    export_anomalies: ("--connection",),
-    stream_offers: ("table", "--inbox", "--every"),
-    stream_alerts: ("--inbox", "--inputs", "--every"),
-    stream_collect: _PAGE_STREAM,
-    stream_catalog: _PAGE_STREAM,
-    stream_scores: _PAGE_STREAM,
+# How the parameters of jobs and reports are given, by their name.
+ARGUMENTS: dict[str, dict[str, object]] = {
+    "slug": dict(help="the product's slug"),
+    "table": dict(type=table_named, help="a stored table, such as outbox"),
+    "live_table": dict(choices=commands.LIVE_TABLES),
+}
+OPTIONS: dict[str, dict[str, object]] = {
+    "inputs": dict(help="folder of <table>.parquet inputs"),
+    "inbox": dict(help="folder with a subfolder of arriving files per table"),
+    "out": dict(help="folder to write to; nothing in it is overwritten"),
+    "connection": dict(type=Path, help="JSON file with the JDBC url and its properties"),
+    "name": dict(help="names this run; the same name again resumes it"),
+    "site": dict(type=Site, help="address of the captured site"),
+    "forest": dict(type=forest_settings, help='like {"trees": 200, "flagged_share": 0.02}'),
+    "now": dict(type=datetime.fromisoformat, help="UTC time (default: the last collection)"),
+    "every": dict(help="like '5 minutes' (default: work off what has arrived and end)"),
+    "round_by_round": dict(action="store_true", help="commit each round on its own"),
+    "retry_unlisted": dict(action="store_true", help="judge again the pages without a listing"),
+    "remember_sent": dict(action="store_true", help="do not announce the same offer again"),
+    "category": dict(help="only products of exactly this category"),
+    "limit": dict(type=int, help="how many rows to give"),
+    "offset": dict(type=int, help="how many rows to skip"),
+    "days": dict(type=int, help="how many days to look ahead"),
 }
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A subcommand for every job and report. An option that is left out keeps its default."""
     parser = argparse.ArgumentParser(prog="offerlens", description=__doc__)
     parser.add_argument("warehouse", help="root folder of the stored tables")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for job, options in JOBS.items():
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__)
-        command.set_defaults(job=job)
-        for option in options:
-            command.add_argument(option, **OPTIONS[option])
-    for route, numbers in ROUTES.items():
-        command = commands.add_parser(route, help=getattr(questions, route).__doc__)
-        arguments = [command.add_argument(f"--{name}", type=int) for name in numbers]
-        if route in ROUTES_WITH_SLUG:
-            arguments.append(command.add_argument("slug"))
-        if route == "products":
-            arguments.append(command.add_argument("--category"))
-        if route == "predict":
-            arguments.append(command.add_argument("--now", **OPTIONS["--now"]))
-        command.set_defaults(job=_ask, parameters=[argument.dest for argument in arguments])
+    subcommands = parser.add_subparsers(required=True, metavar="command")
+    for run in (*commands.JOBS, *REPORTS):
+        command = subcommands.add_parser(
+            run.__name__.replace("_", "-"),
+            help=run.__doc__,
+            description=run.__doc__,
+            argument_default=argparse.SUPPRESS,
+        )
+        command.set_defaults(run=run)
+        for name, parameter in list(inspect.signature(run).parameters.items())[1:]:
+            if name in ARGUMENTS:
+                command.add_argument(name, **ARGUMENTS[name])
+            else:
+                flag, required = "--" + name.replace("_", "-"), parameter.default is parameter.empty
+                command.add_argument(flag, required=required, **OPTIONS[name])
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run a command. What it reports is short, and is printed as one JSON object per line."""
-    args = build_parser().parse_args(argv)
+    given = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("offerlens").setLevel(logging.INFO)
-    report = args.job(Warehouse(build_session(), args.warehouse), args)
+    run, warehouse = given.pop("run"), Warehouse(build_session(), given.pop("warehouse"))
+    report = run(warehouse.snapshot() if run in REPORTS else warehouse, **given)
     if report is not None:
-        as_json = "to_json(struct(*), map('ignoreNullFields', 'false'))"
-        for (line,) in report.selectExpr(as_json).collect():
+        as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+        for (line,) in report.select(as_json).collect():
             print(line)

@@ -17,6 +17,11 @@ def time_literal(moment: datetime | None) -> Column:
     return F.lit(None if moment is None else moment.isoformat()).cast("timestamp_ntz")
 
 
+def array_literal(values: list, element_type: str) -> Column:
+    """A long array. It reaches the JVM in one call, where ``lit`` makes several per element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def matrix_literal(values: np.ndarray) -> Column:
-    """A table of doubles, indexed by row and column. It reaches the JVM in one call, as text."""
-    return F.from_json(F.lit(json.dumps(values.tolist())), "array<array<double>>")
+    """A table of doubles, indexed by row and column."""
+    return array_literal(values.tolist(), "array<double>")

@@ -7,9 +7,10 @@ and text, and a tag's attributes are read only the first time that a batch of pa
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import defaultdict
+from dataclasses import dataclass, field
 from html import unescape
-from typing import NamedTuple
 
 # How the site marks its cards and picture frames: an attribute, and a pattern of its value.
 MARKS = {
@@ -23,13 +24,15 @@ VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
 
-# Comments, scripts, styles and declarations are skipped, and tags are captured. Every alternative
+# A tag is captured; scripts, styles, comments and declarations are skipped. Every alternative
 # also matches up to the end of the page, so that a cut-off page still costs only one pass.
 _TOKEN = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z)
-           | [!?][^>]*>?
-           | (?i: script(?=[\s/>]).*?(?:</script\s*>|\Z) | style(?=[\s/>]).*?(?:</style\s*>|\Z) )
-           | (/?[a-zA-Z][^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?[^>=]*+)*+>?)
+    r"""<(?: (?! (?i:script|style) [\s/>] )
+             ( /?+ [a-zA-Z] [^>=]*+ (?: =\s*+ (?: "[^"]*+" | '[^']*+' | ) [^>=]*+ )*+ >?+ )
+           | (?i: script (?: [^<]++ | <(?!/script\s*>) )*+ [^>]*+ >? )
+           | (?i: style (?: [^<]++ | <(?!/style\s*>) )*+ [^>]*+ >? )
+           | !-- .*? (?: --> | \Z )
+           | [!?] [^>]*+ >?
          )""",
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
@@ -38,22 +41,25 @@ _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*
 _ABSURD_CODE = re.compile(r"&#[0-9]{100,};?")
 
 
-class Tag(NamedTuple):
-    """``nesting`` is 1 for a tag that opens an element, -1 for an end tag, and otherwise 0."""
+@dataclass(slots=True)
+class Tag:
+    """A start or end tag. Its ``roles`` say what its element is to us, such as a heading."""
 
-    name: str
-    nesting: int
-    roles: list[str]
-    attributes: dict[str, str]
+    name: str = ""
+    opens: bool = False
+    closes: bool = False
+    roles: list[str] = field(default_factory=list)
+    attributes: dict[str, str] = field(default_factory=dict)
 
 
 def _read_tag(source: str | None) -> Tag:
+    """The tag with this text after its ``<``. Skipped and cut-off ones have no effect."""
     if source is None or not source.endswith(">"):
-        return Tag("", 0, [], {})
+        return Tag()
     (name, *_), *pairs = _ATTRIBUTE.findall(source)
     name = name.lower()
     if source.startswith("/"):
-        return Tag(name, -1, [], {})
+        return Tag(name, closes=True)
     attributes = {key.lower(): unescape("".join(value)) for key, *value in pairs}
     roles = [
         role
@@ -63,7 +69,7 @@ def _read_tag(source: str | None) -> Tag:
     if name in ("h1", "img") or (name == "a" and "href" in attributes):
         roles.append(name)
     has_content = name not in VOID_ELEMENTS and not source.endswith("/>")
-    return Tag(name, int(has_content), roles, attributes)
+    return Tag(name, opens=has_content, roles=roles, attributes=attributes)
 
 
 class Tags(dict):
@@ -86,35 +92,36 @@ class Page:
         self._tags = tags = [known[source] for source in pieces[1::2]]
         self._ends = ends = [0] * len(tags)
         self.by_role: dict[str, list[int]] = defaultdict(list)
-        open_elements: list[tuple[str, int]] = []
-        open_counts: dict[str, int] = {}
-        for position, (name, nesting, roles, _) in enumerate(tags):
-            for role in roles:
-                self.by_role[role].append(position)
-            if nesting > 0:
-                open_elements.append((name, position))
-                open_counts[name] = open_counts.get(name, 0) + 1
-            elif nesting and open_counts.get(name):
-                closed = None
-                while closed != name:
-                    closed, start = open_elements.pop()
-                    open_counts[closed] -= 1
-                    ends[start] = position
-        for _, start in open_elements:
+        open_elements: list[int] = []
+        open_by_name: dict[str, list[int]] = defaultdict(list)
+        for position, tag in enumerate(tags):
+            if not tag.closes:
+                for role in tag.roles:
+                    self.by_role[role].append(position)
+                if tag.opens:
+                    open_elements.append(position)
+                    open_by_name[tag.name].append(position)
+            elif namesakes := open_by_name[tag.name]:
+                start = namesakes.pop()
+                ends[start] = position
+                while (inner := open_elements.pop()) != start:
+                    open_by_name[tags[inner].name].pop()
+                    ends[inner] = position
+        for start in open_elements:
             ends[start] = len(tags)
 
     def first_inside(self, element: int, role: str) -> Tag | None:
         """The first start tag with a role inside an element."""
-        for position in range(element + 1, self._ends[element]):
-            if role in self._tags[position].roles:
-                return self._tags[position]
+        candidates = self.by_role[role]
+        following = bisect_right(candidates, element)
+        if following < len(candidates) and candidates[following] < self._ends[element]:
+            return self._tags[candidates[following]]
         return None
 
     def text(self, element: int) -> str:
         """All text inside an element, without comments, scripts and styles."""
         pieces = self._text_before[element + 1 : self._ends[element] + 1]
-        text = "".join(pieces)
-        return "".join(map(unescape, pieces)) if "&" in text else text
+        return "".join(map(unescape, filter(None, pieces)))
 
 
 def _attribute(tag: Tag | None, name: str) -> str | None:

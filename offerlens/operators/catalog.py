@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.operators.pages import is_accepted
-from offerlens.operators.relational import numbered
-from offerlens.sources.scratch import materialize
+from offerlens.operators.relational import numbered_as_sorted
 
 _PAGE_ORDER = ("round_ts", "search_id", "capture_id")
 
@@ -32,8 +31,7 @@ def highest_id(rows: DataFrame) -> int:
 def new_product_ids(slugs: DataFrame, products: DataFrame) -> DataFrame:
     """A ``new_id`` for each slug that the catalog lacks: the next unused ones, in slug order."""
     unknown = slugs.select("slug").distinct().join(products, "slug", "anti")
-    new_id = (F.col("number") + highest_id(products)).alias("new_id")
-    return materialize(numbered(unknown, [], ["slug"], "number").select("slug", new_id))
+    return numbered_as_sorted(unknown.orderBy("slug"), "new_id", after=highest_id(products))
 
 
 def upsert_products(products: DataFrame, seen: DataFrame) -> DataFrame:

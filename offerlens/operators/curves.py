@@ -6,7 +6,9 @@ that bends at each slope change, plus an optional weekly pattern.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import batched
+from math import inf, nan
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,6 @@ from pyspark.sql import functions as F
 
 from offerlens.functions import uncertainty
 from offerlens.functions.literals import matrix_literal
-from offerlens.functions.money import is_finite
 from offerlens.functions.trend import MIN_DAYS, WEEKDAY_WAVES, Series, fit_curves
 from offerlens.operators.batches import expand_column
 from offerlens.operators.relational import spread, task_count
@@ -23,7 +24,8 @@ from offerlens.operators.relational import spread, task_count
 LONGEST_HORIZON = 365
 FORECAST_DAYS = 90
 
-_SERIES_PER_SOLVE = 256
+_WEEKLY_WEIGHTS = WEEKDAY_WAVES.shape[1]
+_SERIES_PER_SOLVE = 512
 _FITTED = pa.schema(
     [
         ("y_scale", pa.float64()),
@@ -72,42 +74,42 @@ def usable(models: DataFrame) -> DataFrame:
         "slope_changes.start_t",
         "slope_changes.delta",
     )
-    has_whole_pattern = F.array_size("weekly").isin(0, WEEKDAY_WAVES.shape[1])
-    return models.where((_span() > 0) & has_whole_pattern & F.forall(numbers, is_finite))
+    # A null among the numbers makes the overlap null, which drops the model too.
+    all_finite = ~F.arrays_overlap(numbers, F.lit([inf, -inf, nan]))
+    has_whole_pattern = F.array_size("weekly").isin(0, _WEEKLY_WEIGHTS)
+    return models.where((_span() > 0) & has_whole_pattern & all_finite)
 
 
 def prepared(models: DataFrame) -> DataFrame:
     """Usable models, reduced so that a day's forecast takes a few lookups and no loop.
 
     Slope changes that have begun by the last day become part of the line. Later ones, which a fit
-    never gives, are summed for each day of the longest horizon. The weekly pattern becomes its
-    seven values, and the changes' number and mean size are kept for the intervals.
+    never gives, are summed for each day of the longest horizon. The changes' number and mean size
+    are kept for the intervals.
     """
-    begun = F.filter("slope_changes", lambda change: change["start_t"] <= 1)
-    later = F.filter("slope_changes", lambda change: change["start_t"] > 1)
 
-    def bends_at(step: Column) -> Column:
-        def bend(change: Column) -> Column:
-            return change["delta"] * F.greatest(_time(step) - change["start_t"], F.lit(0.0))
+    def of_begun(term: Callable[[Column], Column]) -> Column:
+        return _sum_over_changes(lambda each: F.when(each.start_t <= 1, term(each)).otherwise(0.0))
 
-        return _total(F.transform(later, bend))
+    def later_bends(step: Column) -> Column:
+        def bend(change: Column) -> Column:
+            elapsed = F.greatest(_time(step) - change.start_t, F.lit(0.0))
+            return F.when(change.start_t > 1, change.delta * elapsed).otherwise(0.0)
 
-    def season(waves: Column) -> Column:
-        return F.zeroifnull(_total(F.zip_with("weekly", waves, lambda weight, wave: weight * wave)))
+        return _sum_over_changes(bend)
 
-    offsets = F.transform(begun, lambda change: change["delta"] * change["start_t"])
+    bends_later = F.array_max("slope_changes.start_t") > 1
     all_steps = F.sequence(F.lit(1), F.lit(LONGEST_HORIZON))
     change_count = F.array_size("slope_changes")
-    change_sizes = F.transform("slope_changes", lambda change: F.abs(change["delta"]))
+    change_sum = _sum_over_changes(lambda change: F.abs(change.delta))
     reduced = {
-        "intercept": F.col("intercept") - _total(offsets),
-        "slope": F.col("slope") + _total(begun["delta"]),
-        "later_bends": F.when(F.array_size(later) > 0, F.transform(all_steps, bends_at)),
-        "by_weekday": F.transform(matrix_literal(WEEKDAY_WAVES), season),
+        "intercept": F.col("intercept") - of_begun(lambda change: change.delta * change.start_t),
+        "slope": F.col("slope") + of_begun(lambda change: change.delta),
+        "later_bends": F.when(bends_later, F.transform(all_steps, later_bends)),
         "change_rate": change_count,
-        "change_size": _total(change_sizes) / F.greatest(change_count, F.lit(1)),
+        "change_size": F.zeroifnull(F.try_divide(change_sum, change_count)),
     }
-    return usable(models).withColumns(reduced).drop("slope_changes", "weekly")
+    return usable(models).withColumns(reduced).drop("slope_changes")
 
 
 def _span() -> Column:
@@ -119,17 +121,18 @@ def _time(step: Column) -> Column:
     return (span + step) / span
 
 
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
+def _sum_over_changes(term: Callable[[Column], Column]) -> Column:
+    return F.aggregate("slope_changes", F.lit(0.0), lambda total, change: total + term(change))
 
 
 def with_forecast(days: DataFrame) -> DataFrame:
     """Add ``ds`` and ``yhat`` to prepared models that carry a ``step``, in days after the last."""
-    step = F.col("step")
+    step, weekly = F.col("step"), F.col("weekly")
     day = F.date_add("last_day", step)
     line = F.col("intercept") + F.col("slope") * _time(step)
     bends = F.zeroifnull(F.get("later_bends", step - 1))
-    season = F.get("by_weekday", F.pmod(F.unix_date(day), 7))
+    waves = matrix_literal(WEEKDAY_WAVES)[F.pmod(F.unix_date(day), 7)]
+    season = F.zeroifnull(sum(F.get(weekly, at) * waves[at] for at in range(_WEEKLY_WEIGHTS)))
     return days.withColumns({"ds": day, "yhat": F.col("y_scale") * (line + bends + season)})
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.money import discount_pct
 from offerlens.operators.catalog import with_product
-from offerlens.operators.relational import broadcast_counted
+from offerlens.operators.relational import broadcast_counted, spread
 from offerlens.sources.scratch import materialize
 
 FEATURES = ("price", "discount_pct", "price_spread", "num_stores_norm")
@@ -45,6 +45,11 @@ def measure_history(history: DataFrame, products: DataFrame, *kept: str) -> Data
     return measure(offers, F.col("id").alias("history_id"), *kept, "category")
 
 
+def training_offers(history: DataFrame, products: DataFrame, *kept: str) -> DataFrame:
+    """:func:`measure_history` of a plain scan, in enough partitions for the cost of scoring."""
+    return measure_history(spread(history, "id"), products, *kept)
+
+
 def _feature_values(store_divisor: Column | int) -> list[Column]:
     """The four features of a measured offer, in order."""
     return [*map(F.col, FEATURES[:-1]), F.coalesce("num_stores", F.lit(1)) / store_divisor]

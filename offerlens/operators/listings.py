@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.text import null_if_empty, trimmed
 from offerlens.operators.parsing import is_fetched, parse_listings
-from offerlens.operators.relational import lookup, numbered
+from offerlens.operators.relational import lookup, numbered, spread
 from offerlens.settings import DEFAULT_SITE, Site
 
 SEARCH_KEY = ["round_ts", "search_id"]
@@ -55,7 +55,7 @@ def product_links(
 ) -> DataFrame:
     """One row per round, search and product address, from raw listing pages."""
     good = good_listings(listing_pages, site)
-    return links_from_cards(searches, parse_listings(good), good, site)
+    return links_from_cards(searches, parse_listings(spread(good)), good, site)
 
 
 def links_from_cards(
@@ -65,24 +65,29 @@ def links_from_cards(
 
     A search ends at its first failed page: pages after a gap in ``good_pages`` do not count.
     """
-    page_numbers = F.sequence(F.lit(1), F.lit(site.pages_per_search + 1))
-    mapped = searches.where(_is_mapped()).select("search_id", trimmed("category").alias("category"))
-    reach = (
-        good_pages.join(mapped, "search_id")
-        .groupBy(*SEARCH_KEY, "category")
-        .agg(F.array_min(F.array_except(page_numbers, F.collect_set("page_no"))).alias("first_gap"))
-    )
     href = F.col("href")
-    hrefs = cards.select(
-        *SEARCH_KEY, "page_no", "capture_id", F.posexplode("hrefs").alias("card_no", "href")
-    ).where(is_organic(href))
+    numbered_hrefs = F.posexplode("hrefs").alias("card_no", "href")
     absolute = F.when(href.startswith("http"), href).otherwise(F.concat(F.lit(site.address), href))
-    return (
-        lookup(hrefs, reach, SEARCH_KEY)
-        .where("page_no < first_gap")
-        .groupBy(*SEARCH_KEY, F.substring_index(absolute, "?", 1).alias("url"), "category")
+    links = (
+        cards.select(*SEARCH_KEY, "page_no", "capture_id", numbered_hrefs)
+        .where(is_organic(href))
+        .groupBy(*SEARCH_KEY, F.substring_index(absolute, "?", 1).alias("url"))
         .agg(F.min(F.struct("page_no", "capture_id", "card_no")).alias("first_seen"))
     )
+    return (
+        lookup(links, _first_gaps(searches, good_pages, site), SEARCH_KEY)
+        .where("first_seen.page_no < first_gap")
+        .drop("first_gap")
+    )
+
+
+def _first_gaps(searches: DataFrame, good_pages: DataFrame, site: Site) -> DataFrame:
+    """Per round and mapped search, its category and the first page number without a good page."""
+    page_numbers = F.sequence(F.lit(1), F.lit(site.pages_per_search + 1))
+    first_gap = F.array_min(F.array_except(page_numbers, F.collect_set("page_no")))
+    gaps = good_pages.groupBy(SEARCH_KEY).agg(first_gap.alias("first_gap"))
+    mapped = searches.where(_is_mapped()).select("search_id", trimmed("category").alias("category"))
+    return gaps.join(mapped, "search_id")
 
 
 def ordered_links(links: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from offerlens.functions.levels import level_color, level_text
 from offerlens.functions.money import fixed_point, reais
 from offerlens.operators.catalog import with_product
-from offerlens.operators.relational import numbered
+from offerlens.operators.relational import lookup, numbered
 from offerlens.operators.routing import ALERTS_PER_MESSAGE, batch_no, enabled_channels
 
 SENDER_NAME = "OfferLens"
@@ -59,8 +59,9 @@ def anomaly_cards(chosen: DataFrame) -> DataFrame:
 def offer_cards(best_offers: DataFrame, products: DataFrame, quiet: DataFrame) -> DataFrame:
     """A card for each current deal in a quiet category, for every channel that follows it."""
     details = ["slug", "title", "category", "permalink", "thumbnail"]
+    deals = with_product(best_offers.where("is_deal"), products, *details)
     return _cards(
-        with_product(best_offers.where("is_deal"), products, *details).join(quiet, "category"),
+        lookup(deals, quiet, "category"),
         OFFER,
         _percent_text("diff_pct").alias("diff_text"),
         F.coalesce(F.col("num_stores").cast("string"), F.lit("None")).alias("stores_text"),

@@ -9,7 +9,7 @@ from offerlens.functions.money import first_amount, fixed_point
 from offerlens.functions.text import null_if_empty, trimmed
 from offerlens.operators.listings import LINK_KEY, is_organic
 from offerlens.operators.parsing import parse_listings, parse_products
-from offerlens.operators.relational import broadcast_if_few
+from offerlens.operators.relational import broadcast_if_few, spread
 from offerlens.settings import DEFAULT_SITE, Site
 from offerlens.sources.schemas import MARKET_STATS, MONEY, MONEY_SUM, TEXT_LIMITS
 
@@ -33,7 +33,7 @@ def read_captures(product_pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFr
     slug = F.regexp_extract("url", site.slug_pattern, 1)
     usable = F.filter("cards", _is_ok)
     deliveries = (
-        parse_products(product_pages)
+        parse_products(spread(product_pages))
         .select(
             "capture_id",
             *LINK_KEY,
@@ -128,11 +128,8 @@ def judge(captures: DataFrame, links: DataFrame) -> DataFrame:
         .when(overflows | long_title | long_category, "unstorable")
         .otherwise(ACCEPTED)
     )
-    return (
-        captures.join(links.select(*LINK_KEY, "category"), LINK_KEY, "left")
-        .withColumn("verdict", verdict)
-        .drop("cards", "fetched", "overflows")
-    )
+    listed = captures.drop("cards").join(links.select(*LINK_KEY, "category"), LINK_KEY, "left")
+    return listed.withColumn("verdict", verdict)
 
 
 def accepted_offers(judged: DataFrame, *kept: str) -> DataFrame:
@@ -187,7 +184,7 @@ def layout_health(listing_pages: DataFrame, captures: DataFrame) -> DataFrame:
         )
 
     listings = card_counts(
-        parse_listings(listing_pages), "listing", "hrefs", F.filter("hrefs", is_organic)
+        parse_listings(spread(listing_pages)), "listing", "hrefs", F.filter("hrefs", is_organic)
     )
     products = card_counts(captures, "product", "cards", F.filter("cards", _is_ok))
     fetched, cardless = F.count("found"), F.count_if(F.col("found") == 0)

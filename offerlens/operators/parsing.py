@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.markup import Page, Tags, listing_facts, product_facts
 from offerlens.operators.batches import expand_column
-from offerlens.operators.relational import spread
 
 FIRST_ERROR_STATUS = 400
 
@@ -58,4 +57,4 @@ def _parse(
     # Bytes rather than text, so that a page in a broken encoding cannot fail its whole batch.
     body = F.when(fetched, F.col("html").cast("binary"))
     bodies = pages.select(*keys, fetched.alias("fetched"), body.alias("body"))
-    return expand_column(spread(bodies), "body", read_all, facts)
+    return expand_column(bodies, "body", read_all, facts)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerlens.functions.literals import array_literal
 from offerlens.sources.scratch import materialize
 
 # Up to this many narrow rows, a few tens of megabytes, are sent to every executor.
@@ -59,7 +60,8 @@ def task_count(rows: DataFrame) -> int:
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Deal a small scan out to all cores ahead of costly work; a large one is left unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
+    half_stay_idle = 2 * scan.rdd.getNumPartitions() <= cores
+    return scan.repartition(cores, *keys) if half_stay_idle else scan
 
 
 def top_per_group(
@@ -83,29 +85,34 @@ def numbered(
 ) -> DataFrame:
     """``row_number`` within ``groups`` (or overall) without bringing a group into one task.
 
-    A range sort lays every group out over as many partitions as it needs.
+    A range sort lays every group out over as many partitions as it needs. All rows are numbered
+    in that order, and then each group is set back to start from 1.
     """
-    return numbered_as_sorted(rows.orderBy(*groups, *order), name, groups)
+    overall = numbered_as_sorted(rows.orderBy(*groups, *order), name)
+    if not groups:
+        return overall
+    keyed = overall.withColumn("_group", F.struct(*groups))
+    starts = keyed.groupBy("_group").agg(F.min(name).alias("_start"))
+    return (
+        keyed.join(broadcast_if_few(starts), "_group")
+        .withColumn(name, F.col(name) - F.col("_start") + 1)
+        .drop("_group", "_start")
+    )
 
 
-def numbered_as_sorted(rows: DataFrame, name: str, groups: Sequence[str] = ()) -> DataFrame:
-    """Number rows that are already sorted, from 1 in each of the ``groups`` that lead the sort.
+def numbered_as_sorted(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
+    """Number rows that are already sorted, without gaps, starting ``after`` some number.
 
-    A row's number is its position within its partition plus the group's rows in earlier
-    partitions. The checkpoint pins the sampled range bounds, which both of those depend on.
+    A row's number is its position within its partition plus the rows of earlier partitions, of
+    which one count each is collected. The checkpoint pins the sampled range bounds, which both of
+    those depend on.
     """
-    places = {
-        "_group": F.struct(*groups) if groups else F.lit(0),
-        "_partition": F.spark_partition_id(),
-        "_position": F.monotonically_increasing_id(),
-    }
+    places = {"_partition": F.spark_partition_id(), name: F.monotonically_increasing_id()}
     placed = materialize(rows.withColumns(places))
-    rows_so_far = F.sum(F.count("*")).over(Window.partitionBy("_group").orderBy("_partition"))
-    shifts = placed.groupBy("_group", "_partition").agg(
-        (rows_so_far - F.max("_position")).alias("_shift")
-    )
-    return (
-        placed.join(broadcast_if_few(shifts), ["_group", "_partition"])
-        .withColumn(name, F.col("_position") + F.col("_shift"))
-        .drop(*places, "_shift")
-    )
+    filled = sorted(placed.groupBy("_partition").agg(F.count("*"), F.max(name)).collect())
+    shifts = [0] * (filled[-1]["_partition"] + 1 if filled else 0)
+    for partition, size, last_position in filled:
+        after += size
+        shifts[partition] = after - last_position
+    shift = array_literal(shifts, "bigint")[F.col("_partition")]
+    return placed.withColumn(name, F.col(name) + shift).drop("_partition")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from offerlens.functions.money import is_finite
 from offerlens.functions.text import null_if_empty, trimmed
 from offerlens.operators.catalog import product_keys, with_product
-from offerlens.operators.relational import numbered
+from offerlens.operators.relational import lookup, numbered
 
 # The text that an unfilled configuration template has in place of a webhook.
 WEBHOOK_PLACEHOLDER = "COLE_O_WEBHOOK"
@@ -40,8 +40,9 @@ def channel_routes(channels: DataFrame) -> DataFrame:
     )
 
 
-def _first_channels(routes: DataFrame) -> DataFrame:
-    return routes.where("is_first").select("category", "channel", "role_id")
+def _with_first_channel(rows: DataFrame, routes: DataFrame, how: str) -> DataFrame:
+    first_channels = routes.where("is_first").select("category", "channel", "role_id")
+    return lookup(rows, first_channels, "category", how)
 
 
 def pending(anomalies: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def pending(anomalies: DataFrame) -> DataFrame:
 def routed(anomalies: DataFrame, products: DataFrame, routes: DataFrame) -> DataFrame:
     """All pending anomalies that have a channel to go to, each under its ``anomaly_id``."""
     waiting = pending(anomalies).withColumnRenamed("id", "anomaly_id")
-    return with_product(waiting, products, "category").join(_first_channels(routes), "category")
+    return _with_first_channel(with_product(waiting, products, "category"), routes, "inner")
 
 
 def best_pending(anomalies: DataFrame, products: DataFrame, routes: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def best_pending(anomalies: DataFrame, products: DataFrame, routes: DataFrame) -
         .select("product_id", "best.*", "pending_count")
     )
     described = with_product(best, products, "slug", "category", "permalink", "thumbnail")
-    return described.join(_first_channels(routes), "category", "left")
+    return _with_first_channel(described, routes, "left")
 
 
 def quiet_routes(routes: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def quiet_routes(routes: DataFrame, chosen: DataFrame) -> DataFrame:
 
 def followed_products(products: DataFrame, routes: DataFrame) -> DataFrame:
     """The ``product_id`` of every product whose category one of the routes leads from."""
-    return product_keys(products.join(routes, "category", "semi"))
+    return product_keys(lookup(products, routes, "category", "semi"))
 
 
 def mark_notified(anomalies: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -75,14 +75,18 @@ def collect(
     warehouse: Warehouse,
     site: Site = DEFAULT_SITE,
     round_by_round: bool = False,
+    retry_unlisted: bool = False,
 ) -> Harvest:
     """Store all captures that the warehouse has not seen, and return them as the run's report.
 
     Pages are parsed and given their ids once. The rounds are then committed together or, for a
     long backlog, ``round_by_round``; either way readers see a round whole or not at all.
+
+    A page is judged by the listings that have come so far. After a late delivery of listings,
+    ``retry_unlisted`` gives the pages that were rejected for want of one another chance.
     """
     stored = warehouse.snapshot()
-    harvest = gather(captures, stored, site)
+    harvest = gather(captures, stored, site, retry_unlisted)
     commits = [[moment] for moment in harvest.rounds] if round_by_round else [harvest.rounds]
     for rounds in filter(None, commits):
         with warehouse.change(stored) as change:
@@ -98,18 +102,22 @@ def collect(
     return harvest
 
 
-def gather(captures: TableSource, stored: Snapshot, site: Site = DEFAULT_SITE) -> Harvest:
+def gather(
+    captures: TableSource, stored: Snapshot, site: Site = DEFAULT_SITE, retry_unlisted: bool = False
+) -> Harvest:
     """Do all of a collection's work short of storing it."""
-    raw_pages, seen_before = captures.read(PRODUCT_PAGES), stored.read(JUDGED_CAPTURES)
+    raw_pages, verdicts = captures.read(PRODUCT_PAGES), stored.read(JUDGED_CAPTURES)
+    settled = verdicts.where(F.col("verdict") != pages.UNLISTED) if retry_unlisted else verdicts
     rounds, last_id, unmapped = side_by_side(
         stored.spark,
-        lambda: _open_rounds(raw_pages, seen_before),
-        lambda: _last_offer_id(stored),
+        lambda: _open_rounds(raw_pages, settled),
+        lambda: last_offer_id(stored),
         listings.unmapped_searches(captures.read(CATEGORY_SEARCHES)).count,
     )
-    judged = materialize(
-        judge_pages(captures, site, rounds).join(seen_before, "capture_id", "anti")
-    )
+    judged = judge_pages(captures, site, rounds).join(settled, "capture_id", "anti")
+    if retry_unlisted:
+        judged = judged.join(verdicts, ["capture_id", "verdict"], "anti")
+    judged = materialize(judged)
     (new_ids, offers), rejected, totals = side_by_side(
         stored.spark,
         lambda: _assign_ids(judged, stored.read(PRODUCTS), last_id),
@@ -160,9 +168,16 @@ def committed_rounds(stored: Snapshot) -> set[datetime]:
     }
 
 
-def _open_rounds(raw_pages: DataFrame, seen_before: DataFrame) -> list[datetime]:
+def last_offer_id(stored: Snapshot) -> int:
+    """The highest id given so far. Only the very first run has to scan the history for it."""
+    if LAST_OFFER_ID in stored.counters:
+        return stored.counters[LAST_OFFER_ID]
+    return catalog.highest_id(stored.read(PRICE_HISTORY))
+
+
+def _open_rounds(raw_pages: DataFrame, settled: DataFrame) -> list[datetime]:
     """The rounds with an unseen capture, found without reading any HTML. There are four a day."""
-    unseen = raw_pages.join(seen_before, "capture_id", "anti")
+    unseen = raw_pages.join(settled, "capture_id", "anti")
     return sorted(row.round_ts for row in unseen.select("round_ts").distinct().collect())
 
 
@@ -170,15 +185,8 @@ def _in_rounds(rounds: Sequence[datetime], column: str = "round_ts") -> Column:
     return F.col(column).isin([time_literal(moment) for moment in rounds])
 
 
-def _last_offer_id(stored: Snapshot) -> int:
-    """The highest id given so far. Only the very first run has to scan the history for it."""
-    if LAST_OFFER_ID in stored.counters:
-        return stored.counters[LAST_OFFER_ID]
-    return catalog.highest_id(stored.read(PRICE_HISTORY))
-
-
 def _assign_ids(
-    judged: DataFrame, products: DataFrame, last_offer_id: int
+    judged: DataFrame, products: DataFrame, last_id: int
 ) -> tuple[DataFrame, DataFrame]:
     """The ids of new products, and all offers with their product's id and their own.
 
@@ -188,8 +196,8 @@ def _assign_ids(
     new_ids = catalog.new_product_ids(accepted, products)
     all_ids = catalog.product_keys(products, "slug").union(new_ids.select("new_id", "slug"))
     in_order = accepted.join(all_ids, "slug").orderBy("round_ts", "capture_id")
-    offers = numbered_as_sorted(pages.accepted_offers(in_order, "product_id"), "id")
-    return new_ids, offers.withColumn("id", F.col("id") + last_offer_id)
+    offers = pages.accepted_offers(in_order, "product_id")
+    return new_ids, numbered_as_sorted(offers, "id", after=last_id)
 
 
 def _totals(judged: DataFrame) -> dict[str, int]:

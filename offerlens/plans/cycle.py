@@ -12,7 +12,7 @@ from offerlens.operators import messages
 from offerlens.operators.catalog import product_keys
 from offerlens.operators.series import series_day
 from offerlens.plans.alerts import run_alerts
-from offerlens.plans.collector import collect
+from offerlens.plans.collector import collect, last_offer_id
 from offerlens.plans.models import run_models
 from offerlens.settings import DEFAULT_FOREST, DEFAULT_SITE, ForestSettings, Site
 from offerlens.sources.folder import TableSource
@@ -73,9 +73,10 @@ def cycle_report(before: Snapshot, after: Snapshot, name: str) -> DataFrame:
     products = product_keys(after.read(PRODUCTS), "category")
     for figures in (
         product_keys(before.read(PRODUCTS), F.lit(True).alias("was_stored")),
-        per_product(after.read_added(PRICE_HISTORY, before)).agg(count.alias("appended")),
         per_product(after.read(PRICE_HISTORY)).agg(
-            count.alias("offers"), (F.min(day) < F.max(day)).alias("trainable")
+            count.alias("offers"),
+            F.count_if(F.col("id") > last_offer_id(before)).alias("appended"),
+            (F.min(day) < F.max(day)).alias("trainable"),
         ),
         per_product(after.read(ANOMALIES)).agg(count.alias("anomalies")),
         per_product(after.read(SENT_ALERTS).where(F.col("cycle") == name)).agg(

@@ -70,19 +70,19 @@ def forest_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offer_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every offer's anomaly score; the most unusual 5% of each category are labelled -1."""
-    _, labelled = detector.train(_measured(spark, data_dir))
+    _, labelled = detector.train(features.training_offers(*_offers(spark, data_dir)))
     return labelled.select("history_id", "category", "discount_pct", "anomaly_score", "label")
 
 
 def category_anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category: offers scored, the threshold, offers flagged and those that are also cheap."""
-    _, labelled = detector.train(_measured(spark, data_dir))
+    _, labelled = detector.train(features.training_offers(*_offers(spark, data_dir)))
     return detector.category_summary(labelled)
 
 
 def approx_anomaly_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's score threshold from a sketch, with exact counts that show its error."""
-    _, scored = detector.fit_and_score(_measured(spark, data_dir))
+    _, scored = detector.fit_and_score(features.training_offers(*_offers(spark, data_dir)))
     return detector.sketched_thresholds(scored)
 
 
@@ -91,7 +91,8 @@ def score_latest_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     history, products = _offers(spark, data_dir)
     cutoff = market.last_collection(history) - timedelta(hours=24)
     is_new = (F.col("collected_at") > cutoff).eqNullSafe(True)
-    trained, _ = detector.train(features.measure_history(history.where(~is_new), products))
+    earlier = features.training_offers(history, products, "collected_at").where(~is_new)
+    trained, _ = detector.train(earlier.drop("collected_at"))
     with trial_warehouse(TableFolder(spark, data_dir)).change() as change:
         models.save_detector(change, trained)
     new_offers = features.measure_history(history.where(is_new), products)

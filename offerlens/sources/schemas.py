@@ -128,7 +128,9 @@ REFUSED_ROWS = Table(
     "refused_rows", dict(table_name="string", id="bigint", reason="string", row_json="string")
 )
 JUDGED_CAPTURES = Table(
-    "judged_captures", dict(capture_id="bigint", round_ts=TIME), period="date(round_ts)"
+    "judged_captures",
+    dict(capture_id="bigint", round_ts=TIME, verdict="string"),
+    period="date(round_ts)",
 )
 QUARANTINE = Table(
     "quarantine", dict(**PRODUCT_PAGES.columns, verdict="string"), period="date(round_ts)"
@@ -283,8 +285,24 @@ SEEN_LISTINGS = Table(
     ),
     period="date(round_ts)",
 )
-# The part of the quarantine that a late listing can still release.
+# The part of the quarantine that a late listing can still release, raw and as it was parsed.
 UNLISTED_PAGES = Table("unlisted_pages", QUARANTINE.columns, QUARANTINE.period)
+UNLISTED_CAPTURES = Table(
+    "unlisted_captures",
+    dict(
+        capture_id="bigint",
+        round_ts=TIME,
+        search_id="bigint",
+        url="string",
+        fetched="boolean",
+        slug="string",
+        title="string",
+        offers=f"array<struct<store_name: string, price: {MONEY}>>",
+        overflows="boolean",
+        **MARKET_STATS,
+    ),
+    period=QUARANTINE.period,
+)
 SIGHTINGS = Table(
     "sightings",
     dict(
@@ -352,3 +370,16 @@ ANOMALY_OUTBOX = Table(
         color="int",
     ),
 )
+
+# The tables that grow by a folder with every run or batch.
+APPENDED_TABLES = (
+    PRICE_HISTORY,
+    JUDGED_CAPTURES,
+    QUARANTINE,
+    OUTBOX,
+    SENT_ALERTS,
+    COLLECTED_OFFERS,
+    SEEN_LISTINGS,
+    SCORED_OFFERS,
+    ANOMALY_OUTBOX,
+)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from offerlens.operators import catalog, detector, features, listings, pages
 from offerlens.operators.parsing import parse_listings
+from offerlens.operators.relational import task_count
 from offerlens.plans.concurrency import side_by_side
 from offerlens.settings import DEFAULT_SITE, Site
 from offerlens.sources.schemas import (
@@ -21,10 +22,11 @@ from offerlens.sources.schemas import (
     SCORED_OFFERS,
     SEEN_LISTINGS,
     SIGHTINGS,
+    UNLISTED_CAPTURES,
     UNLISTED_PAGES,
 )
 from offerlens.sources.scratch import materialize
-from offerlens.sources.warehouse import Change, Warehouse, periods_of
+from offerlens.sources.warehouse import Change, Snapshot, Warehouse, periods_of
 from offerlens.streaming.sink import start_job
 
 
@@ -45,26 +47,25 @@ def collect_offers(
 
     def match(change: Change, batch: DataFrame) -> None:
         stored, days = change.base, periods_of(QUARANTINE, batch)
-        arrived = batch.where("page_no IS NULL").select(*PRODUCT_PAGES.columns)
-        candidates = stored.read(UNLISTED_PAGES, days).drop("verdict").unionByName(arrived)
-        unsettled = pages.read_captures(candidates, site).drop("cards")
-        for settled in (COLLECTED_OFFERS, QUARANTINE):
-            unsettled = unsettled.join(stored.read(settled, days), "capture_id", "anti")
+        new_listings = batch.where("page_no IS NOT NULL").repartition(task_count(batch))
+        new_pages = batch.where("page_no IS NULL").select(*PRODUCT_PAGES.columns)
         new_cards, captures = side_by_side(
             warehouse.spark,
-            lambda: materialize(parse_listings(batch.where("page_no IS NOT NULL")).drop("fetched")),
-            lambda: materialize(unsettled),
+            lambda: materialize(parse_listings(new_listings).drop("fetched")),
+            lambda: _undecided_captures(new_pages, stored, days, site),
         )
         change.append(SEEN_LISTINGS, new_cards, rebalance=True)
 
         cards = stored.read(SEEN_LISTINGS, days).unionByName(new_cards)
         links = listings.links_from_cards(searches, cards, cards, site)
         judged = materialize(pages.judge(captures, links))
+        is_waiting = F.col("verdict") == pages.UNLISTED
         change.append(COLLECTED_OFFERS, pages.accepted_offers(judged, "category"))
+        change.replace_periods(UNLISTED_CAPTURES, days, judged.where(is_waiting))
 
-        rejected = materialize(pages.rejected_pages(judged, candidates))
-        is_waiting = F.col("verdict") == pages.UNLISTED
-        change.append(QUARANTINE, rejected.where(~is_waiting))
+        raw_pages = stored.read(UNLISTED_PAGES, days).drop("verdict").unionByName(new_pages)
+        rejected = materialize(pages.rejected_pages(judged, raw_pages))
+        change.append(QUARANTINE, rejected.where(~is_waiting), rebalance=True)
         change.replace_periods(UNLISTED_PAGES, days, rejected.where(is_waiting))
 
     good_listings = listings.good_listings(listing_pages, site)
@@ -72,6 +73,16 @@ def collect_offers(
     return start_job(both, warehouse, COLLECTED_OFFERS.name, match, every)
 
 
+def _undecided_captures(
+    new_pages: DataFrame, stored: Snapshot, days: set[str], site: Site
+) -> DataFrame:
+    """The captures that wait on some days, and the new ones. No page is parsed again to wait."""
+    fresh = UNLISTED_CAPTURES.conform(pages.read_captures(new_pages, site))
+    for known in (COLLECTED_OFFERS, QUARANTINE, UNLISTED_CAPTURES):
+        fresh = fresh.join(stored.read(known, days), "capture_id", "anti")
+    return materialize(fresh).unionByName(stored.read(UNLISTED_CAPTURES, days))
+
+
 def maintain_catalog(
     product_pages: DataFrame,
     links: DataFrame,

@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from offerlens.operators import findings
 from offerlens.plans import alerts, collector, cycle, export, loading, models, series
 from offerlens.queries import alerts as alert_queries
 from offerlens.queries import alerts_sql
@@ -130,6 +131,45 @@ def test_a_late_page_of_a_committed_round_is_collected(spark, warehouse, tmp_pat
     assert {row.category for row in warehouse.read(PRODUCTS).collect()} == {"novas"}
 
 
+def test_a_page_whose_listing_came_late_can_be_retried(spark, warehouse, tmp_path):
+    rows = {CATEGORY_SEARCHES: [SEARCH], PRODUCT_PAGES: [page(n, 1, s) for n, s in enumerate("abc")]}
+
+    def run(name, *listings, **options):
+        folder = write_folder(tmp_path / name, rows | {LISTING_PAGES: listings})
+        harvest = collector.collect(TableFolder(spark, folder), warehouse, **options)
+        return harvest.offers_saved, harvest.pages_rejected
+
+    assert run("early", listing(1, 1, "a")) == (2, 2)
+    assert run("late", listing(2, 1, "b"), retry_unlisted=True) == (2, 0)
+    assert run("late", listing(2, 1, "b"), retry_unlisted=True) == (0, 0)
+    assert [row.id for row in warehouse.read(PRICE_HISTORY).orderBy("id").collect()] == [1, 2, 3, 4]
+
+
+def test_a_new_product_keeps_its_first_page_across_commits(spark, warehouse, tmp_path):
+    rows = {
+        CATEGORY_SEARCHES: [SEARCH, dict(SEARCH, search_id=2, category="outras")],
+        LISTING_PAGES: [listing(1, 1, "a"), listing(2, 2, "a", search_id=2)],
+        PRODUCT_PAGES: [page(1, 1, "a", "Antigo"), page(2, 2, "a", "Novo", search_id=2)],
+    }
+    inputs = TableFolder(spark, write_folder(tmp_path / "in", rows))
+    first, last = collector.collect(inputs, warehouse, round_by_round=True).rounds
+    found = warehouse.read(PRODUCTS).select("title", "category", "created_at", "updated_at")
+    assert found.collect() == [("Novo", "novas", first, last)]
+
+
+@pytest.mark.parametrize(("remember_sent", "notified"), [(False, []), (True, [1, 3])])
+def test_offers_found_again_can_stay_notified(warehouse, tmp_path, remember_sent, notified):
+    history = [offer(1, 1, 70), offer(2, 1, 60), offer(3, 1, 70, store_name=None), offer(4, 1, 95)]
+    old = [anomaly(n, 1, -30.0, notified=True, store_name=s) for n, s in enumerate(("Loja", None))]
+    rows = {PRODUCTS: [product(1)], PRICE_HISTORY: history}
+    stored(warehouse, tmp_path / "in", rows | {ANOMALIES: [*old, anomaly(9, 1, -40.0, price=60)]})
+    with warehouse.change() as change:
+        cheap = findings.cheap_offers(change.base.read(PRICE_HISTORY))
+        assert models.replace_anomalies(change, cheap, remember_sent)
+    flags = dict(warehouse.read(ANOMALIES).select("id", "notified").collect())
+    assert flags == {number: number in notified for number in (1, 2, 3)}
+
+
 def test_an_empty_history_leaves_the_warehouse_alone(warehouse):
     assert models.run_models(warehouse) is None
     assert warehouse.snapshot().version == 0

@@ -78,7 +78,10 @@ def test_an_absurdly_long_character_code_does_not_raise():
     assert product_facts("<h1>a&#" + "9" * 5000 + ";b</h1>")["heading"].startswith("a")
 
 
-@pytest.mark.parametrize("piece", ["<a ", "<a b='", "<!--", "<script>", "<b></i>", "<a b= "])
+@pytest.mark.parametrize(
+    "piece",
+    ["<a ", "<a b='", "<!--", "<script>", "<style></style ", "<b></i>", "<a b= ", "<p class=Hero>"],
+)
 def test_broken_markup_takes_linear_time(piece):
     started = time.perf_counter()
     product_facts(piece * 100_000)

@@ -1,15 +1,10 @@
-"""Single reports agree with the batch answers, and the command line reaches the jobs."""
-
-import json
-import shutil
+"""Single reports agree with the batch answers."""
 
 import pytest
 
-from offerlens import cli
 from offerlens.plans import questions
 from offerlens.queries import forecasts_sql, reports_sql
 from offerlens.sources.folder import TableFolder
-from offerlens.sources.warehouse import Warehouse
 from tests.tables import assert_same_rows, dicts, duck, pick
 
 
@@ -26,7 +21,9 @@ def answered(data_dir, answers_sql, order):
         yield asked[request_id], [row for row in rows if row["request_id"] == request_id]
 
 
-def test_products(folder):
+@pytest.mark.parametrize("shallow_offset", [0, questions.SHALLOW_OFFSET])
+def test_products(folder, monkeypatch, shallow_offset):
+    monkeypatch.setattr(questions, "SHALLOW_OFFSET", shallow_offset)
     for asked, rows in answered(folder.path, reports_sql.PRODUCT_LIST_ANSWERS, "place"):
         found = questions.products(folder, asked["category"], asked["size"], asked["skipped"])
         assert [row.slug for row in found.collect()] == [row["slug"] for row in rows]
@@ -61,30 +58,3 @@ def test_an_unknown_product_gives_no_rows(folder, name):
 def test_arguments_out_of_bounds_are_refused(folder):
     with pytest.raises(ValueError, match="between 1 and 365"):
         questions.predict(folder, "p1", days=366)
-
-
-def test_a_day_at_the_command_line(spark, tiny_dir, tmp_path, capsys, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
-    root, inbox = str(tmp_path / "warehouse"), tmp_path / "inbox"
-    for name in ("price_history", "anomalies", "listing_pages", "product_pages"):
-        (inbox / name).mkdir(parents=True)
-        shutil.copy(f"{tiny_dir}/{name}.parquet", inbox / name)
-
-    def run(command):
-        cli.main([root, *command.format(inputs=tiny_dir, inbox=inbox).split()])
-        return [json.loads(line) for line in capsys.readouterr().out.splitlines()]
-
-    loaded = {row["table_name"]: row["loaded_rows"] for row in run("load --inputs {inputs}")}
-    report = run("run-cycle --inputs {inputs} --name noon")
-    appended = sum(row["appended_offers"] for row in report)
-    assert run("stats")[0]["offer_count"] == loaded["price_history"] + appended
-    slug = run("products --limit 1")[0]["slug"]
-    assert run(f"compare {slug}")[0]["store_count"] > 0
-    assert len(run("anomalies --limit 3")) == 3
-    assert run("summary --inputs {inputs} --now 2025-07-03T09:00")[0]["offers_24h"] > 0
-    for command in ("forecast", "export-history", "stream-offers deal-board --inbox {inbox}"):
-        run(command)
-    for job in ("alerts", "collect", "catalog", "scores"):
-        run(f"stream-{job} --inbox {{inbox}} --inputs {{inputs}}")
-    written = {"forecasts", "history_export", "deal_board", "anomaly_outbox", "collected_offers"}
-    assert written | {"sightings", "scored_offers"} <= set(Warehouse(spark, root).snapshot().parts)

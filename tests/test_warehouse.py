@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from offerlens.plans.upkeep import compact
 from offerlens.sources.schemas import ANOMALIES, PRICE_HISTORY, PRODUCTS
-from offerlens.sources.scratch import checkpoint_root
+from offerlens.sources.scratch import checkpoint_root, materialize, write_scratch
 from offerlens.sources.warehouse import ConflictingChange, periods_of
 from tests.tables import Stop, anomaly, frame, offer, product
 
@@ -85,6 +86,41 @@ def test_periods_are_read_and_replaced_alone(spark, warehouse):
     assert ids(second.result.read_added(PRICE_HISTORY, first.result)) == [4]
 
 
+def test_the_newest_commit_is_found_at_every_length(warehouse):
+    for version in range(1, 20):
+        with warehouse.change() as change:
+            change.begin(f"step {version}")
+        assert warehouse.snapshot().version == version
+
+
+def test_compaction_keeps_all_rows_and_leaves_tidy_periods_alone(spark, warehouse):
+    undated = dict(collected_at=None)
+    loads = [
+        [offer(1, 1, 9, hours_ago=48), offer(2, 1, 9), offer(3, 1, 9, **undated)],
+        [offer(4, 1, 9), offer(5, 1, 9, **undated)],
+    ]
+    for number, rows in enumerate(loads):
+        with warehouse.change() as change:
+            change.append(PRICE_HISTORY, frame(spark, PRICE_HISTORY, rows))
+            change.append(PRODUCTS, products(spark, number))
+    for table in (PRICE_HISTORY, PRODUCTS, ANOMALIES) * 2:
+        compact(warehouse, table)
+    after = warehouse.snapshot()
+    assert after.version == 4
+    assert (ids(after.read(PRICE_HISTORY)), ids(after.read(PRODUCTS))) == ([1, 2, 3, 4, 5], [0, 1])
+    assert ids(after.read_added(PRICE_HISTORY, change.result)) == [2, 3, 4, 5]
+    assert [len(after.parts[table.name]) for table in (PRICE_HISTORY, PRODUCTS)] == [3, 1]
+
+
+@pytest.mark.parametrize("keep", [materialize, write_scratch])
+def test_intermediate_results_lie_in_the_shared_folder(spark, keep):
+    shared = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(shared.iterdir())
+    kept = keep(spark.range(5))
+    assert set(shared.iterdir()) - before
+    assert ids(kept) == [0, 1, 2, 3, 4]
+
+
 def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
     named = spark.conf.get("spark.checkpoint.dir", "")
     assert Path(named).name in checkpoint_root(spark)
