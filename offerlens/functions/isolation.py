@@ -15,7 +15,7 @@ LEAF = -1
 
 # So many trees and rows are scored at once, which keeps tables and work arrays in the CPU cache.
 _TREES_PER_GROVE = 25
-_ROWS_PER_BLOCK = 1024
+_ROWS_PER_BLOCK = 512
 
 
 class Nodes(NamedTuple):

@@ -36,6 +36,7 @@ _PRECISION = np.repeat(
 )
 _MAX_STEPS = 2000
 _TOLERANCE = 1e-6
+_ROUNDING_ERROR = 1e-11
 
 
 class Series(NamedTuple):
@@ -58,26 +59,30 @@ def fit_curves(batch: Sequence[Series]) -> list[dict[str, object]]:
 
 
 def _fit_together(batch: Sequence[Series]) -> list[dict[str, object]]:
-    starts, products = zip(*map(_cross_products, batch))
-    day_counts = np.array([len(series.days) for series in batch], float)
-    weights, variances = _posterior_modes(np.stack(products), day_counts)
+    starts, sums = zip(*map(_cross_sums, batch))
+    search = _Search(np.stack(sums), np.array([len(series.days) for series in batch], float))
+    search.run()
     return [
         {
             "y_scale": float(series.prices.max()),
-            "intercept": found[0],
-            "slope": found[1],
-            "slope_changes": list(zip(start_times.tolist(), found[_CHANGES])),
-            "weekly": found[_WEEKLY] if len(series.days) >= MIN_DAYS_FOR_WEEKLY else [],
+            "intercept": weights[0],
+            "slope": weights[1],
+            "slope_changes": list(zip(start_times.tolist(), weights[_CHANGES])),
+            "weekly": weights[_WEEKLY] if len(series.days) >= MIN_DAYS_FOR_WEEKLY else [],
             "noise": max(MIN_NOISE, variance**0.5),
         }
-        for series, start_times, found, variance in zip(
-            batch, starts, weights.tolist(), variances.tolist()
+        for series, start_times, weights, variance in zip(
+            batch, starts, search.weights.tolist(), search.variances.tolist()
         )
     ]
 
 
-def _cross_products(series: Series) -> tuple[np.ndarray, np.ndarray]:
-    """When the slope may change, and the sums of products among the regressors and the price."""
+def _cross_sums(series: Series) -> tuple[np.ndarray, np.ndarray]:
+    """When the slope may change, and the sums of products among the regressors and the price.
+
+    Changes start at evenly spaced observations within the first four fifths. The price comes
+    last, and regressors that a short series does not have are all zero.
+    """
     days, prices = series
     if not np.isfinite(prices).all():
         raise ValueError("a price is not a finite number")
@@ -94,59 +99,73 @@ def _cross_products(series: Series) -> tuple[np.ndarray, np.ndarray]:
     return starts, columns.T @ columns
 
 
-def _posterior_modes(products: np.ndarray, day_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and noise variance of every series, starting from a straight line."""
-    weights = np.zeros((len(products), _CHANGES.stop))
-    signs = np.zeros_like(weights)
-    variances = np.ones(len(products))
-    moving = np.arange(len(products))
-    for _ in range(_MAX_STEPS):
-        weights[moving], signs[moving], blocked = _move_weights(
-            products[moving], weights[moving], signs[moving], variances[moving]
-        )
-        arrived = moving[~blocked]
-        variance, sign = _revise(
-            products[arrived], weights[arrived], signs[arrived], day_counts[arrived]
-        )
-        restless = np.abs(variance / variances[arrived] - 1) > _TOLERANCE
-        restless |= (sign != signs[arrived]).any(axis=1)
-        variances[arrived], signs[arrived] = variance, sign
-        moving = np.concatenate([moving[blocked], arrived[restless]])
-        if not len(moving):
-            return weights, variances
-    raise ArithmeticError("the fit does not settle")
-
-
-def _move_weights(
-    products: np.ndarray, weights: np.ndarray, signs: np.ndarray, variances: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Head for the best weights with these signs; stop where a slope change would cross zero."""
-    free = (signs != 0) | (_PRECISION > 0)
-    system = products[:, :-1, :-1] * (free[:, :, None] & free[:, None, :])
-    diagonal = np.arange(free.shape[1])
-    system[:, diagonal, diagonal] += variances[:, None] * _PRECISION + ~free
-    pull = (products[:, -1, :-1] - variances[:, None] * signs / SLOPE_CHANGE_SCALE) * free
-    goal = np.linalg.solve(system, pull[:, :, None])[:, :, 0]
-
-    crosses = goal * signs < 0
-    reach = np.divide(weights, weights - goal, out=np.ones_like(goal), where=crosses)
-    stride = reach.min(axis=1, keepdims=True)
-    dropped = crosses & (reach == stride)
-    moved = np.where(dropped, 0.0, weights + stride * (goal - weights))
-    return moved, np.where(dropped, 0.0, signs), crosses.any(axis=1)
-
-
-def _revise(
-    products: np.ndarray, weights: np.ndarray, signs: np.ndarray, day_counts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The best noise variance for these weights, and the signs with one more useful change."""
-    with_residual = products[:, -1] - (products[:, :, :-1] * weights[:, None, :]).sum(axis=2)
-    pull = with_residual[:, :-1]
-    squares = np.maximum(0.0, with_residual[:, -1] - (pull * weights).sum(axis=1))
-    root = np.sqrt(day_counts**2 + 4 * squares / NOISE_DEVIATION**2)
-    variances = np.maximum(MIN_NOISE**2, 2 * squares / (day_counts + root))
-
-    idle_pull = np.abs(pull) * ((signs == 0) & (_PRECISION == 0))
-    strongest = np.arange(pull.shape[1]) == idle_pull.argmax(axis=1)[:, None]
-    useful = idle_pull > (1 + _TOLERANCE) * variances[:, None] / SLOPE_CHANGE_SCALE + 1e-11
-    return variances, np.where(strongest & useful, np.sign(pull), signs)
+class _Search:
+    """The way of several series from a straight line to their posterior modes, one per array row.
+
+    A slope change is *active* while it has a sign; the others are held at zero.
+    """
+
+    def __init__(self, sums: np.ndarray, day_counts: np.ndarray) -> None:
+        self._sums = sums
+        self._day_counts = day_counts
+        self._signs = np.zeros((len(sums), _CHANGES.stop))
+        self.weights = np.zeros_like(self._signs)
+        self.variances = np.ones(len(sums))
+
+    def run(self) -> None:
+        """Take steps until every series has settled."""
+        moving = np.arange(len(self.weights))
+        for _ in range(_MAX_STEPS):
+            blocked = self._move_weights(moving)
+            arrived = moving[~blocked]
+            moving = np.concatenate([moving[blocked], arrived[self._revise(arrived)]])
+            if not len(moving):
+                return
+        raise ArithmeticError("the fit does not settle")
+
+    def _best_weights(self, rows: np.ndarray) -> np.ndarray:
+        """The weights that are best if the signs hold. Systems of one size are solved together."""
+        signs, variances = self._signs[rows], self.variances[rows, None]
+        targets = self._sums[rows, -1, :-1] - variances * signs / SLOPE_CHANGE_SCALE
+        is_free = (signs != 0) | (_PRECISION > 0)
+        sizes = is_free.sum(axis=1)
+        best = np.zeros_like(signs)
+        for size in np.unique(sizes):
+            members, free = np.nonzero(is_free & (sizes == size)[:, None])
+            members, free = members.reshape(-1, size), free.reshape(-1, size)
+            systems = self._sums[rows[members][:, :, None], free[:, :, None], free[:, None, :]]
+            diagonal = np.arange(size)
+            systems[:, diagonal, diagonal] += variances[members, 0] * _PRECISION[free]
+            best[members, free] = np.linalg.solve(systems, targets[members, free, None])[:, :, 0]
+        return best
+
+    def _move_weights(self, rows: np.ndarray) -> np.ndarray:
+        """Head for the best weights; tell which series stop early, as a change reaches zero."""
+        weights, signs, goal = self.weights[rows], self._signs[rows], self._best_weights(rows)
+        crosses = goal * signs < 0
+        reach = np.divide(weights, weights - goal, out=np.ones_like(goal), where=crosses)
+        stride = reach.min(axis=1, keepdims=True)
+        dropped = crosses & (reach == stride)
+        self.weights[rows] = np.where(dropped, 0.0, weights + stride * (goal - weights))
+        self._signs[rows] = np.where(dropped, 0.0, signs)
+        return crosses.any(axis=1)
+
+    def _revise(self, rows: np.ndarray) -> np.ndarray:
+        """Refit the noise and activate the most useful change; tell which series that altered."""
+        sums, weights, signs = self._sums[rows], self.weights[rows], self._signs[rows]
+        with_residual = sums[:, -1] - np.einsum("sij,sj->si", sums[:, :, :-1], weights)
+        pull = with_residual[:, :-1]
+        squares = np.maximum(0.0, with_residual[:, -1] - (pull * weights).sum(axis=1))
+        days = self._day_counts[rows]
+        root = np.sqrt(days**2 + 4 * squares / NOISE_DEVIATION**2)
+        variances = np.maximum(MIN_NOISE**2, 2 * squares / (days + root))
+
+        idle_pull = np.abs(pull) * ((signs == 0) & (_PRECISION == 0))
+        strongest = np.arange(pull.shape[1]) == idle_pull.argmax(axis=1)[:, None]
+        prior_pull = (1 + _TOLERANCE) * variances[:, None] / SLOPE_CHANGE_SCALE + _ROUNDING_ERROR
+        activated = strongest & (idle_pull > prior_pull)
+
+        noise_moved = np.abs(variances / self.variances[rows] - 1) > _TOLERANCE
+        self.variances[rows] = variances
+        self._signs[rows] = np.where(activated, np.sign(pull), signs)
+        return noise_moved | activated.any(axis=1)

@@ -25,7 +25,7 @@ LONGEST_HORIZON = 365
 FORECAST_DAYS = 90
 
 _WEEKLY_WEIGHTS = WEEKDAY_WAVES.shape[1]
-_SERIES_PER_SOLVE = 512
+_SERIES_PER_SOLVE = 1024
 _FITTED = pa.schema(
     [
         ("y_scale", pa.float64()),

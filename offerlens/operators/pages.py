@@ -63,10 +63,11 @@ def _read_card(raw: Column) -> Column:
 
 
 def _priced_card(card: Column) -> Column:
-    price = card["amount"].try_cast(MONEY)
+    has_amount = card["amount"] != ""
+    price = F.when(has_amount, card["amount"].try_cast(MONEY))
     state = (
-        F.when(price > 0, "ok")
-        .when(card["amount"] == "", "no_price")
+        F.when(~has_amount, "no_price")
+        .when(price > 0, "ok")
         .when(price.isNull(), "too_large")
         .otherwise("zero")
     )

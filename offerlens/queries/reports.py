@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.operators import market, overview, requests
-from offerlens.operators.catalog import with_product
+from offerlens.operators.catalog import product_keys
 from offerlens.sources.folder import read_tables
 from offerlens.sources.schemas import (
     ANOMALIES,
@@ -30,9 +30,8 @@ def current_market_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_current_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's cheapest offer of its last visit, and whether it is over 3% under the mean."""
     history, products = read_tables(spark, data_dir, PRICE_HISTORY, PRODUCTS)
-    return with_product(market.best_offers(history), products, "slug", "category").selectExpr(
-        "product_id", "slug", "category", "* EXCEPT (product_id, slug, category)"
-    )
+    named = product_keys(products, "slug", "category")
+    return named.join(market.best_offers(history), "product_id")
 
 
 def store_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +96,9 @@ def product_price_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comparison_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store comparison of each requested product."""
-    return requests.comparisons(*read_tables(spark, data_dir, API_REQUESTS, PRICE_HISTORY, PRODUCTS))
+    return requests.comparisons(
+        *read_tables(spark, data_dir, API_REQUESTS, PRICE_HISTORY, PRODUCTS)
+    )
 
 
 def anomaly_list_answers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,12 +20,14 @@ class Table:
     """A table's name and column types.
 
     ``period`` is a date-valued SQL expression. The warehouse keeps the rows of each period in
-    folders of their own, so that jobs can read and rewrite recent data alone.
+    folders of their own, so that jobs can read and rewrite recent data alone. Files carry a Bloom
+    filter on the ``lookup_key``, so that a search for one value skips most of them.
     """
 
     name: str
     columns: Mapping[str, str]
     period: str | None = None
+    lookup_key: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -93,6 +95,7 @@ PRODUCTS = Table(
         created_at=TIME,
         updated_at=TIME,
     ),
+    lookup_key="slug",
 )
 PRICE_HISTORY = Table(
     "price_history",
@@ -105,6 +108,7 @@ PRICE_HISTORY = Table(
         collected_at=TIME,
     ),
     period="date(collected_at)",
+    lookup_key="product_id",
 )
 ANOMALIES = Table(
     "anomalies",

@@ -30,6 +30,8 @@ from offerlens.sources.scratch import scratch_folder
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
 PARALLEL_WRITES = 4
 
+_BLOOM_FILTER = "parquet.bloom.filter.enabled"
+
 
 class ConflictingChange(RuntimeError):
     """Another job committed the same table or step while this change was being written."""
@@ -151,13 +153,14 @@ class Change:
 
     def _write(self, table: Table, rows: DataFrame, rebalance: bool) -> list[Part]:
         folder, rows = self.new_folder(table), table.conform(rows)
+        options = {f"{_BLOOM_FILTER}#{table.lookup_key}": True} if table.lookup_key else {}
         if table.period is None:
-            rows.write.parquet(folder)
+            rows.write.options(**options).parquet(folder)
             return [Part(folder)]
         rows = rows.withColumn("period", F.expr(table.period))
         if rebalance:
             rows = rows.hint("rebalance", "period")
-        rows.write.parquet(folder, partitionBy="period")
+        rows.write.options(**options).parquet(folder, partitionBy="period")
         return [
             Part(f"{folder}/{name}", name.removeprefix("period="))
             for name in Files(self.base.spark, folder).names(folder)
