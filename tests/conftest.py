@@ -17,6 +17,9 @@ from tests.tables import write_folder
 def spark(tmp_path_factory):
     conf = {
         "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # A zone with an odd offset and daylight saving: no result may depend on it.

@@ -28,7 +28,8 @@ def best_single_gain(days, prices, curve):
     """The most that the log posterior gains when one fitted number is moved."""
     design, changes = regressors(days, curve), len(curve["slope_changes"])
     deltas = [delta for _, delta in curve["slope_changes"]]
-    fitted = np.array([curve["intercept"], curve["slope"], *deltas, *curve["weekly"], curve["noise"]])
+    line = [curve["intercept"], curve["slope"]]
+    fitted = np.array([*line, *deltas, *curve["weekly"], curve["noise"]])
 
     def log_posterior(numbers):
         weights, noise = numbers[:, :-1], np.maximum(numbers[:, -1], 1e-4)
@@ -190,8 +191,8 @@ def test_held_out_days_are_forecast_about_as_well_as_by_the_last_price(spark, sa
     result = forecasts.forecast_backtest(spark, sample_dir)
     assert_same_rows(result.select(result.columns[:5]), duck(sample_dir, held_out))
     rows = result.where("train_days >= 30").toPandas()
-    errors = [((rows[name] - rows.actual).abs() / rows.actual).median() for name in ("yhat", "naive")]
-    assert errors[0] <= 1.2 * errors[1]
+    errors = {name: (rows[name] / rows.actual - 1).abs().median() for name in ("yhat", "naive")}
+    assert errors["yhat"] <= 1.2 * errors["naive"]
     assert 0.55 <= rows.actual.between(rows.yhat_lower, rows.yhat_upper).mean() <= 0.95
 
 

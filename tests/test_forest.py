@@ -141,7 +141,8 @@ def test_scores_rank_like_an_independent_forest(sample_features, sample_scores):
 
 
 def test_five_percent_are_flagged_and_summarised(spark, sample_dir, sample_scores):
-    summary = {r["category"]: r for r in dicts(anomalies.category_anomaly_summary(spark, sample_dir))}
+    reports = dicts(anomalies.category_anomaly_summary(spark, sample_dir))
+    summary = {report["category"]: report for report in reports}
     for category, rows in sample_scores.groupby("category"):
         flagged, cheap, report = rows.label == -1, rows.discount_pct < -10, summary.pop(category)
         if len(rows) >= 5:
@@ -175,7 +176,8 @@ def test_the_model_job_stores_flagged_cheap_offers(spark, sample_dir, sample_sco
 def test_sketched_thresholds_are_within_a_thousandth(spark, data_dir):
     sizes = Counter(row["category"] for row in duck(data_dir, anomalies_sql.OFFER_FEATURES))
     found = dicts(anomalies.approx_anomaly_thresholds(spark, data_dir))
-    assert {r["category"]: r["row_count"] for r in found} == {c: n for c, n in sizes.items() if n >= 5}
+    modelled = {category: size for category, size in sizes.items() if size >= 5}
+    assert {row["category"]: row["row_count"] for row in found} == modelled
     for row in found:
         assert -1 < row["threshold"] < 0
         assert row["rows_below"] <= 0.051 * row["row_count"] + 1

@@ -27,7 +27,8 @@ def test_the_awkward_pages_earn_every_verdict(awkward_dir):
 
 
 def test_listing_links(spark, data_dir):
-    assert_same_rows(collection.listing_links(spark, data_dir), list(brute.links(data_dir).values()))
+    expected = list(brute.links(data_dir).values())
+    assert_same_rows(collection.listing_links(spark, data_dir), expected)
 
 
 def test_product_page_fields(spark, data_dir):
@@ -155,8 +156,8 @@ def test_collect_product_catalog(spark, data_dir):
     expected = brute.catalog(data_dir)
     merged = dicts(collection.collect_product_catalog(spark, data_dir))
     assert len({row["id"] for row in merged} - {None}) == len(merged)
-    without_new_ids = [row | {"id": None} if row["outcome"] == "inserted" else row for row in merged]
-    assert_same_rows(without_new_ids, list(expected.values()))
+    new_ids_aside = [row | {"id": None} if row["outcome"] == "inserted" else row for row in merged]
+    assert_same_rows(new_ids_aside, list(expected.values()))
 
 
 def test_collect_price_history(spark, data_dir):

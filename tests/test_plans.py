@@ -72,7 +72,8 @@ def test_pages_are_parsed_once_and_priced_only_on_demand(spark, tiny_dir, plan_o
 
 
 def test_forecasts_need_no_python(spark, tiny_dir, plan_of):
-    assert not re.search("Arrow|Pandas|Python", plan_of(forecasts.forecast_intervals(spark, tiny_dir)))
+    plan = plan_of(forecasts.forecast_intervals(spark, tiny_dir))
+    assert not re.search("Arrow|Pandas|Python", plan)
 
 
 def test_single_reports_push_their_filter_and_their_limit_down(spark, tiny_dir, plan_of):

@@ -81,7 +81,8 @@ def test_a_batch_that_is_repeated_after_a_crash_counts_once(warehouse, inbox, af
     with pytest.raises(StreamingQueryException):
         offers.maintain_daily_series(arriving.stream, doomed).awaitTermination()
     offers.maintain_daily_series(arriving.stream, warehouse).awaitTermination()
-    assert values(series.read_series(warehouse.snapshot()), "y", "offer_rows") == [(100, 1), (75, 2)]
+    days = series.read_series(warehouse.snapshot())
+    assert values(days, "y", "offer_rows") == [(100, 1), (75, 2)]
 
 
 def test_an_empty_batch_commits_nothing(warehouse, inbox):
