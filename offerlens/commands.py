@@ -151,6 +151,19 @@ def stream_alerts(warehouse: Warehouse, inbox: str, inputs: str, every: str | No
     anomalies.announce_once(arriving, channels, warehouse, every).awaitTermination()
 
 
+def stream_history(
+    warehouse: Warehouse,
+    inbox: str,
+    inputs: str,
+    site: Site = DEFAULT_SITE,
+    every: str | None = None,
+) -> None:
+    """Collect arriving product pages into the catalog and the price history."""
+    arriving = _arrivals(warehouse, inbox, schemas.PRODUCT_PAGES)
+    captures = TableFolder(warehouse.spark, inputs)
+    pages.collect_history(arriving, captures, warehouse, site, every).awaitTermination()
+
+
 def stream_collect(
     warehouse: Warehouse,
     inbox: str,
@@ -208,6 +221,7 @@ JOBS = (
     export_anomalies,
     stream_offers,
     stream_alerts,
+    stream_history,
     stream_collect,
     stream_catalog,
     stream_scores,

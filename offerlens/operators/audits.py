@@ -33,7 +33,7 @@ def integrity_audit(products: DataFrame, history: DataFrame, anomalies: DataFram
         F.isnull("collected_at").alias("no_time"),
         (F.zeroifnull("avg_price") <= 0).alias("no_mean"),
     )
-    candidates = prefilter(history, anomalies.select("product_id", "price").distinct())
+    candidates = prefilter(history, anomalies.select("product_id", "price"))
     stored_offers = candidates.select(offer_key(), F.lit(True).alias("stored")).distinct()
     findings = [
         _findings(

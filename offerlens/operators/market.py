@@ -118,10 +118,8 @@ def store_scorecard(history: DataFrame, products: DataFrame, anomalies: DataFram
 def anomalies_still_on_offer(anomalies: DataFrame, history: DataFrame) -> DataFrame:
     """Each anomaly against its store's newest dated price: unknown, stale, raised or available."""
     priced = anomalies.where("product_id IS NOT NULL AND price IS NOT NULL")
-    pair = F.xxhash64(*PER_STORE).alias("pair")
-    dated = history.where("collected_at IS NOT NULL").select("*", pair)
     latest = newest_offers(
-        prefilter(dated, priced.select(pair).distinct()),
+        prefilter(history.where("collected_at IS NOT NULL"), priced.select(PER_STORE)),
         PER_STORE,
         F.col("price").alias("latest_price"),
         F.col("collected_at").alias("latest_at"),

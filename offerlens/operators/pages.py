@@ -9,7 +9,7 @@ from offerlens.functions.money import first_amount, fixed_point
 from offerlens.functions.text import null_if_empty, trimmed
 from offerlens.operators.listings import LINK_KEY, is_organic
 from offerlens.operators.parsing import parse_listings, parse_products
-from offerlens.operators.relational import broadcast_if_few, spread
+from offerlens.operators.relational import prefilter, spread
 from offerlens.settings import DEFAULT_SITE, Site
 from offerlens.sources.schemas import MARKET_STATS, MONEY, MONEY_SUM, TEXT_LIMITS
 
@@ -151,7 +151,8 @@ def rejected_pages(judged: DataFrame, product_pages: DataFrame) -> DataFrame:
     The HTML is read again here instead of being carried through the shuffles that judge it.
     """
     rejected = judged.where(~is_accepted()).select("capture_id", "verdict")
-    return product_pages.join(broadcast_if_few(rejected), "capture_id").distinct()
+    suspects = prefilter(product_pages, rejected.select("capture_id"))
+    return suspects.dropDuplicates(["capture_id"]).join(rejected, "capture_id")
 
 
 def round_totals(links: DataFrame, judged: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from offerlens.sources.scratch import materialize
 
 # Up to this many narrow rows, a few tens of megabytes, are sent to every executor.
 BROADCAST_ROWS = 500_000
+# 64 million bits: with ten million keys, six in seven other rows are still dropped.
+FILTER_WORDS = 1_000_000
 SALTS = 64
 
 
@@ -38,16 +40,19 @@ def broadcast_counted(rows: DataFrame, count: int, limit: int = BROADCAST_ROWS)
     return F.broadcast(rows) if count <= limit else rows
 
 
-def prefilter(rows: DataFrame, keys: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Drop the rows that match none of ``keys`` during the scan, if the keys are few.
+def prefilter(rows: DataFrame, keys: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
+    """Drop, during the scan, most of the rows that match none of ``keys``; null matches null.
 
-    With many keys all rows stay, since shuffling them would cost more than it saves. This is only
-    a shortcut ahead of an aggregation whose result is matched with the keys anyway.
+    Each key sets one bit in a Bloom filter of at most so many 64-bit ``words``, so the broadcast is
+    bounded however many keys there are. Some rows without a match pass, more as the filter fills:
+    what is made of the result must still be joined to the keys.
     """
-    keys = materialize(keys)
-    if (count := keys.count()) > limit:
-        return rows
-    return rows.join(broadcast_counted(keys, count, limit), keys.columns, "semi")
+    digest = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(digest, 6), words)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(digest, 64).cast("int"))
+    masks = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_mask"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_mask")) != 0)
+    return rows.join(F.broadcast(masks), is_set, "semi")
 
 
 def task_count(rows: DataFrame) -> int:

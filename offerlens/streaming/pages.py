@@ -5,6 +5,8 @@ Where a job takes ``links``, every batch reads them, so they should be stored or
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,10 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 from offerlens.operators import catalog, detector, features, listings, pages
 from offerlens.operators.parsing import parse_listings
 from offerlens.operators.relational import task_count
+from offerlens.plans.collector import gather
 from offerlens.plans.concurrency import side_by_side
 from offerlens.settings import DEFAULT_SITE, Site
+from offerlens.sources.folder import TableSource
 from offerlens.sources.schemas import (
     COLLECTED_OFFERS,
+    PRICE_HISTORY,
     PRODUCT_PAGES,
     PRODUCTS,
     QUARANTINE,
@@ -24,12 +29,45 @@ from offerlens.sources.schemas import (
     SIGHTINGS,
     UNLISTED_CAPTURES,
     UNLISTED_PAGES,
+    Table,
 )
 from offerlens.sources.scratch import materialize
 from offerlens.sources.warehouse import Change, Snapshot, Warehouse, periods_of
 from offerlens.streaming.sink import start_job
 
 
+@dataclass(frozen=True)
+class _InputsOfBatch:
+    """The collector's inputs, with one batch in place of all product pages."""
+
+    inputs: TableSource
+    batch: DataFrame
+
+    def read(self, table: Table) -> DataFrame:
+        return self.batch if table is PRODUCT_PAGES else self.inputs.read(table)
+
+
+def collect_history(
+    product_pages: DataFrame,
+    inputs: TableSource,
+    warehouse: Warehouse,
+    site: Site = DEFAULT_SITE,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Run the whole collector on each batch, so that models and reports see pages as they come.
+
+    Searches and listings are read from ``inputs`` anew for every batch. That suits a crawler that
+    delivers a listing before the pages it leads to; for any order, see :func:`collect_offers`.
+    """
+
+    def store(change: Change, batch: DataFrame) -> None:
+        harvest = gather(_InputsOfBatch(inputs, batch), change.base, site)
+        if harvest.rounds:
+            harvest.write(change, harvest.rounds)
+
+    return start_job(product_pages, warehouse, PRICE_HISTORY.name, store, every)
+
+
 def collect_offers(
     listing_pages: DataFrame,
     product_pages: DataFrame,

@@ -131,6 +131,26 @@ def test_trees_split_exactly_their_samples(spark, request, name):
     assert samples and not nodes
 
 
+def test_awkward_offers_score_as_a_walk_down_the_stored_trees(spark, awkward_dir):
+    nodes = {row[:3]: row[3:] for row in anomalies.forest_trees(spark, awkward_dir).collect()}
+    standard_name = dict(zip(FEATURES, features.STANDARD_NAMES))
+
+    def walk(row, tree_no, path=""):
+        sample_rows, feature, threshold = nodes[row["category"], tree_no, path]
+        if feature is None:
+            return len(path) + usual_depth(sample_rows)
+        return walk(row, tree_no, path + ("L" if row[standard_name[feature]] <= threshold else "R"))
+
+    expected = {row["history_id"]: 0.0 for row in duck(awkward_dir, anomalies_sql.OFFER_FEATURES)}
+    scaled = pd.DataFrame(duck(awkward_dir, anomalies_sql.SCALED_FEATURES))
+    for _, rows in scaled.groupby("category"):
+        depths = [[walk(row, tree) for tree in range(1, 101)] for row in rows.to_dict("records")]
+        raw_scores = -(2 ** (-np.mean(depths, axis=1) / usual_depth(min(256, len(rows)))))
+        expected.update(zip(rows.history_id, raw_scores - np.percentile(raw_scores, 5)))
+    scores = anomalies.offer_anomaly_scores(spark, awkward_dir)
+    assert dict(scores.select("history_id", "anomaly_score").collect()) == pytest.approx(expected)
+
+
 def test_scores_rank_like_an_independent_forest(sample_features, sample_scores):
     assert sorted(sample_scores.index) == sorted(sample_features.index)
     for _, rows in sample_features.groupby("category"):

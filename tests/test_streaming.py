@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from offerlens.operators import listings
 from offerlens.plans import models, series
 from offerlens.sources import schemas
-from offerlens.sources.folder import read_arrivals
+from offerlens.sources.folder import TableFolder, read_arrivals
 from offerlens.sources.schemas import (
     ALERT_CHANNELS,
     ANOMALIES,
@@ -35,6 +35,7 @@ from tests.tables import (
     product,
     stopping,
     stored,
+    write_folder,
 )
 
 SEARCHES = [
@@ -161,6 +162,23 @@ def test_a_page_waits_for_its_listing_and_that_for_the_first_page(spark, warehou
     assert state() == [[1, 1], [2], [3, 4]]
 
 
+def test_arriving_pages_extend_the_history_once_across_a_crash(spark, warehouse, inbox, tmp_path):
+    rows = {CATEGORY_SEARCHES: SEARCHES, LISTING_PAGES: [listing(1, 1, "p1", "novo")]}
+    inputs = TableFolder(spark, write_folder(tmp_path / "crawl", rows))
+    arriving = inbox(PRODUCT_PAGES)
+    arriving.put(page(1, 1, "novo"), page(2, 1, "fora"))
+    doomed = stopping(warehouse, PRICE_HISTORY, after_commit=True)
+    with pytest.raises(StreamingQueryException):
+        pages.collect_history(arriving.stream, inputs, doomed).awaitTermination()
+    arriving.put(page(1, 1, "novo"), page(3, 1, "p1"))
+    pages.collect_history(arriving.stream, inputs, warehouse).awaitTermination()
+
+    appended = warehouse.read(PRICE_HISTORY).where("id >= 40")
+    assert values(appended, "id", "product_id") == [(40, 3), (41, 3), (42, 1), (43, 1)]
+    assert values(warehouse.read(PRODUCTS), "id", "slug") == [(1, "p1"), (2, "p2"), (3, "novo")]
+    assert values(warehouse.read(QUARANTINE), "capture_id", "verdict") == [(2, "unlisted")]
+
+
 def test_late_pages_correct_only_what_they_should(warehouse, inbox, links):
     arriving = inbox(PRODUCT_PAGES)
 
