@@ -30,7 +30,7 @@ from offerlens.sources.schemas import (
     QUARANTINE,
 )
 from offerlens.sources.scratch import materialize
-from offerlens.sources.warehouse import Change, Snapshot, Warehouse
+from offerlens.sources.warehouse import Change, Snapshot, Warehouse, periods_of
 
 log = logging.getLogger(__name__)
 
@@ -106,7 +106,8 @@ def gather(
     captures: TableSource, stored: Snapshot, site: Site = DEFAULT_SITE, retry_unlisted: bool = False
 ) -> Harvest:
     """Do all of a collection's work short of storing it."""
-    raw_pages, verdicts = captures.read(PRODUCT_PAGES), stored.read(JUDGED_CAPTURES)
+    raw_pages = captures.read(PRODUCT_PAGES)
+    verdicts = _earlier_verdicts(raw_pages, stored)
     settled = verdicts.where(F.col("verdict") != pages.UNLISTED) if retry_unlisted else verdicts
     rounds, last_id, unmapped = side_by_side(
         stored.spark,
@@ -114,14 +115,15 @@ def gather(
         lambda: last_offer_id(stored),
         listings.unmapped_searches(captures.read(CATEGORY_SEARCHES)).count,
     )
-    judged = judge_pages(captures, site, rounds).join(settled, "capture_id", "anti")
+    is_open = _in_rounds(rounds)
+    judged = judge_pages(captures, site, rounds).join(settled.where(is_open), "capture_id", "anti")
     if retry_unlisted:
         judged = judged.join(verdicts, ["capture_id", "verdict"], "anti")
     judged = materialize(judged)
     (new_ids, offers), rejected, totals = side_by_side(
         stored.spark,
         lambda: _assign_ids(judged, stored.read(PRODUCTS), last_id),
-        lambda: materialize(pages.rejected_pages(judged, raw_pages.where(_in_rounds(rounds)))),
+        lambda: materialize(pages.rejected_pages(judged, raw_pages.where(is_open))),
         lambda: _totals(judged),
     )
     return Harvest(
@@ -175,6 +177,12 @@ def last_offer_id(stored: Snapshot) -> int:
     return catalog.highest_id(stored.read(PRICE_HISTORY))
 
 
+def _earlier_verdicts(raw_pages: DataFrame, stored: Snapshot) -> DataFrame:
+    """The stored verdicts of the days that the pages are from; all other days stay unread."""
+    days = periods_of(JUDGED_CAPTURES, raw_pages) if stored.has(JUDGED_CAPTURES) else set()
+    return stored.read(JUDGED_CAPTURES, days)
+
+
 def _open_rounds(raw_pages: DataFrame, settled: DataFrame) -> list[datetime]:
     """The rounds with an unseen capture, found without reading any HTML. There are four a day."""
     unseen = raw_pages.join(settled, "capture_id", "anti")

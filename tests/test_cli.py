@@ -43,7 +43,7 @@ def test_a_day_at_the_command_line(spark, run, warehouse, tiny_dir, tmp_path):
 
     for command in ("forecast", "export-history", f"stream-offers deal-board --inbox {inbox}"):
         run(command)
-    for job in ("alerts", "collect", "catalog", "scores"):
+    for job in ("alerts", "history", "collect", "catalog", "scores"):
         run(f"stream-{job} --inbox {inbox} {inputs}")
     written = {"forecasts", "history_export", "deal_board", "anomaly_outbox", "collected_offers"}
     assert written | {"sightings", "scored_offers"} <= set(warehouse.snapshot().parts)
