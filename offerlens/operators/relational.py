@@ -40,19 +40,22 @@ def broadcast_counted(rows: DataFrame, count: int, limit: int = BROADCAST_ROWS)
     return F.broadcast(rows) if count <= limit else rows
 
 
-def prefilter(rows: DataFrame, keys: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
+def prefilter(
+    rows: DataFrame, keys: DataFrame, words: int = FILTER_WORDS, how: str = "semi"
+) -> DataFrame:
     """Drop, during the scan, most of the rows that match none of ``keys``; null matches null.
 
     Each key sets one bit in a Bloom filter of at most so many 64-bit ``words``, so the broadcast is
     bounded however many keys there are. Some rows without a match pass, more as the filter fills:
-    what is made of the result must still be joined to the keys.
+    what is made of the result must still be joined to the keys. ``how="anti"`` gives the dropped
+    rows instead, none of which has a match.
     """
     digest = F.xxhash64(*keys.columns)
     word = F.pmod(F.shiftright(digest, 6), words)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(digest, 64).cast("int"))
     masks = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_mask"))
     is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_mask")) != 0)
-    return rows.join(F.broadcast(masks), is_set, "semi")
+    return rows.join(F.broadcast(masks), is_set, how)
 
 
 def task_count(rows: DataFrame) -> int:
