@@ -16,7 +16,7 @@ from offerlens.llm.language import learn_languages
 from offerlens.llm.packing import pack_documents
 from offerlens.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, held_out, read_table
 from offerlens.llm.sentence_spans import drop_repeated_spans
-from offerlens.llm.tokens import tokenizer_file
+from offerlens.llm.tokenizer_files import tokenizer_file
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -87,21 +87,25 @@ def _word_counts(words: pa.Array) -> dict[str, np.ndarray]:
     """What each distinct word adds to the counts that are sums over words."""
     lengths = pc.utf8_length(words).to_numpy()
     bounds = offsets_of(lengths)
-    chars = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), "<U1")
+    chars = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), "<u4").astype(np.intp)
+    is_used = np.bincount(chars) > 0
+    alphabet = np.flatnonzero(is_used).astype("<u4").view("<U1")
 
     def per_word(is_counted: np.ndarray) -> np.ndarray:
-        return np.diff(offsets_of(is_counted)[bounds])
+        by_code = np.zeros(len(is_used), np.int32)
+        by_code[is_used] = is_counted
+        return np.add.reduceat(by_code[chars], bounds[:-1])
 
     def among(wanted: str) -> np.ndarray:
-        return per_word(np.isin(chars.view("<u4"), list(map(ord, wanted))))
+        return per_word(np.isin(alphabet, list(wanted)))
 
-    letters = per_word(np.strings.isalpha(chars))
+    letters = per_word(np.strings.isalpha(alphabet))
     return {
         "word_chars": lengths,
         "n_symbols": among(SYMBOLS),
         "n_letters": letters,
-        "n_capitals": per_word(np.strings.isupper(chars)),
-        "n_digits": per_word(np.strings.isdigit(chars)),
+        "n_capitals": per_word(np.strings.isupper(alphabet)),
+        "n_digits": per_word(np.strings.isdigit(alphabet)),
         "n_exclamations": among("!?"),
         "n_short_words": (lengths <= 3) & (letters > 0),
         "n_plain_words": letters == lengths,

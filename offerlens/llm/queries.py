@@ -18,7 +18,8 @@ from offerlens.llm.quality_rules import apply_rules
 from offerlens.llm.repeats import remove_repeats
 from offerlens.llm.sentence_spans import remove_repeated_spans
 from offerlens.llm.sharding import assign_shards
-from offerlens.llm.tokens import count_tokens, tokenizer_file
+from offerlens.llm.tokenizer_files import tokenizer_file
+from offerlens.llm.tokens import count_tokens
 
 GOOD_SCORE = 0.3
 COUNTING_TOKENIZER = "word_bpe_49k.json"

@@ -1,16 +1,16 @@
 """Token counts and token ids from a tokenizer file, by batch encoding in Arrow functions.
 
-Texts are split into *segments* before each space or line break that follows other characters than
-white space. Tokenizers that work word by word never merge across such a boundary, so a long text
-can be spread over batches of equal bytes, and a segment that recurs is encoded only once per task.
+Texts are split into *segments* at safe boundaries, which the tokenizer never merges across: before
+a space or line break that follows something other than white space, and for some tokenizers between
+a word and its punctuation. A long text can so be spread over batches of equal bytes, and a segment
+that recurs is encoded only once per task.
 """
 
 from __future__ import annotations
 
-import base64
-import os
 from array import array
 from collections.abc import Callable, Iterator
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -21,23 +21,13 @@ from pyspark.sql import functions as F
 
 from offerlens.llm.arrays import by_bytes, offsets_of, over_texts
 from offerlens.llm.frames import text_bytes, valid_text
+from offerlens.llm.tokenizer_files import PROBE, Tokenizer, loader_for
 
 BATCH_BYTES = 1 << 22
-_REMEMBERED_BYTES = 48 << 20
+_REMEMBERED_BYTES = 80 << 20
 _BYTES_PER_ENTRY = 130
 _ENCODED_AT_ONCE = 1 << 15
-# The word pattern of byte-level BPE, for rank files, which do not carry one.
-_RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _WIDE_SPACES = [chr(code).encode() for code in range(0x80, 0x3001) if chr(code).isspace()]
-# A tokenizer that encodes this differently in segments gets its texts whole.
-_PROBE = " It's one of the  best.\n\nIn a 1 000,5 km\trun: \n  (é)  ́ΟΔΟΣ 東京 , ?\r\nend "
-
-Encode = Callable[[list[str]], list[list[int]]]
-
-
-def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """The path of a tokenizer in ``folder``, by default the one that TOKENIZER_DIR names."""
-    return str(Path(folder or os.environ["TOKENIZER_DIR"], name))
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -59,14 +49,9 @@ class Encoder:
     """A tokenizer that travels with its tasks, so executors need no copy of its file."""
 
     def __init__(self, path: str, batch_bytes: int = BATCH_BYTES) -> None:
-        loaders = {".json": _load_json, ".model": _load_sentencepiece, ".tiktoken": _load_ranks}
-        if Path(path).suffix not in loaders:
-            raise ValueError(f"a tokenizer file ends in one of {', '.join(loaders)}: {path}")
-        self._load = loaders[Path(path).suffix]
+        self._load = loader_for(path)
         self._model = Path(path).read_bytes()
         self._batch_bytes = batch_bytes
-        self._encode: Encode | None = None
-        self._prefix, self._splits = "", True
         self._memory: dict[Callable, dict[str, object]] = {}
         self._remembered_bytes = 0
 
@@ -83,16 +68,24 @@ class Encoder:
         offsets, data = _buffers(packed.combine_chunks())
         return np.split(data.view(np.uint32), offsets[firsts[1:-1]] // 4)
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return self._load(self._model)
+
+    @cached_property
+    def _works_by_words(self) -> bool:
+        """A tokenizer that encodes a trial text differently in segments gets its texts whole."""
+        encode, _, stops = self._tokenizer
+        parts = encode(_split(pa.array([PROBE]), stops)[0].to_pylist())
+        return [token for part in parts for token in part] == encode([PROBE])[0]
+
     def _segments(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """All segments, and where each text's segments start among them."""
-        if self._encode is None:
-            self._encode, self._prefix = self._load(self._model)
-            parts = self._encode(_split(pa.array([_PROBE]))[0].to_pylist())
-            self._splits = [token for part in parts for token in part] == self._encode([_PROBE])[0]
-        if self._prefix:
-            prefixed = pc.binary_replace_slice(texts, 0, 0, self._prefix)
+        _, prefix, stops = self._tokenizer
+        if prefix:
+            prefixed = pc.binary_replace_slice(texts, 0, 0, prefix)
             texts = pc.if_else(pc.equal(texts, ""), texts, prefixed)
-        return _split(texts) if self._splits else (texts, np.arange(len(texts) + 1))
+        return _split(texts, stops) if self._works_by_words else (texts, np.arange(len(texts) + 1))
 
     def _encoded(
         self, segments: pa.Array, keep: Callable[[list[int]], object], kind: pa.DataType
@@ -103,13 +96,16 @@ class Encoder:
                 self._memory, self._remembered_bytes = {}, 0
             known = self._memory.setdefault(keep, {})
             coded = batch.dictionary_encode()
-            distinct = coded.dictionary.to_pylist()
-            unknown = pa.array([text for text in distinct if text not in known], pa.string())
+            distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+            found = pa.array(list(map(known.get, distinct)), kind)
+            unknown, fresh = coded.dictionary.filter(found.is_null()), []
             for part in by_bytes(unknown, _ENCODED_AT_ONCE):
-                texts = part.to_pylist()
-                known.update(zip(texts, map(keep, self._encode(texts))))
+                texts = part.to_numpy(zero_copy_only=False).tolist()
+                fresh += map(keep, self._tokenizer.encode(texts))
+                known.update(zip(texts, fresh[-len(texts) :]))
             self._remembered_bytes += 3 * unknown.nbytes + _BYTES_PER_ENTRY * len(unknown)
-            yield pa.array([known[text] for text in distinct], kind).take(coded.indices)
+            complete = pc.replace_with_mask(found, found.is_null(), pa.array(fresh, kind))
+            yield complete.take(coded.indices)
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -124,7 +120,7 @@ def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets - offsets[0], np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
 
 
-def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _split(texts: pa.Array, stops: str) -> tuple[pa.Array, np.ndarray]:
     offsets, data = _buffers(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))
@@ -134,42 +130,10 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         for back, byte in enumerate(reversed(space), 1):
             suspects = suspects[data.take(suspects - back, mode="clip") == byte]
         is_cut[suspects] = False
+    marks = np.flatnonzero(np.isin(np.arange(256), list(stops.encode())).take(data[1:]))
+    folded = data[marks] | 0x20
+    is_cut[marks[(folded >= ord("a")) & (folded <= ord("z"))] + 1] = True
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     buffers = pa.py_buffer(cuts), pa.py_buffer(data)
     return pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers), np.searchsorted(cuts, offsets)
-
-
-def _load_json(model: bytes) -> tuple[Encode, str]:
-    from tokenizers import Tokenizer
-
-    # A task has one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_buffer(model)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    return encode, ""
-
-
-def _load_sentencepiece(model: bytes) -> tuple[Encode, str]:
-    """Where the model puts a space before its input, texts bring their own and segments get none."""
-    from sentencepiece import SentencePieceProcessor
-
-    plain, bare = (SentencePieceProcessor(model_proto=model) for _ in range(2))
-    bare.override_normalizer_spec(add_dummy_prefix=False)
-    is_alike = all(bare.encode(f" {text}") == plain.encode(text) for text in (_PROBE, "a", " "))
-    processor, prefix = (bare, " ") if is_alike else (plain, "")
-    return lambda texts: processor.encode(texts, num_threads=1), prefix
-
-
-def _load_ranks(model: bytes) -> tuple[Encode, str]:
-    from tiktoken import Encoding
-
-    lines = map(bytes.split, model.splitlines())
-    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    bpe = Encoding("ranks", pat_str=_RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda texts: list(map(bpe.encode_ordinary, texts)), ""
