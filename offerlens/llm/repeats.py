@@ -34,7 +34,7 @@ BLOCK_BYTES = 1 << 18
 _CROWDED_BLOCKS = 4
 _WINDOWS_AT_ONCE = 1 << 16
 _MULTIPLIER = 0x9E3779B97F4A7C15
-_PIECES = "array<struct<start: bigint, length: bigint, anchor: bigint, digest: bigint>>"
+_PIECES = "array<struct<start: bigint, length: bigint, anchor: bigint, digest: bigint, n: bigint>>"
 _FOUND = "anchor bigint, digest bigint, start bigint, end bigint"
 
 
@@ -64,7 +64,7 @@ def _find(passages: DataFrame, min_bytes: int, slack: int, block_bytes: int) ->
     cut = over_texts(lambda data: _cut(data, min_bytes, slack), F.col("data"), _PIECES)
     pieces = passages.select("key", "copies", cut.alias("pieces"))
     pieces = stored(pieces.select("key", "copies", F.inline("pieces")))
-    anchors = pieces.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1")
+    anchors = pieces.groupBy("anchor").agg(F.expr("sum(copies * n) AS n")).where("n > 1")
     pieces = stored(lookup(pieces, anchors.select("anchor"), "anchor"))
 
     distinct = pieces.groupBy("anchor", "digest").agg(
@@ -91,28 +91,31 @@ def _find(passages: DataFrame, min_bytes: int, slack: int, block_bytes: int) ->
 
 
 def _cut(passages: pa.Array, min_bytes: int, slack: int) -> pa.Array:
-    """Each passage's pieces. Every window lies in exactly one of them."""
+    """Each passage's pieces, with the number ``n`` of times that each holds its anchor."""
     pieces = [list(_pieces(data, min_bytes, slack)) for data in passages.to_pylist()]
-    table = np.array([piece for own in pieces for piece in own], np.uint64).reshape(-1, 4)
-    start, length, anchor, digest = table.view(np.int64).T
-    fields = struct_of(start=start, length=length, anchor=anchor, digest=digest)
+    table = np.array([piece for own in pieces for piece in own], np.uint64).reshape(-1, 5)
+    start, length, anchor, digest, n = table.view(np.int64).T
+    fields = struct_of(start=start, length=length, anchor=anchor, digest=digest, n=n)
     return lists_of([len(own) for own in pieces], fields)
 
 
-def _pieces(data: bytes, min_bytes: int, slack: int) -> Iterator[tuple[int, int, int, int]]:
+def _pieces(data: bytes, min_bytes: int, slack: int) -> Iterator[tuple[int, ...]]:
     for base in range(0, len(data) - min_bytes + 1, _WINDOWS_AT_ONCE):
         part = data[base : base + _WINDOWS_AT_ONCE + min_bytes - 1]
         hashes = np.frombuffer(part, np.uint8).astype(np.uint64)
         for level, step in enumerate(_doubling_steps(min_bytes - slack)):
             hashes = hashes[:-step] * np.uint64(_MULTIPLIER + 2 * level) + hashes[step:]
+        lowest = hashes
         for step in _doubling_steps(slack + 1):
-            hashes = np.minimum(hashes[:-step], hashes[step:])
-        firsts = run_starts(hashes).tolist()
-        for first, stop, anchor in zip(firsts, [*firsts[1:], len(hashes)], hashes[firsts].tolist()):
+            lowest = np.minimum(lowest[:-step], lowest[step:])
+        firsts = run_starts(lowest).tolist()
+        for first, stop, anchor in zip(firsts, [*firsts[1:], len(lowest)], lowest[firsts]):
             # In periodic text one anchor can go on for ever.
             for start in range(first, stop, min_bytes):
-                piece = part[start : min(start + min_bytes, stop) + min_bytes - 1]
-                yield base + start, len(piece), anchor, xxhash.xxh3_64_intdigest(piece)
+                end = min(start + min_bytes, stop)
+                piece = part[start : end + min_bytes - 1]
+                times = np.count_nonzero(hashes[start : end + slack] == anchor)
+                yield base + start, len(piece), anchor, xxhash.xxh3_64_intdigest(piece), times
 
 
 def _doubling_steps(width: int) -> Iterator[int]:
