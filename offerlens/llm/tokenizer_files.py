@@ -6,6 +6,7 @@ import base64
 import os
 import re
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 from typing import TYPE_CHECKING, NamedTuple
 
@@ -96,14 +97,21 @@ def _with_direct_words(library: tokenizers.Tokenizer, plain: Tokenizer) -> Token
 
 
 def _load_sentencepiece(content: bytes) -> Tokenizer:
-    """If the model puts a space before its input, texts bring their own and segments get none."""
+    """Such a model puts a space before its input, which only a text's first segment should get.
+
+    So texts bring their own space, and segments follow a line break whose ids are dropped.
+    """
     from sentencepiece import SentencePieceProcessor
 
-    plain, bare = (SentencePieceProcessor(model_proto=content) for _ in range(2))
-    bare.override_normalizer_spec(add_dummy_prefix=False)
-    is_alike = all(bare.encode(f" {text}") == plain.encode(text) for text in (PROBE, "a", " "))
-    processor, prefix = (bare, " ") if is_alike else (plain, "")
-    return Tokenizer(lambda texts: processor.encode(texts, num_threads=1), prefix)
+    plain = partial(SentencePieceProcessor(model_proto=content).encode, num_threads=1)
+    dropped = len(plain("\n"))
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        return [ids[dropped:] for ids in plain([f"\n{text}" for text in texts])]
+
+    trials = [PROBE, "a", " "]
+    is_alike = encode([f" {text}" for text in trials]) == plain(trials)
+    return Tokenizer(encode, " ") if is_alike else Tokenizer(plain)
 
 
 def _load_ranks(content: bytes) -> Tokenizer:
