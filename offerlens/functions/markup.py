@@ -9,36 +9,37 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from html import unescape
 
-# How the site marks its cards and picture frames: an attribute, and a pattern of its value.
-MARKS = {
-    "product card": ("data-testid", re.compile(r"\Aproduct-card\Z")),
-    "offer card": ("class", re.compile("OfferCardMin_OfferCardWrapper")),
-    "picture frame": ("class", re.compile(r"Hero|gallery|(?<!\S)swiper(?!\S)", re.ASCII)),
-}
+from offerlens.settings import DEFAULT_SITE, Site
+
+# The classes of the elements that frame a product's picture.
+_PICTURE_FRAME = re.compile(r"Hero|gallery|(?<!\S)swiper(?!\S)", re.ASCII)
 
 # HTML elements that have no content and no end tag.
 VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
 
-# A tag is captured; scripts, styles, comments and declarations are skipped. Every alternative
-# also matches up to the end of the page, so that a cut-off page still costs only one pass.
+_VALUE = r"""=\s*+ (?: "[^"]*+" | '[^']*+' | [^\s>]*+ )"""
+# A tag is captured; scripts, styles, comments and declarations are skipped. Each of them also
+# matches up to the end of the page, so that a cut-off page still costs only one pass.
 _TOKEN = re.compile(
-    r"""<(?: (?! (?i:script|style) [\s/>] )
-             ( /?+ [a-zA-Z] [^>=]*+ (?: =\s*+ (?: "[^"]*+" | '[^']*+' | ) [^>=]*+ )*+ >?+ )
-           | (?i: script (?: [^<]++ | <(?!/script\s*>) )*+ [^>]*+ >? )
-           | (?i: style (?: [^<]++ | <(?!/style\s*>) )*+ [^>]*+ >? )
-           | !-- .*? (?: --> | \Z )
-           | [!?] [^>]*+ >?
-         )""",
+    rf"""<(?: (?! (?i:script|style) [\s/>] )
+              ( /?+ [a-zA-Z] [^>=]*+ (?: {_VALUE} [^>=]*+ )*+ >?+ )
+            | (?i: script | style ) (?: [^>=/]++ | /(?!>) | {_VALUE} )*+ />
+            | (?i: script (?: [^<]++ | <(?!/script[\s/>]) )*+ [^>]*+ >? )
+            | (?i: style (?: [^<]++ | <(?!/style[\s/>]) )*+ [^>]*+ >? )
+            | !-- (?: -?> | .*? (?: --!?> | \Z ) )
+            | [!?] [^>]*+ >?
+          )""",
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
-# A character code of so many digits is beyond Unicode, and may be beyond what int() accepts.
-_ABSURD_CODE = re.compile(r"&#[0-9]{100,};?")
+# Character codes can have more digits than int() accepts. Eight are already beyond Unicode.
+_LONG_CODE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(slots=True)
@@ -52,7 +53,7 @@ class Tag:
     attributes: dict[str, str] = field(default_factory=dict)
 
 
-def _read_tag(source: str | None) -> Tag:
+def _read_tag(source: str | None, marks: Mapping[str, tuple[str, re.Pattern]]) -> Tag:
     """The tag with this text after its ``<``. Skipped and cut-off ones have no effect."""
     if source is None or not source.endswith(">"):
         return Tag()
@@ -63,20 +64,38 @@ def _read_tag(source: str | None) -> Tag:
     attributes = {key.lower(): unescape("".join(value)) for key, *value in pairs}
     roles = [
         role
-        for role, (key, pattern) in MARKS.items()
+        for role, (key, pattern) in marks.items()
         if key in attributes and pattern.search(attributes[key])
     ]
     if name in ("h1", "img") or (name == "a" and "href" in attributes):
         roles.append(name)
-    has_content = name not in VOID_ELEMENTS and not source.endswith("/>")
+    has_content = name not in VOID_ELEMENTS and not _closes_itself(source)
     return Tag(name, opens=has_content, roles=roles, attributes=attributes)
 
 
+def _closes_itself(source: str) -> bool:
+    """Whether a start tag ends in a slash that is no part of an unquoted value."""
+    if not source.endswith("/>"):
+        return False
+    *_, last = _ATTRIBUTE.finditer(source)
+    return last.end() <= len(source) - 2
+
+
 class Tags(dict):
     """Tags by their source text. The pages of a site repeat most tags, so they share one."""
 
+    def __init__(self, site: Site = DEFAULT_SITE) -> None:
+        products, offers = (
+            "|".join(map(re.escape, marks)) for marks in (site.product_cards, site.offer_cards)
+        )
+        self._marks = {
+            "product card": ("data-testid", re.compile(rf"\A(?:{products})\Z")),
+            "offer card": ("class", re.compile(offers)),
+            "picture frame": ("class", _PICTURE_FRAME),
+        }
+
     def __missing__(self, source: str | None) -> Tag:
-        return self.setdefault(source, _read_tag(source))
+        return self.setdefault(source, _read_tag(source, self._marks))
 
 
 class Page:
@@ -87,7 +106,7 @@ class Page:
     """
 
     def __init__(self, html: str, known: Tags) -> None:
-        pieces = _TOKEN.split(_ABSURD_CODE.sub("\N{REPLACEMENT CHARACTER}", html))
+        pieces = _TOKEN.split(_LONG_CODE.sub(r"&#\1", html))
         self._text_before = pieces[0::2]
         self._tags = tags = [known[source] for source in pieces[1::2]]
         self._ends = ends = [0] * len(tags)

@@ -55,7 +55,7 @@ def product_links(
 ) -> DataFrame:
     """One row per round, search and product address, from raw listing pages."""
     good = good_listings(listing_pages, site)
-    return links_from_cards(searches, parse_listings(spread(good)), good, site)
+    return links_from_cards(searches, parse_listings(spread(good), site), good, site)
 
 
 def links_from_cards(

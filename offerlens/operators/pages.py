@@ -33,7 +33,7 @@ def read_captures(product_pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFr
     slug = F.regexp_extract("url", site.slug_pattern, 1)
     usable = F.filter("cards", _is_ok)
     deliveries = (
-        parse_products(spread(product_pages))
+        parse_products(spread(product_pages), site)
         .select(
             "capture_id",
             *LINK_KEY,
@@ -173,7 +173,9 @@ def round_totals(links: DataFrame, judged: DataFrame) -> DataFrame:
     return found.join(saved, by, "left").fillna(0)
 
 
-def layout_health(listing_pages: DataFrame, captures: DataFrame) -> DataFrame:
+def layout_health(
+    listing_pages: DataFrame, captures: DataFrame, site: Site = DEFAULT_SITE
+) -> DataFrame:
     """Per round and kind of page, how many fetched pages have no card: a sign of new markup."""
 
     def card_counts(pages: DataFrame, kind: str, cards: str, useful: Column) -> DataFrame:
@@ -185,9 +187,8 @@ def layout_health(listing_pages: DataFrame, captures: DataFrame) -> DataFrame:
             F.array_size(useful).alias("useful"),
         )
 
-    listings = card_counts(
-        parse_listings(spread(listing_pages)), "listing", "hrefs", F.filter("hrefs", is_organic)
-    )
+    parsed = parse_listings(spread(listing_pages), site)
+    listings = card_counts(parsed, "listing", "hrefs", F.filter("hrefs", is_organic))
     products = card_counts(captures, "product", "cards", F.filter("cards", _is_ok))
     fetched, cardless = F.count("found"), F.count_if(F.col("found") == 0)
     return (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from offerlens.functions.markup import Page, Tags, listing_facts, product_facts
 from offerlens.operators.batches import expand_column
+from offerlens.settings import Site
 
 FIRST_ERROR_STATUS = 400
 
@@ -29,25 +30,29 @@ def is_fetched() -> Column:
     return status.isNotNull() & (status < FIRST_ERROR_STATUS) & F.isnotnull("html")
 
 
-def parse_listings(pages: DataFrame) -> DataFrame:
+def parse_listings(pages: DataFrame, site: Site) -> DataFrame:
     """Each delivery of a listing page with its cards' ``hrefs``, null unless ``fetched``."""
     keys = ["capture_id", "round_ts", "search_id", "page_no"]
-    return _parse(pages, keys, listing_facts, _LISTING_FACTS)
+    return _parse(pages, site, keys, listing_facts, _LISTING_FACTS)
 
 
-def parse_products(pages: DataFrame) -> DataFrame:
+def parse_products(pages: DataFrame, site: Site) -> DataFrame:
     """Each delivery of a product page with its raw ``heading``, ``picture`` and ``cards``."""
     keys = ["capture_id", "round_ts", "search_id", "url"]
-    return _parse(pages, keys, product_facts, _PRODUCT_FACTS)
+    return _parse(pages, site, keys, product_facts, _PRODUCT_FACTS)
 
 
 def _parse(
-    pages: DataFrame, keys: list[str], read: Callable[[Page], dict[str, object]], facts: pa.Schema
+    pages: DataFrame,
+    site: Site,
+    keys: list[str],
+    read: Callable[[Page], dict[str, object]],
+    facts: pa.Schema,
 ) -> DataFrame:
     """Parse pages where they lie. Repeats are dropped afterwards, when the HTML is gone."""
 
     def read_all(bodies: pa.Array) -> list[dict[str, object]]:
-        known = Tags()
+        known = Tags(site)
         return [
             read(Page(body.as_py().decode(errors="replace"), known)) if body.is_valid else {}
             for body in bodies

@@ -3,16 +3,23 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from urllib.parse import urlsplit
 
 
 @dataclass(frozen=True)
 class Site:
-    """The comparison site whose pages were captured."""
+    """The comparison site whose pages were captured.
+
+    A product card has one of the ``product_cards`` as its ``data-testid``. The class of an offer
+    card contains one of the ``offer_cards``.
+    """
 
     address: str = "https://www.vitrine.example"
     pages_per_search: int = 2
+    product_cards: tuple[str, ...] = ("product-card",)
+    offer_cards: tuple[str, ...] = ("OfferCardMin_OfferCardWrapper",)
 
     def __post_init__(self) -> None:
         parts = urlsplit(self.address)
@@ -20,6 +27,16 @@ class Site:
             raise ValueError(f"a site address reads like https://host, not {self.address!r}")
         if self.pages_per_search < 1:
             raise ValueError("a search needs at least one listing page")
+        if not all((self.product_cards, self.offer_cards, *self.product_cards, *self.offer_cards)):
+            raise ValueError("both kinds of card need a marker, and no marker may be empty")
+
+    def with_markers(self, product_cards: Sequence[str], offer_cards: Sequence[str]) -> Site:
+        """The same site, on which these markers make cards too."""
+        return replace(
+            self,
+            product_cards=(*self.product_cards, *product_cards),
+            offer_cards=(*self.offer_cards, *offer_cards),
+        )
 
     @property
     def slug_pattern(self) -> str:

@@ -89,7 +89,7 @@ def collect_offers(
         new_pages = batch.where("page_no IS NULL").select(*PRODUCT_PAGES.columns)
         new_cards, captures = side_by_side(
             warehouse.spark,
-            lambda: materialize(parse_listings(new_listings).drop("fetched")),
+            lambda: materialize(parse_listings(new_listings, site).drop("fetched")),
             lambda: _undecided_captures(new_pages, stored, days, site),
         )
         change.append(SEEN_LISTINGS, new_cards, rebalance=True)

@@ -40,6 +40,14 @@ PIECES = [
     "<!-- <h1>x</h1> -->",
     "<script>if (a<b) '</div><h1>'</script>",
     "<STYLE>p{}</STYLE>",
+    "<div class=OfferCardMin_OfferCardWrapper data-u=/a/b/>",
+    "<li data-testid=product-card data-u=/>",
+    "<div class=OfferCardMin_OfferCardWrapper hidden/>",
+    "<a href=/a?b='c/>",
+    "<svg><style/></svg>",
+    '<script src="a.js" />',
+    "<script src=/js/><h1></script>",
+    "<!-- a --!>",
     "<!DOCTYPE html>",
     "R$&nbsp;1,00 ",
     " 1 < 2 ",
@@ -74,6 +82,15 @@ def test_a_tag_that_is_cut_off_is_no_element():
     assert product_facts(html)["cards"] == [("R$ 1,00", "A")]
 
 
+@pytest.mark.parametrize("comment", ["<!-->", "<!--->", "<!---->", "<!-- a --!>"])
+def test_a_comment_ends_where_html_ends_it(comment):
+    assert product_facts(f"{comment}<h1>Title</h1><!-- later -->")["heading"] == "Title"
+
+
+def test_leading_zeros_do_not_change_a_character_code():
+    assert product_facts("<h1>&#" + "0" * 5000 + "233;</h1>")["heading"] == "é"
+
+
 def test_an_absurdly_long_character_code_does_not_raise():
     assert product_facts("<h1>a&#" + "9" * 5000 + ";b</h1>")["heading"].startswith("a")
 
