@@ -34,7 +34,9 @@ _CHANGES = slice(_WEEKLY.stop, _WEEKLY.stop + MAX_SLOPE_CHANGES)
 _PRECISION = np.repeat(
     [LINE_DEVIATION**-2, WEEKLY_DEVIATION**-2, 0.0], [2, 2 * len(WEEKLY_CYCLES), MAX_SLOPE_CHANGES]
 )
+# A search that has not settled by then is kept if no single weight can gain more log posterior.
 _MAX_STEPS = 2000
+_NEGLIGIBLE_GAIN = 0.01
 _TOLERANCE = 1e-6
 _ROUNDING_ERROR = 1e-11
 
@@ -121,7 +123,21 @@ class _Search:
             moving = np.concatenate([moving[blocked], arrived[self._revise(arrived)]])
             if not len(moving):
                 return
-        raise ArithmeticError("the fit does not settle")
+        self._revise(moving)
+        if self._greatest_gain(moving) > _NEGLIGIBLE_GAIN:
+            raise ArithmeticError("the fit does not settle")
+
+    def _greatest_gain(self, rows: np.ndarray) -> float:
+        """The most log posterior that moving one weight of one series can add."""
+        sums, weights, variances = self._sums[rows], self.weights[rows], self.variances[rows, None]
+        pull = sums[:, -1, :-1] - np.einsum("sij,sj->si", sums[:, :-1, :-1], weights)
+        slope = pull / variances - _PRECISION * weights
+        curvature = np.einsum("sii->si", sums)[:, :-1] / variances + _PRECISION + _ROUNDING_ERROR
+        rate = (_PRECISION == 0) / SLOPE_CHANGE_SCALE
+        unshrunk = weights + slope / curvature
+        best = np.sign(unshrunk) * np.maximum(0.0, np.abs(unshrunk) - rate / curvature)
+        step = best - weights
+        return (step * (slope - curvature * step / 2) - rate * (abs(best) - abs(weights))).max()
 
     def _best_weights(self, rows: np.ndarray) -> np.ndarray:
         """The weights that are best if the signs hold. Systems of one size are solved together."""
