@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from offerlens.operators.catalog import product_keys
 from offerlens.operators.relational import broadcast_if_few
 from offerlens.sources.schemas import ANOMALIES, PRICE_HISTORY, PRODUCTS, TEXT_LIMITS, Table
+from offerlens.sources.scratch import materialize
 
 REQUIRED_COLUMNS = {
     PRODUCTS: ("id", "slug", "title", "category"),
@@ -19,25 +20,39 @@ REQUIRED_COLUMNS = {
 def with_refusal_reason(table: Table, rows: DataFrame, products: DataFrame | None) -> DataFrame:
     """Rows of a core table with the first constraint that they break as ``reason``, else null.
 
-    Rows that share an id are all refused; of rows that share a slug, the lowest id stays. Only
-    keys are shuffled to find the offenders, and these are few enough to broadcast as a rule.
+    Of otherwise sound rows that share an id, one stays; of those that then share a slug, the lowest
+    id. Only keys are shuffled to find the offenders, who are few enough to broadcast as a rule.
     """
     rows = rows.withColumn("reason", _own_flaw(table))
-    sound = rows.where("reason IS NULL")
-
-    repeated = sound.groupBy("id").count().where("count > 1")
-    rows = _refuse(rows, repeated, "id", F.isnotnull("count"), "repeated_id")
-    if "slug" in table.columns:
-        owners = sound.groupBy("slug").agg(F.min("id").alias("owner"), F.max("id").alias("rival"))
-        contested = owners.where("owner < rival")
-        rows = _refuse(rows, contested, "slug", F.col("id") > F.col("owner"), "repeated_slug")
     if products is not None:
-        used = sound.where("product_id IS NOT NULL").groupBy("product_id").count()
+        used = _sound(rows).where("product_id IS NOT NULL").groupBy("product_id").count()
         dangling = used.join(product_keys(products), "product_id", "anti")
         rows = _refuse(rows, dangling, "product_id", F.isnotnull("count"), "unknown_product")
+    rows = _refuse_repeated_ids(rows)
+    if "slug" in table.columns:
+        ends = F.min("id").alias("owner"), F.max("id").alias("rival")
+        contested = _sound(rows).groupBy("slug").agg(*ends).where("owner < rival")
+        rows = _refuse(rows, contested, "slug", F.col("id") > F.col("owner"), "repeated_slug")
     return rows
 
 
+def _sound(rows: DataFrame) -> DataFrame:
+    return rows.where("reason IS NULL")
+
+
+def _refuse_repeated_ids(rows: DataFrame) -> DataFrame:
+    """Copies cannot be told apart by value, so they are numbered once, in a checkpoint."""
+    repeated = broadcast_if_few(_sound(rows).groupBy("id").count().where("count > 1"))
+    if repeated.isEmpty():
+        return rows
+    marked = rows.join(repeated, "id", "left")
+    competes = F.isnotnull("count") & F.isnull("reason")
+    rivals = materialize(marked.where(competes).withColumn("copy", F.monotonically_increasing_id()))
+    winners = rivals.groupBy("id").agg(F.min("copy").alias("winner"))
+    judged = _refuse(rivals, winners, "id", F.col("copy") > F.col("winner"), "repeated_id")
+    return marked.where(~competes).select(rows.columns).union(judged.select(rows.columns))
+
+
 def _own_flaw(table: Table) -> Column:
     """What is wrong with a row whatever the other rows are: a missing value or a long text."""
     missing = [F.when(F.isnull(name), f"missing_{name}") for name in REQUIRED_COLUMNS[table]]

@@ -46,8 +46,9 @@ def system_stats(products: DataFrame, history: DataFrame, anomalies: DataFrame)
 def summary_figures(
     products: DataFrame, history: DataFrame, anomalies: DataFrame, as_of: Column
 ) -> DataFrame:
-    """One row: products followed, offers since 24 hours before ``as_of``, and anomalies."""
-    recent = history.where(F.col("collected_at") > as_of - timedelta(hours=SUMMARY_HOURS))
+    """One row: products followed, offers of the 24 hours up to ``as_of``, and anomalies."""
+    time = F.col("collected_at")
+    recent = history.where((time > as_of - timedelta(hours=SUMMARY_HOURS)) & (time <= as_of))
     return recent.agg(F.count("*").alias("offers_24h")).select(
         as_of.alias("as_of"), _product_count(products), "offers_24h", _anomaly_count(anomalies)
     )

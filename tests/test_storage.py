@@ -1,11 +1,12 @@
 """Loading, exporting and refreshing stored tables, also more than once."""
 
 import json
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from offerlens.plans import export, loading, series
+from offerlens.plans import alerts, export, loading, series
 from offerlens.sources import schemas
 from offerlens.sources.folder import TableFolder
 from offerlens.sources.schemas import CORE_TABLES, PRICE_HISTORY, PRODUCTS
@@ -13,6 +14,7 @@ from tests.tables import (
     NOON,
     anomaly,
     assert_same_rows,
+    channel,
     dicts,
     frame,
     offer,
@@ -30,14 +32,14 @@ def test_loading_keeps_refused_rows_and_runs_once(spark, warehouse, tmp_path):
     for _ in range(2):
         loading.create_tables(TableFolder(spark, write_folder(tmp_path / "in", rows)), warehouse)
     assert warehouse.snapshot().version == 1
-    assert [[row.id for row in warehouse.read(t).collect()] for t in CORE_TABLES] == [[1]] * 3
+    loaded = [sorted(row.id for row in warehouse.read(table).collect()) for table in CORE_TABLES]
+    assert loaded == [[1], [1, 3], [1]]
     refused = warehouse.read(schemas.REFUSED_ROWS).orderBy("table_name", "id").collect()
     assert [row[:3] for row in refused] == [
         ("anomalies", None, "missing_id"),
         ("anomalies", 2, "unknown_product"),
         ("price_history", 2, "unknown_product"),
         ("price_history", 3, "repeated_id"),
-        ("price_history", 3, "repeated_id"),
         ("price_history", 4, "missing_price"),
         ("products", 2, "repeated_slug"),
         ("products", 3, "missing_title"),
@@ -46,6 +48,21 @@ def test_loading_keeps_refused_rows_and_runs_once(spark, warehouse, tmp_path):
     assert json.loads(refused[-1].row_json)["category"] == "c" * 51
 
 
+def test_a_product_delivered_twice_keeps_its_offers(spark, warehouse, tmp_path):
+    rows = {PRODUCTS: [product(1)] * 2, PRICE_HISTORY: [offer(1, 9, 5), offer(1, 1, 6)]}
+    loading.create_tables(TableFolder(spark, write_folder(tmp_path / "in", rows)), warehouse)
+    report = loading.load_report(warehouse.snapshot()).collect()
+    assert report[:2] == [("products", 1, 1, None), ("price_history", 1, 1, 6)]
+
+
+def test_a_past_summary_counts_no_later_offer(spark, warehouse, tmp_path):
+    history = [offer(hours, 1, 9, hours_ago=hours) for hours in (0, 47, 48, 71, 72)]
+    stored(warehouse, tmp_path / "in", {PRODUCTS: [product(1)], PRICE_HISTORY: history})
+    channels = frame(spark, schemas.ALERT_CHANNELS, [channel("a", 1, "telas")])
+    sent = alerts.send_daily_summary(warehouse, channels, NOON - timedelta(hours=48))
+    assert sent.first().offers_24h == 2
+
+
 def test_the_export_is_ordered_split_and_replaced(spark, warehouse, awkward_dir):
     for _ in range(2):
         export.export_history(TableFolder(spark, awkward_dir), warehouse)
