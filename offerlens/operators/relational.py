@@ -15,6 +15,8 @@ BROADCAST_ROWS = 500_000
 # 64 million bits: with ten million keys, six in seven other rows are still dropped.
 FILTER_WORDS = 1_000_000
 SALTS = 64
+# A group of more rows than this is not left to one task.
+HOT_ROWS = 1_000_000
 
 
 def lookup(rows: DataFrame, facts: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -73,19 +75,30 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
 
 
 def top_per_group(
-    rows: DataFrame, group: str, order: Sequence[str | Column], limit: int, row_id: str
+    rows: DataFrame,
+    group: str,
+    order: Sequence[str | Column],
+    limit: int,
+    row_id: str,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Each group's first ``limit`` rows by ``order``, with their ``place`` from 1.
 
-    A first pass keeps the leaders of each salted slice, so that no task ranks more than
-    ``SALTS * limit`` rows of a hot group in the end.
+    Groups are counted first. Only hot ones are thinned out to the leaders of ``SALTS`` slices, as
+    salting the others would keep Spark from dropping their rows ahead of the shuffle.
     """
 
     def leaders(candidates: DataFrame, *within: str | Column) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
         return candidates.withColumn("place", place).where(F.col("place") <= limit)
 
-    return leaders(leaders(rows, group, F.pmod(F.xxhash64(row_id), SALTS)), group)
+    sizes = rows.groupBy(F.col(group).alias("_hot")).count()
+    hot = materialize(sizes.where(F.col("count") > hot_rows).select("_hot"))
+    if hot_groups := hot.count():
+        hot, is_hot = broadcast_counted(hot, hot_groups), F.col(group).eqNullSafe(F.col("_hot"))
+        thinned = leaders(rows.join(hot, is_hot, "semi"), group, F.pmod(F.xxhash64(row_id), SALTS))
+        rows = rows.join(hot, is_hot, "anti").union(thinned.select(rows.columns))
+    return leaders(rows, group)
 
 
 def numbered(
