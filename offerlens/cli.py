@@ -37,7 +37,8 @@ def forest_settings(text: str) -> ForestSettings:
 
 def table_named(name: str) -> schemas.Table:
     """The declared table of a name."""
-    tables = {each.name: each for each in vars(schemas).values() if isinstance(each, schemas.Table)}
+    declared = [*vars(schemas).values(), *schemas.INTAKE_TABLES]
+    tables = {each.name: each for each in declared if isinstance(each, schemas.Table)}
     if name not in tables:
         raise argparse.ArgumentTypeError(f"choose from {', '.join(sorted(tables))}")
     return tables[name]

@@ -12,7 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from offerlens.operators import audits, listings
+from offerlens.operators import audits
 from offerlens.operators.curves import FORECAST_DAYS
 from offerlens.plans import (
     alerts,
@@ -28,9 +28,8 @@ from offerlens.plans import (
 from offerlens.settings import DEFAULT_FOREST, DEFAULT_SITE, ForestSettings, Site
 from offerlens.sources import schemas
 from offerlens.sources.database import Database
-from offerlens.sources.folder import TableFolder, read_arrivals, read_tables
+from offerlens.sources.folder import TableFolder, read_arrivals
 from offerlens.sources.schemas import Table
-from offerlens.sources.scratch import materialize
 from offerlens.sources.warehouse import Warehouse
 from offerlens.streaming import anomalies, offers, pages
 
@@ -112,7 +111,7 @@ def audit(warehouse: Warehouse) -> DataFrame:
 
 def compact(warehouse: Warehouse) -> None:
     """Gather the small files that runs and batches have added."""
-    for table in schemas.APPENDED_TABLES:
+    for table in (*schemas.KEYED_TABLES, *schemas.APPENDED_TABLES):
         upkeep.compact(warehouse, table)
 
 
@@ -159,9 +158,8 @@ def stream_history(
     every: str | None = None,
 ) -> None:
     """Collect arriving product pages into the catalog and the price history."""
-    arriving = _arrivals(warehouse, inbox, schemas.PRODUCT_PAGES)
-    captures = TableFolder(warehouse.spark, inputs)
-    pages.collect_history(arriving, captures, warehouse, site, every).awaitTermination()
+    crawl = _crawl(warehouse, inbox, inputs, site)
+    pages.collect_history(crawl, warehouse, every).awaitTermination()
 
 
 def stream_collect(
@@ -172,10 +170,8 @@ def stream_collect(
     every: str | None = None,
 ) -> None:
     """Match arriving listings and product pages, and append their offers."""
-    shown = _arrivals(warehouse, inbox, schemas.LISTING_PAGES)
-    fetched = _arrivals(warehouse, inbox, schemas.PRODUCT_PAGES)
-    searches = _input(warehouse, inputs, schemas.CATEGORY_SEARCHES)
-    pages.collect_offers(shown, fetched, searches, warehouse, site, every).awaitTermination()
+    crawl = _crawl(warehouse, inbox, inputs, site)
+    pages.collect_offers(crawl, warehouse, every).awaitTermination()
 
 
 def stream_catalog(
@@ -186,9 +182,8 @@ def stream_catalog(
     every: str | None = None,
 ) -> None:
     """Upsert the catalog from arriving product pages."""
-    arriving = _arrivals(warehouse, inbox, schemas.PRODUCT_PAGES)
-    links = _links(warehouse, inputs, site)
-    pages.maintain_catalog(arriving, links, warehouse, site, every).awaitTermination()
+    crawl = _crawl(warehouse, inbox, inputs, site)
+    pages.maintain_catalog(crawl, warehouse, every).awaitTermination()
 
 
 def stream_scores(
@@ -199,9 +194,9 @@ def stream_scores(
     every: str | None = None,
 ) -> None:
     """Score the offers of arriving product pages with the saved forests."""
-    arriving = _arrivals(warehouse, inbox, schemas.PRODUCT_PAGES)
-    links, saved = _links(warehouse, inputs, site), models.load_detector(warehouse.snapshot())
-    pages.score_offers(arriving, links, saved, warehouse, site, every).awaitTermination()
+    crawl = _crawl(warehouse, inbox, inputs, site)
+    saved = models.load_detector(warehouse.snapshot())
+    pages.score_offers(crawl, saved, warehouse, every).awaitTermination()
 
 
 JOBS = (
@@ -236,9 +231,12 @@ def _arrivals(warehouse: Warehouse, inbox: str, table: Table) -> DataFrame:
     return read_arrivals(warehouse.spark, f"{inbox}/{table.name}", table)
 
 
-def _links(warehouse: Warehouse, inputs: str, site: Site) -> DataFrame:
-    tables = read_tables(warehouse.spark, inputs, schemas.CATEGORY_SEARCHES, schemas.LISTING_PAGES)
-    return materialize(listings.product_links(*tables, site))
+def _crawl(warehouse: Warehouse, inbox: str, inputs: str, site: Site) -> pages.Crawl:
+    """Product pages arrive in the inbox; listings may arrive there or among the inputs."""
+    folder = TableFolder(warehouse.spark, inputs)
+    shown = _arrivals(warehouse, inbox, schemas.LISTING_PAGES)
+    fetched = _arrivals(warehouse, inbox, schemas.PRODUCT_PAGES)
+    return pages.Crawl(shown.union(folder.follow(schemas.LISTING_PAGES)), fetched, folder, site)
 
 
 def _database(warehouse: Warehouse, connection: Path) -> Database:

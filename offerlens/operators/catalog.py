@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.operators.pages import is_accepted
-from offerlens.operators.relational import numbered_as_sorted
+from offerlens.operators.relational import numbered_as_sorted, prefilter
 
 _PAGE_ORDER = ("round_ts", "search_id", "capture_id")
 
@@ -28,33 +28,43 @@ def highest_id(rows: DataFrame) -> int:
     return rows.agg(F.zeroifnull(F.max("id"))).first()[0]
 
 
-def new_product_ids(slugs: DataFrame, products: DataFrame) -> DataFrame:
-    """A ``new_id`` for each slug that the catalog lacks: the next unused ones, in slug order."""
+def new_product_ids(slugs: DataFrame, products: DataFrame, last_id: int) -> DataFrame:
+    """A ``new_id`` for each slug that the catalog lacks: those after ``last_id``, in slug order."""
     unknown = slugs.select("slug").distinct().join(products, "slug", "anti")
-    return numbered_as_sorted(unknown.orderBy("slug"), "new_id", after=highest_id(products))
+    return numbered_as_sorted(unknown.orderBy("slug"), "new_id", after=last_id)
 
 
-def upsert_products(products: DataFrame, seen: DataFrame) -> DataFrame:
-    """The catalog after some :func:`sightings`, of which new products carry their ``new_id``.
+def all_sightings(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
+    """For the slugs of some ``fresh`` sightings, the first and last page ever and the ``new_id``."""
+    before = prefilter(earlier, fresh.select("slug")).select("slug", F.struct("*").alias("before"))
+    return fresh.join(before, "slug", "left").select(
+        "slug",
+        F.coalesce("before.new_id", "new_id").alias("new_id"),
+        F.least("before.first_page", "first_page").alias("first_page"),
+        F.greatest("before.last_page", "last_page").alias("last_page"),
+    )
+
+
+def sighted_products(products: DataFrame, seen: DataFrame) -> DataFrame:
+    """The catalog rows for :func:`all_sightings`, whatever order their pages came in.
 
-    Title and update time follow the last page. A product with a new id takes all else from its
-    first page, unless an earlier round has stored it. Any other keeps what is stored, nulls too.
+    Title and update time follow the last page. A product that the collector added takes all else
+    from its first page. Any other keeps what is stored, nulls too.
     """
-    stored_earlier = (F.col("created_at") < F.col("first_page.round_ts")).eqNullSafe(True)
-    is_new = F.isnotnull("new_id") & ~stored_earlier
 
     def first_writer(column: str, source: str) -> Column:
-        return F.when(is_new, F.col("first_page")[source]).otherwise(F.col(column)).alias(column)
+        from_page = F.when(F.isnotnull("new_id"), F.col("first_page")[source])
+        return from_page.otherwise(F.col(column)).alias(column)
 
-    return products.join(seen, "slug", "full").select(
+    return seen.join(prefilter(products, seen.select("slug")), "slug", "left").select(
         F.coalesce("id", "new_id").alias("id"),
         "slug",
-        F.coalesce("last_page.title", "title").alias("title"),
+        "last_page.title",
         first_writer("category", "category"),
         first_writer("permalink", "url"),
         first_writer("thumbnail", "thumbnail"),
         first_writer("created_at", "round_ts"),
-        F.coalesce("last_page.round_ts", "updated_at").alias("updated_at"),
+        F.col("last_page.round_ts").alias("updated_at"),
     )
 
 

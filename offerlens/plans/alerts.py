@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from offerlens.functions.literals import time_literal
 from offerlens.operators import market, messages, outlook, overview, routing
 from offerlens.operators.relational import prefilter
+from offerlens.plans.counters import last_collection
 from offerlens.sources.folder import TableSource
 from offerlens.sources.schemas import (
     ANOMALIES,
@@ -106,7 +107,7 @@ def send_daily_summary(
     with warehouse.change() as change:
         stored = change.base
         history = stored.read(PRICE_HISTORY)
-        as_of = as_of or history.agg(F.max("collected_at")).first()[0]
+        as_of = as_of or last_collection(stored)
         if as_of is not None:
             history = stored.read_from(PRICE_HISTORY, as_of.date() - timedelta(days=1))
         figures = overview.summary_figures(

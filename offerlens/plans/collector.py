@@ -8,15 +8,17 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.functions.literals import time_literal
 from offerlens.operators import catalog, listings, pages
-from offerlens.operators.relational import numbered_as_sorted
+from offerlens.operators.relational import lookup, numbered_as_sorted
+from offerlens.plans import counters
 from offerlens.plans.concurrency import side_by_side
 from offerlens.settings import DEFAULT_SITE, Site
 from offerlens.sources.folder import TableSource
@@ -28,45 +30,57 @@ from offerlens.sources.schemas import (
     PRODUCT_PAGES,
     PRODUCTS,
     QUARANTINE,
+    SIGHTINGS,
 )
 from offerlens.sources.scratch import materialize
 from offerlens.sources.warehouse import Change, Snapshot, Warehouse, periods_of
 
 log = logging.getLogger(__name__)
 
-LAST_OFFER_ID = "last offer id"
 _ROUND_STEP = "round "
 
 
+class NewProducts(NamedTuple):
+    """The slugs that enter the catalog, each with its ``new_id``, and the highest id after that."""
+
+    ids: DataFrame
+    last_id: int
+
+
 @dataclass(frozen=True)
 class Harvest:
-    """The captures that a warehouse had not seen, judged and given their ids.
+    """Judged captures that a warehouse had not seen, with the ids for what they add.
 
-    ``offers`` are the new history rows with their capture and slug, ``new_ids`` the slugs that
-    enter the catalog, and ``rejected`` the raw pages for the quarantine.
+    ``offers`` are the new history rows with their capture and slug, and ``rejected`` the raw pages
+    for the quarantine. ``fruitful_rounds`` are those of the ``rounds`` that gave offers.
     """
 
     rounds: list[datetime]
+    fruitful_rounds: set[datetime]
     products_saved: int
     offers_saved: int
     pages_rejected: int
-    unmapped_searches: int
     last_offer_id: int
+    collected_before: datetime | None
     judged: DataFrame = field(repr=False)
     offers: DataFrame = field(repr=False)
-    new_ids: DataFrame = field(repr=False)
-    rejected: DataFrame = field(repr=False)
+    new_products: NewProducts = field(repr=False)
+    rejected: DataFrame | None = field(default=None, repr=False)
+    unmapped_searches: int = 0
 
     def write(self, change: Change, rounds: Sequence[datetime]) -> None:
-        """Write some of the rounds. Earlier ones must be committed already."""
+        """Write some of the rounds, in any order."""
         in_rounds = _in_rounds(rounds)
         judged = self.judged.where(in_rounds)
-        seen = catalog.sightings(judged).join(self.new_ids, "slug", "left")
-        change.replace(PRODUCTS, catalog.upsert_products(change.base.read(PRODUCTS), seen))
         change.append(PRICE_HISTORY, self.offers.where(_in_rounds(rounds, "collected_at")))
-        change.append(QUARANTINE, self.rejected.where(in_rounds))
         change.append(JUDGED_CAPTURES, judged, rebalance=True)
-        change.counters[LAST_OFFER_ID] = self.last_offer_id
+        if self.rejected is not None:
+            change.append(QUARANTINE, self.rejected.where(in_rounds))
+        upsert_catalog(change, judged, self.new_products)
+        change.counters[counters.LAST_ID[PRICE_HISTORY]] = self.last_offer_id
+        so_far = self.collected_before, counters.noted_time(change.base, counters.LAST_COLLECTION)
+        fruitful = self.fruitful_rounds.intersection(rounds)
+        counters.note_latest(change, counters.LAST_COLLECTION, *so_far, *fruitful)
         change.steps.update(_ROUND_STEP + moment.isoformat() for moment in rounds)
 
 
@@ -109,10 +123,9 @@ def gather(
     raw_pages = captures.read(PRODUCT_PAGES)
     verdicts = _earlier_verdicts(raw_pages, stored)
     settled = verdicts.where(F.col("verdict") != pages.UNLISTED) if retry_unlisted else verdicts
-    rounds, last_id, unmapped = side_by_side(
+    rounds, unmapped = side_by_side(
         stored.spark,
         lambda: _open_rounds(raw_pages, settled),
-        lambda: last_offer_id(stored),
         listings.unmapped_searches(captures.read(CATEGORY_SEARCHES)).count,
     )
     is_open = _in_rounds(rounds)
@@ -120,24 +133,72 @@ def gather(
     if retry_unlisted:
         judged = judged.join(verdicts, ["capture_id", "verdict"], "anti")
     judged = materialize(judged)
-    (new_ids, offers), rejected, totals = side_by_side(
+    harvest, rejected = side_by_side(
         stored.spark,
-        lambda: _assign_ids(judged, stored.read(PRODUCTS), last_id),
+        lambda: harvest_of(judged, stored),
         lambda: materialize(pages.rejected_pages(judged, raw_pages.where(is_open))),
-        lambda: _totals(judged),
     )
+    return replace(harvest, rejected=rejected, unmapped_searches=unmapped)
+
+
+def harvest_of(judged: DataFrame, stored: Snapshot) -> Harvest:
+    """Give ids to the products and offers of checkpointed captures; the quarantine is left out.
+
+    Offer ids follow round, capture and page order, so they do not depend on how files are split.
+    """
+    accepted = pages.is_accepted()
+    per_round = judged.groupBy("round_ts").agg(
+        F.count_if(accepted).alias("products"),
+        F.zeroifnull(F.sum(F.when(accepted, F.col("num_stores")))).alias("offers"),
+        F.count_if(~accepted).alias("rejected"),
+    )
+    added, last_id, collected_before, totals = side_by_side(
+        stored.spark,
+        lambda: new_products(judged, stored),
+        lambda: counters.last_id(stored, PRICE_HISTORY),
+        lambda: counters.last_collection(stored),
+        per_round.collect,
+    )
+    known = stored.read(PRODUCTS).select("slug", "id").union(added.ids.select("slug", "new_id"))
+    ids = known.groupBy("slug").agg(F.min("id").alias("product_id"))
+    in_order = lookup(judged.where(accepted), ids, "slug").orderBy("round_ts", "capture_id")
+    offers_saved = sum(row.offers for row in totals)
     return Harvest(
-        rounds,
-        **totals,
-        unmapped_searches=unmapped,
-        last_offer_id=last_id + totals["offers_saved"],
+        rounds=sorted(row.round_ts for row in totals),
+        fruitful_rounds={row.round_ts for row in totals if row.offers},
+        products_saved=sum(row.products for row in totals),
+        offers_saved=offers_saved,
+        pages_rejected=sum(row.rejected for row in totals),
+        last_offer_id=last_id + offers_saved,
+        collected_before=collected_before,
         judged=judged,
-        offers=offers,
-        new_ids=new_ids,
-        rejected=rejected,
+        offers=numbered_as_sorted(pages.accepted_offers(in_order, "product_id"), "id", last_id),
+        new_products=added,
     )
 
 
+def new_products(judged: DataFrame, stored: Snapshot) -> NewProducts:
+    """Ids for the slugs of accepted pages that the catalog lacks."""
+    last_id, accepted = counters.last_id(stored, PRODUCTS), judged.where(pages.is_accepted())
+    ids = catalog.new_product_ids(accepted, stored.read(PRODUCTS), last_id)
+    return NewProducts(ids, last_id + ids.count())
+
+
+def upsert_catalog(change: Change, judged: DataFrame, added: NewProducts) -> DataFrame:
+    """Write the products of accepted pages as if all pages had come in order; give their sightings.
+
+    Each slug's first and last page so far are stored. A late page can so correct what the collector
+    itself inserted, and can never overwrite a later title.
+    """
+    seen = materialize(catalog.sightings(judged).join(added.ids, "slug", "left"))
+    if change.base.has(SIGHTINGS):
+        seen = materialize(catalog.all_sightings(seen, change.base.read(SIGHTINGS)))
+    change.upsert(SIGHTINGS, seen)
+    change.upsert(PRODUCTS, catalog.sighted_products(change.base.read(PRODUCTS), seen))
+    change.counters[counters.LAST_ID[PRODUCTS]] = added.last_id
+    return seen
+
+
 def judge_pages(
     captures: TableSource, site: Site = DEFAULT_SITE, rounds: Sequence[datetime] | None = None
 ) -> DataFrame:
@@ -150,12 +211,22 @@ def judge_pages(
     return pages.judge(pages.read_captures(product_pages, site), links)
 
 
+def quarantine_pages(
+    captures: TableSource, warehouse: Warehouse, site: Site = DEFAULT_SITE
+) -> DataFrame:
+    """Judge all pages without collecting them: store the rejected ones and return every verdict."""
+    judged = judge_pages(captures, site)
+    verdicts = materialize(judged.select("capture_id", *listings.LINK_KEY, "deliveries", "verdict"))
+    with warehouse.change() as change:
+        change.append(QUARANTINE, pages.rejected_pages(verdicts, captures.read(PRODUCT_PAGES)))
+    return verdicts
+
+
 def update_catalog(warehouse: Warehouse, judged: DataFrame) -> DataFrame:
     """Merge accepted pages into the stored products alone, and tell each product's ``outcome``."""
     with warehouse.change() as change:
-        products, seen = change.base.read(PRODUCTS), materialize(catalog.sightings(judged))
-        seen = seen.join(catalog.new_product_ids(seen, products), "slug", "left")
-        change.replace(PRODUCTS, catalog.upsert_products(products, seen))
+        accepted = materialize(judged.where(pages.is_accepted()).drop("offers"))
+        seen = upsert_catalog(change, accepted, new_products(accepted, change.base))
     outcome = F.when(F.isnull("new_id"), "updated").otherwise("inserted").alias("outcome")
     merged = change.result.read(PRODUCTS).join(seen.select("slug", outcome), "slug", "left")
     return merged.fillna({"outcome": "untouched"})
@@ -170,13 +241,6 @@ def committed_rounds(stored: Snapshot) -> set[datetime]:
     }
 
 
-def last_offer_id(stored: Snapshot) -> int:
-    """The highest id given so far. Only the very first run has to scan the history for it."""
-    if LAST_OFFER_ID in stored.counters:
-        return stored.counters[LAST_OFFER_ID]
-    return catalog.highest_id(stored.read(PRICE_HISTORY))
-
-
 def _earlier_verdicts(raw_pages: DataFrame, stored: Snapshot) -> DataFrame:
     """The stored verdicts of the days that the pages are from; all other days stay unread."""
     days = periods_of(JUDGED_CAPTURES, raw_pages) if stored.has(JUDGED_CAPTURES) else set()
@@ -191,28 +255,3 @@ def _open_rounds(raw_pages: DataFrame, settled: DataFrame) -> list[datetime]:
 
 def _in_rounds(rounds: Sequence[datetime], column: str = "round_ts") -> Column:
     return F.col(column).isin([time_literal(moment) for moment in rounds])
-
-
-def _assign_ids(
-    judged: DataFrame, products: DataFrame, last_id: int
-) -> tuple[DataFrame, DataFrame]:
-    """The ids of new products, and all offers with their product's id and their own.
-
-    Offer ids follow round, capture and page order, so they do not depend on how files are split.
-    """
-    accepted = judged.where(pages.is_accepted())
-    new_ids = catalog.new_product_ids(accepted, products)
-    all_ids = catalog.product_keys(products, "slug").union(new_ids.select("new_id", "slug"))
-    in_order = accepted.join(all_ids, "slug").orderBy("round_ts", "capture_id")
-    offers = pages.accepted_offers(in_order, "product_id")
-    return new_ids, numbered_as_sorted(offers, "id", after=last_id)
-
-
-def _totals(judged: DataFrame) -> dict[str, int]:
-    accepted = pages.is_accepted()
-    totals = judged.agg(
-        F.count_if(accepted).alias("products_saved"),
-        F.zeroifnull(F.sum(F.when(accepted, F.col("num_stores")))).alias("offers_saved"),
-        F.count_if(~accepted).alias("pages_rejected"),
-    )
-    return totals.first().asDict()

@@ -12,7 +12,8 @@ from offerlens.operators import messages
 from offerlens.operators.catalog import product_keys
 from offerlens.operators.series import series_day
 from offerlens.plans.alerts import run_alerts
-from offerlens.plans.collector import collect, last_offer_id
+from offerlens.plans.collector import collect
+from offerlens.plans.counters import last_id
 from offerlens.plans.models import run_models
 from offerlens.settings import DEFAULT_FOREST, DEFAULT_SITE, ForestSettings, Site
 from offerlens.sources.folder import TableSource
@@ -75,7 +76,7 @@ def cycle_report(before: Snapshot, after: Snapshot, name: str) -> DataFrame:
         product_keys(before.read(PRODUCTS), F.lit(True).alias("was_stored")),
         per_product(after.read(PRICE_HISTORY)).agg(
             count.alias("offers"),
-            F.count_if(F.col("id") > last_offer_id(before)).alias("appended"),
+            F.count_if(F.col("id") > last_id(before, PRICE_HISTORY)).alias("appended"),
             (F.min(day) < F.max(day)).alias("trainable"),
         ),
         per_product(after.read(ANOMALIES)).agg(count.alias("anomalies")),

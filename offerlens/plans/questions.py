@@ -11,9 +11,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerlens.functions.literals import time_literal
 from offerlens.operators import market, outlook, overview
 from offerlens.operators.relational import numbered
 from offerlens.operators.requests import ROUTES, catalog_order
+from offerlens.plans.counters import last_collection
 from offerlens.sources.folder import TableSource
 from offerlens.sources.schemas import ANOMALIES, CORE_TABLES, PRICE_HISTORY, PRODUCTS, SAVED_MODELS
 
@@ -62,7 +64,7 @@ def predict(
     stored: TableSource, slug: str, days: int | None = None, now: datetime | None = None
 ) -> DataFrame:
     """A product's outlook over so many days, with milestones and advice."""
-    today = market.time_or_last_collection(now, stored.read(PRICE_HISTORY))
+    today = time_literal(now or last_collection(stored))
     return outlook.prediction_report(
         market.current_market_prices(_offers_of(stored, slug), product(stored, slug)),
         outlook.curves_as_of(stored.read(SAVED_MODELS), today),

@@ -14,7 +14,6 @@ from offerlens.sources.schemas import (
     PRICE_HISTORY,
     PRODUCT_PAGES,
     PRODUCTS,
-    QUARANTINE,
 )
 from offerlens.sources.scratch import materialize
 from offerlens.sources.warehouse import trial_warehouse
@@ -69,11 +68,7 @@ def layout_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or reject every product page; the rejected ones are written to the quarantine."""
     folder = TableFolder(spark, data_dir)
-    judged = collector.judge_pages(folder)
-    verdicts = materialize(judged.select("capture_id", *listings.LINK_KEY, "deliveries", "verdict"))
-    with trial_warehouse(folder).change() as change:
-        change.append(QUARANTINE, pages.rejected_pages(verdicts, folder.read(PRODUCT_PAGES)))
-    return verdicts
+    return collector.quarantine_pages(folder, trial_warehouse(folder))
 
 
 def round_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,13 @@ class TableFolder:
         """All rows of a table. The schema is declared, so no file is opened to infer it."""
         return self.spark.read.schema(table.ddl).parquet(self.location(table))
 
+    def follow(self, table: Table) -> DataFrame:
+        """A table as a stream: the files that it has, if any, and then those that are added."""
+        # Unlike a plain path, a pattern may match a single file or nothing yet.
+        pattern = f"{self.path}/{{{table.name}.parquet}}"
+        reader = self.spark.readStream.schema(table.ddl).option("recursiveFileLookup", True)
+        return reader.parquet(pattern)
+
 
 def read_tables(spark: SparkSession, path: str, *tables: Table) -> list[DataFrame]:
     """Several tables of one folder, in the order asked for."""

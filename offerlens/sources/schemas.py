@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,13 +22,15 @@ class Table:
 
     ``period`` is a date-valued SQL expression. The warehouse keeps the rows of each period in
     folders of their own, so that jobs can read and rewrite recent data alone. Files carry a Bloom
-    filter on the ``lookup_key``, so that a search for one value skips most of them.
+    filter on the ``lookup_key``, so that a search for one value skips most of them. Single rows
+    can be changed by their ``key``.
     """
 
     name: str
     columns: Mapping[str, str]
     period: str | None = None
     lookup_key: str | None = None
+    key: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -96,6 +99,7 @@ PRODUCTS = Table(
         updated_at=TIME,
     ),
     lookup_key="slug",
+    key=("slug", "id"),
 )
 PRICE_HISTORY = Table(
     "price_history",
@@ -207,6 +211,7 @@ SAVED_MODELS = Table(
         weekly="array<double>",
         noise="double",
     ),
+    lookup_key="slug",
 )
 FAILED_FITS = Table("failed_fits", dict(slug="string", error="string"))
 FORECASTS = Table(
@@ -301,6 +306,7 @@ UNLISTED_CAPTURES = Table(
         fetched="boolean",
         slug="string",
         title="string",
+        thumbnail="string",
         offers=f"array<struct<store_name: string, price: {MONEY}>>",
         overflows="boolean",
         **MARKET_STATS,
@@ -315,6 +321,7 @@ SIGHTINGS = Table(
         first_page=f"struct<{_PAGE_ORDER}, category: string, url: string, thumbnail: string>",
         last_page=f"struct<{_PAGE_ORDER}, title: string>",
     ),
+    key=("slug",),
 )
 SCORED_OFFERS = Table(
     "scored_offers",
@@ -349,6 +356,7 @@ LATEST_STORE_OFFERS = Table(
         collected_at=TIME,
         diff_pct="decimal(18,1)",
     ),
+    key=("product_id", "store_name"),
 )
 DEAL_BOARD = Table(
     "deal_board",
@@ -361,6 +369,7 @@ DEAL_BOARD = Table(
         avg_price=MONEY,
         collected_at=TIME,
     ),
+    key=("product_id",),
 )
 ANOMALY_OUTBOX = Table(
     "anomaly_outbox",
@@ -375,15 +384,36 @@ ANOMALY_OUTBOX = Table(
     ),
 )
 
-# The tables that grow by a folder with every run or batch.
+
+class Intake(NamedTuple):
+    """Where a page stream keeps its listings, the pages that wait for one, and its verdicts."""
+
+    listings: Table = SEEN_LISTINGS
+    waiting_captures: Table = UNLISTED_CAPTURES
+    waiting_pages: Table = UNLISTED_PAGES
+    judged: Table = JUDGED_CAPTURES
+    quarantine: Table = QUARANTINE
+
+
+def _intake_of(job: str) -> Intake:
+    return Intake(*(replace(table, name=f"{job}_{table.name}") for table in Intake()))
+
+
+# The history stream shares its verdicts with the batch collector, so that neither repeats the other.
+HISTORY_INTAKE = _intake_of("history")._replace(judged=JUDGED_CAPTURES, quarantine=QUARANTINE)
+OFFERS_INTAKE = Intake(judged=_intake_of("offers").judged)
+CATALOG_INTAKE = _intake_of("catalog")
+SCORES_INTAKE = _intake_of("scores")
+INTAKE_TABLES = tuple(dict.fromkeys(HISTORY_INTAKE + OFFERS_INTAKE + CATALOG_INTAKE + SCORES_INTAKE))
+
+# The tables that grow by a folder with every run or batch: of changed rows, or of new ones.
+KEYED_TABLES = (PRODUCTS, SIGHTINGS, LATEST_STORE_OFFERS, DEAL_BOARD)
 APPENDED_TABLES = (
     PRICE_HISTORY,
-    JUDGED_CAPTURES,
-    QUARANTINE,
     OUTBOX,
     SENT_ALERTS,
     COLLECTED_OFFERS,
-    SEEN_LISTINGS,
     SCORED_OFFERS,
     ANOMALY_OUTBOX,
+    *INTAKE_TABLES,
 )

@@ -12,13 +12,13 @@ from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offerlens.sources.files import Files
@@ -29,6 +29,8 @@ from offerlens.sources.scratch import scratch_folder
 # How Spark names the folder of rows whose period is null.
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
 PARALLEL_WRITES = 4
+# After so many changes by key, the next one folds them into the table.
+MAX_PATCHES = 100
 
 _BLOOM_FILTER = "parquet.bloom.filter.enabled"
 
@@ -38,10 +40,18 @@ class ConflictingChange(RuntimeError):
 
 
 class Part(NamedTuple):
-    """One folder of a table. Without a period it may hold rows of any time."""
+    """One folder of a table. Without a period it may hold rows of any time.
+
+    The rows of a patch replace or remove earlier rows with their key.
+    """
 
     path: str
     period: str | None = None
+    is_patch: bool = False
+
+
+def _patch_of(table: Table) -> Table:
+    return replace(table, columns={**table.columns, "removed": "boolean", "version": "bigint"})
 
 
 def periods_of(table: Table, rows: DataFrame) -> set[str]:
@@ -78,7 +88,17 @@ class Snapshot:
         return self._scan(table, lambda part: part not in known)
 
     def _scan(self, table: Table, wanted: Callable[[Part], bool]) -> DataFrame:
-        paths = [part.path for part in self.parts.get(table.name, ()) if wanted(part)]
+        parts = [part for part in self.parts.get(table.name, ()) if wanted(part)]
+        rows = self._load(table, [part.path for part in parts if not part.is_patch])
+        if not any(part.is_patch for part in parts):
+            return rows
+        patches = self._load(_patch_of(table), [part.path for part in parts if part.is_patch])
+        age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("version")))
+        newest = patches.withColumn("age", age).where("age = 1 AND NOT removed")
+        same_key = [rows[name].eqNullSafe(patches[name]) for name in table.key]
+        return rows.join(patches, same_key, "anti").union(newest.select(*table.columns))
+
+    def _load(self, table: Table, paths: list[str]) -> DataFrame:
         if not paths:
             return table.empty(self.spark)
         return self.spark.read.schema(table.ddl).parquet(*paths)
@@ -113,10 +133,19 @@ class Change:
         Each task writes a file for every period that it holds. Rows that span many periods should
         ``rebalance``, which gives a quiet period one file and splits a busy one over many tasks.
         """
-        self._kept.setdefault(table.name, self.base.parts.get(table.name, []))
-        write = inheritable_thread_target(self.base.spark)(self._write)
-        running = self._pool.submit(write, table, rows, rebalance)
-        self._writes.setdefault(table.name, []).append(running)
+        self._submit(table, rows, rebalance)
+
+    def upsert(self, table: Table, rows: DataFrame, removed: Column | None = None) -> None:
+        """Write only these rows, one per key and change; those marked ``removed`` leave the table."""
+        if not table.key:
+            raise ValueError(f"{table.name} has no key")
+        if sum(part.is_patch for part in self.base.parts.get(table.name, ())) >= MAX_PATCHES:
+            self.replace(table, self.base.read(table))
+        marks = {
+            "removed": F.lit(False) if removed is None else removed,
+            "version": F.lit(self.base.version + 1),
+        }
+        self._submit(_patch_of(table), rows.withColumns(marks), is_patch=True)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -151,12 +180,20 @@ class Change:
         self._kept[table.name] = kept
         self._writes[table.name] = []
 
-    def _write(self, table: Table, rows: DataFrame, rebalance: bool) -> list[Part]:
+    def _submit(
+        self, table: Table, rows: DataFrame, rebalance: bool = False, is_patch: bool = False
+    ) -> None:
+        self._kept.setdefault(table.name, self.base.parts.get(table.name, []))
+        write = inheritable_thread_target(self.base.spark)(self._write)
+        running = self._pool.submit(write, table, rows, rebalance, is_patch)
+        self._writes.setdefault(table.name, []).append(running)
+
+    def _write(self, table: Table, rows: DataFrame, rebalance: bool, is_patch: bool) -> list[Part]:
         folder, rows = self.new_folder(table), table.conform(rows)
         options = {f"{_BLOOM_FILTER}#{table.lookup_key}": True} if table.lookup_key else {}
         if table.period is None:
             rows.write.options(**options).parquet(folder)
-            return [Part(folder)]
+            return [Part(folder, is_patch=is_patch)]
         rows = rows.withColumn("period", F.expr(table.period))
         if rebalance:
             rows = rows.hint("rebalance", "period")

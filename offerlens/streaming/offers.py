@@ -1,8 +1,9 @@
 """Live tables from the stream of stored offers.
 
 No offer is too late, so there is no watermark. Results per product or store live in Spark's state,
-which is as large as the catalog. Results per day or hour would grow there for ever, so they are
-added to the stored table instead, which rewrites only the periods that a batch touches.
+which is as large as the catalog, and a batch writes only the keys that it touches. Results per day
+or hour would grow there for ever, so they are added to the stored table instead, which rewrites
+only the periods that a batch touches.
 """
 
 from __future__ import annotations
@@ -55,10 +56,7 @@ def maintain_latest_offers(
     """Keep every store's newest offer for every product."""
 
     def upsert(change: Change, changed: DataFrame) -> None:
-        stored = change.base.read(LATEST_STORE_OFFERS).select("*", market.store_key())
-        keys = changed.select("product_id", market.store_key())
-        kept = stored.join(keys, keys.columns, "anti").drop("store")
-        change.replace(LATEST_STORE_OFFERS, kept.unionByName(changed))
+        change.upsert(LATEST_STORE_OFFERS, changed)
 
     newest = market.latest_store_offers(offers, F.col("id").alias("history_id"), "collected_at")
     return start_job(newest, warehouse, LATEST_STORE_OFFERS.name, upsert, every, stateful=True)
@@ -73,9 +71,8 @@ def maintain_deal_board(
     """
 
     def update_board(change: Change, changed: DataFrame) -> None:
-        kept = change.base.read(DEAL_BOARD).join(changed, "product_id", "anti")
-        deals = with_product(changed.where("is_deal"), change.base.read(PRODUCTS), "category")
-        change.replace(DEAL_BOARD, kept.unionByName(DEAL_BOARD.conform(deals)))
+        known = with_product(changed, change.base.read(PRODUCTS), "category")
+        change.upsert(DEAL_BOARD, known, removed=~F.col("is_deal").eqNullSafe(True))
 
     best = market.best_offers(offers).drop("diff_pct")
     return start_job(best, warehouse, DEAL_BOARD.name, update_board, every, stateful=True)

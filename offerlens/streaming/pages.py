@@ -1,180 +1,141 @@
-"""Continuous collection from pages that arrive late, twice or out of order.
+"""Continuous collection from listings and product pages that arrive late, twice or out of order.
 
-Where a job takes ``links``, every batch reads them, so they should be stored or checkpointed.
+A product page whose listing has not come yet waits among its job's unlisted pages, for as long as
+it takes; a stream-to-stream join would have to drop it at some watermark. These tables are kept by
+day, and a batch reads only the days of its own rounds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from offerlens.operators import catalog, detector, features, listings, pages
+from offerlens.operators import detector, features, listings, pages
 from offerlens.operators.parsing import parse_listings
 from offerlens.operators.relational import task_count
-from offerlens.plans.collector import gather
+from offerlens.plans import collector
 from offerlens.plans.concurrency import side_by_side
 from offerlens.settings import DEFAULT_SITE, Site
+from offerlens.sources import schemas
 from offerlens.sources.folder import TableSource
-from offerlens.sources.schemas import (
-    COLLECTED_OFFERS,
-    PRICE_HISTORY,
-    PRODUCT_PAGES,
-    PRODUCTS,
-    QUARANTINE,
-    SCORED_OFFERS,
-    SEEN_LISTINGS,
-    SIGHTINGS,
-    UNLISTED_CAPTURES,
-    UNLISTED_PAGES,
-    Table,
-)
+from offerlens.sources.schemas import COLLECTED_OFFERS, PRODUCT_PAGES, SCORED_OFFERS, Intake
 from offerlens.sources.scratch import materialize
-from offerlens.sources.warehouse import Change, Snapshot, Warehouse, periods_of
+from offerlens.sources.warehouse import Change, Warehouse, periods_of
 from offerlens.streaming.sink import start_job
 
 
 @dataclass(frozen=True)
-class _InputsOfBatch:
-    """The collector's inputs, with one batch in place of all product pages."""
+class Crawl:
+    """The two streams of a site's pages. Searches are read from ``inputs`` anew for every batch."""
 
+    listing_pages: DataFrame
+    product_pages: DataFrame
     inputs: TableSource
-    batch: DataFrame
+    site: Site = DEFAULT_SITE
 
-    def read(self, table: Table) -> DataFrame:
-        return self.batch if table is PRODUCT_PAGES else self.inputs.read(table)
 
+def collect_history(crawl: Crawl, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Extend catalog and price history, so that models and reports see pages as they come."""
 
-def collect_history(
-    product_pages: DataFrame,
-    inputs: TableSource,
-    warehouse: Warehouse,
-    site: Site = DEFAULT_SITE,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Run the whole collector on each batch, so that models and reports see pages as they come.
-
-    Searches and listings are read from ``inputs`` anew for every batch. That suits a crawler that
-    delivers a listing before the pages it leads to; for any order, see :func:`collect_offers`.
-    """
+    def store(change: Change, judged: DataFrame) -> None:
+        harvest = collector.harvest_of(judged, change.base)
+        harvest.write(change, harvest.rounds)
 
-    def store(change: Change, batch: DataFrame) -> None:
-        harvest = gather(_InputsOfBatch(inputs, batch), change.base, site)
-        if harvest.rounds:
-            harvest.write(change, harvest.rounds)
+    name, intake = schemas.PRICE_HISTORY.name, schemas.HISTORY_INTAKE
+    return _start(crawl, warehouse, name, intake, store, every)
 
-    return start_job(product_pages, warehouse, PRICE_HISTORY.name, store, every)
 
+def collect_offers(crawl: Crawl, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Append each accepted capture's offers once, under their slug and category."""
 
-def collect_offers(
-    listing_pages: DataFrame,
-    product_pages: DataFrame,
-    searches: DataFrame,
-    warehouse: Warehouse,
-    site: Site = DEFAULT_SITE,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Match two page streams and append each accepted capture's offers once.
-
-    A product page whose listing has not come yet waits among the unlisted pages, for as long as
-    it takes; a stream-to-stream join would have to drop it at some watermark. All tables are kept
-    by day, and a batch reads only the days of its own rounds.
-    """
-
-    def match(change: Change, batch: DataFrame) -> None:
-        stored, days = change.base, periods_of(QUARANTINE, batch)
-        new_listings = batch.where("page_no IS NOT NULL").repartition(task_count(batch))
-        new_pages = batch.where("page_no IS NULL").select(*PRODUCT_PAGES.columns)
-        new_cards, captures = side_by_side(
-            warehouse.spark,
-            lambda: materialize(parse_listings(new_listings, site).drop("fetched")),
-            lambda: _undecided_captures(new_pages, stored, days, site),
-        )
-        change.append(SEEN_LISTINGS, new_cards, rebalance=True)
-
-        cards = stored.read(SEEN_LISTINGS, days).unionByName(new_cards)
-        links = listings.links_from_cards(searches, cards, cards, site)
-        judged = materialize(pages.judge(captures, links))
-        is_waiting = F.col("verdict") == pages.UNLISTED
+    def store(change: Change, judged: DataFrame) -> None:
         change.append(COLLECTED_OFFERS, pages.accepted_offers(judged, "category"))
-        change.replace_periods(UNLISTED_CAPTURES, days, judged.where(is_waiting))
-
-        raw_pages = stored.read(UNLISTED_PAGES, days).drop("verdict").unionByName(new_pages)
-        rejected = materialize(pages.rejected_pages(judged, raw_pages))
-        change.append(QUARANTINE, rejected.where(~is_waiting), rebalance=True)
-        change.replace_periods(UNLISTED_PAGES, days, rejected.where(is_waiting))
-
-    good_listings = listings.good_listings(listing_pages, site)
-    both = product_pages.unionByName(good_listings, allowMissingColumns=True)
-    return start_job(both, warehouse, COLLECTED_OFFERS.name, match, every)
+        change.append(schemas.OFFERS_INTAKE.judged, judged, rebalance=True)
 
-
-def _undecided_captures(
-    new_pages: DataFrame, stored: Snapshot, days: set[str], site: Site
-) -> DataFrame:
-    """The captures that wait on some days, and the new ones. No page is parsed again to wait."""
-    fresh = UNLISTED_CAPTURES.conform(pages.read_captures(new_pages, site))
-    for known in (COLLECTED_OFFERS, QUARANTINE, UNLISTED_CAPTURES):
-        fresh = fresh.join(stored.read(known, days), "capture_id", "anti")
-    return materialize(fresh).unionByName(stored.read(UNLISTED_CAPTURES, days))
+    return _start(crawl, warehouse, COLLECTED_OFFERS.name, schemas.OFFERS_INTAKE, store, every)
 
 
 def maintain_catalog(
-    product_pages: DataFrame,
-    links: DataFrame,
-    warehouse: Warehouse,
-    site: Site = DEFAULT_SITE,
-    every: str | None = None,
+    crawl: Crawl, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert products as if their pages had come in order.
-
-    Each slug's first and last page so far are stored. A late page can so correct what the stream
-    itself inserted, and can never overwrite a later title.
-    """
-
-    def upsert(change: Change, batch: DataFrame) -> None:
-        products = change.base.read(PRODUCTS)
-        fresh = materialize(catalog.sightings(pages.judge(pages.read_captures(batch, site), links)))
-        seen = materialize(
-            fresh.join(catalog.new_product_ids(fresh, products), "slug", "left")
-            .withColumn("in_batch", F.lit(True))
-            .unionByName(change.base.read(SIGHTINGS), allowMissingColumns=True)
-            .groupBy("slug")
-            .agg(
-                F.bool_or("in_batch").alias("in_batch"),
-                F.max("new_id").alias("new_id"),
-                F.min("first_page").alias("first_page"),
-                F.max("last_page").alias("last_page"),
-            )
-        )
-        change.replace(SIGHTINGS, seen)
-        change.replace(PRODUCTS, catalog.upsert_products(products, seen.where("in_batch")))
+    """Upsert products as if their pages had come in order."""
 
-    return start_job(product_pages, warehouse, SIGHTINGS.name, upsert, every)
+    def store(change: Change, judged: DataFrame) -> None:
+        change.append(schemas.CATALOG_INTAKE.judged, judged, rebalance=True)
+        collector.upsert_catalog(change, judged, collector.new_products(judged, change.base))
+
+    return _start(crawl, warehouse, schemas.SIGHTINGS.name, schemas.CATALOG_INTAKE, store, every)
 
 
 def score_offers(
-    product_pages: DataFrame,
-    links: DataFrame,
-    saved: detector.Detector,
-    warehouse: Warehouse,
-    site: Site = DEFAULT_SITE,
-    every: str | None = None,
+    crawl: Crawl, saved: detector.Detector, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Score the offers of accepted pages with a ``saved`` detector, once per capture."""
 
-    def append_scores(change: Change, batch: DataFrame) -> None:
-        scored_before = change.base.read(SCORED_OFFERS, periods_of(QUARANTINE, batch))
-        captures = pages.read_captures(batch, site).join(scored_before, "capture_id", "anti")
-        known = change.base.read(PRODUCTS).select("slug", F.col("category").alias("stored_as"))
-        judged = pages.judge(captures, links).join(known, "slug", "left")
+    def store(change: Change, judged: DataFrame) -> None:
+        known = change.base.read(schemas.PRODUCTS).selectExpr("slug", "category AS stored_as")
         measured = features.measure(
-            pages.accepted_offers(judged, "stored_as", "category"),
+            pages.accepted_offers(judged.join(known, "slug", "left"), "stored_as", "category"),
             F.struct("capture_id", "store_name", "price", "slug", "collected_at").alias("offer"),
             F.coalesce("stored_as", "category").alias("category"),
         )
         change.append(SCORED_OFFERS, detector.verdicts(saved.label(measured), "offer.*"))
+        change.append(schemas.SCORES_INTAKE.judged, judged, rebalance=True)
 
-    return start_job(product_pages, warehouse, SCORED_OFFERS.name, append_scores, every)
+    return _start(crawl, warehouse, SCORED_OFFERS.name, schemas.SCORES_INTAKE, store, every)
+
+
+def _start(
+    crawl: Crawl,
+    warehouse: Warehouse,
+    name: str,
+    intake: Intake,
+    store: Callable[[Change, DataFrame], None],
+    every: str | None,
+) -> StreamingQuery:
+    """Hand ``store`` each capture once its verdict is final; it notes them in ``intake.judged``."""
+
+    def absorb(change: Change, batch: DataFrame) -> None:
+        judged = _judge(change, batch, crawl, intake)
+        if not judged.isEmpty():
+            store(change, judged)
+
+    good_listings = listings.good_listings(crawl.listing_pages, crawl.site)
+    both = crawl.product_pages.unionByName(good_listings, allowMissingColumns=True)
+    return start_job(both, warehouse, name, absorb, every)
+
+
+def _judge(change: Change, batch: DataFrame, crawl: Crawl, intake: Intake) -> DataFrame:
+    """Hold new and waiting captures against all listings so far, and return those that have one."""
+    stored, days, site = change.base, periods_of(intake.judged, batch), crawl.site
+    new_listings = batch.where("page_no IS NOT NULL").repartition(task_count(batch))
+    new_pages = batch.where("page_no IS NULL").select(*PRODUCT_PAGES.columns)
+    is_waiting = F.col("verdict") == pages.UNLISTED
+    waiting = stored.read(intake.waiting_captures, days)
+    unseen = intake.waiting_captures.conform(pages.read_captures(new_pages, site))
+    for known in (stored.read(intake.judged, days).where(~is_waiting), waiting):
+        unseen = unseen.join(known, "capture_id", "anti")
+    new_cards, captures = side_by_side(
+        stored.spark,
+        lambda: materialize(parse_listings(new_listings, site).drop("fetched")),
+        lambda: materialize(unseen).unionByName(waiting),
+    )
+    change.append(intake.listings, new_cards, rebalance=True)
+
+    cards = stored.read(intake.listings, days).unionByName(new_cards)
+    searches = crawl.inputs.read(schemas.CATEGORY_SEARCHES)
+    links = listings.links_from_cards(searches, cards, cards, site)
+    judged = materialize(pages.judge(captures, links))
+    change.replace_periods(intake.waiting_captures, days, judged.where(is_waiting))
+
+    raw_pages = stored.read(intake.waiting_pages, days).drop("verdict").unionByName(new_pages)
+    rejected = materialize(pages.rejected_pages(judged, raw_pages))
+    change.replace_periods(intake.waiting_pages, days, rejected.where(is_waiting))
+    recorded = stored.read(intake.quarantine, days)
+    unrecorded = rejected.join(recorded, ["capture_id", "verdict"], "anti")
+    change.append(intake.quarantine, unrecorded.where(~is_waiting), rebalance=True)
+    return judged.where(~is_waiting)

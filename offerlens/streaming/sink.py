@@ -7,9 +7,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from offerlens.session import configured
 from offerlens.sources.scratch import materialize
 from offerlens.sources.warehouse import Change, Warehouse
 
+# State is as large as the catalog, so it stays off the heap and only its changes are saved.
+STATE_IN_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def start_job(
     stream: DataFrame,
@@ -39,10 +49,11 @@ def start_job(
                 absorb(change, batch)
                 change.counters[counter] = batch_id
 
-    return (
+    writer = (
         stream.writeStream.outputMode("update" if stateful else "append")
         .option("checkpointLocation", f"{warehouse.root}/progress/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(commit_batch)
-        .start()
     )
+    with configured(warehouse.spark, STATE_IN_ROCKSDB if stateful else {}):
+        return writer.start()

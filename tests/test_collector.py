@@ -49,6 +49,12 @@ def test_the_collector_appends_once_and_quarantines_the_rest(spark, awkward_dir)
     assert distinct_ids.count() == old_rows + report.offers_saved
 
 
+def test_judging_alone_fills_the_quarantine(spark, warehouse, awkward_dir):
+    collector.quarantine_pages(TableFolder(spark, awkward_dir), warehouse)
+    rejected = [each for each in brute_pages.pages(awkward_dir) if each["verdict"] != "accepted"]
+    assert_same_rows(warehouse.read(QUARANTINE), pick(rejected, *QUARANTINE.columns))
+
+
 def test_round_by_round_ends_like_one_commit(spark, awkward_dir):
     inputs = TableFolder(spark, awkward_dir)
     at_once, stepwise = (trial_warehouse(inputs, PRODUCTS, PRICE_HISTORY) for _ in range(2))

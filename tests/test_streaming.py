@@ -1,13 +1,13 @@
 """Streaming jobs under late, repeated and split deliveries, restarted for every batch."""
 
 from datetime import timedelta
+from pathlib import Path
 from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from offerlens.operators import listings
 from offerlens.plans import models, series
 from offerlens.sources import schemas
 from offerlens.sources.folder import TableFolder, read_arrivals
@@ -62,10 +62,17 @@ def inbox(spark, warehouse, tmp_path):
 
 
 @pytest.fixture
-def links(spark):
-    shown = [listing(n, n // 2, "p1", "novo", search_id=1 + n % 2) for n in range(2, 8)]
-    searches = frame(spark, CATEGORY_SEARCHES, SEARCHES)
-    return listings.product_links(searches, frame(spark, LISTING_PAGES, shown))
+def crawl(spark, tmp_path):
+    """Product pages from an inbox, with fixed listings or those of another inbox."""
+    fixed = [listing(n, n // 2, "p1", "novo", search_id=1 + n % 2) for n in range(2, 8)]
+    rows = {CATEGORY_SEARCHES: SEARCHES, LISTING_PAGES: fixed}
+    inputs = TableFolder(spark, write_folder(tmp_path / "crawl", rows))
+
+    def crawl_of(fetched, shown=None):
+        listings = shown.stream if shown else inputs.follow(LISTING_PAGES)
+        return pages.Crawl(listings, fetched.stream, inputs)
+
+    return crawl_of
 
 
 def values(rows, *columns):
@@ -143,12 +150,11 @@ def test_replayed_anomalies_are_announced_once(spark, warehouse, inbox):
     assert values(warehouse.read(schemas.ANOMALY_OUTBOX), "anomaly_id") == [(1,), (2,)]
 
 
-def test_a_page_waits_for_its_listing_and_that_for_the_first_page(spark, warehouse, inbox):
+def test_a_page_waits_for_its_listing_and_that_for_the_first_page(warehouse, inbox, crawl):
     shown, fetched = inbox(LISTING_PAGES), inbox(PRODUCT_PAGES)
-    searches = frame(spark, CATEGORY_SEARCHES, SEARCHES)
 
     def state():
-        pages.collect_offers(shown.stream, fetched.stream, searches, warehouse).awaitTermination()
+        pages.collect_offers(crawl(fetched, shown), warehouse).awaitTermination()
         tables = (schemas.COLLECTED_OFFERS, QUARANTINE, schemas.UNLISTED_PAGES)
         return [[n for (n,) in values(warehouse.read(table), "capture_id")] for table in tables]
 
@@ -162,29 +168,28 @@ def test_a_page_waits_for_its_listing_and_that_for_the_first_page(spark, warehou
     assert state() == [[1, 1], [2], [3, 4]]
 
 
-def test_arriving_pages_extend_the_history_once_across_a_crash(spark, warehouse, inbox, tmp_path):
-    rows = {CATEGORY_SEARCHES: SEARCHES, LISTING_PAGES: [listing(1, 1, "p1", "novo")]}
-    inputs = TableFolder(spark, write_folder(tmp_path / "crawl", rows))
+def test_arriving_pages_extend_the_history_once_across_a_crash(warehouse, inbox, crawl):
     arriving = inbox(PRODUCT_PAGES)
     arriving.put(page(1, 1, "novo"), page(2, 1, "fora"))
     doomed = stopping(warehouse, PRICE_HISTORY, after_commit=True)
     with pytest.raises(StreamingQueryException):
-        pages.collect_history(arriving.stream, inputs, doomed).awaitTermination()
+        pages.collect_history(crawl(arriving), doomed).awaitTermination()
     arriving.put(page(1, 1, "novo"), page(3, 1, "p1"))
-    pages.collect_history(arriving.stream, inputs, warehouse).awaitTermination()
+    pages.collect_history(crawl(arriving), warehouse).awaitTermination()
 
     appended = warehouse.read(PRICE_HISTORY).where("id >= 40")
     assert values(appended, "id", "product_id") == [(40, 3), (41, 3), (42, 1), (43, 1)]
     assert values(warehouse.read(PRODUCTS), "id", "slug") == [(1, "p1"), (2, "p2"), (3, "novo")]
-    assert values(warehouse.read(QUARANTINE), "capture_id", "verdict") == [(2, "unlisted")]
+    waiting = warehouse.read(schemas.HISTORY_INTAKE.waiting_pages)
+    assert values(waiting, "capture_id", "verdict") == [(2, "unlisted")]
 
 
-def test_late_pages_correct_only_what_they_should(warehouse, inbox, links):
+def test_late_pages_correct_only_what_they_should(warehouse, inbox, crawl):
     arriving = inbox(PRODUCT_PAGES)
 
     def catalog_after(*rows):
         arriving.put(*rows)
-        pages.maintain_catalog(arriving.stream, links, warehouse).awaitTermination()
+        pages.maintain_catalog(crawl(arriving), warehouse).awaitTermination()
         return values(warehouse.read(PRODUCTS), "id", "title", "category")
 
     last = [page(1, 3, "novo", "Último"), page(2, 3, "p1", "Último", search_id=2)]
@@ -196,14 +201,14 @@ def test_late_pages_correct_only_what_they_should(warehouse, inbox, links):
     assert catalog_after(page(5, 2, "novo"), *last) == corrected
 
 
-def test_arriving_offers_are_scored_once_under_the_stored_category(warehouse, inbox, links):
+def test_arriving_offers_are_scored_once_under_the_stored_category(warehouse, inbox, crawl):
     arriving = inbox(PRODUCT_PAGES)
     models.run_models(warehouse)
     known, new = page(1, 1, "p1", search_id=2), page(2, 1, "novo", search_id=2)
     for batch in ([known, known], [new, known, page(3, 2, "p1")]):
         arriving.put(*batch)
         saved = models.load_detector(warehouse)
-        pages.score_offers(arriving.stream, links, saved, warehouse).awaitTermination()
+        pages.score_offers(crawl(arriving), saved, warehouse).awaitTermination()
     scored = warehouse.read(schemas.SCORED_OFFERS).where("price = 10")
     assert values(scored, "capture_id", "category", "has_model") == [
         (1, "telas", True),
@@ -211,3 +216,35 @@ def test_arriving_offers_are_scored_once_under_the_stored_category(warehouse, in
         (3, "telas", True),
     ]
     assert scored.where("has_model").select("anomaly_score").distinct().count() == 1
+
+
+def rows_in_files(warehouse, table):
+    files = Path(warehouse.root.removeprefix("file:"), table.name).rglob("*.parquet")
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (offers.maintain_latest_offers, schemas.LATEST_STORE_OFFERS),
+        (offers.maintain_deal_board, schemas.DEAL_BOARD),
+    ],
+)
+def test_one_offer_writes_one_row_and_state_is_in_rocksdb(warehouse, inbox, job, table):
+    arriving = inbox(PRICE_HISTORY)
+    for batch in ([offer(1, 1, 80), offer(2, 2, 80)], [offer(3, 1, 70)]):
+        arriving.put(*batch)
+        (running := job(arriving.stream, warehouse)).awaitTermination()
+    assert rows_in_files(warehouse, table) == 3
+    assert values(warehouse.read(table), "history_id") == [(2,), (3,)]
+    assert "rocksdbPutCount" in running.lastProgress.stateOperators[0].customMetrics
+
+
+@pytest.mark.parametrize("job", [pages.collect_history, pages.maintain_catalog])
+def test_one_page_writes_one_product(warehouse, inbox, crawl, job):
+    arriving = inbox(PRODUCT_PAGES)
+    for batch in ([page(1, 1, "novo"), page(2, 1, "p1")], [page(3, 2, "p1", "Outro")]):
+        arriving.put(*batch)
+        job(crawl(arriving), warehouse).awaitTermination()
+    assert [rows_in_files(warehouse, table) for table in (PRODUCTS, schemas.SIGHTINGS)] == [3, 3]
+    assert values(warehouse.read(PRODUCTS), "title") == [("Item 2",), ("Item",), ("Outro",)]

@@ -86,6 +86,23 @@ def test_periods_are_read_and_replaced_alone(spark, warehouse):
     assert ids(second.result.read_added(PRICE_HISTORY, first.result)) == [4]
 
 
+def test_rows_change_by_key_and_patches_are_folded_in(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("offerlens.sources.warehouse.MAX_PATCHES", 2)
+    with warehouse.change() as change:
+        change.replace(PRODUCTS, products(spark, 1, 2))
+    steps = [
+        ({1: "gone", 3: "new"}, {2: "Item 2", 3: "new"}, 2),
+        ({1: "back", 3: "gone"}, {1: "back", 2: "Item 2"}, 3),
+        ({2: "other"}, {1: "back", 2: "other"}, 2),
+    ]
+    for titles, expected, folders in steps:
+        rows = frame(spark, PRODUCTS, [product(n, title=title) for n, title in titles.items()])
+        with warehouse.change() as change:
+            change.upsert(PRODUCTS, rows, removed=rows.title == "gone")
+        assert dict(warehouse.read(PRODUCTS).select("id", "title").collect()) == expected
+        assert len(change.result.parts[PRODUCTS.name]) == folders
+
+
 def test_the_newest_commit_is_found_at_every_length(warehouse):
     for version in range(1, 20):
         with warehouse.change() as change:
