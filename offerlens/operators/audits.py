@@ -99,29 +99,26 @@ def _repeated_offers(history: DataFrame) -> DataFrame:
 def stored_stats_audit(history: DataFrame) -> DataFrame:
     """The visits whose noted market statistics are missing or wrong, or whose offers repeat.
 
-    A visit's figures are taken over all of its rows and then corrected by the few repeats. Every
+    The history is read once, grouped by pair of store and price, and rolled up to visits. Every
     noted value is right exactly if the lowest and the highest of them are.
     """
     dated = history.where("collected_at IS NOT NULL")
-    visits = dated.groupBy(_VISIT).agg(
+    by_pair = dated.groupBy(*_VISIT, "store_name", "price").agg(
         F.count("*").alias("offer_rows"),
+        F.bool_or(reduce(or_, map(F.isnull, MARKET_STATS))).alias("stats_missing"),
+        *(F.min(name).alias(f"least_{name}") for name in MARKET_STATS),
+        *(F.max(name).alias(name) for name in MARKET_STATS),
+    )
+    visits = by_pair.groupBy(_VISIT).agg(
+        F.sum("offer_rows").alias("offer_rows"),
+        F.count("*").alias("pair_count"),
         F.min("price").alias("low"),
         F.max("price").alias("high"),
         F.sum("price").alias("price_sum"),
-        F.bool_or(reduce(or_, map(F.isnull, MARKET_STATS))).alias("stats_missing"),
-        *(F.array(F.min(name), F.max(name)).alias(name) for name in MARKET_STATS),
-    )
-    surplus = F.col("count") - 1
-    repeats = (
-        dated.groupBy(*_VISIT, "store_name", "price")
-        .count()
-        .where(surplus > 0)
-        .groupBy(_VISIT)
-        .agg(F.sum(surplus).alias("repeats"), F.sum(surplus * F.col("price")).alias("repeat_sum"))
+        F.bool_or("stats_missing").alias("stats_missing"),
+        *(F.array(F.min(f"least_{name}"), F.max(name)).alias(name) for name in MARKET_STATS),
     )
-
-    pairs = F.col("offer_rows") - F.zeroifnull("repeats")
-    total = F.col("price_sum") - F.zeroifnull("repeat_sum")
+    pairs, total = F.col("pair_count"), F.col("price_sum")
 
     def is_wrong(extreme: int) -> Column:
         noted = {name: F.col(name)[extreme] for name in MARKET_STATS}
@@ -132,18 +129,14 @@ def stored_stats_audit(history: DataFrame) -> DataFrame:
             | (noted["num_stores"] != pairs)
         )
 
-    return (
-        visits.join(repeats, _VISIT, "left")
-        .select(
-            *_VISIT,
-            "offer_rows",
-            pairs.alias("pair_count"),
-            "low",
-            "high",
-            (total.cast("double") / pairs).alias("mean"),
-            F.isnotnull("repeats").alias("has_repeats"),
-            "stats_missing",
-            (is_wrong(0) | is_wrong(1)).eqNullSafe(True).alias("stats_wrong"),
-        )
-        .where("has_repeats OR stats_missing OR stats_wrong")
-    )
+    return visits.select(
+        *_VISIT,
+        "offer_rows",
+        pairs,
+        "low",
+        "high",
+        (total.cast("double") / pairs).alias("mean"),
+        (F.col("offer_rows") > pairs).alias("has_repeats"),
+        "stats_missing",
+        (is_wrong(0) | is_wrong(1)).eqNullSafe(True).alias("stats_wrong"),
+    ).where("has_repeats OR stats_missing OR stats_wrong")

@@ -46,7 +46,13 @@ def newest_offers(history: DataFrame, by: Sequence[str], *columns: str | Column)
     """Some columns of each group's newest offer, reduced to one row per task before the shuffle.
 
     An offer without a time counts as newest. Ties go to the lower price, then to the lower id.
+
+    Comparing whole offers takes a sort. So a table, unlike a stream, is first cut down during the
+    scan to about the offers at each group's newest time, which a hash aggregate finds.
     """
+    if not history.isStreaming:
+        latest = F.when(F.count("collected_at") == F.count("*"), F.max("collected_at"))
+        history = prefilter(history, history.groupBy(*by).agg(latest.alias("collected_at")))
     recency = F.struct(
         F.isnull("collected_at"), "collected_at", F.negative("price"), F.bitwise_not("id")
     )

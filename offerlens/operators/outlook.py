@@ -94,7 +94,7 @@ def prediction_report(
         with_final_price(_priced_curves(market, curves, horizon))
         .withColumn("header", header)
         .transform(_at_milestones)
-        .groupBy("header")
+        .groupBy("slug", "header")
         .agg(F.sort_array(reached).alias("milestones"))
         .select("header.*", "milestones")
     )

@@ -102,11 +102,13 @@ def product_lists(requests: DataFrame, products: DataFrame) -> DataFrame:
     everything = F.lit("")
     asked = valid_requests(requests, "products", F.coalesce("category", everything).alias("scope"))
     scopes = F.explode(F.array_distinct(F.array(everything, "category")))
-    listed = product_keys(products, "slug", *_PRODUCT_DETAILS, scopes.alias("scope"))
+    listed = product_keys(products, "slug", "updated_at", scopes.alias("scope"))
+    positions = numbered(listed, ["scope"], catalog_order(), "position").drop("slug", "updated_at")
     return (
         _places(asked)
         .withColumn("position", F.col("offset").cast("bigint") + F.col("place"))
-        .join(numbered(listed, ["scope"], catalog_order(), "position"), ["scope", "position"])
+        .join(positions, ["scope", "position"])
+        .transform(with_product, products, "slug", *_PRODUCT_DETAILS)
         .select("request_id", "place", "product_id", "slug", *_PRODUCT_DETAILS)
     )
 

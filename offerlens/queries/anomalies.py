@@ -16,7 +16,6 @@ from offerlens.sources.schemas import (
     FOREST_NODES,
     PRICE_HISTORY,
     PRODUCTS,
-    SCALERS,
 )
 from offerlens.sources.warehouse import trial_warehouse
 
@@ -41,11 +40,8 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_scalers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's feature means and deviations; those of modelled categories are saved."""
-    measured = _measured(spark, data_dir)
-    scalers = features.scaler_rows(features.fit_scalers(measured))
-    with trial_warehouse(TableFolder(spark, data_dir)).change() as change:
-        change.replace(SCALERS, scalers.where("modelled"))
-    return scalers.drop("store_divisor")
+    warehouse = trial_warehouse(TableFolder(spark, data_dir))
+    return models.save_scalers(warehouse, _measured(spark, data_dir)).drop("store_divisor")
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,10 @@ def columns_read(plan):
 )
 def test_growing_tables_are_neither_paired_nor_broadcast(spark, tiny_dir, plan_of, query):
     plan = plan_of(query(spark, tiny_dir))
-    assert not [name for name in (*DOES_NOT_SCALE, "BroadcastExchange") if name in plan]
+    assert not [name for name in DOES_NOT_SCALE if name in plan]
+    # The bits of a prefilter are bounded, whatever the size of the tables.
+    filters = re.findall(r"\) BroadcastExchange\nInput \[2\]: \[_word#\d+L, _mask#\d+L\]", plan)
+    assert operator_count(plan, "BroadcastExchange") == len(filters)
 
 
 def test_the_daily_series_reads_three_columns_of_the_history(spark, tiny_dir, plan_of):
@@ -61,7 +64,18 @@ def test_the_daily_series_reads_three_columns_of_the_history(spark, tiny_dir, pl
 def test_the_catalog_join_reuses_the_shuffle_of_the_best_offers(spark, tiny_dir, plan_of):
     plan = plan_of(reports.best_current_offers(spark, tiny_dir))
     assert "partial_max_by" in plan
-    assert operator_count(plan, "Exchange") == 2
+    shuffled_by = re.findall(r"hashpartitioning\((\w+)#", plan)
+    assert sorted(shuffled_by) == ["_groupingexpression", "product_id", "product_id", "product_id"]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [reports.best_current_offers, reports.store_comparison, forecasts.price_prediction_report],
+)
+def test_only_the_offers_of_newest_times_are_sorted(spark, tiny_dir, plan_of, query):
+    tree = plan_of(query(spark, tiny_dir)).partition("\n\n")[0]
+    below_sort = tree.partition("Scan parquet")[0].rpartition("Sort ")[2]
+    assert "BroadcastHashJoin LeftSemi" in below_sort
 
 
 def test_pages_are_parsed_once_and_priced_only_on_demand(spark, tiny_dir, plan_of):
