@@ -67,6 +67,7 @@ OPTIONS: dict[str, dict[str, object]] = {
     "limit": dict(type=int, help="how many rows to give"),
     "offset": dict(type=int, help="how many rows to skip"),
     "days": dict(type=int, help="how many days to look ahead"),
+    "hours": dict(type=int, help="leave out younger folders, which a job may still be writing"),
 }
 
 

@@ -7,7 +7,7 @@ that it returns is a short report to print.
 from __future__ import annotations
 
 import json
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -115,6 +115,13 @@ def compact(warehouse: Warehouse) -> None:
         upkeep.compact(warehouse, table)
 
 
+def expire(warehouse: Warehouse, hours: int = 24) -> DataFrame:
+    """Free what this run wrote in vain, and list the unused folders that earlier runs left."""
+    upkeep.reclaim(warehouse)
+    folders = list(upkeep.expired_folders(warehouse, timedelta(hours=hours)))
+    return warehouse.spark.createDataFrame(folders, "table_name string, path string, bytes bigint")
+
+
 def export_table(warehouse: Warehouse, table: Table, out: str) -> None:
     """Copy a stored table into a plain Parquet folder."""
     upkeep.export_table(warehouse, table, TableFolder(warehouse.spark, out))
@@ -210,6 +217,7 @@ JOBS = (
     answer,
     audit,
     compact,
+    expire,
     export_table,
     export_history,
     import_database,

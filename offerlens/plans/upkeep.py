@@ -1,13 +1,22 @@
-"""Housekeeping: gather a table's small files, and hand a table to other tools."""
+"""Housekeeping: gather small files, give space back, and hand a table to other tools."""
 
 from __future__ import annotations
 
+import re
 from collections import Counter
+from collections.abc import Iterator, Sequence
+from datetime import timedelta
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from offerlens.sources.files import Files
 from offerlens.sources.folder import TableFolder, TableSource
-from offerlens.sources.schemas import Table
+from offerlens.sources.schemas import KEYED_TABLES, MONEY_SUM, Table
 from offerlens.sources.warehouse import Warehouse
 
+_WRITTEN_FOLDER = re.compile("[0-9a-f]{32}")
+
 
 def compact(warehouse: Warehouse, table: Table) -> None:
     """Rewrite the periods that lie in several folders, or the whole table if it has no periods.
@@ -23,6 +32,55 @@ def compact(warehouse: Warehouse, table: Table) -> None:
             change.replace_periods(table, scattered, change.base.read(table, scattered))
 
 
+def reclaim(warehouse: Warehouse) -> Counter[str]:
+    """Fold replaced rows away, remove what this run wrote in vain, and give the bytes by table."""
+    for table in KEYED_TABLES:
+        compact(warehouse, table)
+    return warehouse.reclaim()
+
+
+def reclaim_report(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
+    """Run :func:`reclaim`, and measure some tables' files before and after."""
+    before = {table: _rows_in_files(warehouse, table) for table in tables}
+    freed, report = reclaim(warehouse), []
+    for table in tables:
+        prices = F.sum("price") if "price" in table.columns else F.lit(None)
+        live = warehouse.read(table).agg(F.count("*"), prices).first()
+        after = _rows_in_files(warehouse, table)
+        report.append((table.name, *live, before[table], after, freed[table.name]))
+    return warehouse.spark.createDataFrame(
+        report,
+        f"table_name string, live_rows bigint, price_sum {MONEY_SUM}, "
+        "file_rows_before bigint, file_rows_after bigint, bytes_removed bigint",
+    )
+
+
+def expired_folders(warehouse: Warehouse, older_than: timedelta) -> Iterator[tuple[str, str, int]]:
+    """Table, path and bytes of the folders of any run that the newest commit does not use.
+
+    ``older_than`` has to exceed the longest job, whose unfinished writes look the same.
+    """
+    files, used = Files(warehouse.spark, warehouse.root), warehouse.snapshot().paths()
+    partly_used = {path.rpartition("/")[0] for path in used}
+    for table in files.names(warehouse.root):
+        entries = [] if table == "commits" else files.names(f"{warehouse.root}/{table}")
+        for name in filter(_WRITTEN_FOLDER.fullmatch, entries):
+            paths = [folder := f"{warehouse.root}/{table}/{name}"]
+            if folder in partly_used:
+                paths = [f"{folder}/{entry}" for entry in files.names(folder) if "=" in entry]
+            for path in paths:
+                if path not in used and files.age(path) >= older_than:
+                    yield table, path, files.size(path)
+
+
+def _rows_in_files(warehouse: Warehouse, table: Table) -> int:
+    folder = f"{warehouse.root}/{table.name}"
+    if not Files(warehouse.spark, folder).exists(folder):
+        return 0
+    reader = warehouse.spark.read.schema(table.ddl).option("recursiveFileLookup", True)
+    return reader.parquet(folder).count()
+
+
 def export_table(stored: TableSource, table: Table, target: TableFolder) -> None:
     """Copy a table into a plain folder, as ready-made queries read it. Nothing is overwritten."""
     stored.read(table).write.parquet(target.location(table))

@@ -1,13 +1,13 @@
-"""Queries that load, export and audit the stored tables."""
+"""Queries that load, export, audit and clean the stored tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlens.operators import audits
-from offerlens.plans import export, loading
+from offerlens.operators import audits, findings
+from offerlens.plans import collector, export, loading, models, upkeep
 from offerlens.sources.folder import TableFolder, read_tables
-from offerlens.sources.schemas import CORE_TABLES, PRICE_HISTORY
+from offerlens.sources.schemas import CORE_TABLES, PRICE_HISTORY, SAVED_MODELS
 from offerlens.sources.warehouse import trial_warehouse
 
 
@@ -35,3 +35,17 @@ def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_stats_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits whose noted market statistics do not follow from their stored offers."""
     return audits.stored_stats_audit(*read_tables(spark, data_dir, PRICE_HISTORY))
+
+
+def storage_reclaim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, collect, train and refresh the anomalies; then give back the space of replaced rows."""
+    folder = TableFolder(spark, data_dir)
+    warehouse = trial_warehouse(folder)
+    loading.create_tables(folder, warehouse)
+    with warehouse.change() as change:
+        change.replace(SAVED_MODELS, folder.read(SAVED_MODELS))
+    collector.collect(folder, warehouse)
+    models.run_models(warehouse)
+    with warehouse.change() as change:
+        models.replace_anomalies(change, findings.cheap_offers(change.base.read(PRICE_HISTORY)))
+    return upkeep.reclaim_report(warehouse, (*CORE_TABLES, SAVED_MODELS))

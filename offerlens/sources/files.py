@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import threading
+import time
+from collections.abc import Collection
+from datetime import timedelta
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -39,6 +42,15 @@ class Files:
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         return sorted(path.getName() for path in paths)
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files under a folder."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
+    def age(self, path: str) -> timedelta:
+        """How long ago a file or folder last changed."""
+        changed = self._system.getFileStatus(self._path(path)).getModificationTime()
+        return timedelta(seconds=time.time() - changed / 1000)
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path(path))
@@ -63,3 +75,24 @@ class Files:
         finally:
             stream.close()
         return self.rename(draft, path)
+
+
+class OwnFolder:
+    """A folder under a new random name. Only through this handle is anything ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "") -> None:
+        self._spark = spark
+        self.path = f"{parent}/{prefix}{uuid4().hex}"
+
+    def remove(self, keep: Collection[str] = ()) -> int:
+        """Remove the folder, or all its entries but the paths to ``keep``; give the bytes freed."""
+        files = Files(self._spark, self.path)
+        if self.path in keep or not files.exists(self.path):
+            return 0
+        entries = [f"{self.path}/{name}" for name in files.names(self.path)] if keep else []
+        unwanted = [entry for entry in entries if entry not in keep]
+        freed = 0
+        for path in [self.path] if unwanted == entries else unwanted:
+            freed += files.size(path)
+            files._system.delete(files._path(path), True)
+        return freed

@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offerlens.sources.files import OwnFolder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_TEMPORARY: ContextVar[list[OwnFolder]] = ContextVar("temporary scratch")
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -45,6 +52,20 @@ def write_scratch(rows: DataFrame) -> DataFrame:
     passes read a few columns of.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = OwnFolder(spark, checkpoint_root(spark), "rows-")
+    _TEMPORARY.get([]).append(folder)
+    rows.write.parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """At the end of a block, remove what :func:`write_scratch` wrote within it."""
+    folders: list[OwnFolder] = []
+    outer = _TEMPORARY.set(folders)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(outer)
+        for folder in folders:
+            folder.remove()

@@ -2,26 +2,26 @@
 
 Jobs write plain Parquet into new folders and then publish one small JSON file that lists the
 folders of every table, along with the steps that are finished. Readers follow the newest list,
-so a job that stops half way has changed nothing. No file is ever overwritten or removed.
+so a job that stops half way has changed nothing. No file is ever overwritten.
 """
 
 from __future__ import annotations
 
 import json
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import date
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offerlens.sources.files import Files
+from offerlens.sources.files import Files, OwnFolder
 from offerlens.sources.folder import TableFolder
 from offerlens.sources.schemas import Table
 from offerlens.sources.scratch import scratch_folder
@@ -74,6 +74,10 @@ class Snapshot:
         """Whether a table was ever written, even without rows."""
         return table.name in self.parts
 
+    def paths(self) -> set[str]:
+        """The folders that hold the tables."""
+        return {part.path for parts in self.parts.values() for part in parts}
+
     def read(self, table: Table, periods: Collection[str] | None = None) -> DataFrame:
         """A table, empty if it was never written. Folders of other ``periods`` are skipped."""
         return self._scan(table, lambda part: periods is None or part.period in (None, *periods))
@@ -115,6 +119,7 @@ class Change:
         self.base = self.result = base
         self.steps: set[str] = set()
         self.counters: dict[str, int] = {}
+        self.folders: list[tuple[str, OwnFolder]] = []
         self._root = root
         self._pool = pool
         self._kept: dict[str, list[Part]] = {}
@@ -166,7 +171,9 @@ class Change:
 
     def new_folder(self, table: Table) -> str:
         """An unused path for files of a table."""
-        return f"{self._root}/{table.name}/{uuid4().hex}"
+        folder = OwnFolder(self.base.spark, f"{self._root}/{table.name}")
+        self.folders.append((table.name, folder))
+        return folder.path
 
     def written(self) -> Snapshot:
         """Wait for the writes so far and give the tables they touch, still unpublished."""
@@ -212,6 +219,7 @@ class Warehouse:
         self.spark = spark
         self._files = Files(spark, root)
         self.root = self._files.qualified(root)
+        self._written: list[tuple[str, OwnFolder]] = []
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The newest commit, or an earlier one. Version 0 is the empty warehouse."""
@@ -230,8 +238,13 @@ class Warehouse:
     @contextmanager
     def draft(self, base: Snapshot | None = None) -> Iterator[Change]:
         """Write on top of ``base`` (default: the newest commit) without publishing anything."""
-        with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
-            yield Change(self.root, base or self.snapshot(), pool)
+        pool = ThreadPoolExecutor(PARALLEL_WRITES)
+        change = Change(self.root, base or self.snapshot(), pool)
+        try:
+            with pool:
+                yield change
+        finally:
+            self._written.extend(change.folders)
 
     @contextmanager
     def change(self, base: Snapshot | None = None) -> Iterator[Change]:
@@ -263,6 +276,18 @@ class Warehouse:
             if clashes:
                 raise ConflictingChange(f"changed by another job: {', '.join(sorted(clashes))}")
 
+    def reclaim(self) -> Counter[str]:
+        """Remove what this object wrote and the newest commit does not use; give bytes by table.
+
+        Open drafts, attached inputs and the folders of other runs stay. Snapshots from before the
+        newest commit may no longer be readable afterwards.
+        """
+        finished = list(self._written)
+        used, freed = self.snapshot().paths(), Counter()
+        for name, folder in finished:
+            freed[name] += folder.remove(keep=used)
+        return +freed
+
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/commits/{version:010d}.json"
 
