@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from offerlens import commands
-from offerlens.plans import questions
+from offerlens.plans import lookup, questions
 from offerlens.session import build_session
 from offerlens.settings import ForestSettings, Site
 from offerlens.sources import schemas
@@ -27,6 +27,7 @@ REPORTS = (
     questions.predict,
     questions.anomalies,
     questions.stats,
+    lookup.lookup,
 )
 
 
@@ -57,6 +58,8 @@ OPTIONS: dict[str, dict[str, object]] = {
     "connection": dict(type=Path, help="JSON file with the JDBC url and its properties"),
     "name": dict(help="names this run; the same name again resumes it"),
     "site": dict(type=Site, help="address of the captured site"),
+    "product_card": dict(action="append", help="a further data-testid of product cards"),
+    "offer_card": dict(action="append", help="a further part of the class of offer cards"),
     "forest": dict(type=forest_settings, help='like {"trees": 200, "flagged_share": 0.02}'),
     "now": dict(type=datetime.fromisoformat, help="UTC time (default: the last collection)"),
     "every": dict(help="like '5 minutes' (default: work off what has arrived and end)"),

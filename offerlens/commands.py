@@ -7,6 +7,7 @@ that it returns is a short report to print.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -22,7 +23,9 @@ from offerlens.plans import (
     exchange,
     export,
     loading,
+    lookup,
     models,
+    quarantine,
     upkeep,
 )
 from offerlens.settings import DEFAULT_FOREST, DEFAULT_SITE, ForestSettings, Site
@@ -59,6 +62,24 @@ def collect(
     collector.collect(captures, warehouse, site, round_by_round, retry_unlisted)
 
 
+def replay_quarantine(
+    warehouse: Warehouse,
+    inputs: str,
+    site: Site = DEFAULT_SITE,
+    product_card: Sequence[str] = (),
+    offer_card: Sequence[str] = (),
+) -> DataFrame:
+    """Judge the quarantined pages again, with further card markers, and collect those that pass."""
+    captures = TableFolder(warehouse.spark, inputs)
+    report = quarantine.replay(captures, warehouse, site.with_markers(product_card, offer_card))
+    return report.groupBy("old_verdict", "new_verdict").count()
+
+
+def refresh_lookup(warehouse: Warehouse, inputs: str, name: str) -> None:
+    """Merge a load of history rows into the market prices that lookups answer from."""
+    lookup.refresh(warehouse, _input(warehouse, inputs, schemas.PRICE_HISTORY), name)
+
+
 def train(
     warehouse: Warehouse, forest: ForestSettings = DEFAULT_FOREST, remember_sent: bool = False
 ) -> DataFrame | None:
@@ -209,6 +230,8 @@ def stream_scores(
 JOBS = (
     load,
     collect,
+    replay_quarantine,
+    refresh_lookup,
     train,
     forecast,
     alert,

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlens.operators import listings, market, pages
-from offerlens.plans import collector, recovery
+from offerlens.plans import collector, quarantine, recovery
+from offerlens.settings import DEFAULT_SITE
 from offerlens.sources.folder import TableFolder
 from offerlens.sources.schemas import (
     CATEGORY_SEARCHES,
@@ -18,6 +19,9 @@ from offerlens.sources.schemas import (
 from offerlens.sources.scratch import materialize
 from offerlens.sources.warehouse import trial_warehouse
 
+# The site with the markers of its newer layout.
+REDESIGNED_SITE = DEFAULT_SITE.with_markers(["result-tile"], ["Oferta_Bloco"])
+
 
 def _captures(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.read_captures(TableFolder(spark, data_dir).read(PRODUCT_PAGES))
@@ -104,3 +108,11 @@ def collect_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the collector in its middle round, restart it, and total the tables after each round."""
     folder = TableFolder(spark, data_dir)
     return recovery.restart_drill(folder, trial_warehouse(folder, PRODUCTS, PRICE_HISTORY))
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect, then recover the rejected pages that the markers of the newer layout can read."""
+    folder = TableFolder(spark, data_dir)
+    warehouse = trial_warehouse(folder, PRODUCTS, PRICE_HISTORY)
+    collector.collect(folder, warehouse)
+    return quarantine.replay(folder, warehouse, REDESIGNED_SITE)

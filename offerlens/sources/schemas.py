@@ -143,6 +143,12 @@ JUDGED_CAPTURES = Table(
 QUARANTINE = Table(
     "quarantine", dict(**PRODUCT_PAGES.columns, verdict="string"), period="date(round_ts)"
 )
+# The offers that replays recovered from the quarantine.
+RECOVERED_OFFERS = Table("recovered_offers", dict(capture_id="bigint", id="bigint"))
+# Each product's newest offer with a market mean, so that no answer has to search the history.
+MARKET_PRICES = Table(
+    "market_prices", PRICE_HISTORY.columns, lookup_key="product_id", key=("product_id",)
+)
 
 # The analysis data set. Its folders are named by category_key.
 HISTORY_EXPORT = Table(
@@ -407,7 +413,7 @@ SCORES_INTAKE = _intake_of("scores")
 INTAKE_TABLES = tuple(dict.fromkeys(HISTORY_INTAKE + OFFERS_INTAKE + CATALOG_INTAKE + SCORES_INTAKE))
 
 # The tables that grow by a folder with every run or batch: of changed rows, or of new ones.
-KEYED_TABLES = (PRODUCTS, SIGHTINGS, LATEST_STORE_OFFERS, DEAL_BOARD)
+KEYED_TABLES = (PRODUCTS, SIGHTINGS, MARKET_PRICES, LATEST_STORE_OFFERS, DEAL_BOARD)
 APPENDED_TABLES = (
     PRICE_HISTORY,
     OUTBOX,
