@@ -60,6 +60,12 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data):
         self.open.children.append(data)
 
+    def parse_comment(self, start, report=True):
+        """End a comment as HTML does, which not every Python's parser knows."""
+        page = self.rawdata
+        closers = [(page.find("-->", start + 2), 3), (page.find("--!>", start + 4), 4)]
+        return min((at + size for at, size in closers if at >= 0), default=len(page))
+
 
 def card_hrefs(html):
     hrefs = []

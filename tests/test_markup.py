@@ -48,6 +48,7 @@ PIECES = [
     '<script src="a.js" />',
     "<script src=/js/><h1></script>",
     "<!-- a --!>",
+    "<!-->",
     "<!DOCTYPE html>",
     "R$&nbsp;1,00 ",
     " 1 < 2 ",

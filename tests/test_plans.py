@@ -73,9 +73,8 @@ def test_the_catalog_join_reuses_the_shuffle_of_the_best_offers(spark, tiny_dir,
     [reports.best_current_offers, reports.store_comparison, forecasts.price_prediction_report],
 )
 def test_only_the_offers_of_newest_times_are_sorted(spark, tiny_dir, plan_of, query):
-    tree = plan_of(query(spark, tiny_dir)).partition("\n\n")[0]
-    below_sort = tree.partition("Scan parquet")[0].rpartition("Sort ")[2]
-    assert "BroadcastHashJoin LeftSemi" in below_sort
+    steps = r"SortAggregate.*\n.*Sort .*\n(.*Project.*\n)?.*BroadcastHashJoin LeftSemi"
+    assert re.search(steps, plan_of(query(spark, tiny_dir)))
 
 
 def test_pages_are_parsed_once_and_priced_only_on_demand(spark, tiny_dir, plan_of):
