@@ -40,8 +40,10 @@ _LETTERS_ONLY = bytes(code if code > 127 or chr(code).isalpha() else 32 for code
 _VERDICT = "lang_pred string, score double, cross_entropy double, n_chars bigint, rejected boolean"
 # Beyond about so many characters, texts differ more by their subject than by chance.
 _STEADY_CHARS = 200
-# About four deviations of the bits of one character. Few calibration texts give no tighter limit.
-_LEAST_EXCESS = 10.0
+# Limits lie this much further out than their quantile, which only a few texts determine.
+_SAFETY_FACTOR = 1.25
+# With too few texts for that quantile: about four deviations of the bits of one character.
+_CAUTIOUS_EXCESS = 10.0
 
 
 @dataclass(frozen=True)
@@ -109,7 +111,7 @@ class LanguageModel:
 
 
 def learn_languages(docs: DataFrame, training: Training = Training()) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of all rows; those without a language or letter add none.
+    """Learn from the ``text`` and ``lang`` of all rows that have a language and a letter.
 
     Repeated rows count each time, and equal texts are never split between counts and calibration.
     A language that has no text on one of these two sides rejects nothing.
@@ -205,10 +207,14 @@ def _models(counts: pa.Table, column: str, order: int) -> dict[str, CharacterMod
 def _calibrate(judged: DataFrame, training: Training) -> dict[str, tuple[float, float]]:
     """Per language, the median cross-entropy of its recognised texts and the excess few pass."""
     right = judged.select("lang", "verdict.*").where("lang_pred = lang AND n_chars > 0")
-    right = stored(right.select("lang", "cross_entropy", "n_chars"))
+    right = stored(right.select("lang", "cross_entropy", "n_chars").distinct())
     usual = right.groupBy("lang").agg(F.percentile_approx("cross_entropy", 0.5).alias("usual"))
     excess = (F.col("cross_entropy") - F.col("usual")) / _noise(F.col("n_chars"))
-    allowed = F.percentile_approx(excess, 1 - training.false_rejections)
+    too_few = F.count("*") * training.false_rejections < 1
+    allowed = F.greatest(
+        _SAFETY_FACTOR * F.percentile_approx(excess, 1 - training.false_rejections),
+        F.when(too_few, _CAUTIOUS_EXCESS),
+    )
     # There is one row for each of at most MAX_LANGUAGES.
     limits = right.join(F.broadcast(usual), "lang").groupBy("lang", "usual").agg(allowed)
-    return {name: (bits, max(most, _LEAST_EXCESS)) for name, bits, most in limits.collect()}
+    return {name: (bits, most) for name, bits, most in limits.collect()}
