@@ -6,11 +6,13 @@ documents with the columns that they were given.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.llm.decontamination import drop_contaminated
-from offerlens.llm.frames import stored
+from offerlens.llm.frames import stored_alone
 from offerlens.llm.jaccard import drop_near_copies
 from offerlens.llm.language import learn_languages
 from offerlens.llm.packing import pack_documents
@@ -60,5 +62,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents; each result is written as Parquet and reread."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = stored_alone(partial(stage, spark, docs, sf_dir))
     return docs

@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import copy_context
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.operators.relational import prefilter
-from offerlens.sources.scratch import write_scratch
+from offerlens.operators.relational import lookup, prefilter
+from offerlens.session import configured
+from offerlens.sources.scratch import temporary_scratch, write_scratch
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, and let Spark drop the shuffles that led to them."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with configured(rows.sparkSession, _SHUFFLE_CLEANUP):
         return write_scratch(rows)
-    finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def stored_alone(build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``build`` returns, and remove the tables that it stored along the way."""
+    outside = copy_context()
+    with temporary_scratch():
+        return outside.run(stored, build())
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -55,7 +61,7 @@ def without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
 def with_quality(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Add each ``doc_id``'s ``quality``: 1, 0 (also if its labels disagree) or null."""
     marks = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
-    return rows.join(marks.agg(F.min("quality").alias("quality")).hint("rebalance"), "doc_id", "left")
+    return lookup(rows, marks.agg(F.min("quality").alias("quality")), "doc_id", "left")
 
 
 def valid_text(text: Column | str = "text") -> Column:
