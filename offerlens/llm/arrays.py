@@ -16,7 +16,7 @@ BATCH_BYTES = 1 << 20
 def over_texts(
     compute: Callable[[pa.Array], pa.Array], text: Column, returns: str, limit: int = BATCH_BYTES
 ) -> Column:
-    """The column that ``compute`` makes of texts, of which it gets about ``limit`` bytes at once."""
+    """The column that ``compute`` makes of texts, given about ``limit`` bytes at a time."""
 
     def in_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:

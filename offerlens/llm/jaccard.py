@@ -236,7 +236,8 @@ class _Cells:
             for layer in range(2)
         ]
         rare = F.collect_list(F.when(F.col("rank") >= least_overlap, F.struct("shingle", reach)))
-        routes = ranked.groupBy("key", "size").agg(F.array(homes).alias("homes"), rare.alias("rare"))
+        per_set = ranked.groupBy("key", "size")
+        routes = per_set.agg(F.array(homes).alias("homes"), rare.alias("rare"))
         load = F.least(F.greatest(F.col("size") / cell_shingles, F.lit(1 / 512)), F.lit(1 / 8))
         return routes.where(F.size("rare") > 0).withColumn("load", load)
 
@@ -250,7 +251,7 @@ class _Cells:
         return lookup(homes, crowds, "home").select("key", "layer", cell.alias("cell"))
 
     def _unsettled_holders(self, components: DataFrame | None) -> DataFrame:
-        """The holders of rare shingles that span cells and components, and the ``largest`` of those.
+        """The holders of rare shingles that span cells and components, and the ``largest`` one.
 
         Of any two sets in different components, one is outside the largest; only those travel.
         """

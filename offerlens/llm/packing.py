@@ -82,7 +82,8 @@ def packed_sequences(
 
 def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarray]:
     """The sequence, from 0, and the offset of each piece, for ``lengths`` in descending order."""
-    limits = np.array([capacity.tokens, capacity.documents, capacity.attention * capacity.tokens**2])
+    attention = capacity.attention * capacity.tokens**2
+    limits = np.array([capacity.tokens, capacity.documents, attention])
     scale = np.array(capacity.weights) / limits**2
     demands = np.stack([lengths, np.ones(len(lengths)), lengths**2])
     sequences, offsets = np.arange(len(lengths)), np.zeros(len(lengths), np.int64)

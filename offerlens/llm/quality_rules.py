@@ -96,7 +96,8 @@ class IsolationForest:
             nodes, ended = np.ones(len(points), np.intp), np.full(len(points), np.inf)
             for depth in range(1, self._height + 1):
                 values = points[rows, features[nodes]]
-                ended[((values < lowest[nodes]) | (values > highest[nodes])) & (ended > depth)] = depth
+                beyond = (values < lowest[nodes]) | (values > highest[nodes])
+                ended[beyond & (ended > depth)] = depth
                 nodes = 2 * nodes + (values > cuts[nodes])
             total += np.minimum(ended, lengths[nodes])
         return 2 ** -(total / len(self._cuts) / _usual_length(self._rows))
@@ -148,7 +149,8 @@ def _calibrate(scored: DataFrame, rules: Rules) -> float:
     """The threshold with the fewest errors on labelled rows; the middle one if several tie."""
     step = F.floor(F.col("anomaly_score") * _SCORE_STEPS)
     counts = np.zeros((2, _SCORE_STEPS + 2))
-    for quality, at, rows in scored.dropna(subset="quality").groupBy("quality", step).count().collect():
+    histogram = scored.dropna(subset="quality").groupBy("quality", step).count()
+    for quality, at, rows in histogram.collect():
         counts[int(quality), at] = rows
     if not counts.sum(axis=1).all():
         return rules.default_threshold

@@ -119,7 +119,7 @@ def _pieces(data: bytes, min_bytes: int, slack: int) -> Iterator[tuple[int, ...]
 
 
 def _doubling_steps(width: int) -> Iterator[int]:
-    """The shifts that widen a window of one position to ``width``, at most doubling it each time."""
+    """The shifts that widen one position to ``width``, at most doubling it each time."""
     covered = 1
     while covered < width:
         yield min(covered, width - covered)

@@ -15,8 +15,8 @@ if TYPE_CHECKING:
 
 # A trial text. A shortcut is taken only if it gives the library's own ids for this.
 PROBE = (
-    " It's one of the  best.\n\nIn a 1 000,5 km\trun: \n  (é) ́ΟΔΟΣ 東京 , ?\r\nend, e.g.!! "
-    "www.example.com;x#y$z%s&t*u?v\nMcDonald ÉTÉ Straße niñoGrande İstanbul unbelievably "
+    " It's one of the  best.\n\nIn a 1 000,5 km\trun: \n  (é) \u0301ΟΔΟΣ 東京 , ?\r\nend, "
+    "e.g.!! www.example.com;x#y$z%s&t*u?v\nMcDonald ÉTÉ Straße niñoGrande İstanbul unbelievably "
 )
 
 _PUNCTUATION = ".,!?;:#$%&*"

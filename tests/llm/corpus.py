@@ -1,4 +1,4 @@
-"""Small corpora for tests. All texts are made up: random syllables, odd characters, broken bytes."""
+"""Small corpora. All texts are made up: random syllables, odd characters, broken bytes."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "ONE",
-    "É é é é\x1cé",
+    "É é\u00a0é\u2003é\x1cé",
     "12 345, 6.7 %",
     "a\x00b \x00",
     "東京は日本の首都です。😀",

@@ -61,7 +61,8 @@ def test_the_forest_isolates_outliers_first():
 
 def test_calibrated_rules_hold_on_unlabelled_rows(spark, corpus):
     marks = [(at, int(at < GOOD)) for at in range(0, GOOD + BAD, 2)]
-    labels = spark.createDataFrame([*marks, *marks, (None, 1), (1, None)], "doc_id int, quality int")
+    marks = [*marks, *marks, (None, 1), (1, None)]
+    labels = spark.createDataFrame(marks, "doc_id int, quality int")
     rows = apply_rules(corpus, labels).collect()
     assert len(rows) == GOOD + BAD
     assert np.mean([row.kept == (row.doc_id < GOOD) for row in rows if row.doc_id % 2]) > 0.98

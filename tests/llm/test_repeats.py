@@ -30,7 +30,8 @@ def by_counting(texts, width):
 
 def assert_like_counting(spark, texts, ids, width, **options):
     data = [text if isinstance(text, bytes) else (text or "").encode() for text in texts]
-    expected = [(id_, len(text), *cut) for id_, text, cut in zip(ids, data, by_counting(data, width))]
+    cuts = by_counting(data, width)
+    expected = [(id_, len(text), *cut) for id_, text, cut in zip(ids, data, cuts)]
     rows = remove_repeats(documents(spark, texts, ids), width, **options).collect()
     found = [(*row[:2], tuple(map(tuple, row.spans)), bytes(row.kept)) for row in rows]
     assert Counter(found) == Counter(expected)

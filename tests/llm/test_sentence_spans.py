@@ -13,7 +13,7 @@ def one_by_one(texts, rule):
 
     def is_span(run):
         count = len("".join(run).split())
-        return count >= rule.enough_words or (len(run) >= rule.sentences and count >= rule.min_words)
+        return count >= (rule.min_words if len(run) >= rule.sentences else rule.enough_words)
 
     seen = set()
     for text in texts:
@@ -33,8 +33,8 @@ def test_agrees_with_remembering_every_span(spark):
     draw, rule = random.Random(4), SpanRule(sentences=3, min_words=8, enough_words=14)
     stock = [" ".join(words(size, size)) + "." for size in (1, 2, 3, 4, 5, 7, 9, 15)]
     texts = [
-        "".join(draw.choice(stock) + draw.choice([" ", "\n", "  "]) for _ in range(draw.randrange(9)))
-        for _ in range(120)
+        "".join(draw.choice(stock) + draw.choice([" ", "\n", "  "]) for _ in range(number % 9))
+        for number in range(120)
     ]
     kept = list(one_by_one(texts, rule))
     expected = [(at, text, len(texts[at]) - len(text)) for at, text in enumerate(kept)]

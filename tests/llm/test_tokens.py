@@ -19,9 +19,11 @@ from tests.llm.corpus import ODD_TEXTS, bag, documents, prose
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model", "byte_bpe_50k.tiktoken"]
 # Made-up pieces of text that tokenizers treat specially, strung together in any order.
 PIECES = [
-    *" \n\r\t\x0b\x1c\x85\xa0   　​́▁'.,!?#$%&*:;<|>-1İıßẞΣéÉŉªµ東😀",
+    *" \n\r\t\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000\u200b\u0301",
+    *"▁'.,!?#$%&*:;<|>-1İıßẞΣéÉŉªµ東😀",
     *["  ", "\n\n", "'s", "'ll", "the", " The", "aB", "<|endoftext|>", "<|startoftext|>", "</s>"],
 ]
+TEXTS = st.lists(st.sampled_from(PIECES), max_size=25).map("".join) | st.text()
 
 
 @cache
@@ -43,7 +45,7 @@ def encoder(name):
 
 @pytest.mark.parametrize("name", FILES)
 @settings(max_examples=250, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join) | st.text(), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 def test_segments_encode_like_whole_texts(name, texts):
     expected, column = list(map(library(name), texts)), pa.array(["skipped", *texts])[1:]
     assert [ids.tolist() for ids in encoder(name).ids(column)] == expected
