@@ -35,7 +35,7 @@ def new_product_ids(slugs: DataFrame, products: DataFrame, last_id: int) -> Data
 
 
 def all_sightings(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
-    """For the slugs of some ``fresh`` sightings, the first and last page ever and the ``new_id``."""
+    """For the slugs of ``fresh`` sightings, the first and last page ever and the ``new_id``."""
     before = prefilter(earlier, fresh.select("slug")).select("slug", F.struct("*").alias("before"))
     return fresh.join(before, "slug", "left").select(
         "slug",

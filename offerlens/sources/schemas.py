@@ -405,12 +405,12 @@ def _intake_of(job: str) -> Intake:
     return Intake(*(replace(table, name=f"{job}_{table.name}") for table in Intake()))
 
 
-# The history stream shares its verdicts with the batch collector, so that neither repeats the other.
+# The history stream shares its verdicts with the batch collector, so neither repeats the other.
 HISTORY_INTAKE = _intake_of("history")._replace(judged=JUDGED_CAPTURES, quarantine=QUARANTINE)
 OFFERS_INTAKE = Intake(judged=_intake_of("offers").judged)
 CATALOG_INTAKE = _intake_of("catalog")
 SCORES_INTAKE = _intake_of("scores")
-INTAKE_TABLES = tuple(dict.fromkeys(HISTORY_INTAKE + OFFERS_INTAKE + CATALOG_INTAKE + SCORES_INTAKE))
+INTAKE_TABLES = (*dict.fromkeys(HISTORY_INTAKE + OFFERS_INTAKE + CATALOG_INTAKE + SCORES_INTAKE),)
 
 # The tables that grow by a folder with every run or batch: of changed rows, or of new ones.
 KEYED_TABLES = (PRODUCTS, SIGHTINGS, MARKET_PRICES, LATEST_STORE_OFFERS, DEAL_BOARD)

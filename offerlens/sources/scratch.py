@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,7 +22,8 @@ _TEMPORARY: ContextVar[list[OwnFolder]] = ContextVar("temporary scratch")
 def checkpoint_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a single-machine session may go without the setting; it gets a temporary folder.
+    Only a single-machine session may go without the setting; it gets a temporary folder, which
+    lasts as long as the process.
     """
     context = spark.sparkContext
     if root := context.getCheckpointDir():
@@ -30,6 +33,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         shared = tempfile.mkdtemp(prefix="offerlens-")
+        atexit.register(shutil.rmtree, shared, ignore_errors=True)
     context.setCheckpointDir(shared)
     return context.getCheckpointDir()
 

@@ -141,7 +141,7 @@ class Change:
         self._submit(table, rows, rebalance)
 
     def upsert(self, table: Table, rows: DataFrame, removed: Column | None = None) -> None:
-        """Write only these rows, one per key and change; those marked ``removed`` leave the table."""
+        """Write only these rows, one per key and change; ``removed`` ones leave the table."""
         if not table.key:
             raise ValueError(f"{table.name} has no key")
         if sum(part.is_patch for part in self.base.parts.get(table.name, ())) >= MAX_PATCHES:
