@@ -39,8 +39,8 @@ _TOKEN = r"[\p{L}\p{M}]++|\p{Nd}++(?:[.,]\p{Nd}++)*+|[\p{Sc}%]"
 # These apply to tokens that each follow one space. Starting with it makes them quick to search.
 _NAME = r" \p{Lu}\p{M}*+\p{Ll}[^ ]*+"
 _NUMBER = rf" (?:\p{{Nd}}[^ ]*+|(?i:{'|'.join(NUMBER_WORDS)})(?![^ ]))"
-_UNIT = rf" <number> (?:[\p{{Sc}}%]|(?i:(?:{'|'.join(UNITS)})s?)(?![^ ]))"
-_CURRENCY_FIRST = r" \p{Sc} <number>"
+_UNIT = rf" <NUMBER> (?:[\p{{Sc}}%]|(?i:(?:{'|'.join(UNITS)})s?)(?![^ ]))"
+_CURRENCY_FIRST = r" \p{Sc} <NUMBER>"
 
 
 @dataclass(frozen=True)
@@ -96,14 +96,17 @@ def drop_contaminated(
 
 
 def template_of(tokens: Column, names: bool = True) -> Column:
-    """Tokens in lower case, with ``<number>``, ``<unit>`` and ``<name>`` in place of values."""
+    """Tokens with ``<NUMBER>``, ``<UNIT>`` and ``<NAME>`` in place of values.
+
+    They are in upper case, which unlike lower case is the same for "Straße" and "STRASSE".
+    """
     text = F.concat(F.lit(" "), F.array_join(tokens, " "))
-    text = F.regexp_replace(text, _NUMBER, " <number>")
-    text = F.regexp_replace(text, _UNIT, " <number> <unit>")
-    text = F.regexp_replace(text, _CURRENCY_FIRST, " <unit> <number>")
+    text = F.regexp_replace(text, _NUMBER, " <NUMBER>")
+    text = F.regexp_replace(text, _UNIT, " <NUMBER> <UNIT>")
+    text = F.regexp_replace(text, _CURRENCY_FIRST, " <UNIT> <NUMBER>")
     if names:
-        text = F.regexp_replace(text, _NAME, " <name>")
-    return F.split(F.lower(F.ltrim(text)), " ")
+        text = F.regexp_replace(text, _NAME, " <NAME>")
+    return F.split(F.upper(F.ltrim(text)), " ")
 
 
 def tokens_of(text: Column | str) -> Column:
@@ -131,7 +134,7 @@ def _items_found(rows: DataFrame, benchmark: DataFrame, rule: MatchRule) -> Data
         (F.col("doc_at") - F.col("at")).alias("shift"),
         F.posexplode(F.arrays_zip("template", "tokens", "found")).alias("step", "token"),
     )
-    filling = F.struct(F.lower("token.tokens").alias("was"), F.lower("token.found").alias("is"))
+    filling = F.struct(F.upper("token.tokens").alias("was"), F.upper("token.found").alias("is"))
     # Both sets are bounded by the item's length.
     matches = aligned.groupBy(*item, "shift").agg(
         F.collect_set(F.col("at") + F.col("step")).alias("covered"),
