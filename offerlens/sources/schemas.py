@@ -416,6 +416,7 @@ INTAKE_TABLES = (*dict.fromkeys(HISTORY_INTAKE + OFFERS_INTAKE + CATALOG_INTAKE
 KEYED_TABLES = (PRODUCTS, SIGHTINGS, MARKET_PRICES, LATEST_STORE_OFFERS, DEAL_BOARD)
 APPENDED_TABLES = (
     PRICE_HISTORY,
+    RECOVERED_OFFERS,
     OUTBOX,
     SENT_ALERTS,
     COLLECTED_OFFERS,
