@@ -6,12 +6,13 @@ WITH RECURSIVE texts AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+') AS words
     FROM documents),
-sets AS (
-    SELECT doc_id, list_distinct(list_transform(
-        generate_series(1, greatest(len(words) - 4, least(len(words), 1))),
-        lambda place: array_to_string(words[place:place + 4], ' '))) AS shingles
-    FROM texts),
-members AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER own, lead(word, 2) OVER own,
+                                      lead(word, 3) OVER own, lead(word, 4) OVER own) AS shingle
+    FROM placed WINDOW own AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place = 1 OR lead(word, 4) OVER own IS NOT NULL),
+members AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
 links AS (
     SELECT a.doc_id AS a, b.doc_id AS b FROM members a JOIN members b USING (shingle)
     GROUP BY a.doc_id, b.doc_id, a.size, b.size
@@ -19,8 +20,9 @@ links AS (
 reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents
     UNION SELECT doc_id, b FROM reached JOIN links ON a = other)
-SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(other) AS component_id
-FROM sets JOIN reached USING (doc_id) GROUP BY doc_id
+SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles, min(other) AS component_id
+FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM members) USING (doc_id)
+GROUP BY doc_id
 """
 
 FIXED_QUALITY_RULES = r"""
