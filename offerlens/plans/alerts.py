@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from offerlens.functions.literals import time_literal
 from offerlens.operators import market, messages, outlook, overview, routing
 from offerlens.operators.relational import prefilter
-from offerlens.plans.counters import last_collection
+from offerlens.plans.counters import LAST_COLLECTION, last_collection, noted_time
 from offerlens.sources.folder import TableSource
 from offerlens.sources.schemas import (
     ANOMALIES,
@@ -95,6 +95,7 @@ def run_alerts(
     """
     with warehouse.change() as change:
         if change.begin(f"{cycle}: announce"):
+            now = now or noted_time(change.base, LAST_COLLECTION)
             queue = AlertQueue(change.base, channels, now)
             announce(change, queue, cycle)
             mark_handled(change, queue, cycle)
