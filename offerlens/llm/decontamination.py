@@ -8,6 +8,9 @@ value in the item is one value in the document, and what differs there differs h
 Tokens are runs of letters, numbers, and currency or percent signs; case, white space and
 punctuation are ignored. A name is any capitalised word. Since a copy in all upper or lower case has
 none, each item is also indexed with its names as plain words.
+
+Many items may share windows, such as those of an instruction. Items that agree in all such *stock*
+windows are looked up through one of them, so a document with that phrase is not paired with each.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.llm.frames import keyed, stored, without
-from offerlens.operators.relational import broadcast_counted, prefilter
+from offerlens.operators.relational import broadcast_counted, lookup, prefilter
 
 # English number words, and the units that are recognised after a number, in the singular.
 NUMBER_WORDS = (
@@ -41,6 +44,7 @@ _NAME = r" \p{Lu}\p{M}*+\p{Ll}[^ ]*+"
 _NUMBER = rf" (?:\p{{Nd}}[^ ]*+|(?i:{'|'.join(NUMBER_WORDS)})(?![^ ]))"
 _UNIT = rf" <NUMBER> (?:[\p{{Sc}}%]|(?i:(?:{'|'.join(UNITS)})s?)(?![^ ]))"
 _CURRENCY_FIRST = r" \p{Sc} <NUMBER>"
+_BROADCAST_WINDOWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -50,7 +54,8 @@ class MatchRule:
     Windows have ``window`` tokens (a shorter item is one window) and need ``min_words`` that are
     no placeholders; an item without such a window is too unspecific and matches nothing. Matches
     with a slot consistency of ``min_consistency`` must together cover ``min_tokens`` of the item's
-    tokens, or ``min_share`` of a short item's.
+    tokens, or ``min_share`` of a short item's. A window that more than ``stock_items`` items hold
+    is a stock window.
     """
 
     window: int = 8
@@ -58,6 +63,7 @@ class MatchRule:
     min_tokens: int = 13
     min_share: float = 0.8
     min_consistency: float = 0.8
+    stock_items: int = 16
 
     def __post_init__(self) -> None:
         if not 1 <= self.min_words <= self.window:
@@ -72,7 +78,8 @@ def find_contamination(
     Returns per row: doc_id, contaminated, n_items found and, for the best-covered item (the lowest
     id among ties), item_id, coverage, slot_consistency and whether it was reparameterised; these
     four are null for a clean document. Null and empty texts on either side match nothing. Items
-    with equal texts count once, under their lowest id. Repeated documents are each judged alike.
+    with equal texts count once, under their lowest id. So do items that are found only by the same
+    stock windows, under the shortest. Repeated documents are each judged alike.
     """
     rows = keyed(docs)
     details = F.struct("item_id", "coverage", "slot_consistency", "reparameterised")
@@ -117,15 +124,15 @@ def tokens_of(text: Column | str) -> Column:
 def _items_found(rows: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFrame:
     """One row for each document and item that it contains."""
     index = stored(_item_windows(benchmark, rule))
-    counts = dict(index.groupBy("width").count().collect())
+    in_use = sorted(width for (width,) in index.select("width").distinct().collect())
     texts = rows.select("key", tokens_of("row.text").alias("tokens"))
     texts = texts.withColumn("template", template_of(F.col("tokens")))
-    widths = F.explode(F.lit(sorted(counts) or [rule.window]))
+    widths = F.explode(F.lit(in_use or [rule.window]))
     windows = _windows(texts.withColumn("width", widths), rule)
     likely = prefilter(windows, index.select("hash")).select(
         "key", "hash", F.col("at").alias("doc_at"), _in_window("tokens").alias("found")
     )
-    hits = likely.join(broadcast_counted(index, sum(counts.values()), 50_000), "hash")
+    hits = _hits(likely, index, rule)
 
     item = ["key", "item", "item_id", "n_tokens"]
     aligned = hits.select(
@@ -157,6 +164,42 @@ def _items_found(rows: DataFrame, benchmark: DataFrame, rule: MatchRule) -> Data
     )
 
 
+def _hits(windows: DataFrame, index: DataFrame, rule: MatchRule) -> DataFrame:
+    """Join the documents' windows with those of the items.
+
+    The stock windows of an item that another one stands in for are sought only in the documents
+    that hold one of its other windows.
+    """
+
+    def joined(rows: DataFrame, entries: DataFrame) -> DataFrame:
+        return rows.join(broadcast_counted(entries, entries.count(), _BROADCAST_WINDOWS), "hash")
+
+    holders = index.groupBy("hash").agg(F.count_distinct("item").alias("n"))
+    stock = lookup(index, holders.where(F.col("n") > rule.stock_items).drop("n"), "hash")
+    if stock.isEmpty():
+        return joined(windows, index)
+    deferred = stored(stock.join(_stand_ins(stock), "item", "anti"))
+    windows = stored(windows)
+    hits = joined(windows, stored(index.join(deferred, ["item", "hash"], "anti")))
+    sought = hits.select("key", "item").distinct().join(deferred, "item")
+    return hits.unionByName(windows.join(sought, ["key", "hash"]))
+
+
+def _stand_ins(stock: DataFrame) -> DataFrame:
+    """The shortest of all items with the same stock windows and the same equal slots in them."""
+
+    def value(kind: Column, token: Column) -> Column:
+        return F.when(kind.startswith("<"), F.upper(token))
+
+    slots = F.array_compact(F.zip_with("template", "tokens", value)).alias("slots")
+    in_order = F.sort_array(F.collect_list(F.struct("at", "hash", slots)))
+    items = stock.groupBy("item", "item_id", "n_tokens").agg(in_order.alias("windows"))
+    items = items.withColumn("values", F.flatten("windows.slots"))
+    pattern = F.transform("values", lambda own: F.array_position("values", own))
+    shortest = F.min_by("item", F.struct("n_tokens", F.isnull("item_id"), "item_id", "item"))
+    return items.groupBy("windows.hash", pattern).agg(shortest.alias("item")).select("item")
+
+
 def _item_windows(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
     """The windows of each distinct item, under both of its templates."""
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
