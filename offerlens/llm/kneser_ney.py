@@ -7,6 +7,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+BASE_CHANCE = 1 / (sys.maxunicode + 1)
+MIN_DISCOUNT, MAX_DISCOUNT = 0.3, 0.9
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -28,6 +30,18 @@ class _Table(NamedTuple):
         return np.where(self.hashes[places] == wanted, self.values[places], default)
 
 
+class KnownBits(_Table):
+    """An excerpt of a model: the sorted hashes of some n-grams and their finished surprise."""
+
+    def bits(self, grams: np.ndarray) -> np.ndarray:
+        """As :meth:`CharacterModel.bits`, but 0 for the n-grams that the excerpt :meth:`lacks`."""
+        return self.get(hashed(grams), 0.0)
+
+    def lacks(self, grams: np.ndarray) -> np.ndarray:
+        """Which rows are not in the excerpt."""
+        return np.isnan(self.get(hashed(grams), np.nan))
+
+
 class CharacterModel:
     """Made from distinct n-grams, as rows of code points, and their counts.
 
@@ -40,7 +54,7 @@ class CharacterModel:
         self._orders: list[tuple[_Table, _Table]] = []
         while grams.size:
             once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
-            discount = np.clip(once / max(once + 2 * twice, 1), 0.3, 0.9)
+            discount = np.clip(once / max(once + 2 * twice, 1), MIN_DISCOUNT, MAX_DISCOUNT)
             contexts, own = np.unique(hashed(grams[:, :-1]), return_inverse=True)
             totals = np.bincount(own, counts)
             hashes, order = np.unique(hashed(grams), return_index=True)
@@ -53,7 +67,7 @@ class CharacterModel:
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
         """The surprise, in bits, at the last character of each row after the ones before it."""
-        chances = np.full(len(grams), 1 / (sys.maxunicode + 1))
+        chances = np.full(len(grams), BASE_CHANCE)
         for length, (kept, left_over) in enumerate(self._orders, 1):
             chances *= left_over.get(hashed(grams[:, -length:-1]), 1.0)
             chances += kept.get(hashed(grams[:, -length:]), 0.0)

@@ -5,13 +5,18 @@ Kneser-Ney model. A text is given the language whose model needs the fewest bits
 is rejected if even those are more than nearly all texts of that language and length need, as
 measured on documents that were left out of the counts for that purpose.
 
+No count is ever pruned. Models that are small enough travel with the tasks, and nothing but counts
+is shuffled. Larger ones stay in Spark tables: tasks get the bits of the most frequent n-grams, and
+each text's other n-grams are joined with the tables, which gives the same sums.
+
 Texts are read in lower case, with one space for each run of ASCII characters other than letters.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,19 +30,21 @@ from offerlens.llm.arrays import (
     balanced_ranges,
     by_bytes,
     dense_codes,
+    lists_of,
     offsets_of,
     over_texts,
     spread_ranges,
     struct_of,
 )
-from offerlens.llm.frames import stored, text_bytes, uniform
-from offerlens.llm.kneser_ney import CharacterModel, hashed
-from offerlens.operators.relational import top_per_group
+from offerlens.llm.frames import keyed, stored, text_bytes, uniform, without
+from offerlens.llm.kneser_ney import CharacterModel, KnownBits, hashed
+from offerlens.llm.kneser_ney_tables import ModelTables
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
 _LETTERS_ONLY = bytes(code if code > 127 or chr(code).isalpha() else 32 for code in range(256))
 _VERDICT = "lang_pred string, score double, cross_entropy double, n_chars bigint, rejected boolean"
+_SUMS = "bits array<double>, n_chars bigint, rare array<struct<gram: string, n: bigint>>"
 # Beyond about so many characters, texts differ more by their subject than by chance.
 _STEADY_CHARS = 200
 # Limits lie this much further out than their quantile, which only a few texts determine.
@@ -50,9 +57,9 @@ _CAUTIOUS_EXCESS = 10.0
 class Training:
     """Models of n-grams of ``order`` characters.
 
-    To bound what is sent to executors, each language keeps its most frequent n-grams within an
-    equal part of ``max_ngrams``. A ``calibration_share`` of the texts sets the limits, such that
-    at most about ``false_rejections`` of a language's texts exceed them.
+    At most ``max_ngrams``, over all languages, are sent to executors; that changes the plan and
+    never the result. A ``calibration_share`` of the texts sets the limits, such that at most about
+    ``false_rejections`` of a language's texts exceed them.
     """
 
     order: int = 4
@@ -66,7 +73,7 @@ class LanguageModel:
     """The models by language, and per language the usual cross-entropy and the excess allowed."""
 
     order: int
-    models: dict[str, CharacterModel]
+    models: dict[str, CharacterModel | KnownBits]
     limits: dict[str, tuple[float, float]] = field(default_factory=dict)
 
     def identify(self, docs: DataFrame) -> DataFrame:
@@ -77,26 +84,33 @@ class LanguageModel:
         was learned, the other texts are ``und`` as well, but not rejected. Repeated rows are judged
         alike.
         """
-        judged = docs.select("doc_id", self.verdict().alias("verdict"))
-        return judged.select("doc_id", "verdict.*").drop("n_chars")
+        return self.judge(docs, "doc_id").select("doc_id", "verdict.*").drop("n_chars")
 
     def drop_rejected(self, docs: DataFrame) -> DataFrame:
         """The documents that :meth:`identify` does not reject, with all their columns."""
-        judged = docs.select(F.struct("*").alias("row"), self.verdict().alias("verdict"))
+        judged = self.judge(docs, F.struct("*").alias("row"))
         return judged.where(~F.col("verdict.rejected")).select("row.*")
 
-    def verdict(self) -> Column:
-        """What :meth:`identify` says of the column ``text``, as a struct."""
-        return over_texts(self._judge, text_bytes(), _VERDICT)
+    def judge(self, docs: DataFrame, column: Column | str) -> DataFrame:
+        """One column of each row, and what :meth:`identify` says of it as a struct ``verdict``."""
 
-    def _judge(self, texts: pa.Array) -> pa.Array:
-        names = list(self.models) or [UNDETERMINED]
-        bits, sizes = np.zeros((len(names), len(texts))), np.zeros(len(texts), np.int64)
-        for owners, lengths, codes, grams in _ngrams(texts, self.order):
+        def verdicts(texts: pa.Array) -> pa.Array:
+            return self._decide(*self._sums(_ngrams(texts, self.order), len(texts)))
+
+        return docs.select(column, over_texts(verdicts, text_bytes(), _VERDICT).alias("verdict"))
+
+    def _sums(self, batches: Iterable[tuple], n_texts: int) -> tuple[np.ndarray, np.ndarray]:
+        """The bits by language and text, and the characters of each text."""
+        bits, sizes = np.zeros((len(self.models) or 1, n_texts)), np.zeros(n_texts, np.int64)
+        for owners, lengths, codes, grams in batches:
             np.add.at(sizes, owners, lengths)
             starts = offsets_of(lengths)[:-1]
             for total, model in zip(bits, self.models.values()):
                 np.add.at(total, owners, np.add.reduceat(model.bits(grams)[codes], starts))
+        return bits, sizes
+
+    def _decide(self, bits: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        names = list(self.models) or [UNDETERMINED]
         best, fewest = bits.argmin(axis=0), bits.min(axis=0)
         entropy = fewest / sizes.clip(1)
         usual, excess = np.array([self.limits.get(name, (np.inf, 0)) for name in names])[best].T
@@ -110,6 +124,41 @@ class LanguageModel:
         )
 
 
+@dataclass(frozen=True)
+class _TabledModel(LanguageModel):
+    """Models that stay in ``tables``, of which ``models`` are excerpts of the same n-grams."""
+
+    tables: ModelTables = field(kw_only=True)
+
+    def drop_rejected(self, docs: DataFrame) -> DataFrame:
+        rows = keyed(docs)
+        judged = self.judge(rows.select("key", "row.text"), "key")
+        return without(rows, judged.where("verdict.rejected"))
+
+    def judge(self, docs: DataFrame, column: Column | str) -> DataFrame:
+        excerpt = LanguageModel(self.order, self.models, self.limits)
+
+        def verdicts(bits: pa.Array, sizes: pa.Array) -> pa.Array:
+            by_text = bits.flatten().to_numpy().reshape(-1, len(excerpt.models))
+            return excerpt._decide(by_text.T, sizes.to_numpy())
+
+        sums = over_texts(partial(_partial_sums, excerpt), text_bytes(), _SUMS)
+        rows = docs.select(F.struct(column).alias("row"), sums.alias("sums"))
+        rows = stored(rows.select("row", "sums.*", F.monotonically_increasing_id().alias("key")))
+        rest = self._rare_bits(rows.select("key", F.inline("rare")))
+        bits = F.coalesce(F.zip_with("bits", "rest", lambda known, rare: known + rare), "bits")
+        verdict = F.arrow_udf(verdicts, _VERDICT).asNondeterministic()(bits, "n_chars")
+        return rows.join(rest, "key", "left").select("row.*", verdict.alias("verdict"))
+
+    def _rare_bits(self, rare: DataFrame) -> DataFrame:
+        """Per key, the ``rest`` of its bits in each language."""
+        priced = rare.join(self.tables.bits(rare), "gram")
+        priced = priced.select("key", "n", F.posexplode("bits").alias("place", "bits"))
+        sums = priced.groupBy("key", "place").agg(F.sum(F.col("n") * F.col("bits")).alias("bits"))
+        in_order = F.sort_array(F.collect_list(F.struct("place", "bits")))
+        return sums.groupBy("key").agg(in_order["bits"].alias("rest"))
+
+
 def learn_languages(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of all rows that have a language and a letter.
 
@@ -121,11 +170,11 @@ def learn_languages(docs: DataFrame, training: Training = Training()) -> Languag
         text_bytes().alias("text"),
         (uniform("text") < training.calibration_share).alias("aside"),
     )
-    counts = _frequent_ngrams(labelled, training)
-    trial = LanguageModel(training.order, _models(counts, "n_rest", training.order))
+    counts = _ngram_counts(labelled, training.order)
+    trial = _model(counts, "n_rest", training)
     aside = labelled.where(F.col("aside") & F.col("lang").isin(list(trial.models)))
-    limits = _calibrate(aside.select("lang", trial.verdict().alias("verdict")), training)
-    return replace(trial, models=_models(counts, "n", training.order), limits=limits)
+    limits = _calibrate(trial.judge(aside, "lang"), training)
+    return replace(_model(counts, "n", training), limits=limits)
 
 
 def _noise(n_chars: np.ndarray | Column) -> np.ndarray | Column:
@@ -157,6 +206,40 @@ def _ngrams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, ...]]:
         yield np.array(owners[first:last]), lengths, codes, windows[examples]
 
 
+def _partial_sums(excerpt: LanguageModel, texts: pa.Array) -> pa.Array:
+    """Each text's bits for the n-grams of an excerpt, its characters, and its ``rare`` n-grams."""
+    known = next(iter(excerpt.models.values()))
+    rare = [(np.zeros(0, np.int64), np.zeros(0, f"<U{excerpt.order}"), np.zeros(0, np.int64))]
+
+    def noting_rare() -> Iterator[tuple]:
+        for owners, lengths, codes, grams in _ngrams(texts, excerpt.order):
+            pairs = (np.repeat(owners, lengths) * len(grams) + codes)[known.lacks(grams)[codes]]
+            pairs, times = np.unique(pairs, return_counts=True)
+            rare.append((pairs // len(grams), _spelled(grams)[pairs % len(grams)], times))
+            yield owners, lengths, codes, grams
+
+    bits, sizes = excerpt._sums(noting_rare(), len(texts))
+    owners, grams, times = map(np.concatenate, zip(*rare))
+    return struct_of(
+        bits=lists_of([len(bits)] * len(texts), bits.T.ravel()),
+        n_chars=sizes,
+        rare=lists_of(np.bincount(owners, minlength=len(texts)), _counted(grams, times)),
+    )
+
+
+def _counted(grams: np.ndarray, times: np.ndarray) -> pa.Array:
+    # Straight from numpy, many strings would come out in several chunks.
+    return struct_of(gram=pa.array(grams.tolist(), pa.string()), n=times)
+
+
+def _spelled(grams: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(grams).view(f"<U{grams.shape[1]}").ravel()
+
+
+def _code_points(grams: pa.ChunkedArray, order: int) -> np.ndarray:
+    return np.array(grams.to_pylist(), f"<U{order}").view("<u4").reshape(-1, order)
+
+
 def _readable(data: bytes, order: int) -> str:
     """The text as the models see it, after a context of spaces; empty if it has no letter."""
     letters = data.translate(_LETTERS_ONLY).strip()
@@ -166,21 +249,15 @@ def _readable(data: bytes, order: int) -> str:
     return f"{' ' * (order - 1)}{text} " if any(map(str.isalpha, text)) else ""
 
 
-def _frequent_ngrams(labelled: DataFrame, training: Training) -> pa.Table:
+def _ngram_counts(labelled: DataFrame, order: int) -> DataFrame:
     """Each language's n-grams with their count ``n``, and ``n_rest`` without the texts aside."""
     parts = labelled.mapInArrow(
-        lambda batches: (part for batch in batches for part in _count(batch, training.order)),
+        lambda batches: (part for batch in batches for part in _count(batch, order)),
         "lang string, aside boolean, gram string, n bigint",
     )
     rest = F.when(F.col("aside"), 0).otherwise(F.col("n"))
     counts = parts.groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.sum(rest).alias("n_rest"))
-    counts = stored(counts)
-    languages, most = counts.groupBy("lang").count().agg(F.count("*"), F.max("count")).first()
-    if languages > min(MAX_LANGUAGES, training.max_ngrams):
-        raise ValueError(f"{languages} different values of lang are too many to be languages")
-    if languages and most > (each := training.max_ngrams // languages):
-        counts = top_per_group(counts, "lang", [F.desc("n"), "gram"], each, "gram")
-    return counts.toArrow()
+    return stored(counts)
 
 
 def _count(batch: pa.RecordBatch, order: int) -> Iterator[pa.RecordBatch]:
@@ -190,18 +267,35 @@ def _count(batch: pa.RecordBatch, order: int) -> Iterator[pa.RecordBatch]:
         for texts in by_bytes(batch["text"].take(kind["row_list"]), BATCH_BYTES):
             for _, _, codes, grams in _ngrams(texts, order):
                 columns = {name: pa.repeat(kind[name], len(grams)) for name in ("lang", "aside")}
-                spelled = np.ascontiguousarray(grams).view(f"<U{order}").ravel()
-                yield pa.record_batch({**columns, "gram": spelled, "n": np.bincount(codes)})
-
-
-def _models(counts: pa.Table, column: str, order: int) -> dict[str, CharacterModel]:
-    counts = counts.filter(pc.field(column) > 0)
-    models = {}
-    for name in sorted(counts["lang"].unique().to_pylist()):
-        own = counts.filter(pc.field("lang") == name)
-        grams = np.array(own["gram"].to_pylist(), f"<U{order}").view("<u4").reshape(-1, order)
-        models[name] = CharacterModel(grams, own[column].to_numpy())
-    return models
+                yield pa.record_batch({**columns, "gram": _spelled(grams), "n": np.bincount(codes)})
+
+
+def _model(counts: DataFrame, column: str, training: Training) -> LanguageModel:
+    """The models of one column of counts: in memory if their counted size allows, else tabled."""
+    counts = counts.select("lang", "gram", F.col(column).alias("n")).where("n > 0")
+    n_languages, size = counts.agg(F.count_distinct("lang"), F.count("*")).first()
+    if n_languages > min(MAX_LANGUAGES, training.max_ngrams):
+        raise ValueError(f"{n_languages} different values of lang are too many to be languages")
+    if size > training.max_ngrams:
+        return _tabled_model(counts, training)
+    table, models = counts.toArrow(), {}
+    for name in sorted(table["lang"].unique().to_pylist()):
+        own = table.filter(pc.field("lang") == name)
+        grams = _code_points(own["gram"], training.order)
+        models[name] = CharacterModel(grams, own["n"].to_numpy())
+    return LanguageModel(training.order, models)
+
+
+def _tabled_model(counts: DataFrame, training: Training) -> LanguageModel:
+    names = sorted(name for (name,) in counts.select("lang").distinct().collect())
+    tables = ModelTables(counts, names, training.order)
+    ranked = counts.groupBy("gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "gram")
+    frequent = tables.bits(ranked.limit(training.max_ngrams // len(names))).toArrow()
+    grams = _code_points(frequent["gram"], training.order)
+    hashes, places = np.unique(hashed(grams), return_index=True)
+    bits = pc.list_flatten(frequent["bits"]).to_numpy().reshape(-1, len(names))
+    excerpts = {name: KnownBits(hashes, own[places]) for name, own in zip(names, bits.T)}
+    return _TabledModel(training.order, excerpts, tables=tables)
 
 
 def _calibrate(judged: DataFrame, training: Training) -> dict[str, tuple[float, float]]:

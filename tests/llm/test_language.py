@@ -9,7 +9,7 @@ import pytest
 
 from offerlens.llm.kneser_ney import CharacterModel
 from offerlens.llm.language import Training, learn_languages
-from tests.llm.corpus import SYLLABLES, bag, documents, prose
+from tests.llm.corpus import ODD_TEXTS, SYLLABLES, bag, documents, prose
 
 
 def textbook(counts, gram):
@@ -63,10 +63,22 @@ def test_new_texts_are_identified_and_foreign_ones_rejected(spark, labelled):
     assert bag(kept, "doc_id", "verdict") == Counter({(1, "verdict"): 2, (None, "verdict"): 1})
 
 
-def test_bounded_models_still_tell_languages_apart(spark, labelled):
-    model = learn_languages(labelled, Training(order=3, max_ngrams=150))
-    docs = documents(spark, [prose(-1, 40, lang) for lang in SYLLABLES])
-    assert bag(model.identify(docs), "doc_id", "lang_pred") == Counter(enumerate(SYLLABLES))
+def test_models_too_large_for_a_task_give_the_same_verdicts(spark, labelled):
+    texts = [prose(-1, 40, lang) for lang in SYLLABLES]
+    texts += [*ODD_TEXTS, b"\xff th", "το γρήγορο καφέ αλεπού 𐐷𐐷", prose(-1, 2000) * 100, texts[0]]
+    docs = documents(spark, texts, [*range(len(texts) - 2), None, 0])
+    whole = learn_languages(labelled, Training(order=3))
+    tabled = learn_languages(labelled, Training(order=3, max_ngrams=150))
+    assert sum(len(excerpt.hashes) for excerpt in tabled.models.values()) <= 150
+    assert tabled.limits == {name: pytest.approx(own) for name, own in whole.limits.items()}
+
+    expected = whole.identify(docs).orderBy("doc_id").collect()
+    found = tabled.identify(docs).orderBy("doc_id").collect()
+    assert list(map(tuple, found)) == [pytest.approx(tuple(row), abs=1e-5) for row in expected]
+    kept = tabled.drop_rejected(docs)
+    assert kept.dtypes == docs.dtypes
+    assert bag(kept, "doc_id") == Counter((row.doc_id,) for row in expected if not row.rejected)
+    assert tabled.identify(docs.limit(0)).collect() == []
 
 
 def test_equally_good_languages_tie_to_the_first_name(spark):
