@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.llm.arrays import lists_of, merged_ranges, struct_of
-from offerlens.llm.frames import matching, passed_over, stored, text_bytes
+from offerlens.llm.frames import matching, passed_over, stored_alone, text_bytes
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
-def cut_out(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+def cut_out(rows: DataFrame, ranges: Callable[[], DataFrame]) -> DataFrame:
     """Each keyed ``row`` with the maximal ``spans`` that its ranges cover and the bytes ``kept``.
 
-    ``ranges`` has key, start and end, and may overlap. Most documents without any neither enter a
-    shuffle nor reach Python.
+    ``ranges`` finds key, start and end of ranges that may overlap; the tables that it stores are
+    removed before any text is moved. Most documents without a range neither enter a shuffle nor
+    reach Python.
     """
     gathered = F.collect_list(F.struct("start", "end")).cast(SPANS)
-    cuts = stored(ranges.groupBy("key").agg(gathered.alias("ranges")))
+    cuts = stored_alone(lambda: ranges().groupBy("key").agg(gathered.alias("ranges")))
     data, nothing = text_bytes("row.text"), F.array().cast(SPANS)
     excise = F.arrow_udf(_excise, f"spans {SPANS}, kept binary").asNondeterministic()
     outcome = excise(data, F.coalesce("ranges", nothing))

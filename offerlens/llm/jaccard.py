@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from offerlens.llm.arrays import lists_of, over_texts, run_starts, struct_of, words_of
 from offerlens.llm.components import connected_components
 from offerlens.llm.count_tree import CountTree, is_similar, overlap_of
-from offerlens.llm.frames import keyed, matching, stored, without
+from offerlens.llm.frames import keyed, matching, stored, stored_alone, without
 from offerlens.operators.relational import lookup
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -67,7 +67,7 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     component of null ids alone has a null id. Pairs known to be connected are not compared, so the
     work for a group of near copies grows with its size and not with its pairs.
     """
-    members = _components(keyed(docs), similarity)
+    members = stored_alone(lambda: _components(keyed(docs), similarity))
     ids = members.select(F.col("key").alias("component"), F.col("doc_id").alias("component_id"))
     named = members.join(ids, "component")
     return named.select("doc_id", F.col("size").alias("n_shingles"), "component_id")
@@ -76,7 +76,8 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the first row of each of the :func:`similar_groups`, with all its columns."""
     rows = keyed(docs)
-    return without(rows, _components(rows, similarity).where(F.col("key") != F.col("component")))
+    members = stored_alone(lambda: _components(rows, similarity))
+    return without(rows, members.where(F.col("key") != F.col("component")))
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Join:
@@ -103,7 +104,7 @@ def _components(rows: DataFrame, similarity: Similarity) -> DataFrame:
     links = cells.links_across(so_far).select("a", "b").union(so_far)
     components = connected_components(links).withColumnRenamed("key", "first")
     joined = members.join(components, "first", "left")
-    return stored(joined.withColumn("component", F.coalesce("component", "first")))
+    return joined.withColumn("component", F.coalesce("component", "first"))
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:

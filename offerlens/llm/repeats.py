@@ -13,6 +13,7 @@ that ends when an anchor is the whole window.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -54,7 +55,7 @@ def remove_repeats(
         raise ValueError("min_bytes or block_bytes is too large for one index")
     rows = keyed(docs)
     passages = rows.select("key", text_bytes("row.text").alias("data"), F.lit(1).alias("copies"))
-    ranges = _find(passages, min_bytes, min_bytes * 3 // 4, block_bytes)
+    ranges = partial(_find, passages, min_bytes, min_bytes * 3 // 4, block_bytes)
     n_bytes = F.length(text_bytes("row.text")).cast("bigint")
     return cut_out(rows, ranges).select("row.doc_id", n_bytes.alias("n_bytes"), "spans", "kept")
 

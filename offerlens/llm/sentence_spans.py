@@ -70,14 +70,19 @@ def drop_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFra
 
 def _cut(docs: DataFrame, rule: SpanRule) -> DataFrame:
     rows = keyed(docs)
+    cut = cut_out(rows, lambda: _later_spans(rows, rule))
+    return cut.withColumn("text", F.when(F.isnotnull("row.text"), F.col("kept").cast("string")))
+
+
+def _later_spans(rows: DataFrame, rule: SpanRule) -> DataFrame:
+    """The spans that an earlier row has, or the same row at an earlier place."""
     hashed = over_texts(lambda texts: _spans(texts, rule), text_bytes("row.text"), _SPANS)
     spans = stored(rows.select("key", hashed.alias("spans")).select("key", F.inline("spans")))
     fresh = spans.where(~F.col("again"))
     holders = fresh.groupBy("high", "low").agg(F.min("key").alias("first"), F.count("*").alias("n"))
     repeated = lookup(fresh, holders.where("n > 1").drop("n"), ["high", "low"])
     later = repeated.where(F.col("key") > F.col("first")).drop("first")
-    cut = cut_out(rows, later.unionByName(spans.where("again")))
-    return cut.withColumn("text", F.when(F.isnotnull("row.text"), F.col("kept").cast("string")))
+    return later.unionByName(spans.where("again"))
 
 
 def _spans(texts: pa.Array, rule: SpanRule) -> pa.Array:

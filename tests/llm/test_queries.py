@@ -13,6 +13,8 @@ import corpus_pipeline
 from offerlens.llm import queries, queries_sql
 from offerlens.llm.frames import stored
 from offerlens.llm.sharding import Layout
+from offerlens.sources.files import Files
+from offerlens.sources.scratch import checkpoint_root
 from tests.llm.corpus import ODD_TEXTS, bag, documents, prose
 from tests.llm.test_packing import assert_packed
 from tests.llm.test_repeats import by_counting
@@ -129,6 +131,17 @@ def test_empty_tables_give_an_empty_result(spark, no_rows_dir, query):
     assert found.collect() == [] and found.dtypes[0] == ("doc_id", "bigint")
 
 
+@pytest.mark.parametrize(
+    "query", [queries.near_copy_groups, queries.repeated_bytes, queries.deduplicated_texts]
+)
+def test_deduplication_leaves_only_the_table_that_its_result_reads(spark, tiny_dir, query):
+    root = checkpoint_root(spark)
+    before = set(Files(spark, root).names(root))
+    found = query(spark, tiny_dir)
+    assert len(set(Files(spark, root).names(root)) - before) == 1
+    assert len(found.collect()) == pq.read_metadata(f"{tiny_dir}/documents.parquet").num_rows
+
+
 def test_each_stage_of_the_pipeline_removes_its_own_cases(spark, tmp_path):
     item, passage = prose("item", 20), prose("passage", 60)
     benchmark = spark.createDataFrame([(1, item)], "item_id bigint, text string")
