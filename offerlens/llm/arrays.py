@@ -19,13 +19,24 @@ def over_texts(
     """The column that ``compute`` makes of texts, given about ``limit`` bytes at a time."""
 
     def in_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in releasing(batches):
             yield from map(compute, by_bytes(batch, limit))
 
     # The mark keeps the optimizer from copying the call into filters that use its result.
     return F.arrow_udf(in_batches, returns).asNondeterministic()(text)
 
 
+def releasing(batches: Iterator) -> Iterator:
+    """A task's batches. After the last one, freed memory goes back to the operating system.
+
+    Spark keeps its Python workers, and each would hold on to the most that it ever needed.
+    """
+    yield from batches
+    pa.default_memory_pool().release_unused()
+    # This pool is the C heap, which numpy and the tokenizers use as well.
+    pa.system_memory_pool().release_unused()
+
+
 def by_bytes(texts: pa.Array, limit: int) -> Iterator[pa.Array]:
     """Consecutive slices of ``texts`` that pass ``limit`` bytes by less than their last text."""
     for first, last in balanced_ranges(pc.binary_length(texts).fill_null(0).to_numpy(), limit):

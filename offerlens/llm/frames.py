@@ -12,12 +12,16 @@ from offerlens.operators.relational import lookup, prefilter
 from offerlens.session import configured
 from offerlens.sources.scratch import temporary_scratch, write_scratch
 
-_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is copied several times outside the heap on its way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(1 << 22),
+}
 
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, and let Spark drop the shuffles that led to them."""
-    with configured(rows.sparkSession, _SHUFFLE_CLEANUP):
+    with configured(rows.sparkSession, _WHILE_STORING):
         return write_scratch(rows)
 
 

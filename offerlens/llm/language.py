@@ -33,6 +33,7 @@ from offerlens.llm.arrays import (
     lists_of,
     offsets_of,
     over_texts,
+    releasing,
     spread_ranges,
     struct_of,
 )
@@ -252,7 +253,7 @@ def _readable(data: bytes, order: int) -> str:
 def _ngram_counts(labelled: DataFrame, order: int) -> DataFrame:
     """Each language's n-grams with their count ``n``, and ``n_rest`` without the texts aside."""
     parts = labelled.mapInArrow(
-        lambda batches: (part for batch in batches for part in _count(batch, order)),
+        lambda batches: (part for batch in releasing(batches) for part in _count(batch, order)),
         "lang string, aside boolean, gram string, n bigint",
     )
     rest = F.when(F.col("aside"), 0).otherwise(F.col("n"))
