@@ -129,8 +129,8 @@ def cheapest_offers(requests: DataFrame, history: DataFrame, products: DataFrame
     offers, longest = _offers_for(asked, history, products), ROUTES["prices"]["limit"].highest
     ranked = top_per_group(offers, "product_id", ["price", "id"], longest, row_id="id")
     return (
-        _places(asked)
-        .join(with_product(ranked, products, "slug"), ["slug", "place"])
+        _places(_with_product_id(asked, products))
+        .join(ranked, ["product_id", "place"])
         .select("request_id", "place", F.col("id").alias("history_id"), *OFFER_COLUMNS)
     )
 
@@ -178,11 +178,20 @@ def stats_answers(requests: DataFrame, stats: DataFrame) -> DataFrame:
 
 
 def _places(asked: DataFrame) -> DataFrame:
-    """One row per line of each answer, so that lines are found by an equality join."""
-    return asked.withColumn("place", F.explode(F.sequence(F.lit(1), "limit")))
+    """One row per line of each answer, so that lines are found by an equality join.
+
+    Spark takes the lines to be no larger than their requests and would gather them on the driver
+    for a broadcast, although there are up to 500 times as many. So they ask for a shuffle.
+    """
+    return asked.withColumn("place", F.explode(F.sequence(F.lit(1), "limit"))).hint("merge")
+
+
+def _with_product_id(asked: DataFrame, products: DataFrame) -> DataFrame:
+    """Requests for a known slug. Slugs take far more memory than file space, so are shuffled."""
+    return asked.join(product_keys(products, "slug").hint("merge"), "slug")
 
 
 def _offers_for(asked: DataFrame, history: DataFrame, products: DataFrame) -> DataFrame:
     """At least the offers of all products that the requests name."""
-    named = products.join(asked.select("slug").distinct(), "slug")
-    return prefilter(history, product_keys(named))
+    named = _with_product_id(asked.select("slug").distinct(), products)
+    return prefilter(history, named.select("product_id"))
