@@ -20,6 +20,7 @@ from offerlens.operators import catalog, listings, pages
 from offerlens.operators.relational import lookup, numbered_as_sorted
 from offerlens.plans import counters
 from offerlens.plans.concurrency import side_by_side
+from offerlens.session import small_tasks
 from offerlens.settings import DEFAULT_SITE, Site
 from offerlens.sources.folder import TableSource
 from offerlens.sources.schemas import (
@@ -100,12 +101,13 @@ def collect(
     ``retry_unlisted`` gives the pages that were rejected for want of one another chance.
     """
     stored = warehouse.snapshot()
-    harvest = gather(captures, stored, site, retry_unlisted)
-    commits = [[moment] for moment in harvest.rounds] if round_by_round else [harvest.rounds]
-    for rounds in filter(None, commits):
-        with warehouse.change(stored) as change:
-            harvest.write(change, rounds)
-        stored = change.result
+    with small_tasks(warehouse.spark):
+        harvest = gather(captures, stored, site, retry_unlisted)
+        commits = [[moment] for moment in harvest.rounds] if round_by_round else [harvest.rounds]
+        for rounds in filter(None, commits):
+            with warehouse.change(stored) as change:
+                harvest.write(change, rounds)
+            stored = change.result
     log.info(
         "saved %d products and %d offers, rejected %d pages and skipped %d unmapped searches",
         harvest.products_saved,
