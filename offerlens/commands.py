@@ -35,6 +35,7 @@ from offerlens.sources.folder import TableFolder, read_arrivals
 from offerlens.sources.schemas import Table
 from offerlens.sources.warehouse import Warehouse
 from offerlens.streaming import anomalies, offers, pages
+from offerlens.streaming.sink import run_job
 
 LIVE_TABLES = {
     "daily-series": offers.maintain_daily_series,
@@ -168,14 +169,14 @@ def stream_offers(
 ) -> None:
     """Keep a live table current from arriving history rows."""
     arriving = _arrivals(warehouse, inbox, schemas.PRICE_HISTORY)
-    LIVE_TABLES[live_table](arriving, warehouse, every).awaitTermination()
+    run_job(warehouse.spark, lambda: LIVE_TABLES[live_table](arriving, warehouse, every))
 
 
 def stream_alerts(warehouse: Warehouse, inbox: str, inputs: str, every: str | None = None) -> None:
     """Route arriving anomalies to their outbox, each once."""
     arriving = _arrivals(warehouse, inbox, schemas.ANOMALIES)
     channels = _input(warehouse, inputs, schemas.ALERT_CHANNELS)
-    anomalies.announce_once(arriving, channels, warehouse, every).awaitTermination()
+    run_job(warehouse.spark, lambda: anomalies.announce_once(arriving, channels, warehouse, every))
 
 
 def stream_history(
@@ -187,7 +188,7 @@ def stream_history(
 ) -> None:
     """Collect arriving product pages into the catalog and the price history."""
     crawl = _crawl(warehouse, inbox, inputs, site)
-    pages.collect_history(crawl, warehouse, every).awaitTermination()
+    run_job(warehouse.spark, lambda: pages.collect_history(crawl, warehouse, every))
 
 
 def stream_collect(
@@ -199,7 +200,7 @@ def stream_collect(
 ) -> None:
     """Match arriving listings and product pages, and append their offers."""
     crawl = _crawl(warehouse, inbox, inputs, site)
-    pages.collect_offers(crawl, warehouse, every).awaitTermination()
+    run_job(warehouse.spark, lambda: pages.collect_offers(crawl, warehouse, every))
 
 
 def stream_catalog(
@@ -211,7 +212,7 @@ def stream_catalog(
 ) -> None:
     """Upsert the catalog from arriving product pages."""
     crawl = _crawl(warehouse, inbox, inputs, site)
-    pages.maintain_catalog(crawl, warehouse, every).awaitTermination()
+    run_job(warehouse.spark, lambda: pages.maintain_catalog(crawl, warehouse, every))
 
 
 def stream_scores(
@@ -224,7 +225,7 @@ def stream_scores(
     """Score the offers of arriving product pages with the saved forests."""
     crawl = _crawl(warehouse, inbox, inputs, site)
     saved = models.load_detector(warehouse.snapshot())
-    pages.score_offers(crawl, saved, warehouse, every).awaitTermination()
+    run_job(warehouse.spark, lambda: pages.score_offers(crawl, saved, warehouse, every))
 
 
 JOBS = (

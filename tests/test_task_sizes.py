@@ -8,7 +8,8 @@ from offerlens.sources import schemas
 from offerlens.sources.folder import TableFolder
 from offerlens.sources.schemas import ANOMALIES, CORE_TABLES, PRICE_HISTORY, PRODUCTS
 from offerlens.sources.warehouse import trial_warehouse
-from tests import tables
+from offerlens.streaming import offers, sink
+from tests import tables, tasks
 from tests.tasks import FILES, HEAVY_FILES, SMALL_SPLITS, counting_tasks, write_files
 
 
@@ -74,3 +75,11 @@ def test_training_reads_small_splits(spark, inputs):
         report = models.run_models(trial_warehouse(inputs, *CORE_TABLES))
     assert SMALL_SPLITS in counts
     assert [row.row_count for row in report.categories.collect()] == [FILES]
+
+
+def test_a_backlog_of_offers_is_counted_in_small_splits(spark, inputs):
+    warehouse = trial_warehouse(inputs, PRODUCTS)
+    backlog = spark.readStream.schema(PRICE_HISTORY.ddl).parquet(inputs.location(PRICE_HISTORY))
+    job = sink.run_job(spark, lambda: offers.maintain_offer_counts(backlog, warehouse))
+    assert SMALL_SPLITS in tasks.task_counts(spark, str(job.runId))
+    assert [row.offer_rows for row in warehouse.read(schemas.OFFERS_24H).collect()] == [FILES] * 24
