@@ -2,6 +2,7 @@
 
 import pytest
 
+from offerlens.operators import audits
 from offerlens.plans import collector, loading, models
 from offerlens.session import TASK_BYTES, configured, small_tasks
 from offerlens.sources import schemas
@@ -83,3 +84,10 @@ def test_a_backlog_of_offers_is_counted_in_small_splits(spark, inputs):
     job = sink.run_job(spark, lambda: offers.maintain_offer_counts(backlog, warehouse))
     assert SMALL_SPLITS in tasks.task_counts(spark, str(job.runId))
     assert [row.offer_rows for row in warehouse.read(schemas.OFFERS_24H).collect()] == [FILES] * 24
+
+
+def test_repeated_offers_are_grouped_in_small_splits(spark, inputs):
+    with counting_tasks(spark) as counts:
+        audit = audits.integrity_audit(*map(inputs.read, CORE_TABLES))
+    assert SMALL_SPLITS in counts
+    assert ("history_repeat", FILES, 10, 21) in audit.collect()
