@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+# Rows take several times their bytes as Python objects, so only this much is expanded at a time.
+EXPANDED_BYTES = 2 << 20
+
 
 def expand_column(
     rows: DataFrame,
@@ -19,7 +23,7 @@ def expand_column(
     """Replace ``column`` by the ``added`` columns, of which ``expand`` gives one record per row."""
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(map(_small_parts, batches)):
             found = pa.RecordBatch.from_pylist(expand(batch[column]), added)
             kept = batch.drop_columns(column)
             yield pa.record_batch(kept.columns + found.columns, kept.schema.names + added.names)
@@ -28,6 +32,14 @@ def expand_column(
     return rows.mapInArrow(convert, StructType(kept_fields + from_arrow_schema(added).fields))
 
 
+def _small_parts(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+    """Halve a batch, without copying, until each part is one row or within ``EXPANDED_BYTES``."""
+    if len(batch) <= 1 or batch.nbytes <= EXPANDED_BYTES:
+        return [batch]
+    middle = len(batch) // 2
+    return _small_parts(batch[:middle]) + _small_parts(batch[middle:])
+
+
 def chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     """Join consecutive batches into tables of about so many ``rows``."""
     waiting: list[pa.RecordBatch] = []
