@@ -52,6 +52,13 @@ def test_segments_encode_like_whole_texts(name, texts):
     assert encoder(name).lengths(column).to_pylist() == list(map(len, expected))
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_a_space_mark_stays_with_the_space_after_it(name):
+    texts = ["▁ ", "a▁ b", "▁▁  ▁\n"]
+    found = encoder(name).ids(pa.array(texts))
+    assert [ids.tolist() for ids in found] == list(map(library(name), texts))
+
+
 @pytest.mark.parametrize("name", FILES)
 def test_long_texts_are_split(name):
     segments, _ = encoder(name)._segments(pa.array([prose(0, 1000)]))
