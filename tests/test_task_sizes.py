@@ -3,7 +3,7 @@
 import pytest
 
 from offerlens.operators import audits
-from offerlens.plans import collector, loading, models
+from offerlens.plans import alerts, collector, loading, models
 from offerlens.session import TASK_BYTES, configured, small_tasks
 from offerlens.sources import schemas
 from offerlens.sources.folder import TableFolder
@@ -78,6 +78,14 @@ def test_training_reads_small_splits(spark, inputs):
     assert [row.row_count for row in report.categories.collect()] == [FILES]
 
 
+def test_alerting_reads_small_splits(spark, inputs):
+    warehouse = trial_warehouse(inputs, *CORE_TABLES)
+    with counting_tasks(spark) as counts:
+        alerts.run_alerts(warehouse, inputs.read(schemas.ALERT_CHANNELS), "noon")
+    assert SMALL_SPLITS in counts
+    assert [row.product_id for row in warehouse.read(schemas.SENT_ALERTS).collect()] == [1]
+
+
 def test_a_backlog_of_offers_is_counted_in_small_splits(spark, inputs):
     warehouse = trial_warehouse(inputs, PRODUCTS)
     backlog = spark.readStream.schema(PRICE_HISTORY.ddl).parquet(inputs.location(PRICE_HISTORY))
