@@ -94,6 +94,14 @@ def test_a_backlog_of_offers_is_counted_in_small_splits(spark, inputs):
     assert [row.offer_rows for row in warehouse.read(schemas.OFFERS_24H).collect()] == [FILES] * 24
 
 
+def test_the_deal_board_sorts_a_backlog_in_small_splits(spark, inputs):
+    warehouse = trial_warehouse(inputs, PRODUCTS)
+    backlog = spark.readStream.schema(PRICE_HISTORY.ddl).parquet(inputs.location(PRICE_HISTORY))
+    job = sink.run_job(spark, lambda: offers.maintain_deal_board(backlog, warehouse))
+    assert SMALL_SPLITS in tasks.task_counts(spark, str(job.runId))
+    assert [row.history_id for row in warehouse.read(schemas.DEAL_BOARD).collect()] == [20]
+
+
 def test_repeated_offers_are_grouped_in_small_splits(spark, inputs):
     with counting_tasks(spark) as counts:
         audit = audits.integrity_audit(*map(inputs.read, CORE_TABLES))
