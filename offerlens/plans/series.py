@@ -6,35 +6,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.operators.series import daily_means, daily_totals
+from offerlens.session import shuffles_sized_for, small_tasks
 from offerlens.sources.schemas import DAILY_SERIES, PRODUCTS
 from offerlens.sources.scratch import materialize
 from offerlens.sources.warehouse import Change, Snapshot, Warehouse, periods_of
 
 
 def add_offers(change: Change, offers: DataFrame) -> None:
-    """Add new offers to the sums of their days. Only the weeks that they touch are rewritten."""
-    totals = materialize(daily_totals(offers, change.base.read(PRODUCTS)))
+    """Add new offers to the sums of their days. Only the weeks that they touch are rewritten.
+
+    More offers or larger weeks mean more tasks, however few partitions the session is set to.
+    """
+    with shuffles_sized_for(offers):
+        totals = materialize(daily_totals(offers, change.base.read(PRODUCTS)))
     weeks = periods_of(DAILY_SERIES, totals)
     if not weeks:
         return
     version = F.lit(change.base.version + 1)
-    merged = (
-        totals.withColumns({"first_version": version, "last_version": version})
-        .unionByName(change.base.read(DAILY_SERIES, weeks))
-        .groupBy("slug", "ds")
-        .agg(
-            F.sum("price_sum").alias("price_sum"),
-            F.sum("offer_rows").alias("offer_rows"),
-            F.min("first_version").alias("first_version"),
-            F.max("last_version").alias("last_version"),
-        )
+    added = totals.withColumns({"first_version": version, "last_version": version})
+    both = added.unionByName(change.base.read(DAILY_SERIES, weeks))
+    merged = both.groupBy("slug", "ds").agg(
+        F.sum("price_sum").alias("price_sum"),
+        F.sum("offer_rows").alias("offer_rows"),
+        F.min("first_version").alias("first_version"),
+        F.max("last_version").alias("last_version"),
     )
-    change.replace_periods(DAILY_SERIES, weeks, merged)
+    with shuffles_sized_for(both):
+        change.replace_periods(DAILY_SERIES, weeks, merged)
+        # The write runs in another thread and needs the setting until it ends.
+        change.written()
 
 
 def merge_load(warehouse: Warehouse, offers: DataFrame, load: str) -> None:
     """Merge a named load of offers into the series, unless it has been merged before."""
-    with warehouse.change() as change:
+    with small_tasks(warehouse.spark), warehouse.change() as change:
         if change.begin(f"series load {load}"):
             add_offers(change, offers)
 

@@ -3,7 +3,7 @@
 import pytest
 
 from offerlens.operators import audits
-from offerlens.plans import alerts, collector, loading, models
+from offerlens.plans import alerts, collector, loading, models, series
 from offerlens.session import TASK_BYTES, configured, small_tasks
 from offerlens.sources import schemas
 from offerlens.sources.folder import TableFolder
@@ -13,6 +13,11 @@ from offerlens.streaming import offers, sink
 from tests import tables, tasks
 from tests.tasks import FILES, HEAVY_FILES, SMALL_SPLITS, counting_tasks, write_files
 
+FEW_PARTITIONS = {
+    "spark.sql.shuffle.partitions": "2",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(autouse=True)
 def heavy_files(spark):
@@ -94,6 +99,28 @@ def test_a_backlog_of_offers_is_counted_in_small_splits(spark, inputs):
     assert [row.offer_rows for row in warehouse.read(schemas.OFFERS_24H).collect()] == [FILES] * 24
 
 
+def test_a_backlog_is_summed_by_day_in_partitions_that_follow_its_size(spark, inputs, spark_conf):
+    spark_conf(FEW_PARTITIONS)
+    warehouse = trial_warehouse(inputs, PRODUCTS)
+    backlog = spark.readStream.schema(PRICE_HISTORY.ddl).parquet(inputs.location(PRICE_HISTORY))
+    job = sink.run_job(spark, lambda: offers.maintain_daily_series(backlog, warehouse))
+    summing, merging = 4 * SMALL_SPLITS, 16 * SMALL_SPLITS
+    assert {summing, merging} <= tasks.task_counts(spark, str(job.runId))
+    days = series.read_series(warehouse.snapshot())
+    assert days.select("y", "offer_rows").collect() == [(100, FILES)]
+
+
+def test_a_load_is_summed_by_day_in_small_tasks(spark, inputs, spark_conf):
+    spark_conf(FEW_PARTITIONS)
+    warehouse = trial_warehouse(inputs, PRODUCTS)
+    with counting_tasks(spark) as counts:
+        series.merge_load(warehouse, inputs.read(PRICE_HISTORY), "first")
+    assert {SMALL_SPLITS, 4 * SMALL_SPLITS} <= counts
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+    days = series.read_series(warehouse.snapshot())
+    assert days.select("y", "offer_rows").collect() == [(100, FILES)]
+
+
 def test_the_deal_board_sorts_a_backlog_in_small_splits(spark, inputs):
     warehouse = trial_warehouse(inputs, PRODUCTS)
     backlog = spark.readStream.schema(PRICE_HISTORY.ddl).parquet(inputs.location(PRICE_HISTORY))
