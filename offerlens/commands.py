@@ -168,8 +168,9 @@ def stream_offers(
     warehouse: Warehouse, live_table: str, inbox: str, every: str | None = None
 ) -> None:
     """Keep a live table current from arriving history rows."""
-    arriving = _arrivals(warehouse, inbox, schemas.PRICE_HISTORY)
-    run_job(warehouse.spark, lambda: LIVE_TABLES[live_table](arriving, warehouse, every))
+    job = LIVE_TABLES[live_table]
+    arriving = _arrivals(warehouse, inbox, schemas.PRICE_HISTORY, offers.BYTES_PER_BATCH.get(job))
+    run_job(warehouse.spark, lambda: job(arriving, warehouse, every))
 
 
 def stream_alerts(warehouse: Warehouse, inbox: str, inputs: str, every: str | None = None) -> None:
@@ -259,8 +260,11 @@ def _input(warehouse: Warehouse, inputs: str, table: Table) -> DataFrame:
     return TableFolder(warehouse.spark, inputs).read(table)
 
 
-def _arrivals(warehouse: Warehouse, inbox: str, table: Table) -> DataFrame:
-    return read_arrivals(warehouse.spark, f"{inbox}/{table.name}", table)
+def _arrivals(
+    warehouse: Warehouse, inbox: str, table: Table, bytes_per_batch: int | None = None
+) -> DataFrame:
+    folder = f"{inbox}/{table.name}"
+    return read_arrivals(warehouse.spark, folder, table, bytes_per_batch=bytes_per_batch)
 
 
 def _crawl(warehouse: Warehouse, inbox: str, inputs: str, site: Site) -> pages.Crawl:

@@ -47,11 +47,20 @@ def read_tables(spark: SparkSession, path: str, *tables: Table) -> list[DataFram
 
 
 def read_arrivals(
-    spark: SparkSession, inbox: str, table: Table, files_per_batch: int | None = None
+    spark: SparkSession,
+    inbox: str,
+    table: Table,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
-    """The Parquet files that appear anywhere under ``inbox``, as a stream of ``table`` rows."""
+    """The Parquet files that appear anywhere under ``inbox``, as a stream of ``table`` rows.
+
+    A batch can be limited by files or by bytes, not by both. What is left goes to the next ones.
+    """
     Files(spark, inbox).make_folder(inbox)
     reader = spark.readStream.schema(table.ddl).option("recursiveFileLookup", True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch is not None:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(inbox)

@@ -76,3 +76,7 @@ def maintain_deal_board(
 
     best = market.best_offers(offers).drop("diff_pct")
     return start_job(best, warehouse, DEAL_BOARD.name, update_board, every, stateful=True)
+
+
+# State cannot be spread over more tasks for a backlog, so these jobs read one in several batches.
+BYTES_PER_BATCH = {maintain_latest_offers: 1 << 30, maintain_deal_board: 1 << 30}
